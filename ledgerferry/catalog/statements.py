@@ -1,10 +1,11 @@
 """The SQL that sets up the target databases: tables, key counters and foreign keys.
 
 Statements are written for the engine that a database moves to, with every name quoted. Views
-and system tables are not migrated and get none.
+and system tables are not migrated and get none. Where `names_collide`, the target cannot tell two
+names apart and will refuse the table until one is renamed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerferry.catalog import columns, foreign_keys, translation
@@ -35,7 +36,11 @@ def pgsql_tables(catalog: DataFrame) -> DataFrame:
     """One CREATE TABLE for PostgreSQL per MySQL table."""
     definitions = translation.to_pgsql(catalog.filter(columns.is_user_table()))
     numbering = F.when(F.col("is_generated"), "GENERATED BY DEFAULT AS IDENTITY")
-    return _create_tables(definitions, Dialect.PGSQL, numbering, "")
+    tables = _create_tables(definitions, Dialect.PGSQL, numbering, "")
+    # Such a group holds only the spellings of one table name.
+    same_name = Window.partitionBy("db_name", ascii_lower("table_name"))
+    has_twin = F.count("*").over(same_name) > 1
+    return tables.withColumn("names_collide", F.col("names_collide") | has_twin)
 
 
 def key_resets(next_keys: DataFrame) -> DataFrame:
@@ -108,9 +113,12 @@ def _create_tables(
         quoted_name(F.min("target_table"), dialect),
         F.concat_ws(", ", columns.in_column_order(column), F.max(primary_key)),
     )
+    # MySQL ignores case in column names, and PostgreSQL gets them lower-cased.
+    n_names = F.size(F.collect_set(ascii_lower("target_column")))
     return definitions.groupBy(*TABLE).agg(
         F.count("*").cast("int").alias("n_columns"),
         F.count("default_problem").cast("int").alias("n_lost_defaults"),
+        (n_names < F.count("*")).alias("names_collide"),
         statement.alias("statement"),
     )
 

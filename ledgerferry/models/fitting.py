@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.sql import SparkSession
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import (
+    FeatureHasher,
+    SQLTransformer,
+    VarianceThresholdSelector,
+    VectorAssembler,
+)
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerferry.errors import VersionError
 from ledgerferry.sources.store import open_store, timestamped
@@ -12,15 +17,23 @@ from ledgerferry.sources.store import open_store, timestamped
 HASHED_FEATURES = 512
 
 
-def feature_stages(numbers: Sequence[str], categories: Sequence[str]) -> list:
-    """Stages that build `features`.
+def fit_regression(
+    examples: DataFrame, numbers: Sequence[str], categories: Sequence[str], regression: Estimator
+) -> PipelineModel | None:
+    """Fit a regression on the given columns; None if all examples look alike.
 
-    Categories are hashed, so the model's size is fixed and unseen values need no dictionary.
+    Categories are hashed, so the model's size is bounded and unseen values need no dictionary.
+    Features that never vary are dropped, as they would leave the fit without a unique solution.
     """
-    return [
+    stages = [
         FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=HASHED_FEATURES),
-        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
+        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="assembled"),
+        VarianceThresholdSelector(featuresCol="assembled", outputCol="features"),
     ]
+    features = Pipeline(stages=stages).fit(examples)
+    if not features.stages[-1].selectedFeatures:
+        return None
+    return PipelineModel([*features.stages, regression.fit(features.transform(examples))])
 
 
 def constant_model(column: str, value: float) -> PipelineModel:

@@ -1,13 +1,13 @@
 """How likely a quote is to be won, by logistic regression on the quotes already decided."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.functions.text import flag
 from ledgerferry.marts.labels import QUOTE_LOST, QUOTE_WON, has_status
-from ledgerferry.models.fitting import constant_model, feature_stages
+from ledgerferry.models.fitting import constant_model, fit_regression
 from ledgerferry.operators.frames import materialize
 from ledgerferry.operators.joins import join_lookup
 
@@ -23,15 +23,16 @@ def fit(quotes: DataFrame, third_parties: DataFrame) -> PipelineModel:
     won = flag(has_status(QUOTE_WON)).alias("won")
     examples = materialize(_describe(decided, third_parties).select(*NUMBERS, *CATEGORIES, won))
     n_quotes, n_won = examples.select(F.count("*"), F.count_if(F.col("won") == 1)).first()
+    base_rate = constant_model("win_probability", (n_won + 1) / (n_quotes + 2))
     if n_won in (0, n_quotes):
-        return constant_model("win_probability", (n_won + 1) / (n_quotes + 2))
+        return base_rate
     regression = GeneralizedLinearRegression(
         family="binomial",
         labelCol="won",
         predictionCol="win_probability",
         regParam=PRIOR_STRENGTH / n_quotes,
     )
-    return Pipeline(stages=[*feature_stages(NUMBERS, CATEGORIES), regression]).fit(examples)
+    return fit_regression(examples, NUMBERS, CATEGORIES, regression) or base_rate
 
 
 def score(model: PipelineModel, quotes: DataFrame, third_parties: DataFrame) -> DataFrame:

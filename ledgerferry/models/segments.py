@@ -37,12 +37,15 @@ def segment(figures: DataFrame, n_segments: int = 4) -> DataFrame:
     The figures span orders of magnitude, so their logarithms are standardized and compared.
     """
     figures = materialize(figures)
+    one_segment = figures.withColumn("segment", F.lit(1))
     if figures.isEmpty():
-        return figures.withColumn("segment", F.lit(1))
+        return one_segment
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FIGURES]
     points = figures.withColumn("point", array_to_vector(F.array(*logarithms)))
-    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    points = scaler.fit(points).transform(points)
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    if scaler.std.numNonzeros() == 0:
+        return one_segment
+    points = scaler.transform(points)
     model = KMeans(k=n_segments, seed=0, maxIter=50, tol=0.005).fit(points)
 
     worth = [frequency + revenue - recency for recency, frequency, revenue in model.clusterCenters()]

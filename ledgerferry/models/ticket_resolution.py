@@ -1,14 +1,14 @@
 """How long a ticket will take, by ridge regression on the logarithm of the hours."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.functions.dates import FIRST_DAY, midnight, seconds_between
 from ledgerferry.functions.text import flag, lenient_code
 from ledgerferry.marts.labels import TICKET_PRIORITIES
-from ledgerferry.models.fitting import constant_model, feature_stages
+from ledgerferry.models.fitting import constant_model, fit_regression
 from ledgerferry.operators.frames import materialize
 from ledgerferry.reports.support import is_timed
 
@@ -25,11 +25,12 @@ def fit(tickets: DataFrame) -> PipelineModel:
     examples = materialize(
         _describe(tickets).select(*SEVERITIES, *CATEGORIES, label).filter("label IS NOT NULL")
     )
-    n_tickets, least, most = examples.select(F.count("*"), F.min("label"), F.max("label")).first()
-    if least == most:
-        return constant_model("prediction", least or 0.0)
-    regression = LinearRegression(solver="normal", regParam=PRIOR_STRENGTH / n_tickets)
-    return Pipeline(stages=[*feature_stages(SEVERITIES, CATEGORIES), regression]).fit(examples)
+    n_tickets, mean, spread = examples.select(F.count("*"), F.avg("label"), F.std("label")).first()
+    typical = constant_model("prediction", mean or 0.0)
+    if not spread:
+        return typical
+    regression = GeneralizedLinearRegression(family="gaussian", regParam=PRIOR_STRENGTH / n_tickets)
+    return fit_regression(examples, SEVERITIES, CATEGORIES, regression) or typical
 
 
 def score(model: PipelineModel, tickets: DataFrame) -> DataFrame:

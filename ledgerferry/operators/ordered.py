@@ -71,6 +71,10 @@ def _accumulate(
         combine(aggregate(value).over(so_far), F.col("_in")[name]).alias(name)
         for name, value in values.items()
     ]
-    return ranged.join(F.broadcast(carried), piece == F.col("_piece"), "left").select(
-        *rows.columns, *totals
+    # One task per range; hashing would put several ranges into some tasks and none into others.
+    n_ranges = max(len(ranged.inputFiles()), 1)
+    return (
+        ranged.repartitionById(n_ranges, "_range")
+        .join(F.broadcast(carried), piece == F.col("_piece"), "left")
+        .select(*rows.columns, *totals)
     )

@@ -118,16 +118,6 @@ class Database(Mapping[str, DataFrame]):
         )
         return cls(spark, url, user, password, int(n_slices or DEFAULT_SLICES))
 
-    @classmethod
-    def embedded(cls, spark: SparkSession, name: str, n_slices: int = DEFAULT_SLICES) -> "Database":
-        """An in-memory database for trial runs. Only the application's own process sees it."""
-        if not is_local(spark):
-            raise MigrationError("executors cannot reach an embedded database; name a real one")
-        system = spark._jvm.java.lang.System
-        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        label = hashlib.sha256(name.encode()).hexdigest()[:16]
-        return cls(spark, f"jdbc:derby:memory:{label};create=true", n_slices=n_slices)
-
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._table_names))
 
@@ -209,6 +199,16 @@ class Database(Mapping[str, DataFrame]):
         return self._spark.read.options(**self._login, fetchsize=BATCH_ROWS, preferTimestampNTZ=True)
 
 
+def embedded_url(spark: SparkSession, name: str) -> str:
+    """The URL of an in-memory database for trial runs, which only this process can see."""
+    if not is_local(spark):
+        raise MigrationError(f"executors cannot reach an embedded database; set {SETTINGS}.url")
+    # Without this, the database writes a log file into the working folder.
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{hashlib.sha256(name.encode()).hexdigest()[:16]};create=true"
+
+
 def slice_predicates(column: str, cuts: list[int]) -> list[str]:
     """Conditions that put every row in exactly one slice, given ascending cuts."""
     return [
