@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.functions.text import lenient_form
-from ledgerferry.operators.frames import materialize, union_all
+from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.erp import KEY, Erp
+from ledgerferry.sources.scratch import materialize
 
 # The columns by which people identify products and companies, by table.
 NAMING_COLUMNS = {"product": "ref", "societe": "nom"}

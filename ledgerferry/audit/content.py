@@ -7,11 +7,11 @@ from ledgerferry.catalog.columns import COLUMN, TABLE, is_generated
 from ledgerferry.functions import cells
 from ledgerferry.functions.digests import cells_digest, multiset_digest
 from ledgerferry.functions.text import holds
-from ledgerferry.operators.frames import materialize
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.operators.ordered import with_running_sum
 from ledgerferry.records import conversion, layout
 from ledgerferry.records.layout import ROW, either_side, is_source, is_staging, with_row_key
+from ledgerferry.sources.scratch import materialize
 
 
 def compare_tables(records: DataFrame) -> DataFrame:

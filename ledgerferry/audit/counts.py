@@ -45,7 +45,9 @@ def decide(counts: DataFrame) -> DataFrame:
     """
     listed = F.col("is_listed")
     mismatched = listed & ~F.col("counts_match")
-    entry = F.format_string("%s (source=%d staging=%d)", "table_name", "source_rows", "staging_rows")
+    entry = F.format_string(
+        "%s (source=%d staging=%d)", "table_name", "source_rows", "staging_rows"
+    )
     by_name = Window.partitionBy("db_name").orderBy("table_name")
     # Spark applies the rank filter within each task first, so only candidates are shuffled.
     shown = (

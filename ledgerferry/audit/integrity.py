@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerferry.catalog.columns import COLUMN, TABLE, by_position, in_column_order
+from ledgerferry.catalog.columns import TABLE, by_position, in_column_order
 from ledgerferry.catalog.foreign_keys import key_columns
-from ledgerferry.operators.frames import materialize, union_all
+from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.graph import shortest_levels
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.records.layout import with_table_facts
 from ledgerferry.runtime import literal_frame
 from ledgerferry.sources.erp import KEY, Erp
+from ledgerferry.sources.scratch import materialize
 
 FOREIGN_KEY = [*TABLE, "constraint_name", "referenced_table_name"]
 
@@ -134,7 +135,7 @@ def mart_references(erp: Erp) -> DataFrame:
     totals = (
         values.groupBy(*reference, KEY)
         .count()
-        .join(declared, reference)
+        .join(F.broadcast(declared), reference)
         .join(existing, ["parent", KEY], "left")
         .groupBy(*reference)
         .agg(

@@ -5,18 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerferry.functions.digests import hashable_sql, sql_name
-from ledgerferry.operators.frames import materialize, union_all
+from ledgerferry.functions.digests import hashable_sql
+from ledgerferry.functions.text import sql_name
+from ledgerferry.operators.frames import IS_ROW, per_table, union_all
 from ledgerferry.operators.sketches import DISTINCT_SKETCH_BITS, integer_quantiles
-from ledgerferry.sources.erp import KEY
+from ledgerferry.sources.erp import KEY, key_or_null
+from ledgerferry.sources.scratch import materialize
 
 
 def row_counts(tables: Mapping[str, DataFrame], name: str = "n_rows") -> DataFrame:
-    """One row per table, empty ones too, computed as a single Spark job."""
-    return union_all(
-        rows.select(F.lit(table).alias("table_name"), F.count("*").alias(name))
-        for table, rows in tables.items()
-    )
+    """One row per table, empty ones too."""
+    return per_table(tables, lambda rows: []).agg(F.count(IS_ROW).alias(name))
+
+
+def greatest_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's `max_key`: 0 if it is empty, and null if it has no generated key."""
+    keyed = [name for name, rows in tables.items() if KEY in rows.columns]
+    greatest = F.coalesce(F.max(KEY), F.when(F.col("table_name").isin(keyed), 0))
+    return per_table(tables, lambda rows: [key_or_null(rows)]).agg(greatest.alias("max_key"))
 
 
 def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,12 +77,10 @@ def _statistics_of(name: str, rows: DataFrame) -> DataFrame:
         hashed = f"IF({column} IS NULL, NULL, xxhash64({hashable_sql(field)}))"
         counts.append(f"count({column})")
         estimates.append(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))")
+    per_column = F.inline(F.arrays_zip("column_name", "n_values", "distinct_estimate"))
     return rows.select(
-        F.lit(name).alias("table_name"),
         F.count("*").alias("n_rows"),
         F.lit(rows.columns).alias("column_name"),
         F.expr(f"array({', '.join(counts)}) AS n_values"),
         F.expr(f"array({', '.join(estimates)}) AS distinct_estimate"),
-    ).select(
-        "table_name", "n_rows", F.inline(F.arrays_zip("column_name", "n_values", "distinct_estimate"))
-    )
+    ).select(F.lit(name).alias("table_name"), "n_rows", per_column)

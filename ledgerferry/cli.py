@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,20 +22,10 @@ from ledgerferry.plans import operations
 from ledgerferry.records import jobs as records
 from ledgerferry.reports import jobs as reports
 from ledgerferry.runtime import build_session
+from ledgerferry.sources.scratch import scratch_scope
 from ledgerferry.streaming import jobs as streaming
 
-JOB_MODULES = (
-    operations,
-    plans,
-    catalog,
-    records,
-    audit,
-    loadlog,
-    marts,
-    reports,
-    streaming,
-    models,
-)
+Job = Callable[..., DataFrame]
 
 # How an argument is read, by the annotation of its parameter. All others are plain text.
 ARGUMENT_TYPES = {
@@ -47,20 +38,16 @@ ARGUMENT_TYPES = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by name."""
-    return {
-        name: job
-        for module in JOB_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-    }
+def folder_jobs() -> dict[str, Job]:
+    """The jobs that need nothing but a session and a data folder, by name."""
+    modules = plans, catalog, records, audit, loadlog, marts, reports, streaming, models
+    return {name: job for module in modules for name, job in _public_functions(module).items()}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerferry", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (_public_functions(operations) | folder_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -77,15 +64,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerferry").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **arguments)
+        with scratch_scope():
+            _deliver(job(build_session(), **arguments), output)
     except LedgerferryError as error:
         print(f"ledgerferry: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
         result.show(50, truncate=False)
-    return 0
+
+
+def _public_functions(module: ModuleType) -> dict[str, Job]:
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -4,10 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-
-def sql_name(name: str) -> str:
-    """A column name quoted for Spark, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+from ledgerferry.functions.text import sql_name
 
 
 def cells_digest(cells: Column | str) -> Column:
@@ -37,7 +34,7 @@ def row_hash(schema: StructType) -> Column:
     return F.expr(f"xxhash64({', '.join(cells)})")
 
 
-def table_checksum(schema: StructType) -> Column:
+def checksum(row_hash: Column) -> Column:
     """Aggregate: a text that changes when a value changes or a row is added or removed."""
     # A sum, unlike an exclusive or, does not cancel repeated rows.
-    return F.md5(F.concat_ws(":", F.count("*"), F.sum(row_hash(schema).cast("decimal(28,0)"))))
+    return F.md5(F.concat_ws(":", F.count(row_hash), F.sum(row_hash.cast("decimal(28,0)"))))

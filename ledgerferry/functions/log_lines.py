@@ -46,7 +46,8 @@ def reported_total(line: Column) -> Column:
 def rows_imported_cleanly(line: Column, db_name: Column, prefix: str) -> Column:
     """The rows that the line reports for a prefixed table loaded without errors, else 0."""
     start = F.concat(db_name, F.lit(f".{prefix}"))
-    pattern = F.concat(F.regexp_replace(start, r"\W", r"\\$0"), F.lit(r"\S++\s++0\s++\d++\s++(\d++)"))
+    escaped_start = F.regexp_replace(start, r"\W", r"\\$0")
+    pattern = F.concat(escaped_start, F.lit(r"\S++\s++0\s++\d++\s++(\d++)"))
     number = F.call_function("regexp_extract", line, pattern, F.lit(1))
     return F.when(line.contains(start), _figure(number)).otherwise(0)
 

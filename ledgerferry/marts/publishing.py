@@ -6,12 +6,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerferry.audit.statistics import row_counts
 from ledgerferry.dialects import Dialect
 from ledgerferry.errors import LedgerferryError
 from ledgerferry.functions.text import PREVIEW_LENGTH
 from ledgerferry.marts import dimensions, facts
-from ledgerferry.runtime import literal_frame, run_concurrently, target_or_fresh
+from ledgerferry.runtime import literal_frame, run_concurrently
 from ledgerferry.sources.erp import Erp
+from ledgerferry.sources.scratch import target_or_fresh
 from ledgerferry.sources.store import open_store, save
 
 VIEW_PREFIX = "v_bi_"
@@ -32,8 +34,8 @@ MARTS: dict[str, Callable[[Erp, Dialect], DataFrame]] = {
 
 def publish_mart(erp: Erp, mart: str, dialect: Dialect, target: str | None = None) -> DataFrame:
     """Replace the published mart, and read it back by its published name."""
-    stored = save(MARTS[mart](erp, Dialect(dialect)), target, VIEW_PREFIX + mart)
-    return _show_as_view(mart, stored)
+    view = VIEW_PREFIX + mart
+    return _show_as_view(view, save(MARTS[mart](erp, Dialect(dialect)), target, view))
 
 
 def publish_marts(erp: Erp, dialect: Dialect, target: str | None = None) -> DataFrame:
@@ -43,31 +45,36 @@ def publish_marts(erp: Erp, dialect: Dialect, target: str | None = None) -> Data
     """
     dialect, target = Dialect(dialect), target_or_fresh(erp.spark, target)
 
-    def attempt(name: str) -> tuple:
+    def attempt(name: str) -> DataFrame | Exception:
         try:
-            rows = erp.users if name == SMOKE_READ else publish_mart(erp, name, dialect, target)
-            return name, True, None, rows.count()
+            return erp.users if name == SMOKE_READ else publish_mart(erp, name, dialect, target)
         except (LedgerferryError, PySparkException, Py4JJavaError) as error:
-            return name, False, str(error)[:PREVIEW_LENGTH], None
+            return error
 
     outcomes = run_concurrently(erp.spark, attempt, [*MARTS, SMOKE_READ])
-    schema = "mart string, ok boolean, error string, n_rows bigint"
-    return literal_frame(erp.spark, outcomes.values(), schema)
+    published = {name: rows for name, rows in outcomes.items() if isinstance(rows, DataFrame)}
+    counts = dict(row_counts(published).collect()) if published else {}
+    errors = {name: str(outcomes[name])[:PREVIEW_LENGTH] for name in outcomes.keys() - published}
+    report = [(name, name in published, errors.get(name), counts.get(name)) for name in outcomes]
+    return literal_frame(erp.spark, report, "mart string, ok boolean, error string, n_rows bigint")
+
+
+def stored_marts(spark: SparkSession, target: str) -> dict[str, StoredTable]:
+    """The marts that are published in `target`, by the name of their view."""
+    versions = (open_store(spark, target, VIEW_PREFIX + mart).current() for mart in MARTS)
+    return {view: table for version in versions for view, table in version.tables.items()}
 
 
 def attach_marts(spark: SparkSession, target: str) -> list[str]:
     """Make the marts published in `target` available to SQL in this session; name the views."""
-    views = []
-    for mart in MARTS:
-        view = VIEW_PREFIX + mart
-        if table := open_store(spark, target, view).current().tables.get(view):
-            _show_as_view(mart, table.read(spark))
-            views.append(view)
-    return views
+    marts = stored_marts(spark, target)
+    for view, table in marts.items():
+        _show_as_view(view, table.read(spark))
+    return list(marts)
 
 
-def _show_as_view(mart: str, stored: DataFrame) -> DataFrame:
+def _show_as_view(view: str, stored: DataFrame) -> DataFrame:
     # The stored calendar marks the day it was written; the view marks the day it is read.
-    rows = dimensions.with_today_flags(stored) if mart == "dim_date" else stored
-    rows.createOrReplaceTempView(VIEW_PREFIX + mart)
-    return rows.sparkSession.table(VIEW_PREFIX + mart)
+    rows = dimensions.with_today_flags(stored) if view == f"{VIEW_PREFIX}dim_date" else stored
+    rows.createOrReplaceTempView(view)
+    return rows.sparkSession.table(view)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ledgerferry.functions.dates import midnight
 from ledgerferry.models import load_duration, quote_win, segments, ticket_resolution
 from ledgerferry.models.fitting import save_model
-from ledgerferry.operators.frames import materialize
 from ledgerferry.reports.booked import DEFAULT_AS_OF
 from ledgerferry.sources.erp import Erp
 from ledgerferry.sources.folder import read_load_log
+from ledgerferry.sources.scratch import materialize
 from ledgerferry.sources.store import open_store
 
 # Unless told otherwise, models learn from before the closing year and predict from its start.

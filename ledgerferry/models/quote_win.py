@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerferry.functions.text import flag
 from ledgerferry.marts.labels import QUOTE_LOST, QUOTE_WON, has_status
 from ledgerferry.models.fitting import constant_model, fit_regression
-from ledgerferry.operators.frames import materialize
 from ledgerferry.operators.joins import join_lookup
+from ledgerferry.sources.scratch import materialize
 
 NUMBERS = ["log_amount", "no_amount", "validity_months", "no_validity"]
 CATEGORIES = ["author", "entity", "client_type", "is_supplier"]

@@ -3,18 +3,19 @@
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.functions import money
 from ledgerferry.functions.dates import day_literal
-from ledgerferry.operators.frames import materialize
 from ledgerferry.reports.booked import DEFAULT_AS_OF, booked_sales
 from ledgerferry.sources.erp import Erp
+from ledgerferry.sources.scratch import materialize
 
 FIGURES = ["recency_days", "n_invoices", "revenue"]
+# Grid cells per standard deviation.
+GRID_STEPS = 32
 
 
 def buying_figures(erp: Erp, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -32,23 +33,29 @@ def buying_figures(erp: Erp, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def segment(figures: DataFrame, n_segments: int = 4) -> DataFrame:
-    """Add a `segment` by k-means; 1 has the most recent, frequent and valuable clients.
-
-    The figures span orders of magnitude, so their logarithms are standardized and compared.
-    """
+    """Add a `segment` by k-means. The segments are numbered from 1 by descending revenue."""
     figures = materialize(figures)
-    one_segment = figures.withColumn("segment", F.lit(1))
-    if figures.isEmpty():
-        return one_segment
+    point = _standardized_logarithms(figures)
+    if not point:
+        return figures.withColumn("segment", F.lit(1))
+
+    # The many passes of k-means go over a fine grid of counts, which does not grow with the data.
+    cell = F.array(*[F.round(coordinate * GRID_STEPS) / GRID_STEPS for coordinate in point])
+    counts = figures.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
+    grid = materialize(counts).withColumn("features", array_to_vector(F.col("cell")))
+    model = KMeans(k=n_segments, weightCol="count", seed=0, maxIter=50, tol=0.01).fit(grid)
+    centres = sorted(model.clusterCenters(), key=lambda centre: -centre[-1])
+    distances = F.array(*[_squared_distance(point, centre.tolist()) for centre in centres])
+    nearest = F.array_position(distances, F.array_min(distances))
+    return figures.withColumn("segment", nearest.cast("int"))
+
+
+def _standardized_logarithms(figures: DataFrame) -> list[Column]:
+    """The figures span orders of magnitude. One that is the same for all clients is left out."""
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FIGURES]
-    points = figures.withColumn("point", array_to_vector(F.array(*logarithms)))
-    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
-    if scaler.std.numNonzeros() == 0:
-        return one_segment
-    points = scaler.transform(points)
-    model = KMeans(k=n_segments, seed=0, maxIter=50, tol=0.005).fit(points)
-
-    worth = [frequency + revenue - recency for recency, frequency, revenue in model.clusterCenters()]
-    best_first = sorted(range(len(worth)), key=lambda cluster: -worth[cluster])
-    number = F.array_position(F.lit(best_first), F.col("prediction")).cast("int")
-    return model.transform(points).select(*figures.columns, number.alias("segment"))
+    scales = figures.select(*[F.array(F.avg(x), F.stddev_pop(x)) for x in logarithms]).first()
+    return [(x - mean) / std for x, (mean, std) in zip(logarithms, scales, strict=True) if std]
+
+
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((own - central) ** 2 for own, central in zip(point, centre, strict=True))

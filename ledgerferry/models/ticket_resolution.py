@@ -9,8 +9,8 @@ from ledgerferry.functions.dates import FIRST_DAY, midnight, seconds_between
 from ledgerferry.functions.text import flag, lenient_code
 from ledgerferry.marts.labels import TICKET_PRIORITIES
 from ledgerferry.models.fitting import constant_model, fit_regression
-from ledgerferry.operators.frames import materialize
 from ledgerferry.reports.support import is_timed
+from ledgerferry.sources.scratch import materialize
 
 # The known severities matter most, so each has a feature that no hashed value can share.
 SEVERITIES = [code.lower() for code in TICKET_PRIORITIES]

@@ -1,18 +1,11 @@
-"""Small building blocks: unions, one row per key, dense time series and lineage cuts."""
+"""Small building blocks: unions, one row per key, and dense time series."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerferry.runtime import scratch_folder
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, where it outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+IS_ROW = "is_row"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +20,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 
 
+def per_table(
+    tables: Mapping[str, DataFrame], columns_of: Callable[[DataFrame], Sequence[Column]]
+) -> GroupedData:
+    """Many tables grouped by `table_name`, so that one job aggregates them all.
+
+    `columns_of` brings a table to the columns that all have in common. Each group also has one
+    row of nulls, which keeps empty tables in the result; `IS_ROW` is set on all the others.
+    """
+    stacked = union_all(
+        rows.select(F.lit(name).alias("table_name"), F.lit(True).alias(IS_ROW), *columns_of(rows))
+        for name, rows in tables.items()
+    )
+    names = stacked.sparkSession.tvf.explode(F.lit(list(tables))).toDF("table_name")
+    return union_all([stacked, names]).groupBy("table_name")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """For each key, the row with the least non-null `order`."""
     return _one_per_key(rows, keys, order, F.min_by)

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerferry.operators.frames import materialize
 from ledgerferry.operators.joins import join_lookup
+from ledgerferry.sources.scratch import materialize
 
 MAX_EDGES_PER_TASK = 100_000
 NODE = ["graph", "child"]

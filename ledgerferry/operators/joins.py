@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.ordered import with_running_max
 
 SAMPLE_FRACTION = 0.01
@@ -83,9 +84,10 @@ def join_as_of(
     added = [name for name in history.columns if name not in (on, time)]
     ranked = [time, tie_break, *[name for name in added if name != tie_break]]
     events = history.dropna(subset=[on, time]).select(on, time, F.struct(*ranked).alias("_event"))
-    timeline = rows.unionByName(events, allowMissingColumns=True)
-    # The hash lets a range boundary fall between rows that share both key and time.
-    order = [time, F.col("_event").isNull(), F.xxhash64(*rows.columns)]
+    # The hash lets a range boundary fall between rows that share both key and time. History has
+    # none, which puts it before the rows of the same moment.
+    timeline = union_all([rows.withColumn("_spread", F.hash(*rows.columns)), events])
+    order = [time, F.asc_nulls_first("_spread")]
     carried = with_running_max(timeline, [on], order, _latest=F.col("_event"))
     return carried.filter(F.col("_event").isNull()).select(
         *rows.columns, *[F.col("_latest")[name].alias(name) for name in added]

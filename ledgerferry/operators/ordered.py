@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerferry.operators.frames import materialize
+from ledgerferry.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerferry.audit.statistics import column_statistics, row_counts
+from ledgerferry.audit.statistics import column_statistics, greatest_keys, row_counts
 from ledgerferry.dialects import DEFAULT_PREFIX, Dialect, Direction
 from ledgerferry.errors import MigrationError
 from ledgerferry.marts.publishing import publish_marts
@@ -15,7 +15,7 @@ from ledgerferry.operators.frames import union_all
 from ledgerferry.plans import table_copy
 from ledgerferry.plans.workflow import Migration, Written
 from ledgerferry.runtime import run_concurrently
-from ledgerferry.sources.erp import KEY, Erp
+from ledgerferry.sources.erp import Erp
 from ledgerferry.sources.folder import tables_with_prefix
 from ledgerferry.sources.snapshots import SNAPSHOT, Snapshots
 from ledgerferry.sources.store import StoredTable, Version, in_group, open_store
@@ -74,7 +74,10 @@ class DatabaseMigration(Migration):
     def measure(self, staged: Version) -> Written:
         """Store the statistics of the copy, and where each table's key must resume."""
         tables = staged.read_group(self.spark, TABLES)
-        next_keys = union_all(self._next_key(name, rows) for name, rows in tables.items())
+        # A PostgreSQL sequence never starts below 1.
+        is_too_low = (F.col("max_key") < 0) & F.lit(self.dialect is Dialect.PGSQL)
+        next_key = F.when(is_too_low, 1).otherwise(F.try_add("max_key", F.lit(1)))
+        next_keys = greatest_keys(tables).select("table_name", next_key.alias("next_key"))
         return self.staging.write_all(
             {"statistics": column_statistics(tables), "next_keys": next_keys}
         )
@@ -136,16 +139,6 @@ class DatabaseMigration(Migration):
             outputs[f"dropped_rows/{name}"] = displaced
         return self.staging.write_all(outputs)
 
-    def _next_key(self, name: str, rows: DataFrame) -> DataFrame:
-        """A PostgreSQL sequence never starts below 1. A table without the key has no next key."""
-        next_key = F.max(F.lit(None).cast("bigint"))
-        if KEY in rows.columns:
-            greatest = F.coalesce(F.max(KEY).cast("bigint"), F.lit(0))
-            if self.dialect is Dialect.PGSQL:
-                greatest = F.greatest(greatest, F.lit(0))
-            next_key = F.try_add(greatest, F.lit(1))
-        return rows.select(F.lit(name).alias("table_name"), next_key.alias("next_key"))
-
     def _nulls(self, staged: Version) -> DataFrame:
         statistics = staged.table("statistics").read(self.spark)
         return statistics.groupBy("table_name").agg(F.sum("null_count").alias("null_cells"))

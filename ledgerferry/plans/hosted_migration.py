@@ -1,6 +1,6 @@
 """The migration of many hosted databases in one run, each to the engine it is not on."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.audit import counts
@@ -47,8 +47,8 @@ class HostedMigration(Migration):
             layout.key_position(becomes_primary_key),
             conversion.conversions(),
             how="inner",
-        )
-        keyed = described.filter("is_taken").select(*layout.RECORD, layout.key_cell(), "conversions")
+        ).filter("is_taken")
+        keyed = described.select(*layout.RECORD, layout.key_cell(), "conversions")
         copied = keys.keep_first(conversion.apply_conversions(keyed))
         return {"records": self.staging.write("records", copied)}
 

@@ -1,4 +1,4 @@
-"""Jobs that operate a migration target over time: migrate, go back, restore, load, tidy up.
+"""Jobs that operate a migration target over time: migrate, go back, restore, hand over, tidy up.
 
 A `source` or `url` may be a JDBC URL. Its login comes from the session's settings
 `spark.ledgerferry.jdbc.user` and `spark.ledgerferry.jdbc.password`, never from arguments.
@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerferry.audit.statistics import row_counts
 from ledgerferry.dialects import DEFAULT_PREFIX, Direction
 from ledgerferry.errors import MigrationError
+from ledgerferry.functions.text import sql_name
+from ledgerferry.marts.publishing import stored_marts
 from ledgerferry.plans import database_migration
-from ledgerferry.plans.database_migration import DatabaseMigration
+from ledgerferry.plans.database_migration import LIVE, TABLES, DatabaseMigration
 from ledgerferry.runtime import literal_frame, run_concurrently
 from ledgerferry.sources.folder import SUFFIX
 from ledgerferry.sources.jdbc import Database
 from ledgerferry.sources.snapshots import Snapshots
-from ledgerferry.sources.store import leftover_folders
+from ledgerferry.sources.store import leftover_folders, open_store
 
 
 def migrate(
@@ -62,6 +64,17 @@ def load_database(spark: SparkSession, target: str, url: str) -> DataFrame:
     return row_counts(tables)
 
 
+def expose(spark: SparkSession, target: str, namespace: str) -> DataFrame:
+    """Point catalog views at the live tables and marts, so SQL clients and BI tools find them."""
+    tables = open_store(spark, target, LIVE).current().group(TABLES) | stored_marts(spark, target)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(namespace)}")
+    for name, table in tables.items():
+        [folder] = table.folders
+        view = f"{sql_name(namespace)}.{sql_name(name)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{sql_name(folder)}")
+    return spark.sql(f"SHOW VIEWS IN {sql_name(namespace)}").filter("NOT isTemporary")
+
+
 def leftovers(spark: SparkSession, target: str) -> DataFrame:
     """List the folders of expired snapshots and abandoned staging copies, which may be purged."""
     return literal_frame(spark, zip(leftover_folders(spark, target)), "folder string")

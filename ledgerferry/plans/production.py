@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerferry.audit.counts import PASS
+from ledgerferry.audit.counts import GATE, PASS
 from ledgerferry.errors import MissingTableError
 from ledgerferry.operators.frames import last_per_key, union_all
 from ledgerferry.operators.joins import join_lookup
@@ -20,9 +20,10 @@ class Production:
     they keep seeing the old ones.
     """
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, target: str):
         self._spark = spark
         self.store = open_store(spark, target, "production")
+        self.gate = open_store(spark, target, GATE)
 
     def is_empty(self) -> bool:
         return not self.store.current().tables
@@ -46,11 +47,9 @@ class Production:
             live |= in_group(number, base.group(number))
         self.store.update(Version(base.switch), live, releases=[*earlier, release])
 
-    def switch_passed(
-        self, verdicts: DataFrame, tables: Mapping[str, StoredTable], label: str
-    ) -> None:
-        """Switch the databases that passed their gate, and leave all others as they are."""
-        self.switch(verdicts.filter(F.col("verdict") == PASS), tables, label)
+    def switch_verified(self, tables: Mapping[str, StoredTable], label: str) -> None:
+        """Switch the databases whose verdict, as stored in the same target, is to pass."""
+        self.switch(self.gate.read("verdicts").filter(F.col("verdict") == PASS), tables, label)
 
     def read(self, table: str = "records") -> DataFrame:
         """A table's live rows for all databases, each with the label of its `live_version`."""
@@ -64,4 +63,5 @@ class Production:
             raise MissingTableError(f"no release has a table {table}")
         rows, routes = union_all(parts), current.table("routes").read(self._spark)
         spread_by = "record_id" if "record_id" in rows.columns else "table_name"
-        return join_lookup(rows, routes, ["db_name", "release"], spread_by=spread_by).drop("release")
+        live = join_lookup(rows, routes, ["db_name", "release"], spread_by=spread_by)
+        return live.drop("release")

@@ -11,11 +11,13 @@ from ledgerferry.operators.ordered import with_running_sum
 from ledgerferry.records.layout import (
     RECORD,
     ROW,
+    id_if_keyless,
     is_source,
     is_staging,
     side_by_side,
     with_row_key,
 )
+from ledgerferry.sources.scratch import materialize
 from ledgerferry.sources.store import open_store
 
 
@@ -33,9 +35,6 @@ class StagingCopy:
         if not self.store.current().tables:
             self.store.commit({"records": self.store.write("records", left_behind.select(RECORD))})
 
-    def read(self) -> DataFrame:
-        return self.store.read("records")
-
     def resume(self, source: DataFrame) -> DataFrame:
         """Append the source records that staging lacks, and count before and after per table."""
         base = self.store.current()
@@ -61,19 +60,14 @@ class StagingCopy:
         staged = base.table("records").read(self._spark)
         logged = self.store.write("changes", needed_changes(source, staged, self._catalog))
         changes, is_delete = logged.read(self._spark), F.col("action") == "delete"
-        untouched = self._with_changes(staged, changes, "left_anti")
-        repaired = untouched.select(RECORD).unionByName(changes.filter(~is_delete).select(RECORD))
-        records = self.store.write("records", repaired)
-        self.store.update(base, {"records": records, "changes": logged})
-
-        outcome = [*ROW, "action", "vals"]
-        held = self._with_changes(records.read(self._spark), changes, "left")
-        held = held.filter(F.col("row_key").isNotNull()).fillna("keep", ["action"])
-        return held.select(outcome).unionByName(changes.filter(is_delete).select(outcome))
+        keyed = with_row_key(staged, self._catalog)
+        untouched = join_lookup(keyed, changes.select(ROW), ROW, "left_anti", spread_by="record_id")
+        kept = untouched.withColumn("action", F.lit("keep"))
+        records = self.store.write("records", kept.unionByName(changes.filter(~is_delete)))
+        self.store.update(base, {"records": records.showing(RECORD), "changes": logged})
 
-    def _with_changes(self, staged: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        keyed, actions = with_row_key(staged, self._catalog), changes.select(*ROW, "action")
-        return join_lookup(keyed, actions, ROW, how, spread_by="record_id")
+        held = records.read(self._spark).filter(F.col("row_key").isNotNull())
+        return held.unionByName(changes.filter(is_delete)).select(*ROW, "action", "vals")
 
 
 def missing_records(source: DataFrame, staged: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -81,24 +75,23 @@ def missing_records(source: DataFrame, staged: DataFrame, catalog: DataFrame) ->
 
     Records without a key are matched by their whole content, copy for copy.
     """
-    both = with_row_key(side_by_side(source, staged), catalog)
     has_key = F.col("row_key").isNotNull()
     first = [F.min_by(name, "record_id").alias(name) for name in RECORD if name not in TABLE]
-    keyed = (
-        both.filter(has_key)
-        .groupBy(*ROW)
+    candidates = materialize(
+        with_row_key(side_by_side(source, staged), catalog)
+        .groupBy(*ROW, id_if_keyless())
         .agg(F.bool_or(is_staging()).alias("is_staged"), *first)
-        .filter(~F.col("is_staged"))
+        .filter(~(has_key & F.col("is_staged")))
     )
     # Staged copies come first and count down, so the balance is positive from the first source
     # copy that staging cannot match. Sorting by a digest keeps long rows out of the sort keys.
     keyless = with_running_sum(
-        both.filter(~has_key).withColumn("digest", cells_digest("vals")),
-        group=[*TABLE, "digest"],
-        order=[is_source(), "record_id"],
-        balance=F.when(is_source(), 1).otherwise(-1),
+        candidates.filter(~has_key).withColumn("digest", cells_digest("vals")),
+        group=["digest", *TABLE],
+        order=[F.desc("is_staged"), "record_id"],
+        balance=F.when(F.col("is_staged"), -1).otherwise(1),
     ).filter(F.col("balance") > 0)
-    return keyed.select(RECORD).unionByName(keyless.select(RECORD))
+    return candidates.filter(has_key).select(RECORD).unionByName(keyless.select(RECORD))
 
 
 def needed_changes(source: DataFrame, staged: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from ledgerferry.errors import MigrationError
-from ledgerferry.functions.digests import row_hash, sql_name
+from ledgerferry.functions.digests import row_hash
+from ledgerferry.functions.text import sql_name
 from ledgerferry.functions.types import as_mysql_value, as_pgsql_value
-from ledgerferry.operators.frames import first_per_key, materialize
+from ledgerferry.operators.frames import first_per_key
 from ledgerferry.operators.joins import join_lookup
-from ledgerferry.sources.erp import KEY
+from ledgerferry.sources.erp import KEY, key_or_null
+from ledgerferry.sources.scratch import materialize
 
 
 def lower_cased(names: Iterable[str]) -> list[str]:
@@ -41,10 +43,9 @@ def changed_decimals(rows: DataFrame) -> DataFrame:
         if isinstance(field.dataType, DecimalType)
     ]
     schema = "array<struct<column_name string, original string, stored string>>"
-    key = F.col(KEY) if KEY in rows.columns else F.lit(None)
-    return rows.select(
-        key.cast("string").alias("row_key"), F.inline(F.array_compact(F.array(*changes).cast(schema)))
-    )
+    listed = F.array_compact(F.array(*changes).cast(schema))
+    affected = rows.filter(F.coalesce(*changes, F.lit(None)).isNotNull())
+    return affected.select(key_or_null(rows), F.inline(listed))
 
 
 def split_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:

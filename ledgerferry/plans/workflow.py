@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import SparkSession
 
 from ledgerferry.errors import MigrationError
-from ledgerferry.runtime import target_or_fresh
+from ledgerferry.sources.scratch import target_or_fresh
 from ledgerferry.sources.store import StoredTable, Version, open_store, timestamped
 
 log = logging.getLogger(__name__)

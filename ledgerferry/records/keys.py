@@ -1,6 +1,6 @@
 """Generated keys: one row per key, where numbering resumes, and keys for rows without one."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerferry.catalog import columns
@@ -8,7 +8,7 @@ from ledgerferry.catalog.columns import COLUMN, TABLE
 from ledgerferry.dialects import DEFAULT_PREFIX, Dialect
 from ledgerferry.functions.cells import key_number
 from ledgerferry.operators.ordered import with_running_sum
-from ledgerferry.records.layout import ROW, cells_of, with_row_key
+from ledgerferry.records.layout import ROW, cells_of, id_if_keyless, with_row_key
 
 
 def keep_first(keyed: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def keep_first(keyed: DataFrame) -> DataFrame:
     """
     others = [name for name in keyed.columns if name not in ROW]
     return (
-        keyed.groupBy(*ROW, _id_if_keyless())
+        keyed.groupBy(*ROW, id_if_keyless())
         .agg(
             *[F.min_by(name, "record_id").alias(name) for name in others],
             (F.count("*") - 1).alias("n_ignored"),
@@ -66,7 +66,7 @@ def assign_keys(records: DataFrame, catalog: DataFrame) -> DataFrame:
     opening = F.greatest(F.max(key_number(F.col("row_key"))), F.lit(0))
     steps = (
         with_row_key(records, catalog, how="inner")
-        .groupBy(*TABLE, _id_if_keyless())
+        .groupBy(*TABLE, id_if_keyless())
         .agg(opening.alias("opening"))
     )
     is_opening = F.col("keyless_id").isNull()
@@ -76,8 +76,3 @@ def assign_keys(records: DataFrame, catalog: DataFrame) -> DataFrame:
         .filter(~is_opening)
         .select(F.col("keyless_id").alias("record_id"), *TABLE, "new_key")
     )
-
-
-def _id_if_keyless() -> Column:
-    """A grouping column that leaves each record without a key in a group of its own."""
-    return F.when(F.col("row_key").isNull(), F.col("record_id")).alias("keyless_id")

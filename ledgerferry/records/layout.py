@@ -73,6 +73,11 @@ def key_cell() -> Column:
     return cell_at("key_position").alias("row_key")
 
 
+def id_if_keyless() -> Column:
+    """A grouping column that leaves each record without a key in a group of its own."""
+    return F.when(F.col("row_key").isNull(), F.col("record_id")).alias("keyless_id")
+
+
 def cells_of(records: DataFrame, catalog_rows: DataFrame) -> DataFrame:
     """Each record once per given catalog row of its table, with that column's `cell`."""
     paired = join_lookup(records, catalog_rows, TABLE, spread_by="record_id")

@@ -11,7 +11,8 @@ WITH keyed AS (
 ),
 greatest_keys AS (
     SELECT db_name, table_name,
-        max(CASE WHEN regexp_full_match(row_key, '-?[0-9]{1,18}') THEN row_key::BIGINT END) AS max_key
+        max(CASE WHEN regexp_full_match(row_key, '-?[0-9]{1,18}') THEN row_key::BIGINT END)
+            AS max_key
     FROM keyed WHERE side = 'source'
     GROUP BY ALL
 )

@@ -7,10 +7,11 @@ from ledgerferry.functions import money
 from ledgerferry.functions.dates import on_days, reported_day
 from ledgerferry.marts import labels
 from ledgerferry.marts.facts import user_names
-from ledgerferry.operators.frames import materialize, union_all
+from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.ordered import with_running_sum
 from ledgerferry.reports.booked import booked_sales, revenue_and_margin, sales_lines_of
 from ledgerferry.sources.erp import Erp
+from ledgerferry.sources.scratch import materialize
 
 # A client is in a class while those ranked before it hold less than this percentage of revenue.
 CLASS_A_PERCENT = 80

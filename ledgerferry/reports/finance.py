@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 from ledgerferry.functions import money
 from ledgerferry.functions.dates import day_literal, reported_day, year_quarter
 from ledgerferry.marts import labels
-from ledgerferry.operators.frames import materialize, union_all
-from ledgerferry.reports.booked import (
-    DEFAULT_AS_OF,
-    booked_purchases,
-    booked_sales,
-    sales_lines_of,
-)
+from ledgerferry.operators.frames import union_all
+from ledgerferry.reports.booked import DEFAULT_AS_OF, booked_purchases, booked_sales, sales_lines_of
 from ledgerferry.sources.erp import Erp
+from ledgerferry.sources.scratch import materialize
 
 # Ageing buckets, each with the most days overdue that it takes.
 AGEING_BUCKETS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}

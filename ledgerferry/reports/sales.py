@@ -72,26 +72,24 @@ def rollup(erp: Erp) -> DataFrame:
     """Sales by year, client country and product type; `level` 1 to 3 are the subtotals."""
     countries = dimensions.dim_client(erp).selectExpr("client_id AS fk_soc", "code_pays")
     types = dimensions.dim_produit(erp).selectExpr("produit_id AS fk_product", "type_produit")
-    typed = join_lookup(
-        booked_sales(erp), types, "fk_product", "left", spread_by="line_id", keys_like=erp.sales_lines
-    )
+    sales, lines = booked_sales(erp), erp.sales_lines
+    typed = join_lookup(sales, types, "fk_product", "left", spread_by="line_id", keys_like=lines)
     # A client is down to one row per year and type before it meets its country.
     per_client = typed.groupBy(F.year("datef").alias("annee"), "fk_soc", "type_produit").agg(
         F.count("*").alias("n_lines"), *revenue_and_margin()
     )
+    axes = ["annee", "code_pays", "type_produit"]
     return (
         per_client.join(countries, "fk_soc", "left")
         .fillna(labels.UNKNOWN, ["code_pays", "type_produit"])
-        .rollup("annee", "code_pays", "type_produit")
+        .rollup(*axes)
         .agg(
             F.bit_count(F.grouping_id()).alias("level"),
             F.sum("n_lines").alias("n_lines"),
             F.count_distinct("fk_soc").alias("n_clients"),
             *revenue_and_margin("revenue"),
         )
-        .select(
-            "level", "annee", "code_pays", "type_produit", "n_lines", "n_clients", "revenue", "margin"
-        )
+        .select("level", *axes, "n_lines", "n_clients", "revenue", "margin")
     )
 
 

@@ -1,8 +1,6 @@
-"""What jobs need from the Spark application: a session, shared scratch space, parallel actions."""
+"""What jobs need from the Spark application: a session, parallel actions, literal rows."""
 
 import re
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -38,23 +36,6 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path, never used before, under the shared folder named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerferry-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/ledgerferry/{purpose}-{uuid.uuid4().hex}"
-
-
-def target_or_fresh(spark: SparkSession, target: str | None) -> str:
-    """Where a job keeps its output: `target`, or a fresh shared folder for a one-off run."""
-    return target.rstrip("/") if target else scratch_folder(spark, "job")
-
-
 def run_concurrently(
     spark: SparkSession, action: Callable[[str], T], names: Iterable[str]
 ) -> dict[str, T]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerferry.dialects import DEFAULT_PREFIX
@@ -14,6 +14,11 @@ from ledgerferry.sources.folder import TableFolder
 KEY = "rowid"
 
 
+def key_or_null(rows: DataFrame) -> Column:
+    """The table's generated key as bigint; null for a table without one."""
+    return (F.col(KEY) if KEY in rows.columns else F.lit(None)).try_cast("bigint").alias(KEY)
+
+
 class Erp:
     """Business tables from a data folder, a relational database or a published version.
 

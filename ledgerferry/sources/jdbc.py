@@ -182,21 +182,21 @@ class Database(Mapping[str, DataFrame]):
 
     def _cuts(self, table: str, key: str) -> list[int]:
         """Quantiles of the key, found from a scan of that column alone."""
-        low, high = self._query(f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}").first()
+        low, high = self._query(f"SELECT MIN({key}) AS a, MAX({key}) AS z FROM {table}").first()
         if low == high or self._n_slices == 1:
             return []
         shares = [n / self._n_slices for n in range(1, self._n_slices)]
-        even_cuts = sorted({low + int((high - low) * share) for share in shares})
-        keys = self._reader().jdbc(
-            self._url, f"(SELECT {key} AS k FROM {table}) t", predicates=slice_predicates("k", even_cuts)
-        )
+        even = slice_predicates("k", sorted({low + int((high - low) * share) for share in shares}))
+        only_keys = f"(SELECT {key} AS k FROM {table}) t"
+        keys = self._reader().jdbc(self._url, only_keys, predicates=even)
         return sorted(set(keys.select(integer_quantiles("k", shares)).first()[0]))
 
     def _query(self, query: str) -> DataFrame:
         return self._reader().jdbc(self._url, f"({query}) t")
 
     def _reader(self) -> DataFrameReader:
-        return self._spark.read.options(**self._login, fetchsize=BATCH_ROWS, preferTimestampNTZ=True)
+        options = {**self._login, "fetchsize": BATCH_ROWS, "preferTimestampNTZ": True}
+        return self._spark.read.options(**options)
 
 
 def embedded_url(spark: SparkSession, name: str) -> str:

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerferry.errors import BackupError
-from ledgerferry.functions.digests import sql_name, table_checksum
-from ledgerferry.operators.frames import union_all
-from ledgerferry.sources.erp import KEY
+from ledgerferry.functions.digests import checksum, row_hash
+from ledgerferry.functions.text import label_of, sql_name
+from ledgerferry.operators.frames import IS_ROW, per_table
+from ledgerferry.sources.erp import KEY, key_or_null
 from ledgerferry.sources.paths import SharedPath
 from ledgerferry.sources.store import StoredTable, Version, in_group, open_store
 
@@ -48,23 +49,31 @@ class Snapshots:
         return snapshot.read_group(self._spark, SNAPSHOT)
 
     def _describe(self, tables: Mapping[str, StoredTable]) -> DataFrame:
-        return union_all(self._describe_table(name, table) for name, table in tables.items())
+        """The manifest, from reading the written files back."""
+        sizes = {name: self._checked_size(name, table) for name, table in tables.items()}
+        stored = {name: table.read(self._spark) for name, table in tables.items()}
+        widths = {name: len(rows.columns) for name, rows in stored.items()}
+        return per_table(stored, _row_facts).agg(
+            label_of(F.col("table_name"), widths).alias("n_columns"),
+            F.count(IS_ROW).alias("n_rows"),
+            F.coalesce(F.sum("null_cells"), F.lit(0)).alias("null_cells"),
+            F.min(KEY).alias(f"min_{KEY}"),
+            F.max(KEY).alias(f"max_{KEY}"),
+            label_of(F.col("table_name"), sizes).cast("bigint").alias("size_bytes"),
+            checksum(F.col("row_hash")).alias("checksum"),
+        )
 
-    def _describe_table(self, name: str, table: StoredTable) -> DataFrame:
+    def _checked_size(self, name: str, table: StoredTable) -> int:
         size_bytes = sum(SharedPath(self._spark, folder).size_bytes() for folder in table.folders)
         if size_bytes < MIN_SNAPSHOT_BYTES:
             raise BackupError(f"the snapshot of {name} is missing or has only {size_bytes} bytes")
-        rows = table.read(self._spark)
-        n_columns = len(rows.columns)
-        n_values = " + ".join(f"count({sql_name(column)})" for column in rows.columns)
-        key = (F.col(KEY) if KEY in rows.columns else F.lit(None)).try_cast("bigint")
-        return rows.select(
-            F.lit(name).alias("table_name"),
-            F.lit(n_columns).alias("n_columns"),
-            F.count("*").alias("n_rows"),
-            F.expr(f"{n_columns} * count(*) - ({n_values})").alias("null_cells"),
-            F.min(key).alias(f"min_{KEY}"),
-            F.max(key).alias(f"max_{KEY}"),
-            F.lit(size_bytes).cast("bigint").alias("size_bytes"),
-            table_checksum(rows.schema).alias("checksum"),
-        )
+        return size_bytes
+
+
+def _row_facts(rows: DataFrame) -> list[Column]:
+    nulls = " + ".join(f"int({sql_name(name)} IS NULL)" for name in rows.columns)
+    return [
+        key_or_null(rows),
+        F.expr(nulls).alias("null_cells"),
+        row_hash(rows.schema).alias("row_hash"),
+    ]

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerferry.errors import MissingTableError, VersionError
-from ledgerferry.runtime import run_concurrently, target_or_fresh
+from ledgerferry.runtime import run_concurrently
 from ledgerferry.sources.paths import SharedPath
+from ledgerferry.sources.scratch import target_or_fresh
 
 COMPRESSION = "zstd"
 KEPT_VERSIONS = 5
@@ -34,12 +35,19 @@ class StoredTable:
     folders: list[str]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self.schema))
-        return spark.read.schema(schema).parquet(*self.folders)
+        return spark.read.schema(self._struct()).parquet(*self.folders)
+
+    def showing(self, columns: Sequence[str]) -> "StoredTable":
+        """The same files, of which readers see only some columns."""
+        shown = StructType([self._struct()[name] for name in columns])
+        return StoredTable(shown.json(), self.folders)
 
     def extended_by(self, other: "StoredTable") -> "StoredTable":
         return StoredTable(self.schema, self.folders + other.folders)
 
+    def _struct(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
 
 @dataclass(frozen=True)
 class Version:

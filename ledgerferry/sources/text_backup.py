@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerferry.errors import BackupError
-from ledgerferry.functions.digests import table_checksum
+from ledgerferry.functions.digests import checksum, row_hash
 from ledgerferry.sources.paths import SharedPath
 
 MANIFEST = "manifest.json"
@@ -49,5 +49,5 @@ def read_text_backup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fingerprint(rows: DataFrame) -> dict:
-    checksum = table_checksum(rows.schema).alias("checksum")
-    return rows.select(F.count("*").alias("n_rows"), checksum).first().asDict()
+    content = checksum(row_hash(rows.schema)).alias("checksum")
+    return rows.select(F.count("*").alias("n_rows"), content).first().asDict()

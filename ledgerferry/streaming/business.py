@@ -9,13 +9,14 @@ from ledgerferry.functions import money
 from ledgerferry.functions.text import flag
 from ledgerferry.marts import labels
 from ledgerferry.marts.facts import user_names
-from ledgerferry.operators.frames import last_per_key, materialize
+from ledgerferry.operators.frames import last_per_key
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.reports.booked import booked, revenue_and_margin
 from ledgerferry.sources.erp import KEY, Erp
 from ledgerferry.sources.merged import MergedTable
+from ledgerferry.sources.scratch import materialize
 from ledgerferry.sources.store import Store, StoredTable, Version
-from ledgerferry.streaming.sink import stream_into
+from ledgerferry.streaming.sink import first_deliveries, stream_into
 
 
 def current_tickets(
@@ -64,12 +65,12 @@ def daily_sales(lines: DataFrame, erp: Erp, store: Store, every: str | None = No
         per_invoice = materialize(add_up(batch, "fk_facture"))
         return days.write(base, per_invoice.join(invoices, "fk_facture").drop("fk_facture"))
 
-    new_lines = lines.select(
+    figures = lines.select(
         KEY,
         "fk_facture",
         F.lit(1).alias("n_lines"),
         F.col("total_ht").alias("revenue"),
         money.gross_margin("total_ht", "buy_price_ht", "qty").alias("margin"),
-    ).dropDuplicates([KEY])
-    stream_into(new_lines, store, apply_batch, every)
+    )
+    stream_into(first_deliveries(figures), store, apply_batch, every)
     return days.read()

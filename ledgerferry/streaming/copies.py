@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ledgerferry.catalog.columns import TABLE
 from ledgerferry.functions.digests import cells_digest
 from ledgerferry.functions.text import holds
-from ledgerferry.operators.frames import last_per_key, materialize
+from ledgerferry.operators.frames import last_per_key
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.records import layout
 from ledgerferry.records.layout import ROW, either_side, is_source, is_staging
 from ledgerferry.sources.merged import MergedTable
+from ledgerferry.sources.scratch import materialize
 from ledgerferry.sources.store import Store, StoredTable, Version
 from ledgerferry.streaming.sink import stream_into
 
@@ -28,7 +29,8 @@ def replicate(
     keyless = MergedTable(store, "keyless", lambda kept: kept)
 
     def apply_batch(base: Version, batch: DataFrame) -> dict[str, StoredTable]:
-        keyed = layout.with_row_key(batch, catalog).select(*ROW, "record_id", "read_at", "vals")
+        keyed = layout.with_row_key(batch, catalog)
+        keyed = materialize(keyed.select(*ROW, "record_id", "read_at", "vals"))
         has_key = F.col("row_key").isNotNull()
         return rows.write(base, keyed.filter(has_key)) | keyless.write(base, keyed.filter(~has_key))
 
@@ -66,7 +68,8 @@ def unconfirmed_rows(records: DataFrame, store: Store, every: str | None = None)
     per content and slot are all that is stored of staging, and equal rows are never paired up.
     """
     arrivals = MergedTable(store, "arrivals", _merge_arrivals)
-    reads = MergedTable(store, "reads", partial(last_per_key, keys=["record_id"], order="confirmed"))
+    confirmation_wins = partial(last_per_key, keys=["record_id"], order="confirmed")
+    reads = MergedTable(store, "reads", confirmation_wins)
 
     def apply_batch(base: Version, batch: DataFrame) -> dict[str, StoredTable]:
         batch = materialize(batch)

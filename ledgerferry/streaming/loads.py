@@ -8,7 +8,7 @@ from ledgerferry.functions.text import flag
 from ledgerferry.loadlog.messages import LINE
 from ledgerferry.sources.merged import MergedTable
 from ledgerferry.sources.store import Store
-from ledgerferry.streaming.sink import stream_into
+from ledgerferry.streaming.sink import first_deliveries, stream_into
 
 WINDOW = "5 minutes"
 
@@ -26,16 +26,12 @@ def error_windows(log: DataFrame, store: Store, every: str | None = None) -> Dat
             *[F.sum(name).alias(name) for name in figures]
         )
 
-    new_lines = (
-        log.select(
-            *LINE,
-            "db_name",
-            F.window("logged_at", WINDOW)["start"].alias("window_start"),
-            *[figure.alias(name) for name, figure in figures.items()],
-        )
-        .dropDuplicates(LINE)
-        .drop(*LINE)
+    lines = log.select(
+        *LINE,
+        "db_name",
+        F.window("logged_at", WINDOW)["start"].alias("window_start"),
+        *[figure.alias(name) for name, figure in figures.items()],
     )
     windows = MergedTable(store, "windows", add_up)
-    stream_into(new_lines, store, windows.write, every)
+    stream_into(first_deliveries(lines).drop(*LINE), store, windows.write, every)
     return windows.read()

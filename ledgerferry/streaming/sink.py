@@ -8,7 +8,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerferry.runtime import literal_frame
+from ledgerferry.sources.scratch import scratch_scope
 from ledgerferry.sources.store import Store, StoredTable, Version
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,6 +19,21 @@ STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 ApplyBatch = Callable[[Version, DataFrame], Mapping[str, StoredTable]]
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first delivers it.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregate reduces them first.
+    In a stream, the current time is that of the batch, also when the batch is replayed.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .filter("_is_new")
+        .drop("_is_new")
+    )
+
+
 def stream_into(
     stream: DataFrame, store: Store, apply_batch: ApplyBatch, every: str | None = None
 ) -> None:
@@ -28,13 +46,14 @@ def stream_into(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         base = store.current()
         if batch_id > base.notes.get("batch_id", -1):
-            store.update(base, apply_batch(base, batch), batch_id=batch_id)
+            with scratch_scope():
+                store.update(base, apply_batch(base, batch), batch_id=batch_id)
         else:
             # Already stored before a restart, but Spark must see the rows to rebuild its state.
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
     with _state_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{store.folder}/progress").start()
     try:
@@ -42,7 +61,7 @@ def stream_into(
     finally:
         query.stop()
     if not store.current().tables:
-        no_rows = stream.sparkSession.createDataFrame([], stream.schema)
+        no_rows = literal_frame(stream.sparkSession, [], stream.schema.toDDL())
         store.commit(apply_batch(Version(), no_rows))
 
 
@@ -50,7 +69,7 @@ def stream_into(
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Keep state on disk instead of the heap, unless the session says otherwise.
 
-    Keys are remembered forever to recognize repeats. A query copies its settings as it starts.
+    Rows are remembered forever to recognize repeats. A query copies its settings as it starts.
     """
     setting = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(setting, None):

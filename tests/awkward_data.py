@@ -15,7 +15,8 @@ from tests.helpers import ERP_TABLES, SCHEMAS, column, grouped
 FIRST_ID = 2**60
 TEXTS = [
     *["", " ", "t", "f", "NULL", "\\N", "007", "a,b", 'say "hi"', "l'an", "a\tb\r\n", "\0", "🙂"],
-    *["Café", "CAFE", "cafe ", " cafe", "Cafe\u0301", "cafe\t", "한", "\u1112\u1161\u11ab", "é" * 300],
+    *["Café", "CAFE", "cafe ", " cafe", "Cafe\u0301", "cafe\t", "한", "\u1112\u1161\u11ab"],
+    "é" * 300,
 ]
 SEVERITIES = ["LOW", "low", "LÔW ", " LOW", "LØW", "HI\u0301GH", "NORMAL", "Blocking", "Basse", ""]
 MOMENTS = [
@@ -71,10 +72,15 @@ LINES = [
     *['ERROR "a" and  "b 3" "c', "x://app:made-up@host:1@ :@ a:b", "/a/b.php/c.phpx /.php //.php"],
     *["Total import time ✓ 1,234", "Total import time 0 7", "Total import time ,", "é/x.php"],
     *["Total import time " + "9" * 16, "Total import time✓ 5", "{db}.llx_a 0 5 4 1 MB"],
-    *["  {db}.llx_b\t2\v9 7", "{db}. 0 1 1", "{db}.llx_a 0 5 6x", "x{db}.llx_c 0 1 2", "{db}.t 0 1"],
-    *["{db}.llx_a 0 1 " + "1" * 16, "{db}.llx_c 0 80 80"],
+    *["  {db}.llx_b\t2\v9 7", "{db}. 0 1 1", "{db}.llx_a 0 5 6x", "x{db}.llx_c 0 1 2"],
+    *["{db}.t 0 1", "{db}.llx_a 0 1 " + "1" * 16, "{db}.llx_c 0 80 80"],
+]
+FILES = [
+    "/b/x_backup_{n}.sql.gz",
+    "/b/conf.php.bak.{n}",
+    "_backup_{n}.sql.gz",
+    "/_backup_/x.sql.gz",
 ]
-FILES = ["/b/x_backup_{n}.sql.gz", "/b/conf.php.bak.{n}", "_backup_{n}.sql.gz", "/_backup_/x.sql.gz"]
 DETAILS = [b"", "é🙂".encode() * 60, b"\xe9chec", b"\xed\xa0\x80", b"\xf0\x9f\x99", b"\xc0\xafa"]
 
 
@@ -197,8 +203,8 @@ def _records(dice: Random, catalog: list[dict]) -> list[dict]:
             copies += [("staging", v) for v in ([vals] if faithful else dice.choice(staged))]
             copies += [("Source", vals)] * (dice.random() < 0.05)
             for side, cells in copies:
-                delay = timedelta(minutes=dice.choice([0, 3, 10, 13]), microseconds=dice.randrange(2))
-                read_at = datetime(2024, 3, 31, 1, 57) + delay
+                delay = timedelta(minutes=dice.choice([0, 3, 10, 13]))
+                read_at = datetime(2024, 3, 31, 1, 57, microsecond=dice.randrange(2)) + delay
                 place = {"db_name": db_name, "table_name": table, "side": side}
                 rows.append({**place, "read_at": read_at, "vals": cells})
     dice.shuffle(rows)
@@ -210,12 +216,13 @@ def _log(dice: Random) -> list[dict]:
     for load_id in range(60):
         db_name = dice.choice(DATABASES)
         for line_no in range(1, dice.choice([2, 3, 5, 9]) if load_id else 300):
+            delay = timedelta(seconds=dice.choice([0, 149.5, 299.5, 900]))
             rows.append(
                 {
                     "load_id": load_id,
                     "line_no": line_no,
                     "db_name": db_name,
-                    "logged_at": MOMENTS[7] + timedelta(seconds=dice.choice([0, 149.5, 299.5, 900])),
+                    "logged_at": MOMENTS[7] + delay,
                     "line": _maybe(dice, dice.choice(LINES).replace("{db}", db_name), 0.95),
                     "detail": _maybe(dice, dice.choice(DETAILS), 0.2),
                     "exit_code": _maybe(dice, dice.choice([0, 0, 0, 0, 1]), 0.4),

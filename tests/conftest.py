@@ -13,12 +13,13 @@ from tests.helpers import AS_ON_A_CLUSTER, SCHEMAS, settings, write_table
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -54,12 +55,15 @@ def cluster_settings(spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> str:
-    """The sample tables as they are, then awkward ones under the settings of a large run."""
-    if request.param == "awkward":
-        request.getfixturevalue("cluster_settings")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=["sample", "awkward", "awkward without ANSI"])
+def data_dir(request, spark) -> Iterator[str]:
+    """The sample tables as they are, then awkward ones under other session settings."""
+    overrides = {
+        "awkward": AS_ON_A_CLUSTER,
+        "awkward without ANSI": {"spark.sql.ansi.enabled": "false"},
+    }
+    with settings(spark, overrides.get(request.param, {})):
+        yield request.getfixturevalue(f"{request.param.split()[0]}_dir")
 
 
 @pytest.fixture

@@ -46,12 +46,11 @@ SCHEMAS = {
 }
 ERP_TABLES = [name for name in SCHEMAS if name.startswith("llx_")]
 
-# Nothing is broadcast or squeezed into one partition, and the session is not set up as advised.
+# Nothing is broadcast or squeezed into one partition, and the time zone has daylight saving.
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
-    "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "Europe/Paris",
 }
 NOON = datetime(2025, 10, 1, 12)
@@ -137,7 +136,7 @@ def grouped(rows: Iterable[dict], *names: str) -> dict[tuple, list[dict]]:
     return groups
 
 
-def described_records(data_dir: str, side: str, engine: str | None = None) -> list[tuple[dict, dict]]:
+def described_records(data_dir: str, side: str, engine: str | None = None) -> list[tuple]:
     """Each record of a side, with its table's catalog rows by position."""
     catalog = read_table(data_dir, "catalog_columns")
     tables = grouped((c for c in catalog if engine in (None, c["engine"])), "db_name", "table_name")

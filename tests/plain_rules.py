@@ -46,8 +46,9 @@ def converted(cell: str | None, column: dict | None) -> str | None:
 
 
 def is_zero_date(cell: str | None, column: dict | None) -> bool:
-    is_date = column is not None and column["data_type"].lower() in ("date", "datetime", "timestamp")
-    return is_date and column["engine"] == "mysql" and cell in ZERO_DATES
+    if column is None or column["engine"] != "mysql":
+        return False
+    return column["data_type"].lower() in ("date", "datetime", "timestamp") and cell in ZERO_DATES
 
 
 def mysql_default_clause(default: str) -> str | None:

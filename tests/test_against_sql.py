@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 import ledgerferry
-from ledgerferry.cli import all_jobs
+from ledgerferry.cli import folder_jobs
 from tests.helpers import assert_rows, run_sql
 
 STATEMENTS = sorted(Path(ledgerferry.__file__).parent.glob("*/sql/*.sql"))
@@ -15,4 +15,4 @@ STATEMENTS = sorted(Path(ledgerferry.__file__).parent.glob("*/sql/*.sql"))
 def test_job_returns_what_its_sql_states(spark, data_dir, statement):
     expected = run_sql(data_dir, statement.read_text(encoding="utf-8"))
     assert expected, "the data must give the comparison something to compare"
-    assert_rows(all_jobs()[statement.stem](spark, data_dir), expected)
+    assert_rows(folder_jobs()[statement.stem](spark, data_dir), expected)

@@ -64,11 +64,12 @@ def test_converted_copy_differences(spark):
         (["4", "t"], ["5", "1"]),
         ([None, "t"], [None, "t"]),
     ]
-    sides = ("source", "staging")
-    rows = [record(0, "t", vals, side) for pair in pairs for vals, side in zip(pair, sides, strict=True)]
+    rows = [record(0, "t", original) for original, _ in pairs]
+    rows += [record(0, "t", copy, "staging") for _, copy in pairs]
     differences = content.converted_differences(frame(spark, "dump_rows", rows), catalog)
+    shown = ["row_key", "difference", "column_name", "expected_value", "staging_value"]
     assert_rows(
-        differences.select("row_key", "difference", "column_name", "expected_value", "staging_value"),
+        differences.select(shown),
         [
             ("2", "changed_value", "note", "f", "0"),
             ("3", "lost_value", "price", "NaN", None),
@@ -102,8 +103,9 @@ def test_orphan_cascade(spark, data_dir):
                 continue
             if described["column_name"] == "rowid":
                 owners[row["db_name"], row["table_name"], cell].add(identity)
-            if described["referenced_table_name"] and described["referenced_column_name"] == "rowid":
-                links[identity].append((row["db_name"], described["referenced_table_name"], cell))
+            parent_table = described["referenced_table_name"]
+            if parent_table is not None and described["referenced_column_name"] == "rowid":
+                links[identity].append((row["db_name"], parent_table, cell))
     depths = {}
     newest = {child for child in links if not all(owners[link] for link in links[child])}
     for depth in count():
@@ -161,7 +163,8 @@ def test_slice_bounds(spark, data_dir):
         assert [row["slice_no"] for row in own] == list(range(1, 17))
         covered = 0
         for row in own:
-            below, through = (find(keys, row["upper_rowid"]) for find in (bisect_left, bisect_right))
+            bound = row["upper_rowid"]
+            below, through = bisect_left(keys, bound), bisect_right(keys, bound)
             assert below < through
             assert below / len(keys) - 0.01 <= row["slice_no"] / 16 <= through / len(keys) + 0.01
             assert row["n_rows"] == through - covered

@@ -17,11 +17,19 @@ def place(row: dict) -> tuple:
     return row["db_name"], row["table_name"], row["ordinal_position"], row["column_name"]
 
 
+def pgsql_defaults(data_dir: str) -> list[tuple[dict, str]]:
+    return [
+        (row, default)
+        for row in read_table(data_dir, "catalog_columns")
+        if row["engine"] == "pgsql"
+        if (default := row["column_default"]) and "nextval" not in default
+    ]
+
+
 def test_defaults_to_mysql(spark, data_dir):
     expected = [
         (*place(row), plain_rules.mysql_default_clause(default))
-        for row in read_table(data_dir, "catalog_columns")
-        if row["engine"] == "pgsql" and (default := row["column_default"]) and "nextval" not in default
+        for row, default in pgsql_defaults(data_dir)
     ]
     assert_rows(jobs.defaults_to_mysql(spark, data_dir), expected)
 
@@ -59,8 +67,7 @@ def test_lost_defaults_include_every_default_without_a_mysql_clause(spark, data_
     lost = jobs.lost_defaults(spark, data_dir).filter("target_engine = 'mysql'")
     expected = [
         (*place(row), default, "mysql", "not_a_base_table" if is_view else "no_counterpart")
-        for row in read_table(data_dir, "catalog_columns")
-        if row["engine"] == "pgsql" and (default := row["column_default"]) and "nextval" not in default
+        for row, default in pgsql_defaults(data_dir)
         if (is_view := row["table_type"] == "VIEW") or not plain_rules.mysql_default_clause(default)
     ]
     assert_rows(lost, expected)
@@ -153,7 +160,8 @@ def test_key_reset_statements(spark):
         column("llx_b", 1, "revision", engine="pgsql", column_default=SEQUENCE),
         column("llx_b", 2, "rowid", engine="pgsql", column_default=SEQUENCE),
     ]
-    records = frame(spark, "dump_rows", [record(1, "llx_It's", ["-7"]), record(2, "llx_b", ["3", "41"])])
+    rows = [record(1, "llx_It's", ["-7"]), record(2, "llx_b", ["3", "41"])]
+    records = frame(spark, "dump_rows", rows)
     resets = statements.key_resets(next_keys(records, frame(spark, "catalog_columns", described)))
     assert_rows(
         resets.select("statement"),

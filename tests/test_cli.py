@@ -20,7 +20,8 @@ def test_options_follow_the_parameters_of_the_job():
 def test_a_result_is_shown_or_written(spark, sample_dir, target, capsys):
     assert main(["stock_valuation", sample_dir]) == 0
     assert "entrepot_id" in capsys.readouterr().out
-    assert main(["top_products_by_margin", sample_dir, "--n-products", "1", "--output", target]) == 0
+    options = ["--n-products", "1", "--output", target]
+    assert main(["top_products_by_margin", sample_dir, *options]) == 0
     assert_rows(spark.read.parquet(target).select("margin_rank").distinct(), [(1,)])
 
 

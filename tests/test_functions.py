@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerferry.functions import cells, log_lines
 from ledgerferry.functions.text import lenient_code, lenient_form

@@ -205,7 +205,8 @@ def test_tickets(spark, data_dir, dialect):
     expected = [
         {
             **copied(row, ticket_id="rowid", ref_ticket="ref", sujet="subject", entite="entity"),
-            **copied(row, type_ticket="type_code", client_id="fk_soc", id_assignee="fk_user_assign"),
+            **copied(row, type_ticket="type_code", client_id="fk_soc"),
+            **copied(row, id_assignee="fk_user_assign"),
             **copied(clients.get(row["fk_soc"]), nom_client="nom"),
             **copied(users.get(row["fk_user_assign"]), nom_assignee="lastname"),
             "priorite": priority(row["severity_code"]),
@@ -241,7 +242,8 @@ def test_calendar(spark, cluster_settings, dialect):
 
 def test_separate_tables_under_another_prefix_give_the_same_marts(spark, awkward_dir):
     folded = Erp(spark, awkward_dir)
-    tables = {name[4:]: rows for name, rows in tables_with_prefix(spark, awkward_dir, "llx_").items()}
+    stored = tables_with_prefix(spark, awkward_dir, "llx_")
+    tables = {name.removeprefix("llx_"): rows for name, rows in stored.items()}
     del tables["lookup"]
     tables |= {"facture": folded.sales_invoices, "facture_fourn": folded.purchase_invoices}
     tables |= {"c_country": folded.countries, "user": folded.users, "entrepot": folded.warehouses}

@@ -6,13 +6,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerferry.audit.jobs import verify_gate
 from ledgerferry.errors import MigrationError
 from ledgerferry.marts.publishing import attach_marts
 from ledgerferry.plans import jobs, operations
 from ledgerferry.plans.database_migration import DatabaseMigration, live_tables
 from ledgerferry.plans.hosted_migration import HostedMigration
 from ledgerferry.plans.production import Production
+from ledgerferry.records.layout import staging_side
 from ledgerferry.runtime import literal_frame
+from ledgerferry.sources.folder import read_records
 from ledgerferry.sources.jdbc import Database, embedded_url
 from ledgerferry.sources.store import leftover_folders, load, open_store
 from tests import plain_rules
@@ -125,7 +128,12 @@ def test_rows_added_to_the_source_after_the_backup_block_publication(spark, targ
 def test_rolling_back_restores_tables_and_marts(spark, target):
     for key in (1, 2):
         DatabaseMigration(spark, "mysql2pg", products(spark, key), target).run()
+    operations.expose(spark, target, "erp")
+    assert_rows(spark.sql("SELECT produit_id FROM erp.v_bi_dim_produit"), [(2,)])
+
     operations.roll_back(spark, target)
+    operations.expose(spark, target, "erp")
+    assert_rows(spark.newSession().sql("SELECT rowid FROM erp.llx_product"), [(1,)])
     assert_rows(live_tables(spark, target)["llx_product"].select("rowid"), [(1,)])
     assert_rows(load(spark, target, "v_bi_dim_produit").select("produit_id"), [(1,)])
 
@@ -218,6 +226,15 @@ def test_a_repair_shows_whole_or_not_at_all(spark, awkward_dir, target, monkeypa
     assert_rows(staging.read("records"), repaired)
 
 
+def test_stored_verdicts_decide_what_a_later_publishing_step_switches(spark, sample_dir, target):
+    passed = rows_of(verify_gate(spark, sample_dir, target).filter("verdict = 'pass'"))
+    production = Production(spark, target)
+    staged = production.store.write("records", staging_side(read_records(spark, sample_dir)))
+    production.switch_verified({"records": staged}, "staging")
+    live = production.read().select("db_name").distinct()
+    assert_rows(live, [(row["db_name"],) for row in passed])
+
+
 def test_publishing_again_changes_nothing_until_staging_does(spark, sample_dir, target):
     def n_switched(live: list[dict]) -> int:
         return len({row["db_name"] for row in live if row["live_version"] == "staging"})

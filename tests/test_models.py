@@ -29,7 +29,8 @@ def scores(result, key: str, value: str) -> dict:
 
 
 def test_quote_model_ranks_held_out_quotes_without_seeing_them(spark, sample_dir, tmp_path, target):
-    chances = scores(jobs.quote_win_model(spark, sample_dir, target), "propal_id", "win_probability")
+    result = jobs.quote_win_model(spark, sample_dir, target)
+    chances = scores(result, "propal_id", "win_probability")
     quotes = read_table(sample_dir, "llx_propal")
     later = [quote for quote in quotes if quote["datep"] and quote["datep"] >= CUTOFF]
     assert chances.keys() == {quote["rowid"] for quote in later}
@@ -69,7 +70,8 @@ def test_ticket_model_beats_the_median_on_held_out_tickets(spark, sample_dir, ta
 
     unresolved = Erp(spark, sample_dir).tickets.filter("year(datec) >= 2025")
     unresolved = unresolved.withColumns({"fk_statut": F.lit(0), "date_close": F.col("datec")})
-    again = ticket_resolution.score(load_model(spark, target, "ticket_resolution_model"), unresolved)
+    stored = load_model(spark, target, "ticket_resolution_model")
+    again = ticket_resolution.score(stored, unresolved)
     assert scores(again, "ticket_id", "predicted_hours") == pytest.approx(predicted)
 
 

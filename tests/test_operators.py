@@ -81,7 +81,7 @@ def test_as_of_join_takes_the_latest_earlier_row(spark):
     )
     expected = []
     for number, key, time in rows:
-        earlier = [past for past in history if key is not None and past[0] == key and past[1] <= time]
+        earlier = [past for past in history if key and past[0] == key and past[1] <= time]
         expected.append((number, key, time, *max(earlier, default=[None] * 4)[2:]))
     assert_rows(joined, expected)
 

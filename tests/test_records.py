@@ -14,7 +14,8 @@ from tests.helpers import assert_rows, column, described_records, frame, read_ta
 
 
 @pytest.mark.parametrize(
-    ("engine", "job"), [("pgsql", jobs.convert_rows_to_mysql), ("mysql", jobs.convert_rows_to_pgsql)]
+    ("engine", "job"),
+    [("pgsql", jobs.convert_rows_to_mysql), ("mysql", jobs.convert_rows_to_pgsql)],
 )
 def test_conversion(spark, data_dir, target, engine, job):
     expected, rejected = [], []
@@ -75,8 +76,9 @@ def test_completed_records_keep_their_values_and_gain_defaults(spark):
         column("t", 4, "free"),
         column("t", 5, "seen", column_default="CURRENT_TIME"),
     ]
-    records = [record(1, "t", [None, None, None]), record(2, "t", ["2", ""]), record(3, "t", [*"abcdef"])]
-    completed = fill_defaults(frame(spark, "dump_rows", records), frame(spark, "catalog_columns", described))
+    rows = [record(1, "t", [None] * 3), record(2, "t", ["2", ""]), record(3, "t", [*"abcdef"])]
+    records, catalog = frame(spark, "dump_rows", rows), frame(spark, "catalog_columns", described)
+    completed = fill_defaults(records, catalog)
     assert_rows(
         completed.select("record_id", "vals"),
         [

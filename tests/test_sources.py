@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerferry.errors import BackupError, MissingTableError, VersionError
-from ledgerferry.functions.digests import table_checksum
+from ledgerferry.functions import digests
 from ledgerferry.plans import jobs
 from ledgerferry.plans.publication import PublishedTable
-from ledgerferry.runtime import literal_frame, scratch_folder
+from ledgerferry.runtime import literal_frame
 from ledgerferry.sources.folder import TableFolder
 from ledgerferry.sources.jdbc import ENGINES, Database, embedded_url
 from ledgerferry.sources.merged import MergedTable
+from ledgerferry.sources.scratch import materialize, scratch_folder, scratch_scope
 from ledgerferry.sources.snapshots import Snapshots
 from ledgerferry.sources.store import leftover_folders, open_store
 from ledgerferry.sources.text_backup import read_text_backup, write_text_backup
@@ -35,6 +36,14 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(shared) and folder != scratch_folder(spark, "step")
 
 
+def test_a_scratch_scope_removes_only_what_was_materialized_inside_it(spark):
+    [outside] = materialize(spark.range(3).coalesce(1)).inputFiles()
+    with scratch_scope():
+        [inside] = materialize(spark.range(3).coalesce(1)).inputFiles()
+        assert local(inside).exists()
+    assert local(outside).exists() and not local(inside).exists()
+
+
 def test_tables_of_a_store_change_together_or_not_at_all(spark, target):
     store = open_store(spark, target, "pair")
     with pytest.raises(MissingTableError):
@@ -101,7 +110,7 @@ def test_the_manifest_describes_the_snapshot(spark, data_dir, target):
 def test_checksums_see_content_but_not_layout(spark):
     def checksum(rows: list, n_files: int = 1) -> str:
         table = literal_frame(spark, rows, "a string, b string").repartition(n_files)
-        return table.select(table_checksum(table.schema)).first()[0]
+        return table.select(digests.checksum(digests.row_hash(table.schema))).first()[0]
 
     one, other = ("x", None), ("y", "z")
     assert checksum([one, other]) == checksum([other, one], n_files=3)
@@ -140,7 +149,8 @@ def test_a_damaged_snapshot_is_not_restored(spark, target):
 
 @pytest.mark.parametrize("table", ["llx_societe", "llx_product", "load_log", "dump_rows"])
 def test_a_text_backup_loses_nothing(spark, data_dir, table):
-    assert_rows(jobs.restore_text_snapshot(spark, data_dir, table=table), read_table(data_dir, table))
+    restored = jobs.restore_text_snapshot(spark, data_dir, table=table)
+    assert_rows(restored, read_table(data_dir, table))
 
 
 # The first two lines are deliberately corrupted; all are made up for the test.

@@ -35,7 +35,8 @@ def stop_at_commit(monkeypatch, after_storing: bool) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_deliveries_with_stops(spark, cluster_settings, tmp_path, target, monkeypatch, job):
+@pytest.mark.usefixtures("cluster_settings")
+def test_shuffled_deliveries_with_stops(spark, tmp_path, target, monkeypatch, job):
     data_dir, tables = str(tmp_path / "data"), awkward_tables()
     streamed = tables.pop(STREAMED_TABLES[job])
     Random(5).shuffle(streamed)
@@ -43,8 +44,8 @@ def test_shuffled_deliveries_with_stops(spark, cluster_settings, tmp_path, targe
         write_table(data_dir, name, rows)
     sql = (Path(jobs.__file__).parent / "sql" / f"{job.__name__}.sql").read_text()
 
-    deliveries = [(streamed[0::3], None), ([], None), (streamed[1::3], False), (streamed[2::3], True)]
-    for rows, stop_after_storing in deliveries:
+    first, second, third = (streamed[start::3] for start in range(3))
+    for rows, stop_after_storing in [(first, None), ([], None), (second, False), (third, True)]:
         write_table(data_dir, STREAMED_TABLES[job], rows)
         if stop_after_storing is not None:
             stop_at_commit(monkeypatch, stop_after_storing)
