@@ -14,7 +14,7 @@ from ledgerferry.marts import dimensions, facts
 from ledgerferry.runtime import literal_frame, run_concurrently
 from ledgerferry.sources.erp import Erp
 from ledgerferry.sources.scratch import target_or_fresh
-from ledgerferry.sources.store import open_store, save
+from ledgerferry.sources.store import StoredTable, open_store, save
 
 VIEW_PREFIX = "v_bi_"
 SMOKE_READ = "users"
