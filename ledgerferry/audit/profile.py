@@ -15,10 +15,13 @@ def column_profile(records: DataFrame, catalog: DataFrame) -> DataFrame:
     cell = F.col("cell")
     found = (
         records.select(*TABLE, F.posexplode("vals").alias("index", "cell"))
-        .groupBy(*TABLE, (F.col("index") + 1).alias("ordinal_position"))
+        .filter(cell.isNotNull())
+        .groupBy(*TABLE, (F.col("index") + 1).alias("ordinal_position"), cell)
+        .count()
+        .groupBy(*COLUMN)
         .agg(
-            F.count(cell).alias("n_values"),
-            F.count_distinct(cell).alias("distinct_values"),
+            F.sum("count").alias("n_values"),
+            F.count("*").alias("distinct_values"),
             F.min(F.length(cell)).alias("min_length"),
             F.max(F.length(cell)).alias("max_length"),
         )

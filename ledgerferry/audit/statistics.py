@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.functions.digests import hashable_sql
@@ -52,10 +52,9 @@ def slice_bounds(tables: Mapping[str, DataFrame], n_slices: int, key: str = KEY)
     # Sketches are randomized, so the bounds are written down before they are used twice.
     # There is one row of them per table.
     bounds = materialize(keys.groupBy("table_name").agg(all_bounds.alias("bounds")))
-    index = F.size(F.filter("bounds", lambda bound: bound < F.col("key")))
     counts = (
         keys.join(F.broadcast(bounds), "table_name")
-        .groupBy("table_name", index.alias("index"))
+        .groupBy("table_name", _slice_index(0, n_slices - 1).alias("index"))
         .count()
     )
     return (
@@ -70,6 +69,15 @@ def slice_bounds(tables: Mapping[str, DataFrame], n_slices: int, key: str = KEY)
     )
 
 
+def _slice_index(first: int, last: int) -> Column:
+    """The place of the first of the `bounds` that `key` does not exceed, by binary search."""
+    if first == last:
+        return F.lit(first)
+    middle = (first + last) // 2
+    in_front = F.col("key") <= F.col("bounds")[middle]
+    return F.when(in_front, _slice_index(first, middle)).otherwise(_slice_index(middle + 1, last))
+
+
 def _statistics_of(name: str, rows: DataFrame) -> DataFrame:
     counts, estimates = [], []
     for field in rows.schema:

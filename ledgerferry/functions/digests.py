@@ -17,8 +17,8 @@ def cells_digest(cells: Column | str) -> Column:
 
 def multiset_digest(digest: Column | str, copies: Column) -> Column:
     """Aggregate: one text for all `cells_digest` values of a group, each taken `copies` times."""
-    words = [F.conv(F.substring(F.hex(digest), start, 16), 16, 10) for start in (1, 17)]
-    sums = [F.sum(word.cast("decimal(20,0)") * copies) for word in words]
+    words = [F.xxhash64(F.lit(seed), digest).cast("decimal(19,0)") for seed in (0, 1)]
+    sums = [F.sum(word * copies) for word in words]
     return F.sha2(F.concat_ws(":", F.sum(copies), *sums), 256)
 
 

@@ -2,8 +2,7 @@
 
 Edges have the text columns `graph`, `parent` and `child`. An edge with a null parent marks its
 child as a starting point. A graph whose counted edges fit one task is walked there in a single
-pass. The others are walked by the whole cluster, one level per step, and each step is written to
-shared storage.
+pass. The others are walked by the whole cluster in steps, each written to shared storage.
 """
 
 from collections import Counter, defaultdict, deque
@@ -14,11 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.scratch import materialize
 
 MAX_EDGES_PER_TASK = 100_000
+# Shortcuts cost a shuffle per step, so they are only built for graphs that prove to be this deep.
+STEPS_BEFORE_SHORTCUTS = 16
+
 NODE = ["graph", "child"]
+PARENT = ["graph", "parent"]
 
 
 def shortest_levels(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
@@ -48,7 +52,8 @@ def _walk(edges: DataFrame, max_edges_per_task: int, needs_all_parents: bool) ->
     edge = F.struct("parent", "child")
     small_edges = join_lookup(edges, large, "graph", "left_anti", spread_by=edge)
     large_edges = join_lookup(edges, large, "graph", "left_semi", spread_by=edge)
-    return walk_in_tasks(small_edges).unionByName(_walk_on_cluster(large_edges, needs_all_parents))
+    walk_on_cluster = _longest_on_cluster if needs_all_parents else _shortest_on_cluster
+    return walk_in_tasks(small_edges).unionByName(walk_on_cluster(materialize(large_edges)))
 
 
 def _task_walker(needs_all_parents: bool) -> Callable[[pa.Table], pa.Table]:
@@ -80,27 +85,57 @@ def _task_walker(needs_all_parents: bool) -> Callable[[pa.Table], pa.Table]:
     return walk
 
 
-def _walk_on_cluster(edges: DataFrame, needs_all_parents: bool) -> DataFrame:
-    """Each step follows the edges out of the newest level; only nodes met so far are stored."""
-    if needs_all_parents:
-        incoming = edges.groupBy(*NODE).agg(F.count("*").alias("needed"))
-        edges = materialize(join_lookup(edges, incoming, NODE, spread_by="parent"))
-    else:
-        edges = materialize(edges.withColumn("needed", F.lit(1)))
+def _shortest_on_cluster(edges: DataFrame) -> DataFrame:
+    """Each step offers the levels that just improved to the children, until none improves.
 
-    arrival = [*NODE, "needed", F.lit(1).alias("arrived"), F.lit(None).cast("int").alias("level")]
-    arrivals = edges.filter(F.col("parent").isNull()).select(*arrival)
+    Each node also gets one shortcut up its line of ancestors, whose length doubles per step, so a
+    chain takes a logarithmic number of steps. Being real paths, shortcuts never alter the result.
+    """
+    # Long chains are rows that refer to their own table, so the parent named most alike is taken.
+    likely_line = F.min_by("parent", F.levenshtein("parent", "child")).alias("parent")
+    shortcuts = edges.groupBy(*NODE).agg(likely_line, F.lit(1).alias("length"))
+    edges = edges.withColumn("length", F.lit(1))
+    offers = edges.filter("parent IS NULL").selectExpr(*NODE, "0 AS level", "true AS is_new")
+    for step in count(1):
+        best = F.min(F.struct("level", "is_new")).alias("best")
+        levels = materialize(offers.groupBy(*NODE).agg(best).select(*NODE, "best.*"))
+        # Stored apart, the improved nodes show their true size, and few of them need no shuffle.
+        improved = materialize(levels.filter("is_new"))
+        if improved.isEmpty():
+            return levels.drop("is_new")
+        offers = levels.withColumn("is_new", F.lit(False)).unionByName(_offers(improved, edges))
+        if step >= STEPS_BEFORE_SHORTCUTS:
+            shortcuts = materialize(_doubled(shortcuts))
+            offers = offers.unionByName(_offers(levels, shortcuts))
+
+
+def _offers(levels: DataFrame, paths: DataFrame) -> DataFrame:
+    parents = levels.selectExpr("graph", "child AS parent", "level")
+    followed = join_lookup(paths, parents, PARENT, spread_by="child")
+    return followed.selectExpr(*NODE, "level + length AS level", "true AS is_new")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Two shortcuts in a row. Those in a circle would grow without end, so lengths are bounded."""
+    onward = shortcuts.selectExpr("graph", "child AS parent", "parent AS ancestor")
+    joined = join_lookup(shortcuts.filter("length < 1e8"), onward, PARENT, spread_by="child")
+    return joined.selectExpr(*NODE, "ancestor AS parent", "2 * length AS length")
+
+
+def _longest_on_cluster(edges: DataFrame) -> DataFrame:
+    """Each step follows the edges out of the newest level, and counts them off per child."""
+    nodes = edges.groupBy(*NODE).agg(F.count("parent").alias("waiting"))
+    nodes = nodes.withColumn("level", F.lit(None).cast("int"))
     for level in count():
-        complete = F.sum("arrived") >= F.max("needed")
-        met = materialize(
-            arrivals.groupBy(*NODE).agg(
-                F.max("needed").alias("needed"),
-                F.sum("arrived").alias("arrived"),
-                F.coalesce(F.min("level"), F.when(complete, level)).alias("level"),
+        is_ready = F.sum("waiting") == 0
+        nodes = materialize(
+            nodes.groupBy(*NODE).agg(
+                F.sum("waiting").alias("waiting"),
+                F.coalesce(F.min("level"), F.when(is_ready, level)).alias("level"),
             )
         )
-        newest = met.filter(F.col("level") == level).select("graph", F.col("child").alias("parent"))
+        newest = nodes.filter(F.col("level") == level).selectExpr("graph", "child AS parent")
         if newest.isEmpty():
-            return met.dropna(subset="level").select(*NODE, "level")
-        followed = join_lookup(edges, newest, ["graph", "parent"], "left_semi", spread_by="child")
-        arrivals = met.unionByName(followed.select(*arrival))
+            return nodes.dropna(subset="level").drop("waiting")
+        followed = join_lookup(edges, newest, PARENT, "left_semi", spread_by="child")
+        nodes = union_all([nodes, followed.selectExpr(*NODE, "-1 AS waiting")])

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.ordered import with_running_max
 
-SAMPLE_FRACTION = 0.01
-MAX_SALTED_KEYS = 256
+# Keys are counted by the slot that they hash to, so each task reports a bounded number of counts.
+KEY_SLOTS = 2**16
+# Any slot beyond the fullest ones holds under 0.4% of the rows, and is left to adaptive execution.
+MAX_SALTED_SLOTS = 256
 
 
 def join_lookup(
@@ -27,8 +29,8 @@ def join_lookup(
     the join shuffles, and hot keys are salted: their rows are spread by a hash of `spread_by`,
     which is the same whenever a task is retried, and only their lookup rows are repeated.
 
-    Hot keys are found in a sample of the key columns. If `rows` is costly to compute, pass a
-    plain table with about the same key frequencies as `keys_like`. The sample decides only how
+    Hot keys are found in one extra pass over the key columns. If `rows` is costly to compute,
+    pass a plain table with about the same key frequencies as `keys_like`. That only decides how
     the work is spread, never what the join returns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -39,12 +41,13 @@ def join_lookup(
 
     # Equal values hash alike only if they have the same type on both sides.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    splits = _hot_key_splits(rows if keys_like is None else keys_like, key_hash)
+    slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
+    splits = _hot_slot_splits(rows if keys_like is None else keys_like, slot)
     if not splits:
         return rows.join(lookup, keys, how)
 
-    splits_by_hash = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
-    n_splits = F.coalesce(F.try_element_at(splits_by_hash, key_hash), F.lit(1))
+    splits_by_slot = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
+    n_splits = F.coalesce(F.try_element_at(splits_by_slot, slot), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_splits))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -56,21 +59,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_key_splits(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For keys that would fill half a shuffle partition alone: into how many pieces to cut them."""
-    counts = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(MAX_SALTED_KEYS + 1)
-    )
-    frequent = dict(counts)
-    sampled = frequent.pop(None, 0)
-    n_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    splits = {key: n_pieces * count // sampled for key, count in frequent.items()}
-    return {key: n for key, n in splits.items() if n > 1}
+def _hot_slot_splits(rows: DataFrame, slot: Column) -> dict[int, int]:
+    """For slots that alone would fill half a shuffle partition: the pieces to cut them into."""
+    counts = rows.groupBy(slot.alias("slot")).count()
+    with_total = counts.rollup("slot").agg(F.sum("count").alias("count"))
+    fullest = dict(with_total.orderBy(F.desc("count")).take(MAX_SALTED_SLOTS + 1))
+    total = fullest.pop(None, 0)
+    n_pieces = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), KEY_SLOTS)
+    splits = {number: n_pieces * count // total for number, count in fullest.items()}
+    return {number: n for number, n in splits.items() if n > 1}
 
 
 def join_as_of(

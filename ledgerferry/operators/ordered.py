@@ -42,7 +42,11 @@ def _accumulate(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # Range boundaries come from a sample; writing them down makes both readers below agree.
+    if not group:
+        whole = rows.withColumn("_whole", F.lit(True))
+        return _accumulate(whole, ["_whole"], order, values, aggregate, combine).drop("_whole")
+
+    # Spark may cut the ranges differently each time; writing them down makes both readers agree.
     ranged = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )

@@ -55,12 +55,11 @@ def restore_snapshot(
 
 def load_database(spark: SparkSession, target: str, url: str) -> DataFrame:
     """Load the live version into a relational database, replacing tables of the same names."""
-    tables = database_migration.live_tables(spark, target)
-    if not tables:
-        raise MigrationError(f"nothing is live in {target}")
-    database = Database.from_settings(spark, url)
+    live = open_store(spark, target, LIVE).current()
+    next_keys = dict(live.table("next_keys").read(spark).collect())
+    database, tables = Database.from_settings(spark, url), live.read_group(spark, TABLES)
     for name, rows in tables.items():
-        database.write(rows, name)
+        database.write(rows, name, next_keys[name])
     return row_counts(tables)
 
 

@@ -37,18 +37,22 @@ STANDARD_TYPES = {
 
 @dataclass(frozen=True)
 class Engine:
-    """What differs between databases: quoting, types, and how to ask for the table names."""
+    """What differs between databases: quoting, types, listing tables, and generated keys."""
 
     quote: str
     types: Mapping[str, str]
     tables_query: str
+    generated_key: str = "BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {next_key:d})"
 
     def name(self, identifier: str) -> str:
         return self.quote + identifier.replace(self.quote, self.quote * 2) + self.quote
 
-    def create_table(self, table: str, schema: T.StructType) -> str:
-        columns = [f"{self.name(field.name)} {self._type(field.dataType)}" for field in schema]
-        return f"CREATE TABLE {self.name(table)} ({', '.join(columns)})"
+    def create_table(self, table: str, schema: T.StructType, next_key: int | None = None) -> str:
+        types = {field.name: self._type(field.dataType) for field in schema}
+        if next_key is not None:
+            types[KEY] = self.generated_key.format(next_key=max(next_key, 1))
+        columns = ", ".join(f"{self.name(name)} {sql_type}" for name, sql_type in types.items())
+        return f"CREATE TABLE {self.name(table)} ({columns})"
 
     def _type(self, data_type: T.DataType) -> str:
         spark_type = data_type.simpleString()
@@ -69,6 +73,8 @@ _MYSQL = Engine(
         "timestamp_ntz": "DATETIME(6)",
     },
     f"{_BASE_TABLES} AND table_schema = DATABASE()",
+    # The counter moves past the loaded keys by itself.
+    generated_key="BIGINT AUTO_INCREMENT PRIMARY KEY",
 )
 # Engines by the second part of their JDBC URL.
 ENGINES = {
@@ -132,23 +138,25 @@ class Database(Mapping[str, DataFrame]):
             raise KeyError(table)
         return self.read(table)
 
-    def read(self, table: str, key: str = KEY) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """Scan a table in slices of nearly equal size that neither overlap nor leave gaps.
 
-        Slices are ranges of `key` or, in a table without it, of the first integer column.
+        Slices are ranges of the generated key or, without one, of the first integer column.
         """
         name = self._engine.name(table)
         whole = self._reader().jdbc(self._url, name)
-        key = _slicing_column(whole.schema, key)
+        key = _slicing_column(whole.schema)
         cuts = self._cuts(name, self._engine.name(key)) if key else []
         if not cuts:
             return whole
         predicates = slice_predicates(self._engine.name(key), cuts)
         return self._reader().jdbc(self._url, name, predicates=predicates)
 
-    def write(self, rows: DataFrame, table: str, key: str = KEY) -> None:
+    def write(self, rows: DataFrame, table: str, next_key: int | None = None) -> None:
         """Drop and create the table, load it in batches, and index the column it is sliced by.
 
+        With `next_key`, the database goes on numbering new rows from there.
+
         A task that is lost just after its commit is run again and doubles its rows. So the
         loaded rows are counted, and the table is loaded afresh if the count is off.
         """
@@ -157,13 +165,13 @@ class Database(Mapping[str, DataFrame]):
         for _ in range(WRITE_ATTEMPTS):
             if table in self:
                 self.execute(f"DROP TABLE {name}")
-            self.execute(self._engine.create_table(table, rows.schema))
+            self.execute(self._engine.create_table(table, rows.schema, next_key))
             rows.write.options(**options).jdbc(self._url, name, mode="append")
             if self._query(f"SELECT COUNT(*) AS n FROM {name}").first()[0] == expected:
                 break
         else:
             raise MigrationError(f"table {table} does not hold the {expected} rows loaded into it")
-        if key := _slicing_column(rows.schema, key):
+        if key := _slicing_column(rows.schema):
             index = self._engine.name(f"by_key_{table}")
             self.execute(f"CREATE INDEX {index} ON {name} ({self._engine.name(key)})")
 
@@ -218,6 +226,6 @@ def slice_predicates(column: str, cuts: list[int]) -> list[str]:
     ]
 
 
-def _slicing_column(schema: T.StructType, preferred: str) -> str | None:
+def _slicing_column(schema: T.StructType) -> str | None:
     integers = [field.name for field in schema if isinstance(field.dataType, T.IntegralType)]
-    return preferred if preferred in integers else next(iter(integers), None)
+    return KEY if KEY in integers else next(iter(integers), None)

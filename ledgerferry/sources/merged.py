@@ -1,10 +1,11 @@
 """Stored tables that take in changes without being rewritten every time."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
+from ledgerferry.sources.paths import SharedPath
 from ledgerferry.sources.store import Store, StoredTable, Version
 
 
@@ -14,7 +15,8 @@ class MergedTable:
 
     `merge` must give the same rows however its input was split into parts, as taking the latest
     row or adding up counts does. A change costs one small part. Once there are `max_parts`, the
-    next change rewrites them as one, so reading never has much left to merge.
+    next change folds the newer ones together. A part is only rewritten when those after it have
+    grown as large, so the cost of a change does not follow the size of the table.
     """
 
     store: Store
@@ -34,6 +36,17 @@ class MergedTable:
         """Write the changes on top of `base`, and return the table ready to be committed."""
         stored = base.tables.get(self.name)
         if stored and len(stored.folders) >= self.max_parts:
-            changes, stored = stored.read(changes.sparkSession).unionByName(changes), None
+            n_settled = self._count_settled(stored.folders)
+            newer = replace(stored, folders=stored.folders[n_settled:])
+            changes = newer.read(changes.sparkSession).unionByName(changes)
+            stored = replace(stored, folders=stored.folders[:n_settled])
         part = self.store.write(self.name, self.merge(changes))
         return {self.name: stored.extended_by(part) if stored else part}
+
+    def _count_settled(self, parts: list[str]) -> int:
+        """How many of the oldest parts are each larger than all later ones together."""
+        sizes = [SharedPath(self.store.spark, part).size_bytes() for part in parts]
+        n_settled = 0
+        while n_settled < len(parts) - 1 and sizes[n_settled] > sum(sizes[n_settled + 1 :]):
+            n_settled += 1
+        return n_settled

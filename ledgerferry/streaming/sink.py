@@ -14,7 +14,14 @@ from ledgerferry.runtime import literal_frame
 from ledgerferry.sources.scratch import scratch_scope
 from ledgerferry.sources.store import Store, StoredTable, Version
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows are remembered forever to recognize repeats, so state lives on disk and is saved in deltas.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 ApplyBatch = Callable[[Version, DataFrame], Mapping[str, StoredTable]]
 
@@ -67,16 +74,12 @@ def stream_into(
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk instead of the heap, unless the session says otherwise.
-
-    Rows are remembered forever to recognize repeats. A query copies its settings as it starts.
-    """
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, STATE_PROVIDER)
+    """Supply what the session leaves unset, just long enough for a starting query to copy it."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for name in unset:
+            spark.conf.unset(name)

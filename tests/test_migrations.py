@@ -151,11 +151,14 @@ def test_unusable_requests_are_refused(spark, target):
 def test_from_one_relational_database_to_another(spark, target):
     old, new = (embedded_url(spark, target + name) for name in ("old", "new"))
     rows = [(1, True, Decimal("0.123456789")), (2, None, None)]
-    rates = literal_frame(spark, rows, "id int, active boolean, rate decimal(12,9)")
+    rates = literal_frame(spark, rows, "rowid int, active boolean, rate decimal(12,9)")
     Database(spark, old).write(rates, "llx_rate")
     operations.migrate(spark, "pg2mysql", old, target)
     operations.load_database(spark, target, new)
-    assert_rows(Database(spark, new)["llx_rate"], [(1, 1, Decimal("0.12345679")), (2, None, None)])
+    database = Database(spark, new)
+    database.execute('INSERT INTO "llx_rate" ("active") VALUES (0)')
+    loaded = [(1, 1, Decimal("0.12345679")), (2, None, None)]
+    assert_rows(database["llx_rate"], [*loaded, (3, 0, None)])
 
 
 def test_hosted_databases_go_live_converted_and_whole(spark, data_dir, target):

@@ -86,14 +86,15 @@ def test_rollback_switches_readers_and_changes_no_version(spark, target):
     assert_rows(live.read(), [(30, 3)])
 
 
-def test_a_merged_table_compacts_itself(spark, target):
+def test_a_merged_table_folds_small_parts_and_leaves_a_large_one_alone(spark, target):
     store = open_store(spark, target, "totals")
-    totals = MergedTable(store, "t", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
-    for step, n_parts in enumerate([1, 2, 1, 2], start=1):
-        base = store.current()
-        store.update(base, totals.write(base, spark.range(2).withColumn("n", F.lit(1))))
+    totals = MergedTable(store, "t", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 3)
+    for step, n_parts in enumerate([1, 2, 3, 2, 3], start=1):
+        base, ids = store.current(), spark.range(2 if step > 1 else 100_000)
+        store.update(base, totals.write(base, ids.withColumn("n", F.lit(1))))
         assert len(store.current().table("t").folders) == n_parts
-        assert_rows(totals.read(), [(0, step), (1, step)])
+        assert_rows(totals.read().filter("id < 3"), [(0, step), (1, step), (2, 1)])
+    assert len({version.table("t").folders[0] for version in store.history()}) == 1
 
 
 def test_the_manifest_describes_the_snapshot(spark, data_dir, target):
