@@ -1,5 +1,6 @@
 """Publication of the marts: each is stored, and shown in the session as `v_bi_<mart>`."""
 
+import logging
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,8 @@ from ledgerferry.sources.erp import Erp
 from ledgerferry.sources.scratch import target_or_fresh
 from ledgerferry.sources.store import StoredTable, open_store, save
 
+log = logging.getLogger(__name__)
+
 VIEW_PREFIX = "v_bi_"
 SMOKE_READ = "users"
 
@@ -49,6 +52,7 @@ def publish_marts(erp: Erp, dialect: Dialect, target: str | None = None) -> Data
         try:
             return erp.users if name == SMOKE_READ else publish_mart(erp, name, dialect, target)
         except (LedgerferryError, PySparkException, Py4JJavaError) as error:
+            log.warning("%s failed: %.*s", name, PREVIEW_LENGTH, error)
             return error
 
     outcomes = run_concurrently(erp.spark, attempt, [*MARTS, SMOKE_READ])

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +49,9 @@ class DatabaseMigration(Migration):
         self._source = source
         super().__init__(spark, target, direction=direction, prefix=prefix)
 
-    @cached_property
-    def source_tables(self) -> dict[str, DataFrame]:
-        """The prefixed tables of the source, under the names they will have in the target."""
-        tables = tables_with_prefix(self.spark, self._source, self.prefix)
-        if not tables:
-            raise MigrationError(f"the source has no table that starts with {self.prefix}")
-        if self.dialect is Dialect.MYSQL:
-            return tables
-        return dict(zip(table_copy.lower_cased(tables), tables.values(), strict=True))
-
     def back_up(self, staged: Version) -> Written:
-        """Take the snapshot that the copy is made from, so the source is scanned only once."""
-        return Snapshots(self.spark, self.target).create(self.source_tables).tables
+        """Take the snapshot that the copy is made from, so the source's rows are read only once."""
+        return Snapshots(self.spark, self.target).create(self._open_source()).tables
 
     def copy(self, staged: Version) -> Written:
         """Write every table under the target's types, with whatever is lost set aside."""
@@ -85,7 +74,7 @@ class DatabaseMigration(Migration):
     def verify(self, staged: Version) -> Written:
         """Count the source itself, not its snapshot, against the files that were written."""
         copied = row_counts(staged.read_group(self.spark, TABLES), "staged_rows")
-        counts = row_counts(self.source_tables, "source_rows").join(copied, "table_name", "left")
+        counts = row_counts(self._open_source(), "source_rows").join(copied, "table_name", "left")
         return {"row_counts": self.staging.write("row_counts", counts.fillna(0))}
 
     def publish(self, staged: Version) -> Written:
@@ -126,6 +115,15 @@ class DatabaseMigration(Migration):
     def _target_prefix(self) -> str:
         return self.prefix.lower() if self.dialect is Dialect.PGSQL else self.prefix
 
+    def _open_source(self) -> dict[str, DataFrame]:
+        """The prefixed tables as the source has them now, under their names in the target."""
+        tables = tables_with_prefix(self.spark, self._source, self.prefix)
+        if not tables:
+            raise MigrationError(f"the source has no table that starts with {self.prefix}")
+        if self.dialect is Dialect.MYSQL:
+            return tables
+        return dict(zip(table_copy.lower_cased(tables), tables.values(), strict=True))
+
     def _copy_to_pgsql(self, name: str, rows: DataFrame) -> dict[str, StoredTable]:
         return in_group(TABLES, {name: self.staging.write(name, table_copy.to_pgsql(rows))})
 

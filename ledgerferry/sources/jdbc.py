@@ -4,7 +4,6 @@ import hashlib
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -96,8 +95,8 @@ ENGINES = {
 class Database(Mapping[str, DataFrame]):
     """The base tables of a database by name. It can stand wherever a data folder can.
 
-    `n_slices` bounds the connections that one table uses at a time. Neither the URL nor the
-    password appears in this object's text or in the errors that it raises.
+    `n_slices` bounds the connections that one table uses at a time. The password is kept out
+    of the URL, so it shows in no plan, log or error.
     """
 
     def __init__(
@@ -115,6 +114,7 @@ class Database(Mapping[str, DataFrame]):
         self._n_slices = n_slices
         login = {"user": user, "password": password}
         self._login = {name: value for name, value in login.items() if value is not None}
+        self._known_tables: list[str] | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str) -> "Database":
@@ -125,13 +125,13 @@ class Database(Mapping[str, DataFrame]):
         return cls(spark, url, user, password, int(n_slices or DEFAULT_SLICES))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._table_names))
+        return iter(self._table_names())
 
     def __len__(self) -> int:
-        return len(self._table_names)
+        return len(self._table_names())
 
     def __contains__(self, table: object) -> bool:
-        return table in self._table_names
+        return table in self._table_names()
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
@@ -182,11 +182,13 @@ class Database(Mapping[str, DataFrame]):
         login.putAll(self._login)
         with closing(java.sql.DriverManager.getConnection(self._url, login)) as connection:
             connection.createStatement().executeUpdate(statement)
-        self.__dict__.pop("_table_names", None)
+        self._known_tables = None
 
-    @cached_property
-    def _table_names(self) -> set[str]:
-        return {row[0] for row in self._query(self._engine.tables_query).collect()}
+    def _table_names(self) -> list[str]:
+        if self._known_tables is None:
+            listed = self._query(self._engine.tables_query).collect()
+            self._known_tables = sorted(row[0] for row in listed)
+        return self._known_tables
 
     def _cuts(self, table: str, key: str) -> list[int]:
         """Quantiles of the key, found from a scan of that column alone."""
