@@ -38,8 +38,13 @@ def fact_ventes(erp: Erp, dialect: Dialect = Dialect.PGSQL) -> DataFrame:
         "fk_user_author",
         F.col("entity").alias("entite"),
     )
-    # Repeats are dropped after the join, whose shuffle has already brought them together.
-    sales = join_lookup(lines, invoices, "facture_id", spread_by="ligne_id").distinct()
+    sales = join_lookup(
+        lines,
+        invoices,
+        "facture_id",
+        spread_by="ligne_id",
+        drop_copies=lambda rows: rows.distinct(),
+    )
     authors = user_names(erp, "fk_user_author", "nom_commercial")
     margin = money.gross_margin("montant_ht", "prix_achat_ht", "quantite")
     return join_lookup(

@@ -12,6 +12,7 @@ from ledgerferry.operators.frames import last_per_key
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.erp import Erp
 from ledgerferry.sources.merged import MergedTable
+from ledgerferry.sources.scratch import materialize
 from ledgerferry.sources.store import Version, open_store
 
 
@@ -72,11 +73,18 @@ class SalesFact:
         )
         if merged:
             earlier = self._stored_lines_of(new_invoices, base)
-            touched = touched.unionByName(earlier.select(*touched.columns))
+            touched = touched.unionByName(materialize(earlier.select(*touched.columns)))
 
         tables = self._invoices.write(base, new_invoices)
         invoices = self._invoices.read(Version(tables=tables))
-        restated = join_lookup(touched, invoices, "facture_id", "left", spread_by="ligne_id")
+        restated = join_lookup(
+            touched,
+            invoices,
+            "facture_id",
+            "left",
+            spread_by="ligne_id",
+            drop_copies=lambda rows: rows.distinct(),
+        )
         tables |= self._lines.write(base, restated.withColumn("delivery_no", F.lit(delivery_no)))
         self._store.update(base, tables, deliveries_merged=delivery_no)
 

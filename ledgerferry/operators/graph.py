@@ -43,7 +43,7 @@ def _walk(edges: DataFrame, max_edges_per_task: int, needs_all_parents: bool) ->
         schema = "graph string, child string, level int"
         return small_edges.groupBy("graph").applyInArrow(_task_walker(needs_all_parents), schema)
 
-    edges = materialize(edges.select("graph", "parent", "child"))
+    edges = materialize(edges.select("graph", "parent", "child").distinct())
     large = edges.groupBy("graph").count().filter(F.col("count") > max_edges_per_task)
     if large.isEmpty():
         return walk_in_tasks(edges)

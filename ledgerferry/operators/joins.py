@@ -1,6 +1,6 @@
 """Joins that do not send all rows of a hot key to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def join_lookup(
     *,
     spread_by: str | Column,
     keys_like: DataFrame | None = None,
+    drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Join `rows`, where a key may be very frequent, to `lookup`, where no key is.
 
@@ -32,23 +33,26 @@ def join_lookup(
     Hot keys are found in one extra pass over the key columns. If `rows` is costly to compute,
     pass a plain table with about the same key frequencies as `keys_like`. That only decides how
     the work is spread, never what the join returns.
+
+    Salting cannot spread identical rows, so with hot keys `drop_copies` runs before the join.
+    Otherwise it runs afterwards, when the join's shuffle has already brought copies together.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup) or fits_broadcast(rows):
-        return rows.join(lookup, keys, how)
+        return drop_copies(rows.join(lookup, keys, how))
 
     # Equal values hash alike only if they have the same type on both sides.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
     splits = _hot_slot_splits(rows if keys_like is None else keys_like, slot)
     if not splits:
-        return rows.join(lookup, keys, how)
+        return drop_copies(rows.join(lookup, keys, how))
 
     splits_by_slot = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
     n_splits = F.coalesce(F.try_element_at(splits_by_slot, slot), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_splits))
+    salted = drop_copies(rows).withColumn("_salt", F.pmod(F.hash(spread_by), n_splits))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

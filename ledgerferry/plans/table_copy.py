@@ -12,7 +12,7 @@ from ledgerferry.functions.digests import row_hash
 from ledgerferry.functions.text import sql_name
 from ledgerferry.functions.types import as_mysql_value, as_pgsql_value
 from ledgerferry.operators.frames import first_per_key
-from ledgerferry.operators.joins import join_lookup
+from ledgerferry.operators.joins import fits_broadcast
 from ledgerferry.sources.erp import KEY, key_or_null
 from ledgerferry.sources.scratch import materialize
 
@@ -52,7 +52,7 @@ def split_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """One row per key, as a primary key allows, and the displaced rows with their `n_copies`.
 
     Of several versions of a row, the one read first stays. Only the keys are shuffled to find
-    repeats, so a table without any, the usual case, is copied straight from scan to file.
+    repeats, so a table with few or none, the usual case, is copied straight from scan to file.
     """
     if KEY not in rows.columns:
         return rows, None
@@ -61,8 +61,11 @@ def split_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     if repeated.isEmpty():
         return rows, None
 
+    if fits_broadcast(repeated):
+        contested, uncontested = rows.join(repeated, KEY, "semi"), rows.join(repeated, KEY, "anti")
+    else:
+        contested, uncontested = rows.dropna(subset=KEY), rows.filter(F.col(KEY).isNull())
     columns, content = [sql_name(name) for name in rows.columns], row_hash(rows.schema)
-    contested = join_lookup(rows, repeated, KEY, "left_semi", spread_by=content)
     versions = materialize(contested.groupBy(*columns).agg(F.count("*").alias("n_copies")))
     order = F.struct("read_at", content) if "read_at" in rows.columns else content
     winners = first_per_key(versions.drop("n_copies"), [KEY], order)
@@ -72,7 +75,6 @@ def split_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         .agg(F.sum("n_copies").alias("n_copies"))
         .filter(F.col("n_copies") > 0)
     )
-    uncontested = join_lookup(rows, repeated, KEY, "left_anti", spread_by=content)
     return winners.unionByName(uncontested), displaced
 
 

@@ -38,17 +38,12 @@ def booked_purchases(erp: Erp) -> DataFrame:
         "total_ht",
         "total_ttc",
     )
-    return _with_invoice(lines, booked(erp.purchase_invoices))
+    invoices = _headers(booked(erp.purchase_invoices))
+    return join_lookup(lines, invoices, "invoice_id", spread_by="line_id")
 
 
 def sales_lines_of(erp: Erp, invoices: DataFrame) -> DataFrame:
     """Each line of these sales invoices once, with its `margin` and its invoice's columns."""
-    # With the invoice among the keys, dropping repeats reuses the shuffle of the join.
-    return delivered_sales_lines_of(erp, invoices).dropDuplicates(["invoice_id", "line_id"])
-
-
-def delivered_sales_lines_of(erp: Erp, invoices: DataFrame) -> DataFrame:
-    """Like `sales_lines_of`, but with repeats, for figures that repeats cannot change."""
     lines = erp.sales_lines.select(
         F.col("rowid").alias("line_id"),
         F.col("fk_facture").alias("invoice_id"),
@@ -61,7 +56,13 @@ def delivered_sales_lines_of(erp: Erp, invoices: DataFrame) -> DataFrame:
         "total_ttc",
         money.gross_margin("total_ht", "buy_price_ht", "qty").alias("margin"),
     )
-    return _with_invoice(lines, invoices)
+    return join_lookup(
+        lines,
+        _headers(invoices),
+        "invoice_id",
+        spread_by="line_id",
+        drop_copies=lambda rows: rows.dropDuplicates(["invoice_id", "line_id"]),
+    )
 
 
 def revenue_and_margin(revenue: str = "total_ht") -> list[Column]:
@@ -72,9 +73,8 @@ def revenue_and_margin(revenue: str = "total_ht") -> list[Column]:
     ]
 
 
-def _with_invoice(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+def _headers(invoices: DataFrame) -> DataFrame:
     carried = ["fk_soc", "datef", "date_lim_reglement", "paye", "entity"]
-    headers = invoices.select(
+    return invoices.select(
         F.col("rowid").alias("invoice_id"), *[name for name in carried if name in invoices.columns]
     )
-    return join_lookup(lines, headers, "invoice_id", spread_by="line_id")

@@ -10,13 +10,7 @@ from ledgerferry.marts import dimensions, labels
 from ledgerferry.operators import sketches
 from ledgerferry.operators.frames import fill_periods, union_all
 from ledgerferry.operators.joins import join_as_of, join_lookup
-from ledgerferry.reports.booked import (
-    booked,
-    booked_purchases,
-    booked_sales,
-    delivered_sales_lines_of,
-    revenue_and_margin,
-)
+from ledgerferry.reports.booked import booked_purchases, booked_sales, revenue_and_margin
 from ledgerferry.sources.erp import Erp
 
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -145,7 +139,7 @@ def active_clients(erp: Erp) -> DataFrame:
     The lines are sketched once per month; the trailing figures merge those sketches.
     """
     monthly = (
-        delivered_sales_lines_of(erp, booked(erp.sales_invoices))
+        booked_sales(erp)
         .groupBy(F.trunc(F.col("datef").cast("date"), "month").alias("month"))
         .agg(
             sketches.distinct_sketch("fk_soc").alias("clients"),

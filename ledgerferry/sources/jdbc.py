@@ -1,6 +1,7 @@
 """Relational databases as a source and a sink, read in key ranges and written in batches."""
 
 import hashlib
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from ledgerferry.operators.sketches import integer_quantiles
 from ledgerferry.runtime import is_local
 from ledgerferry.sources.erp import KEY
 
+log = logging.getLogger(__name__)
+
 SETTINGS = "spark.ledgerferry.jdbc"
 DEFAULT_SLICES = 8
 BATCH_ROWS = 5_000
@@ -115,6 +118,8 @@ class Database(Mapping[str, DataFrame]):
         login = {"user": user, "password": password}
         self._login = {name: value for name, value in login.items() if value is not None}
         self._known_tables: list[str] | None = None
+        if not spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset():
+            log.warning("JDBC shifts times around clock changes; run with -Duser.timezone=UTC")
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str) -> "Database":

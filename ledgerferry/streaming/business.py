@@ -28,8 +28,8 @@ def current_tickets(
     assignees = user_names(erp, "fk_user_assign", "nom_assignee")
 
     def apply_batch(base: Version, batch: DataFrame) -> dict[str, StoredTable]:
-        named = join_lookup(batch, assignees, "fk_user_assign", "left", spread_by=KEY)
-        states = named.select(
+        latest = last_per_key(batch, [KEY], "read_at")
+        states = join_lookup(latest, assignees, "fk_user_assign", "left", spread_by=KEY).select(
             F.col(KEY).alias("ticket_id"),
             "read_at",
             "fk_statut",

@@ -46,6 +46,17 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
     assert largest_share(join_lookup(skewed, lookup, "key", "left", spread_by="id")) < 0.15
 
 
+def test_copies_of_one_row_are_reduced_before_a_salted_join(spark, skewed):
+    def distinct(rows: DataFrame) -> DataFrame:
+        assert "value" not in rows.columns
+        return rows.distinct()
+
+    copies = skewed.withColumn("id", F.when(F.col("key") == 7, 0).otherwise(F.col("id")))
+    lookup = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    joined = join_lookup(copies, lookup, "key", spread_by="id", drop_copies=distinct)
+    assert_rows(joined, rows_of(copies.join(lookup, "key").distinct()))
+
+
 def test_a_small_lookup_is_broadcast_without_a_shuffle(spark, skewed, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
         join_lookup(skewed, spark.range(10).toDF("key"), "key", spread_by="id").explain()
