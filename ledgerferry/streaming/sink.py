@@ -6,6 +6,7 @@ are not held in Spark's state: each batch is reduced and merged into stored tabl
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ STATE_SETTINGS = {
 
 ApplyBatch = Callable[[Version, DataFrame], Mapping[str, StoredTable]]
 
+# Streams started side by side would otherwise take back each other's settings.
+_starting = Lock()
+
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first delivers it.
@@ -61,7 +65,7 @@ def stream_into(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    with _starting, _state_settings(stream.sparkSession):
         query = writer.option("checkpointLocation", f"{store.folder}/progress").start()
     try:
         query.awaitTermination()

@@ -2,11 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerferry.cli import folder_jobs
 from ledgerferry.runtime import build_session
 from tests.awkward_data import awkward_tables
 from tests.helpers import AS_ON_A_CLUSTER, SCHEMAS, settings, write_table
@@ -69,3 +72,30 @@ def data_dir(request, spark) -> Iterator[str]:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture(scope="module")
+def finished_jobs() -> dict[tuple, Future]:
+    return {}
+
+
+@pytest.fixture
+def run_job(spark, request, finished_jobs):
+    """For a test with one case per `job_name`: run the job on a folder and return its rows.
+
+    A small job leaves most cores idle, so the first case runs the jobs of all selected cases.
+    """
+    variant = request.node.callspec.params.get("data_dir")
+    cases = [item for item in request.session.items if item.function is request.function]
+
+    def run(job_name: str, folder: str) -> pa.Table:
+        def compute(name: str) -> pa.Table:
+            return folder_jobs()[name](spark, folder).toArrow()
+
+        if (variant, job_name) not in finished_jobs:
+            with ThreadPoolExecutor(6) as pool:
+                for name in {case.callspec.params["job_name"] for case in cases}:
+                    finished_jobs[variant, name] = pool.submit(compute, name)
+        return finished_jobs[variant, job_name].result()
+
+    return run

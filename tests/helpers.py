@@ -118,10 +118,11 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
-def assert_rows(result: DataFrame, expected: Iterable[dict | tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[dict | tuple]) -> None:
     """The same rows, each as often. Dicts name their columns; tuples hold all, in order."""
-    expected, found = list(expected), rows_of(result)
-    names = list(expected[0]) if expected and isinstance(expected[0], dict) else result.columns
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    expected, found = list(expected), table.to_pylist()
+    names = list(expected[0]) if expected and isinstance(expected[0], dict) else table.column_names
     wanted = [list(row.values()) if isinstance(row, dict) else row for row in expected]
     got = Counter(_comparable([row[name] for name in names]) for row in found)
     want = Counter(map(_comparable, wanted))

@@ -5,14 +5,13 @@ from pathlib import Path
 import pytest
 
 import ledgerferry
-from ledgerferry.cli import folder_jobs
 from tests.helpers import assert_rows, run_sql
 
-STATEMENTS = sorted(Path(ledgerferry.__file__).parent.glob("*/sql/*.sql"))
+STATEMENTS = {path.stem: path for path in Path(ledgerferry.__file__).parent.glob("*/sql/*.sql")}
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_job_returns_what_its_sql_states(spark, data_dir, statement):
-    expected = run_sql(data_dir, statement.read_text(encoding="utf-8"))
+@pytest.mark.parametrize("job_name", sorted(STATEMENTS))
+def test_job_returns_what_its_sql_states(run_job, data_dir, job_name):
+    expected = run_sql(data_dir, STATEMENTS[job_name].read_text(encoding="utf-8"))
     assert expected, "the data must give the comparison something to compare"
-    assert_rows(folder_jobs()[statement.stem](spark, data_dir), expected)
+    assert_rows(run_job(job_name, data_dir), expected)
