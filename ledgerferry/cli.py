@@ -36,6 +36,27 @@ ARGUMENT_TYPES = {
     Direction: {"type": Direction, "choices": list(Direction)},
     int | None: {"type": int},
 }
+ARGUMENT_HELP = {
+    "as_of": "the day from which the report looks back",
+    "cutoff": "learn from before this day, predict from it on",
+    "data_dir": "a folder with one <table>.parquet per table",
+    "delivery_no": "the number of this delivery, counted from 1",
+    "dialect": "the engine whose semantics the marts follow",
+    "direction": "the engine to leave and the one to move to",
+    "every": "keep running and look for new files this often, e.g. '1 minute'",
+    "keep": "how many files to keep per folder and family",
+    "n_products": "how many products to list per entity and year",
+    "n_slices": "how many ranges to cut each table into",
+    "namespace": "the catalog database that gets the views",
+    "number": "the snapshot's number",
+    "prefix": "what the names of the ERP's tables start with",
+    "resume": "continue after the last finished step instead of starting afresh",
+    "source": "a data folder or a JDBC URL",
+    "table": "the table to use",
+    "target": "the folder that keeps stored results and progress between runs",
+    "url": "a JDBC URL, without the login",
+    "version": "the version's number",
+}
 
 
 def folder_jobs() -> dict[str, Job]:
@@ -89,9 +110,10 @@ def _public_functions(module: ModuleType) -> dict[str, Job]:
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    reading = ARGUMENT_TYPES.get(parameter.annotation, {})
+    reading, meaning = ARGUMENT_TYPES.get(parameter.annotation, {}), ARGUMENT_HELP[parameter.name]
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, **reading)
+        command.add_argument(parameter.name, help=meaning, **reading)
     else:
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=parameter.default, help="[%(default)s]", **reading)
+        meaning += " (default: %(default)s)" if parameter.default else ""
+        command.add_argument(option, default=parameter.default, help=meaning, **reading)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerferry.dialects import Dialect
 from ledgerferry.functions import dates
-from ledgerferry.functions.text import flag, label_of
+from ledgerferry.functions.text import label_of
 from ledgerferry.marts import labels
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.erp import Erp
 
+TODAY_FLAGS = {"est_aujourdhui": "date_id = {}", "est_annee_courante": "annee = year({})"}
+
 
 def dim_client(erp: Erp, dialect: Dialect = Dialect.PGSQL) -> DataFrame:
     """One row per client or prospect."""
@@ -82,18 +84,13 @@ def dim_date(erp: Erp, dialect: Dialect = Dialect.PGSQL, today: date | None = No
         dates.week_of_year(day, dialect).alias("semaine_annee"),
         F.when(weekday.between(2, 6), "Semaine").otherwise("Weekend").alias("type_jour"),
     )
-    return with_today_flags(calendar, today)
+    return calendar.selectExpr("*", *today_flags(today))
 
 
-def with_today_flags(calendar: DataFrame, today: date | None = None) -> DataFrame:
-    """Mark today and its year in a calendar. By default, today is the day of each query."""
-    now = F.current_date() if today is None else dates.day_literal(today)
-    return calendar.withColumns(
-        {
-            "est_aujourdhui": flag(F.col("date_id") == now),
-            "est_annee_courante": flag(F.col("annee") == F.year(now)),
-        }
-    )
+def today_flags(today: date | None = None) -> list[str]:
+    """SQL that marks today and its year in the calendar; by default the day of each query."""
+    now = "current_date()" if today is None else f"DATE '{today.isoformat()}'"
+    return [f"int({test.format(now)}) AS {name}" for name, test in TODAY_FLAGS.items()]
 
 
 def _with_country(third_parties: DataFrame, erp: Erp) -> DataFrame:

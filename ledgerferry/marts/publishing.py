@@ -77,8 +77,14 @@ def attach_marts(spark: SparkSession, target: str) -> list[str]:
     return list(marts)
 
 
-def _show_as_view(view: str, stored: DataFrame) -> DataFrame:
+def view_columns(view: str) -> list[str]:
+    """SQL for what a view shows of its stored table."""
+    if view != f"{VIEW_PREFIX}dim_date":
+        return ["*"]
     # The stored calendar marks the day it was written; the view marks the day it is read.
-    rows = dimensions.with_today_flags(stored) if view == f"{VIEW_PREFIX}dim_date" else stored
-    rows.createOrReplaceTempView(view)
-    return rows.sparkSession.table(view)
+    return [f"* EXCEPT ({', '.join(dimensions.TODAY_FLAGS)})", *dimensions.today_flags()]
+
+
+def _show_as_view(view: str, stored: DataFrame) -> DataFrame:
+    stored.selectExpr(*view_columns(view)).createOrReplaceTempView(view)
+    return stored.sparkSession.table(view)

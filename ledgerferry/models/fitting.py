@@ -10,9 +10,9 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ledgerferry.errors import VersionError
-from ledgerferry.sources.store import open_store, timestamped
+from ledgerferry.sources.store import StoredTable, open_store
 
 HASHED_FEATURES = 512
 
@@ -45,13 +45,12 @@ def constant_model(column: str, value: float) -> PipelineModel:
 def save_model(spark: SparkSession, model: PipelineModel, target: str | None, name: str) -> None:
     """Store the model as the current version of `name`."""
     store = open_store(spark, target, name)
-    folder = f"{store.folder}/models/{timestamped(name)}"
+    folder = store.fresh_folder(name)
     model.write().session(spark).save(folder)
-    store.commit({}, model=folder)
+    # Filed like a table without columns, a model expires and is listed for purging like one.
+    store.commit({name: StoredTable(StructType().json(), [folder])})
 
 
 def load_model(spark: SparkSession, target: str, name: str) -> PipelineModel:
-    folder = open_store(spark, target, name).current().notes.get("model")
-    if folder is None:
-        raise VersionError(f"no model {name} is stored in {target}")
+    [folder] = open_store(spark, target, name).current().table(name).folders
     return PipelineModel.read().session(spark).load(folder)

@@ -10,7 +10,7 @@ from ledgerferry.audit.statistics import row_counts
 from ledgerferry.dialects import DEFAULT_PREFIX, Direction
 from ledgerferry.errors import MigrationError
 from ledgerferry.functions.text import sql_name
-from ledgerferry.marts.publishing import stored_marts
+from ledgerferry.marts.publishing import stored_marts, view_columns
 from ledgerferry.plans import database_migration
 from ledgerferry.plans.database_migration import LIVE, TABLES, DatabaseMigration
 from ledgerferry.runtime import literal_frame, run_concurrently
@@ -69,8 +69,8 @@ def expose(spark: SparkSession, target: str, namespace: str) -> DataFrame:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(namespace)}")
     for name, table in tables.items():
         [folder] = table.folders
-        view = f"{sql_name(namespace)}.{sql_name(name)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{sql_name(folder)}")
+        query = f"SELECT {', '.join(view_columns(name))} FROM parquet.{sql_name(folder)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {sql_name(namespace)}.{sql_name(name)} AS {query}")
     return spark.sql(f"SHOW VIEWS IN {sql_name(namespace)}").filter("NOT isTemporary")
 
 

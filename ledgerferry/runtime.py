@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -42,11 +43,10 @@ def run_concurrently(
     spark: SparkSession, action: Callable[[str], T], names: Iterable[str]
 ) -> dict[str, T]:
     """Run one Spark action per name side by side, so small tables do not idle the cluster."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        started = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
-        }
-        return {name: future.result() for name, future in started.items()}
+        jobs = {name: pool.submit(copy_context().run, inheriting(action), name) for name in names}
+        return {name: job.result() for name, job in jobs.items()}
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

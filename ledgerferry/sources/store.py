@@ -112,9 +112,12 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.current().table(name).read(self.spark)
 
+    def fresh_folder(self, name: str) -> str:
+        return f"{self.folder}/data/{timestamped(name)}"
+
     def write(self, name: str, rows: DataFrame) -> StoredTable:
         """Write a table that stays invisible until it is committed."""
-        folder = f"{self.folder}/data/{timestamped(name)}"
+        folder = self.fresh_folder(name)
         rows.write.parquet(folder, compression=COMPRESSION)
         return StoredTable(rows.schema.json(), [folder])
 
@@ -125,7 +128,7 @@ class Store:
         self, rows: DataFrame, destination: Column, names: Sequence[str]
     ) -> dict[str, StoredTable]:
         """Write each row to the table, one of `names`, that `destination` gives, in one pass."""
-        folder = self.folder / f"data/{timestamped('_'.join(names))}"
+        folder = SharedPath(self.spark, self.fresh_folder("_".join(names)))
         rows.withColumn("destination", destination).write.parquet(
             str(folder), partitionBy="destination", compression=COMPRESSION
         )

@@ -47,7 +47,11 @@ def current_tickets(
 
 
 def daily_sales(lines: DataFrame, erp: Erp, store: Store, every: str | None = None) -> DataFrame:
-    """Keep revenue and margin per entity and invoice day current, counting each line once."""
+    """Keep revenue and margin per entity and invoice day current, counting each line once.
+
+    The invoices are those present when the stream starts. Where invoices can arrive after their
+    lines, use `marts.incremental.SalesFact`, in which such lines wait.
+    """
     invoices = booked(erp.sales_invoices).selectExpr(
         "rowid AS fk_facture", "entity", "CAST(datef AS date) AS date_facture"
     )

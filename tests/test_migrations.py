@@ -130,6 +130,8 @@ def test_rolling_back_restores_tables_and_marts(spark, target):
         DatabaseMigration(spark, "mysql2pg", products(spark, key), target).run()
     operations.expose(spark, target, "erp")
     assert_rows(spark.sql("SELECT produit_id FROM erp.v_bi_dim_produit"), [(2,)])
+    assert "current_date()" in spark.sql("SHOW CREATE TABLE erp.v_bi_dim_date").first()[0]
+    assert len(spark.table("erp.v_bi_dim_date").columns) == 15
 
     operations.roll_back(spark, target)
     operations.expose(spark, target, "erp")

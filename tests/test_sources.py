@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerferry.errors import BackupError, MissingTableError, VersionError
@@ -189,6 +190,20 @@ def test_slices_cover_a_table_evenly_despite_gaps(spark, target, n_slices):
     assert len(sizes) == n_slices and max(sizes) <= len(keys) / n_slices + 2
 
 
+def test_a_load_doubled_by_a_repeated_task_is_done_afresh(spark, target, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*args, **options):
+        monkeypatch.undo()
+        write(*args, **options)
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = Database(spark, embedded_url(spark, target))
+    database.write(spark.range(3), "t")
+    assert_rows(database["t"], [(0,), (1,), (2,)])
+
+
 def test_a_table_without_an_integer_column_is_read_whole(spark, target):
     database = Database(spark, embedded_url(spark, target))
     database.write(literal_frame(spark, [("a",), (None,)], "name string"), "names")
