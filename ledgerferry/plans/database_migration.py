@@ -1,7 +1,6 @@
 """The migration of one ERP database, from its typed tables to a published version with marts."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from ledgerferry.plans import table_copy
 from ledgerferry.plans.workflow import Migration, Written
 from ledgerferry.runtime import run_concurrently
 from ledgerferry.sources.erp import Erp
-from ledgerferry.sources.folder import tables_with_prefix
+from ledgerferry.sources.folder import Source, tables_with_prefix
 from ledgerferry.sources.snapshots import SNAPSHOT, Snapshots
 from ledgerferry.sources.store import StoredTable, Version, in_group, open_store
 
@@ -40,7 +39,7 @@ class DatabaseMigration(Migration):
         self,
         spark: SparkSession,
         direction: Direction | str,
-        source: str | Mapping[str, DataFrame],
+        source: Source,
         target: str | None = None,
         prefix: str = DEFAULT_PREFIX,
     ):

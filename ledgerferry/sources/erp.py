@@ -1,14 +1,12 @@
 """The business tables of one ERP database, by what they mean instead of where they are kept."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerferry.dialects import DEFAULT_PREFIX
 from ledgerferry.errors import MissingTableError
 from ledgerferry.operators.frames import last_per_key
-from ledgerferry.sources.folder import TableFolder
+from ledgerferry.sources.folder import Source, open_tables
 
 # The generated key of every ERP table that has one.
 KEY = "rowid"
@@ -27,15 +25,10 @@ class Erp:
     told apart by a `kind` column.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str | Mapping[str, DataFrame],
-        prefix: str = DEFAULT_PREFIX,
-    ):
+    def __init__(self, spark: SparkSession, source: Source, prefix: str = DEFAULT_PREFIX):
         self.spark = spark
         self.prefix = prefix
-        self._tables = TableFolder(spark, source) if isinstance(source, str) else source
+        self._tables = open_tables(spark, source)
 
     def table(self, name: str) -> DataFrame:
         """A table exactly as stored, by its name without the prefix."""

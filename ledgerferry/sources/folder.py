@@ -12,6 +12,9 @@ from ledgerferry.sources.paths import SharedPath
 
 SUFFIX = ".parquet"
 
+# The path of a data folder, or tables by name, such as a relational database.
+Source = str | Mapping[str, DataFrame]
+
 
 class TableFolder(Mapping[str, DataFrame]):
     """A data folder as a mapping from table name to table. Tables are opened on demand."""
@@ -44,11 +47,13 @@ def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> StructTy
     return spark.read.parquet(path).schema
 
 
-def tables_with_prefix(
-    spark: SparkSession, source: str | Mapping[str, DataFrame], prefix: str
-) -> dict[str, DataFrame]:
+def open_tables(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
+    return source if isinstance(source, Mapping) else TableFolder(spark, source)
+
+
+def tables_with_prefix(spark: SparkSession, source: Source, prefix: str) -> dict[str, DataFrame]:
     """The tables of a data folder or database whose names start with `prefix`, by name."""
-    tables = TableFolder(spark, source) if isinstance(source, str) else source
+    tables = open_tables(spark, source)
     names = sorted(name for name in tables if name.startswith(prefix))
     return run_concurrently(spark, lambda name: tables[name], names)
 

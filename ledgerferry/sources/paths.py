@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
         self._location = self._path.toString()

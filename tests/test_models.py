@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows, no leakage, and scoring with a stored model."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from ledgerferry.sources.store import open_store
 from tests.helpers import (
     assert_rows,
     booked_sales,
+    frame,
     grouped,
     read_table,
     rows_of,
@@ -153,7 +155,27 @@ def test_segments_are_compact(spark, data_dir):
     assert ((points - means[assigned]) ** 2).sum() <= (points**2).sum() / 2
 
 
-def test_equal_clients_share_a_segment(spark):
+@pytest.mark.parametrize(
+    ("revenues", "expected"),
+    [([7], [1]), ([-3, 0], [1, 1]), ([1, 900, 1], [2, 1, 2]), ([1, 50, 900], [3, 2, 1])],
+)
+def test_few_clients_get_few_segments_and_equal_ones_share_theirs(spark, revenues, expected):
     schema = "client_id bigint, recency_days int, n_invoices bigint, revenue double"
-    figures = literal_frame(spark, [(1, 5, 2, -3.0), (2, 5, 2, 0.0)], schema)
-    assert_rows(segments.segment(figures).select("segment"), [(1,), (1,)])
+    figures = literal_frame(spark, [(n, 5, 2, amount) for n, amount in enumerate(revenues)], schema)
+    assert_rows(segments.segment(figures).select("client_id", "segment"), enumerate(expected))
+
+
+@pytest.mark.parametrize("amounts", [(10, 10), (10, 5000)], ids=["alike", "separable"])
+def test_two_decided_quotes_are_enough_for_cautious_scores(spark, amounts):
+    rows = [
+        {"rowid": status, "fk_statut": status, "total_ht": Decimal(amount)}
+        for status, amount in zip((2, 3), amounts, strict=True)
+    ]
+    quotes, clients = frame(spark, "llx_propal", rows), frame(spark, "llx_societe", [])
+    scored = quote_win.score(quote_win.fit(quotes, clients), quotes, clients)
+    chances = scores(scored, "propal_id", "win_probability")
+    won, lost, half_gap = chances[2], chances[3], np.log(amounts[1] / amounts[0]) / 2
+    assert won + lost == pytest.approx(1)
+    # At the fit, the pull of the two quotes balances that of the prior.
+    pull_of_prior = quote_win.PRIOR_STRENGTH * won * np.log(won / lost)
+    assert pull_of_prior == pytest.approx(2 * half_gap**2, abs=1e-4)
