@@ -41,10 +41,10 @@ class _StepFolder(SharedPath):
         self._fs.delete(self._path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     folder = _StepFolder(rows.sparkSession)
-    rows.write.parquet(str(folder))
+    rows.write.parquet(str(folder), compression=compression)
     if (written := _written_in_scope.get(None)) is not None:
         written.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
