@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerferry.functions.text import sql_name
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.operators.ordered import with_row_number, with_running_sum
 from ledgerferry.sources.scratch import materialize
@@ -182,6 +183,6 @@ def _group() -> Column:
 
 def _identity(docs: DataFrame) -> Column:
     """What tells rows apart even when their ids are missing or repeated."""
-    cells = [docs[place] for place in range(len(docs.columns))]
+    cells = [F.col(sql_name(name)) for name in docs.columns]
     content = F.xxhash64(*[part for cell in cells for part in (cell.isNull(), cell.cast("string"))])
     return F.struct("doc_id", content.alias("content")).alias("identity")
