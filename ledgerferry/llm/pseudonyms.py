@@ -27,7 +27,8 @@ NOTATIONS = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": r"\d{4}[-/]\d\d[-/]\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
+    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d(?:[ .-]?\d){7,14}(?![/:]\d)",
 }
 EMAIL = r"(?<![\w.%+-])(?P<email>[\w.%+-]{1,64}@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"
 NUMBERS = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in NOTATIONS.items())
@@ -128,17 +129,20 @@ class _Permutation:
         return ".".join(map(str, self._permute("ipv4", map(int, octets), choices)))
 
     def phone(self, value: str) -> str:
-        """North American numbers get a possible area code; others keep their first two digits."""
+        """Numbers outside North America keep their first two digits, which tell the region."""
         digits = _digits(value)
         if digits[0] == "0":
             raise ValueError("no country or area code starts with 0")
         if value[0] == "+" and digits[0] != "1":
             zone = digits[:2]
             return _with_digits(value, zone + self._permute_digits("phone" + zone, digits[2:]))
-        if digits[:-10] not in ("", "1"):
-            raise ValueError("too many digits")
-        [number] = self._permute("phone", [int(digits[-10:])], [range(2 * 10**9, 10**10)])
-        return _with_digits(value, f"{digits[:-10]}{number}")
+        if digits[:-10] not in ("", "1") or len(digits) < 10:
+            raise ValueError("not a North American number")
+        # Area codes start at 200. A lower one is only believed after `+1`, and stays that low.
+        is_mistyped = value[0] == "+" and len(digits) == 11 and digits[-10] in "01"
+        numbers = range(2 * 10**9) if is_mistyped else range(2 * 10**9, 10**10)
+        [number] = self._permute("phone", [int(digits[-10:])], [numbers])
+        return _with_digits(value, f"{digits[:-10]}{number:010}")
 
     def date(self, value: str) -> str:
         """Slashes mean month first unless that is impossible; dots mean day first."""
