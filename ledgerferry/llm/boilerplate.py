@@ -26,7 +26,7 @@ def shared_lines(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
-    """The lines on at least `min_sites` sites: `line_hash`, `n_sites`, and whether it `is_exact`."""
+    """The lines on at least `min_sites` sites: `line_hash`, `n_sites` and if that `is_exact`."""
     return _shared(materialize(_occurrences(docs, site)), min_sites, sketch_bits)
 
 

@@ -15,7 +15,8 @@ class Feistel:
 
     def __init__(self, key: bytes, tweak: str, size: int):
         self._size, self._base = size, isqrt(size - 1) + 1
-        self._mixer = hashlib.blake2b(repr((tweak, size)).encode(), key=hashlib.sha256(key).digest())
+        domain = repr((tweak, size)).encode()
+        self._mixer = hashlib.blake2b(domain, key=hashlib.sha256(key).digest())
 
     def encrypt(self, number: int) -> int:
         left, right = divmod(number, self._base)

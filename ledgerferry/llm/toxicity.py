@@ -200,7 +200,8 @@ def _collect_examples(
     vectors = examples.select(F.xxhash64("text").alias("hash"), "doc_id", "toxic", counted)
     table = vectors.orderBy("hash").limit(max_examples).toArrow()
     lists = table["counts"].combine_chunks()
-    counts = SparseRows(*map(np.asarray, [lists.value_parent_indices(), *lists.flatten().flatten()]))
+    entries = lists.value_parent_indices(), *lists.flatten().flatten()
+    counts = SparseRows(*map(np.asarray, entries))
     return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), counts
 
 

@@ -78,7 +78,8 @@ def near_pairs(prints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
         for side, callers in ((inner, np.append(visitors, outer)), (outer, visitors)):
             nearest, farthest = distances(side[[0, -1]], vantage).tolist()
             away = distances(callers, vantage)
-            branches.append((side, callers[(away >= nearest - radius) & (away <= farthest + radius)]))
+            is_in_reach = (away >= nearest - radius) & (away <= farthest + radius)
+            branches.append((side, callers[is_in_reach]))
 
 
 def _matches(these: np.ndarray, those: np.ndarray, radius: int) -> np.ndarray:
