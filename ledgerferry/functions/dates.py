@@ -56,6 +56,13 @@ def week_of_year(day: Column, dialect: Dialect) -> Column:
     return F.weekofyear(day)
 
 
+def year_of_week(day: Column, dialect: Dialect) -> Column:
+    """The year in which `week_of_year` counts. Around New Year, an ISO week's is not the day's."""
+    if Dialect(dialect) is Dialect.MYSQL:
+        return F.year(day)
+    return F.extract(F.lit("YEAROFWEEK"), day)
+
+
 def year_month(moment: Column) -> Column:
     """Like `2024-07`."""
     return F.date_format(F.trunc(moment.cast("date"), "month"), "yyyy-MM")
@@ -66,6 +73,12 @@ def year_quarter(moment: Column) -> Column:
     return F.concat(F.year(moment), F.lit("-T"), F.quarter(moment))
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the clock time in UTC."""
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return midnight(date(1970, 1, 1)) + since_epoch
+
+
 def whole_seconds(moment: Column) -> Column:
     """The moment without its fraction of a second."""
     return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment) % 1)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerferry.functions.dates import whole_seconds
+from ledgerferry.functions.dates import in_utc, whole_seconds
 from ledgerferry.functions.text import label_of
 
 MYSQL_DECIMAL = "DECIMAL(20,8)"
@@ -104,8 +104,7 @@ def as_mysql_value(value: Column, data_type: T.DataType) -> Column:
         case T.TimestampNTZType():
             return whole_seconds(value)
         case T.TimestampType():
-            since_epoch = F.make_dt_interval(secs=F.unix_seconds(value))
-            return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+            return whole_seconds(in_utc(value))
         case T.ArrayType() | T.MapType() | T.StructType():
             return F.to_json(value)
         case T.DayTimeIntervalType() | T.YearMonthIntervalType():

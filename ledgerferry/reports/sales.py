@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerferry.dialects import Dialect
 from ledgerferry.functions import money
-from ledgerferry.functions.dates import calendar_months, year_month
+from ledgerferry.functions.dates import calendar_months, year_month, year_of_week
 from ledgerferry.marts import dimensions, labels
 from ledgerferry.operators import sketches
 from ledgerferry.operators.frames import fill_periods, union_all
@@ -39,9 +39,11 @@ def by_month(erp: Erp) -> DataFrame:
 
 
 def by_week(erp: Erp) -> DataFrame:
-    """Sales per year and week number in the calendar of each dialect, which number differently."""
+    """Sales per week as each dialect numbers them. `annee` is the year that the week counts in."""
     calendars = union_all(
-        dimensions.dim_date(erp, dialect).withColumn("dialect", F.lit(dialect))
+        dimensions.dim_date(erp, dialect).withColumns(
+            {"dialect": F.lit(dialect), "annee": year_of_week(F.col("date_id"), dialect)}
+        )
         for dialect in Dialect
     )
     daily = (

@@ -7,10 +7,12 @@ WITH sales AS (
     WHERE i.kind = 'sale' AND i.fk_statut IN (1, 2) AND year(i.datef) BETWEEN 2020 AND 2030
 ),
 numbered AS (
-    SELECT *, 'mysql' AS dialect, strftime(datef, '%U')::INTEGER AS semaine_annee FROM sales
-    UNION ALL SELECT *, 'pgsql', weekofyear(datef)::INTEGER FROM sales
+    SELECT *, 'mysql' AS dialect, year(datef)::INTEGER AS annee,
+        strftime(datef, '%U')::INTEGER AS semaine_annee
+    FROM sales
+    UNION ALL SELECT *, 'pgsql', isoyear(datef)::INTEGER, weekofyear(datef)::INTEGER FROM sales
 )
-SELECT dialect, entity, year(datef)::INTEGER AS annee, semaine_annee, count(*) AS n_lines,
+SELECT dialect, entity, annee, semaine_annee, count(*) AS n_lines,
     sum(coalesce(total_ht, 0)) AS revenue, sum(margin) AS margin,
     coalesce(sum(total_ht) FILTER (isodow(datef) > 5), 0) AS weekend_revenue
 FROM numbered

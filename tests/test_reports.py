@@ -1,11 +1,14 @@
-"""Estimated reports, against the exact figures."""
+"""Estimated reports against the exact figures, and weeks around New Year."""
 
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import pytest
 
 from ledgerferry.reports import jobs
-from tests.helpers import booked_sales, grouped, rows_of
+from ledgerferry.reports.sales import by_week
+from ledgerferry.sources.erp import Erp
+from tests.helpers import assert_rows, booked_sales, frame, grouped, rows_of
 
 
 def test_active_clients(spark, data_dir):
@@ -40,3 +43,16 @@ def test_line_amount_quantiles(spark, data_dir):
             below, through = bisect_left(amounts, row[name]), bisect_right(amounts, row[name])
             assert below < through
             assert below / len(amounts) - 0.005 <= share <= through / len(amounts) + 0.005
+
+
+def test_a_week_across_new_year_is_one_row_and_apart_from_the_year_before(spark):
+    days = {1: datetime(2024, 1, 2), 10: datetime(2024, 12, 30), 100: datetime(2025, 1, 2)}
+    booked = {"kind": "sale", "fk_statut": 1}
+    tables = {
+        "llx_facture": [{"rowid": n, "datef": days[n], **booked} for n in days],
+        "llx_facturedet": [{"rowid": n, "fk_facture": n, "total_ht": n} for n in days],
+    }
+    weeks = by_week(Erp(spark, {name: frame(spark, name, rows) for name, rows in tables.items()}))
+    in_pgsql = [("pgsql", 2024, 1, 1), ("pgsql", 2025, 1, 110)]
+    in_mysql = [("mysql", 2024, 0, 1), ("mysql", 2024, 52, 10), ("mysql", 2025, 0, 100)]
+    assert_rows(weeks.select("dialect", "annee", "semaine_annee", "revenue"), in_pgsql + in_mysql)
