@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.functions.text import flag
@@ -11,7 +11,7 @@ from ledgerferry.models.fitting import constant_model, fit_regression
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.scratch import materialize
 
-NUMBERS = ["log_amount", "no_amount", "validity_months", "no_validity"]
+NUMBERS = ["log_amount", "no_amount", "log_validity", "no_validity"]
 CATEGORIES = ["author", "entity", "client_type", "is_supplier"]
 # Pulls each weight toward 0 as strongly as this many quotes would, which protects rare authors.
 PRIOR_STRENGTH = 100
@@ -43,16 +43,15 @@ def score(model: PipelineModel, quotes: DataFrame, third_parties: DataFrame) ->
 
 
 def _describe(quotes: DataFrame, third_parties: DataFrame) -> DataFrame:
-    """Add the predictors. Absurd amounts and validities count as missing."""
-    amount = F.when(F.col("total_ht").between(1, 10**9), F.col("total_ht"))
-    days_valid = F.datediff(F.col("fin_validite").cast("date"), F.col("datep").cast("date"))
-    validity = F.when(days_valid.between(0, 365), days_valid)
+    """Add the predictors. Logarithms keep extreme amounts and validities from dominating."""
+    amount = F.col("total_ht").cast("double")
+    validity = F.datediff(F.col("fin_validite").cast("date"), F.col("datep").cast("date"))
     clients = third_parties.selectExpr("rowid AS fk_soc", "client", "fournisseur")
     return join_lookup(quotes, clients, "fk_soc", "left", spread_by="rowid").withColumns(
         {
-            "log_amount": F.coalesce(F.log(amount / 1000), F.lit(0.0)),
+            "log_amount": _signed_log(amount),
             "no_amount": flag(amount.isNull()),
-            "validity_months": F.coalesce(validity / 30, F.lit(1.0)),
+            "log_validity": _signed_log(validity),
             "no_validity": flag(validity.isNull()),
             "author": F.col("fk_user_author").cast("string"),
             "entity": F.col("entity").cast("string"),
@@ -60,3 +59,7 @@ def _describe(quotes: DataFrame, third_parties: DataFrame) -> DataFrame:
             "is_supplier": F.col("fournisseur") == 1,
         }
     )
+
+
+def _signed_log(value: Column) -> Column:
+    return F.coalesce(F.signum(value) * F.log1p(F.abs(value)), F.lit(0.0))
