@@ -152,7 +152,8 @@ def stock(erp: Erp, dialect: Dialect = Dialect.PGSQL) -> DataFrame:
     state = F.when(quantity <= 0, "Rupture").when(quantity <= F.col("seuil_stock_alerte"), "Alerte")
     sale_value = (quantity * F.col("price")).cast(money.AMOUNT_TIMES_QUANTITY)
     cost_value = (quantity * F.col("cost")).cast(money.AVERAGE_COST_TIMES_QUANTITY)
-    return join_lookup(stocked, products, "produit_id", spread_by="stock_id").select(
+    priced = join_lookup(stocked, products, "produit_id", spread_by="stock_id", keys_like=entries)
+    return priced.select(
         "stock_id",
         "produit_id",
         "entrepot_id",

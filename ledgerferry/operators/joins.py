@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.ordered import with_running_max
@@ -34,14 +35,14 @@ def join_lookup(
     pass a plain table with about the same key frequencies as `keys_like`. That only decides how
     the work is spread, never what the join returns.
 
-    Salting cannot spread identical rows, so with hot keys `drop_copies` runs before the join.
-    Otherwise it runs afterwards, when the join's shuffle has already brought copies together.
+    `drop_copies` runs before the join, on the narrower rows, unless a plain shuffle for the join
+    brings copies together anyway. Salting could not spread identical rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup) or fits_broadcast(rows):
-        return drop_copies(rows.join(lookup, keys, how))
+        return drop_copies(rows).join(lookup, keys, how)
 
     # Equal values hash alike only if they have the same type on both sides.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
@@ -58,7 +59,12 @@ def join_lookup(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark Connect shows no estimates, so there every join is prepared for a shuffle.
+    """
+    if not isinstance(rows, ClassicDataFrame):
+        return False
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
