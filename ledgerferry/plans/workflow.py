@@ -7,8 +7,9 @@ from typing import ClassVar
 from pyspark.sql import SparkSession
 
 from ledgerferry.errors import MigrationError
+from ledgerferry.sources.paths import timestamped
 from ledgerferry.sources.scratch import target_or_fresh
-from ledgerferry.sources.store import StoredTable, Version, open_store, timestamped
+from ledgerferry.sources.store import StoredTable, Version, open_store
 
 log = logging.getLogger(__name__)
 

@@ -1,14 +1,16 @@
 """Tables in a data folder, each a Parquet file or folder called `<table>.parquet`."""
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerferry.errors import VersionError
 from ledgerferry.runtime import run_concurrently
 from ledgerferry.sources import schemas
-from ledgerferry.sources.paths import SharedPath
+from ledgerferry.sources.paths import SharedPath, timestamped
 
 SUFFIX = ".parquet"
 
@@ -58,6 +60,17 @@ def tables_with_prefix(spark: SparkSession, source: Source, prefix: str) -> dict
     return run_concurrently(spark, lambda name: tables[name], names)
 
 
+@contextmanager
+def new_data_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A draft to write tables into, which becomes `data_dir` only if the block succeeds."""
+    finished = SharedPath(spark, data_dir)
+    if finished.exists():
+        raise VersionError(f"{finished} exists already")
+    draft = SharedPath(spark, f"{finished}.{timestamped('unfinished')}")
+    yield str(draft)
+    draft.rename_to(finished)
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per column of every hosted database."""
     return spark.read.schema(schemas.CATALOG_COLUMNS).parquet(f"{data_dir}/catalog_columns{SUFFIX}")
@@ -68,6 +81,12 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.DUMP_ROWS).parquet(f"{data_dir}/dump_rows{SUFFIX}")
 
 
+def read_converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as the other engine holds them after a copy. `read_at` may be absent."""
+    reader = spark.read.schema(schemas.DUMP_ROWS)
+    return reader.parquet(f"{data_dir}/converted_rows{SUFFIX}").drop("side")
+
+
 def read_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log lines of bulk loads. A line may have been delivered more than once."""
     return spark.read.schema(schemas.LOAD_LOG).parquet(f"{data_dir}/load_log{SUFFIX}")

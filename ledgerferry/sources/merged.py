@@ -4,9 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerferry.sources.paths import SharedPath
-from ledgerferry.sources.store import Store, StoredTable, Version
+from ledgerferry.sources.store import PARTITION, Store, StoredTable, Version
+
+KEYS_PER_RANGE = 2**20
+# Ranges share partitions in turn, which bounds the folders of a part and any list of them.
+MAX_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
@@ -17,21 +22,26 @@ class MergedTable:
     row or adding up counts does. A change costs one small part. Once there are `max_parts`, the
     next change folds the newer ones together. A part is only rewritten when those after it have
     grown as large, so the cost of a change does not follow the size of the table.
+
+    With `ranged_by`, parts are partitioned by ranges of that integer column.
     """
 
     store: Store
     name: str
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 16
+    ranged_by: str | None = None
 
     def read(self, version: Version | None = None, where: Column | None = None) -> DataFrame:
         """The merged rows. `where` is applied in the scan, so a key's rows must agree on it."""
         table = (version or self.store.current()).table(self.name)
-        rows = table.read(self.store.spark)
-        if where is not None:
-            rows = rows.filter(where)
+        rows = table.read(self.store.spark, where)
         return rows if len(table.folders) == 1 else self.merge(rows)
 
+    def near(self, rows: DataFrame) -> Column:
+        """A `where` that opens only the partitions in which the keys of `rows` would lie."""
+        return F.col(PARTITION).isin(rows.select(F.collect_set(self._partition())).first()[0])
+
     def write(self, base: Version, changes: DataFrame) -> dict[str, StoredTable]:
         """Write the changes on top of `base`, and return the table ready to be committed."""
         stored = base.tables.get(self.name)
@@ -40,9 +50,14 @@ class MergedTable:
             newer = replace(stored, folders=stored.folders[n_settled:])
             changes = newer.read(changes.sparkSession).unionByName(changes)
             stored = replace(stored, folders=stored.folders[:n_settled])
-        part = self.store.write(self.name, self.merge(changes))
+        partition = self._partition() if self.ranged_by else None
+        part = self.store.write(self.name, self.merge(changes), partition)
         return {self.name: stored.extended_by(part) if stored else part}
 
+    def _partition(self) -> Column:
+        key_range = F.expr(f"ifnull({self.ranged_by}, 0) div {KEYS_PER_RANGE}")
+        return F.pmod(key_range, F.lit(MAX_PARTITIONS)).cast("int")
+
     def _count_settled(self, parts: list[str]) -> int:
         """How many of the oldest parts are each larger than all later ones together."""
         sizes = [SharedPath(self.store.spark, part).size_bytes() for part in parts]

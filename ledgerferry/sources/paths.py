@@ -1,6 +1,8 @@
 """Small-file access on any file system that Spark can read, for manifests and commit records."""
 
+import re
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,11 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def rename_to(self, other: "SharedPath") -> None:
+        """Take a name that nothing has yet."""
+        if other.exists() or not self._fs.rename(self._path, other._path):
+            raise FileExistsError(str(other))
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -52,11 +59,26 @@ class SharedPath:
     def create_text(self, text: str) -> None:
         """Create the file so that it appears whole or not at all, and never replace one."""
         folder, name = str(self).rsplit("/", 1)
-        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}")._path
-        stream = self._fs.create(draft, False)
+        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        draft.rename_to(self)
+
+
+class OwnFolder(SharedPath):
+    """A folder under a new name of its own making. It is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{timestamped(label)}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+def timestamped(name: str) -> str:
+    """A folder name that is unique, sorts by UTC time and tells what the folder holds."""
+    label = re.sub(r"[^A-Za-z0-9]+", "_", name)
+    return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}_{label}"

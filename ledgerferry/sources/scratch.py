@@ -5,25 +5,20 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerferry.runtime import is_local
-from ledgerferry.sources.paths import SharedPath
+from ledgerferry.sources.paths import OwnFolder
 
-_written_in_scope: ContextVar[list["_StepFolder"]] = ContextVar("written_in_scope")
+_written_in_scope: ContextVar[list[OwnFolder]] = ContextVar("written_in_scope")
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path, never used before, under the shared folder named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerferry-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/ledgerferry/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def target_or_fresh(spark: SparkSession, target: str | None) -> str:
@@ -31,23 +26,21 @@ def target_or_fresh(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else scratch_folder(spark, "job")
 
 
-class _StepFolder(SharedPath):
-    """A folder under a name of its own making. It is the only kind that the library removes."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_folder(spark, "step"))
-
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
-
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
-    folder = _StepFolder(rows.sparkSession)
+    folder = OwnFolder(rows.sparkSession, _shared_folder(rows.sparkSession), "step")
     rows.write.parquet(str(folder), compression=compression)
     if (written := _written_in_scope.get(None)) is not None:
         written.append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Remove the folders behind results of `materialize` that nothing will read again."""
+    for stored in results:
+        _folders.pop(stored).remove()
 
 
 @contextmanager
@@ -61,3 +54,14 @@ def scratch_scope() -> Iterator[None]:
         _written_in_scope.reset(token)
         for folder in written:
             folder.remove()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerferry-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/ledgerferry"

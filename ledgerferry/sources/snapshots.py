@@ -22,27 +22,27 @@ SNAPSHOT = "snapshot"
 class Snapshots:
     """The snapshots in a target folder. One counts only once its manifest is committed."""
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, target: str | None = None, keep: int = KEPT_SNAPSHOTS):
         self._spark = spark
-        self._store = open_store(spark, target, "backups", KEPT_SNAPSHOTS)
+        self.store = open_store(spark, target, "backups", keep)
 
     def create(self, tables: Mapping[str, DataFrame]) -> Version:
         """Write and check a snapshot of the tables. The oldest of those kept so far expires."""
         if not tables:
             raise BackupError("there are no tables to back up")
-        written = self._store.write_all(tables)
-        manifest = self._store.write("manifest", self._describe(written))
-        return self._store.commit({**in_group(SNAPSHOT, written), "manifest": manifest})
+        written = self.store.write_all(tables)
+        manifest = self.store.write("manifest", self._describe(written))
+        return self.store.commit({**in_group(SNAPSHOT, written), "manifest": manifest})
 
     def kept(self) -> list[Version]:
         """The snapshots that can be restored, newest first."""
-        return self._store.kept()
+        return self.store.kept()
 
     def restore(self, number: int | None = None) -> dict[str, DataFrame]:
         """The tables of a kept snapshot, by default the newest, checked against its manifest."""
         snapshot = next((kept for kept in self.kept() if number in (None, kept.number)), None)
         if snapshot is None:
-            raise BackupError(f"no such snapshot is kept in {self._store.folder}")
+            raise BackupError(f"no such snapshot is kept in {self.store.folder}")
         manifest = snapshot.table("manifest").read(self._spark)
         if damaged := self._describe(snapshot.group(SNAPSHOT)).subtract(manifest).first():
             raise BackupError(f"table {damaged.table_name} no longer matches its manifest")

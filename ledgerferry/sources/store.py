@@ -3,28 +3,34 @@
 Tables are always written to fresh folders. A small commit record, created atomically, then says
 which folders the name stands for. Readers therefore see all tables of a version or none, a job
 that stops leaves the previous version in place, and going back is just another commit record.
-Nothing is overwritten or deleted; `leftover_folders` tells what may be purged.
+Nothing is overwritten, and a run removes only what it wrote itself; `leftover_folders` tells what
+else may be purged.
 """
 
 import bisect
 import json
-import re
-import uuid
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerferry.errors import MissingTableError, VersionError
+from ledgerferry.operators.frames import union_all
 from ledgerferry.runtime import run_concurrently
-from ledgerferry.sources.paths import SharedPath
+from ledgerferry.sources.paths import OwnFolder, SharedPath
 from ledgerferry.sources.scratch import target_or_fresh
 
+log = logging.getLogger(__name__)
+
 COMPRESSION = "zstd"
 KEPT_VERSIONS = 5
+PARTITION = "partition_no"
 
 
 @dataclass(frozen=True)
@@ -33,17 +39,22 @@ class StoredTable:
 
     schema: str
     folders: list[str]
+    is_partitioned: bool = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self._struct()).parquet(*self.folders)
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """The rows. In a partitioned table, `where` may also name the column `PARTITION`."""
+        condition = F.lit(True) if where is None else where
+        if not self.is_partitioned:
+            return spark.read.schema(self._struct()).parquet(*self.folders).filter(condition)
+        reader = spark.read.schema(self._struct().add(PARTITION, "integer"))
+        return union_all(map(reader.parquet, self.folders)).filter(condition).drop(PARTITION)
 
     def showing(self, columns: Sequence[str]) -> "StoredTable":
         """The same files, of which readers see only some columns."""
-        shown = StructType([self._struct()[name] for name in columns])
-        return StoredTable(shown.json(), self.folders)
+        return replace(self, schema=StructType([self._struct()[name] for name in columns]).json())
 
     def extended_by(self, other: "StoredTable") -> "StoredTable":
-        return StoredTable(self.schema, self.folders + other.folders)
+        return replace(self, folders=self.folders + other.folders)
 
     def _struct(self) -> StructType:
         return StructType.fromJson(json.loads(self.schema))
@@ -82,12 +93,6 @@ def in_group(group: str, tables: Mapping[str, StoredTable]) -> dict[str, StoredT
     return {f"{group}/{name}": table for name, table in tables.items()}
 
 
-def timestamped(name: str) -> str:
-    """A folder name that is unique, sorts by UTC time and tells what the folder holds."""
-    label = re.sub(r"[^A-Za-z0-9]+", "_", name)
-    return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}_{label}"
-
-
 class Store:
     """The versions kept under one folder. Before the first commit, version 0 has no tables."""
 
@@ -95,6 +100,7 @@ class Store:
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         self.kept_versions = kept_versions
+        self._own_folders: list[OwnFolder] = []
 
     def current(self) -> Version:
         return self._load(self._last_switch())
@@ -113,23 +119,48 @@ class Store:
         return self.current().table(name).read(self.spark)
 
     def fresh_folder(self, name: str) -> str:
-        return f"{self.folder}/data/{timestamped(name)}"
-
-    def write(self, name: str, rows: DataFrame) -> StoredTable:
-        """Write a table that stays invisible until it is committed."""
-        folder = self.fresh_folder(name)
-        rows.write.parquet(folder, compression=COMPRESSION)
-        return StoredTable(rows.schema.json(), [folder])
+        self._own_folders.append(folder := OwnFolder(self.spark, f"{self.folder}/data", name))
+        return str(folder)
+
+    def remove_own(self, tables: Iterable[StoredTable], spared: Iterable[StoredTable] = ()) -> None:
+        """Of the folders that this object wrote, remove those of `tables` that are not `spared`."""
+        expired = _folders_of(tables) - _folders_of(spared)
+        for folder in [own for own in self._own_folders if str(own) in expired]:
+            try:
+                folder.remove()
+            except Py4JJavaError as error:
+                log.warning("%s could not be removed: %s", folder, error.java_exception)
+            if not folder.exists():
+                self._own_folders.remove(folder)
+
+    def remove_expired(self) -> None:
+        """Apply `remove_own` to the version that the latest commit has pushed out of the kept."""
+        kept = self.kept()
+        expired = self._load(kept[-1].switch - 1)
+        self.remove_own(expired.tables.values(), [t for v in kept for t in v.tables.values()])
+
+    def write(self, name: str, rows: DataFrame, partition: Column | None = None) -> StoredTable:
+        """Write a table that stays invisible until it is committed, partitioned by an integer."""
+        folder, stored, layout = self.fresh_folder(name), rows, None
+        if partition is not None:
+            stored = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+            layout = PARTITION
+        stored.write.parquet(folder, partitionBy=layout, compression=COMPRESSION)
+        return StoredTable(rows.schema.json(), [folder], is_partitioned=layout is not None)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
         return run_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def write_split(
-        self, rows: DataFrame, destination: Column, names: Sequence[str]
+        self, rows: DataFrame, destination: Column, names: Sequence[str], order: Sequence[str] = ()
     ) -> dict[str, StoredTable]:
-        """Write each row to the table, one of `names`, that `destination` gives, in one pass."""
+        """Write each row to the table, one of `names`, that `destination` gives, in one pass.
+
+        Each file is sorted by `order`, which lets filters on those columns skip most of it.
+        """
         folder = SharedPath(self.spark, self.fresh_folder("_".join(names)))
-        rows.withColumn("destination", destination).write.parquet(
+        placed = rows.withColumn("destination", destination)
+        placed.sortWithinPartitions("destination", *order).write.parquet(
             str(folder), partitionBy="destination", compression=COMPRESSION
         )
         tables = {}
@@ -234,3 +265,7 @@ def leftover_folders(spark: SparkSession, target: str) -> list[str]:
         for name in (store.folder / "data").child_names()
     )
     return [folder for folder in written if folder not in in_use]
+
+
+def _folders_of(tables: Iterable[StoredTable]) -> set[str]:
+    return {folder for table in tables for folder in table.folders}
