@@ -1,141 +1,142 @@
-"""Walks over many separate parent-child graphs, one per database, with no limit on depth.
+"""Levels in many separate parent-child graphs, one per database, with no limit on depth.
 
 Edges have the text columns `graph`, `parent` and `child`. An edge with a null parent marks its
-child as a starting point. A graph whose counted edges fit one task is walked there in a single
-pass. The others are walked by the whole cluster in steps, each written to shared storage.
+child as a starting point.
+
+The graphs are contracted step by step. A node is bypassed by giving its children its own parents,
+over edges of the summed length, which changes no level. A node without children is retired with
+its edges. So a chain halves in about every step, and each step reads only what is left. Levels
+are then handed back to the retired nodes, last ones first.
 """
 
-from collections import Counter, defaultdict, deque
 from collections.abc import Callable
 from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerferry.functions.text import holds
 from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.joins import join_lookup
-from ledgerferry.sources.scratch import materialize
-
-MAX_EDGES_PER_TASK = 100_000
-# Shortcuts cost a shuffle per step, so they are only built for graphs that prove to be this deep.
-STEPS_BEFORE_SHORTCUTS = 16
+from ledgerferry.runtime import literal_frame
+from ledgerferry.sources.scratch import discard, materialize
 
 NODE = ["graph", "child"]
 PARENT = ["graph", "parent"]
+# Bypassing a node pairs its parents with its children. With several parents, only few pairs pay.
+MAX_BYPASS_PAIRS = 12
+
+Aggregate = Callable[[Column | str], Column]
 
 
-def shortest_levels(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def shortest_levels(edges: DataFrame) -> DataFrame:
     """The `level` of every `child` that can be reached: its fewest steps from a starting point."""
-    return _walk(edges, max_edges_per_task, needs_all_parents=False)
+    return _levels(edges, F.min)
 
 
-def longest_levels(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def longest_levels(edges: DataFrame) -> DataFrame:
     """The `level` of every `child` whose parents all have one: 1 more than their greatest.
 
     Starting points without parents have level 0. Nodes on or below a circle get no row.
     """
-    return _walk(edges, max_edges_per_task, needs_all_parents=True)
-
-
-def _walk(edges: DataFrame, max_edges_per_task: int, needs_all_parents: bool) -> DataFrame:
-    def walk_in_tasks(small_edges: DataFrame) -> DataFrame:
-        schema = "graph string, child string, level int"
-        return small_edges.groupBy("graph").applyInArrow(_task_walker(needs_all_parents), schema)
-
-    edges = materialize(edges.select("graph", "parent", "child").distinct())
-    large = edges.groupBy("graph").count().filter(F.col("count") > max_edges_per_task)
-    if large.isEmpty():
-        return walk_in_tasks(edges)
-
-    large = materialize(large)
-    edge = F.struct("parent", "child")
-    small_edges = join_lookup(edges, large, "graph", "left_anti", spread_by=edge)
-    large_edges = join_lookup(edges, large, "graph", "left_semi", spread_by=edge)
-    walk_on_cluster = _longest_on_cluster if needs_all_parents else _shortest_on_cluster
-    return walk_in_tasks(small_edges).unionByName(walk_on_cluster(materialize(large_edges)))
-
-
-def _task_walker(needs_all_parents: bool) -> Callable[[pa.Table], pa.Table]:
-    """A closure travels with its task, so executors do not need this package installed."""
-
-    def walk(edges: pa.Table) -> pa.Table:
-        children = edges["child"].to_pylist()
-        children_of = defaultdict(list)
-        for parent, child in zip(edges["parent"].to_pylist(), children, strict=True):
-            children_of[parent].append(child)
-        needed = Counter(children if needs_all_parents else set(children))
-        levels = {}
-        queue = deque([None])
-        while queue:
-            parent = queue.popleft()
-            for child in children_of[parent]:
-                needed[child] -= 1
-                if needed[child] == 0:
-                    levels[child] = levels.get(parent, -1) + 1
-                    queue.append(child)
-        return pa.table(
-            {
-                "graph": pa.repeat(edges["graph"][0], len(levels)),
-                "child": pa.array(list(levels), edges["child"].type),
-                "level": pa.array(list(levels.values()), pa.int32()),
-            }
-        )
-
-    return walk
-
-
-def _shortest_on_cluster(edges: DataFrame) -> DataFrame:
-    """Each step offers the levels that just improved to the children, until none improves.
-
-    Each node also gets one shortcut up its line of ancestors, whose length doubles per step, so a
-    chain takes a logarithmic number of steps. Being real paths, shortcuts never alter the result.
-    """
-    # Long chains are rows that refer to their own table, so the parent named most alike is taken.
-    likely_line = F.min_by("parent", F.levenshtein("parent", "child")).alias("parent")
-    shortcuts = edges.groupBy(*NODE).agg(likely_line, F.lit(1).alias("length"))
-    edges = edges.withColumn("length", F.lit(1))
-    offers = edges.filter("parent IS NULL").selectExpr(*NODE, "0 AS level", "true AS is_new")
-    for step in count(1):
-        best = F.min(F.struct("level", "is_new")).alias("best")
-        levels = materialize(offers.groupBy(*NODE).agg(best).select(*NODE, "best.*"))
-        # Stored apart, the improved nodes show their true size, and few of them need no shuffle.
-        improved = materialize(levels.filter("is_new"))
-        if improved.isEmpty():
-            return levels.drop("is_new")
-        offers = levels.withColumn("is_new", F.lit(False)).unionByName(_offers(improved, edges))
-        if step >= STEPS_BEFORE_SHORTCUTS:
-            shortcuts = materialize(_doubled(shortcuts))
-            offers = offers.unionByName(_offers(levels, shortcuts))
-
-
-def _offers(levels: DataFrame, paths: DataFrame) -> DataFrame:
-    parents = levels.selectExpr("graph", "child AS parent", "level")
-    followed = join_lookup(paths, parents, PARENT, spread_by="child")
-    return followed.selectExpr(*NODE, "level + length AS level", "true AS is_new")
-
-
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """Two shortcuts in a row. Those in a circle would grow without end, so lengths are bounded."""
-    onward = shortcuts.selectExpr("graph", "child AS parent", "parent AS ancestor")
-    joined = join_lookup(shortcuts.filter("length < 1e8"), onward, PARENT, spread_by="child")
-    return joined.selectExpr(*NODE, "ancestor AS parent", "2 * length AS length")
-
-
-def _longest_on_cluster(edges: DataFrame) -> DataFrame:
-    """Each step follows the edges out of the newest level, and counts them off per child."""
-    nodes = edges.groupBy(*NODE).agg(F.count("parent").alias("waiting"))
-    nodes = nodes.withColumn("level", F.lit(None).cast("int"))
-    for level in count():
-        is_ready = F.sum("waiting") == 0
-        nodes = materialize(
-            nodes.groupBy(*NODE).agg(
-                F.sum("waiting").alias("waiting"),
-                F.coalesce(F.min("level"), F.when(is_ready, level)).alias("level"),
-            )
+    return _levels(edges, F.max)
+
+
+def _levels(edges: DataFrame, best: Aggregate) -> DataFrame:
+    levels = literal_frame(edges.sparkSession, [], "graph string, child string, level int")
+    offer = F.col("length") + F.when(F.col("parent").isNull(), 0).otherwise(F.col("level"))
+    n_needed = F.count("*") if best is F.max else 1
+    level = F.when(F.count(offer) >= n_needed, best(offer).cast("int")).alias("level")
+    for retired in reversed(_contract(edges, best)):
+        parents = levels.withColumnRenamed("child", "parent")
+        offers = join_lookup(retired, parents, PARENT, "left", spread_by="child")
+        levels = levels.union(materialize(offers.groupBy(*NODE).agg(level).dropna(subset="level")))
+        discard(retired)
+    return levels
+
+
+def _contract(edges: DataFrame, best: Aggregate) -> list[DataFrame]:
+    """The edges that each step retired. The nodes left at the end have no level."""
+    # Lengths keep doubling around a circle, so they are doubles, which cannot overflow.
+    length = F.col("parent").isNotNull().cast("double")
+    edges, retired, settled_level = _merged(edges.withColumn("length", length), best), [], -1
+    for step in count():
+        nodes = materialize(_nodes(edges, best, step))
+        has_all_parents = F.col("start").isNotNull() & (F.col("n_parents") == 0)
+        lowest, n_ready = nodes.agg(F.min("start"), F.count_if(has_all_parents)).first()
+        if lowest is None or (best is F.max and not n_ready):
+            discard(edges, nodes)
+            return retired
+        # Each step carries the fewest steps at least one level further, even among circles.
+        settled_level = max(settled_level + 1, lowest)
+        is_nearest = F.lit(best is F.min) & (F.col("start") <= settled_level)
+        changing = materialize(_changes(nodes, has_all_parents | is_nearest, step))
+
+        marked = materialize(join_lookup(edges, changing, NODE, "left", spread_by="parent"))
+        retired.append(materialize(marked.filter("change = 'retire'").drop("change")))
+        unreached = changing.filter((F.col("change") == "cut") & F.lit(best is F.min))
+        spent, edges = (edges, nodes, changing, marked), _merged(_bypassed(marked, unreached), best)
+        discard(*spent)
+
+
+def _nodes(edges: DataFrame, best: Aggregate, step: int) -> DataFrame:
+    """Per node: its degrees, and the length of its edge from the `start`."""
+    as_parent = edges.dropna(subset="parent").selectExpr("graph", "parent AS child")
+    is_start = F.col("parent").isNull()
+    parent_moves = ~is_start & (_roll("parent", step, sides=2) == 0)
+    return (
+        union_all([edges, as_parent])
+        .groupBy(*NODE)
+        .agg(
+            best(F.when(is_start, F.col("length"))).alias("start"),
+            F.count("parent").alias("n_parents"),
+            F.count_if(F.col("length").isNull()).alias("n_children"),
+            F.bool_or(parent_moves).alias("a_parent_moves"),
+            F.bool_or(F.col("parent").eqNullSafe(F.col("child"))).alias("is_own_parent"),
         )
-        newest = nodes.filter(F.col("level") == level).selectExpr("graph", "child AS parent")
-        if newest.isEmpty():
-            return nodes.dropna(subset="level").drop("waiting")
-        followed = join_lookup(edges, newest, PARENT, "left_semi", spread_by="child")
-        nodes = union_all([nodes, followed.selectExpr(*NODE, "-1 AS waiting")])
+    )
+
+
+def _changes(nodes: DataFrame, is_settled: Column, step: int) -> DataFrame:
+    """The nodes to `retire`, `bypass`, `settle` (bypass with the start edge alone) or `cut` off."""
+    n_parents, n_children = F.col("n_parents"), F.col("n_children")
+    # If all links of a circle moved at once, it would turn instead of shrinking.
+    is_link = (n_parents == 1) & (_roll("child", step, sides=16) > 0)
+    # Forks that are bypassed together with their parents would multiply their edges.
+    has_turn = (_roll("child", step, sides=2) == 0) & ~F.col("a_parent_moves")
+    is_small_fork = (n_parents > 1) & (F.try_multiply(n_parents, n_children) <= MAX_BYPASS_PAIRS)
+    change = (
+        F.when(n_children == 0, "retire")
+        .when(is_settled, "settle")
+        .when(n_parents == 0, "cut")
+        .when(~F.col("is_own_parent") & (is_link | (is_small_fork & has_turn)), "bypass")
+    )
+    return nodes.select(*NODE, change.alias("change")).dropna(subset="change")
+
+
+def _bypassed(marked: DataFrame, unreached: DataFrame) -> DataFrame:
+    """The edges after this step. Those out of `unreached` nodes get no length and go."""
+    change = F.col("change")
+    is_needless = (change == "retire") | ((change == "settle") & F.col("parent").isNotNull())
+    kept = marked.filter(~holds(is_needless))
+    detours = union_all([kept.dropna(subset="change"), unreached]).selectExpr(
+        "graph", "child AS parent", "struct(parent, length) AS detour"
+    )
+    followed = join_lookup(kept, detours, PARENT, "left", spread_by="child").selectExpr(
+        *NODE,
+        "IF(detour IS NULL, parent, detour.parent) AS parent",
+        "IF(detour IS NULL, length, length + detour.length) AS length",
+    )
+    return followed.dropna(subset="length")
+
+
+def _merged(edges: DataFrame, best: Aggregate) -> DataFrame:
+    """One edge per pair of nodes. A loop never shortens a way, but it does block its node."""
+    if best is F.min:
+        edges = edges.filter(~F.col("parent").eqNullSafe(F.col("child")))
+    return materialize(edges.groupBy(*NODE, "parent").agg(best("length").alias("length")))
+
+
+def _roll(node: str, step: int, sides: int) -> Column:
+    """A die that every task rolls alike for the same node and step."""
+    return F.pmod(F.xxhash64(F.lit(step), "graph", node), F.lit(sides))

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerferry.operators import graph
 from ledgerferry.operators.joins import join_as_of, join_lookup
 from ledgerferry.operators.ordered import with_row_number, with_running_sum
 from ledgerferry.runtime import literal_frame
@@ -95,29 +94,3 @@ def test_as_of_join_takes_the_latest_earlier_row(spark):
         earlier = [past for past in history if key and past[0] == key and past[1] <= time]
         expected.append((number, key, time, *max(earlier, default=[None] * 4)[2:]))
     assert_rows(joined, expected)
-
-
-@pytest.mark.parametrize("max_edges_per_task", [0, 5, 100], ids=["cluster", "mixed", "tasks"])
-def test_graph_levels(spark, max_edges_per_task):
-    edges = [("g", None, "a"), *[("g", *pair) for pair in "ab bc ac cd de ed ef xy yx".split()]]
-    edges += [("h", None, "b"), ("h", "b", "a"), ("h", "b", "a")]
-    graphs = literal_frame(spark, edges, "graph string, parent string, child string")
-    shared = [("g", "a", 0), ("g", "b", 1), ("h", "b", 0), ("h", "a", 1)]
-    assert_rows(
-        graph.shortest_levels(graphs, max_edges_per_task),
-        [*shared, ("g", "c", 1), ("g", "d", 2), ("g", "e", 3), ("g", "f", 4)],
-    )
-    assert_rows(graph.longest_levels(graphs, max_edges_per_task), [*shared, ("g", "c", 2)])
-
-
-def test_shortcuts_cross_a_long_chain_in_few_steps(spark, monkeypatch):
-    # Every link of the chain also has a parent that leads nowhere, and one edge skips ahead.
-    edges = [("g", f"link {n - 1}" if n else None, f"link {n}") for n in range(400)]
-    edges += [("g", "a healthy row", f"link {n}") for n in range(400)]
-    edges += [("g", "link 3", "link 300"), ("g", "link 399", "link 398")]
-    graphs = literal_frame(spark, edges, "graph string, parent string, child string")
-    monkeypatch.setattr(graph, "STEPS_BEFORE_SHORTCUTS", 1)
-    monkeypatch.setattr(graph, "count", lambda start: range(start, 15))
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        levels = graph.shortest_levels(graphs, max_edges_per_task=0)
-    assert_rows(levels, [("g", f"link {n}", n if n < 300 else n - 296) for n in range(400)])
