@@ -20,17 +20,20 @@ class SalesFact:
     """Sales lines with their invoice, merged delivery by delivery.
 
     A line whose invoice has not arrived is stored too, but waits out of sight. A line or invoice
-    that is delivered again replaces the earlier one. Only the lines that a delivery touches are
-    written, and they are committed together with the delivery's number.
+    that is delivered again replaces the earlier one. Both are partitioned by ranges of invoice
+    ids, so a delivery reads only the ranges that it names. It writes only the lines that it
+    touches, and they are committed together with its number.
     """
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self._store = open_store(spark, target, "sales_fact")
+        by_invoice = partial(MergedTable, self._store, ranged_by="facture_id")
         latest_invoice = partial(last_per_key, keys=["facture_id"], order="invoice_delivery_no")
-        self._invoices = MergedTable(self._store, "invoices", latest_invoice)
-        recency = F.struct("delivery_no", "line_delivery_no")
+        self._invoices = by_invoice("invoices", latest_invoice)
+        # A line that moved to another invoice may be restated under the old one, and must lose.
+        recency = F.struct("line_delivery_no", "delivery_no")
         latest_line = partial(last_per_key, keys=["ligne_id"], order=recency)
-        self._lines = MergedTable(self._store, "lines", latest_line)
+        self._lines = by_invoice("lines", latest_line)
 
     def read(self) -> DataFrame:
         """The lines whose invoice has arrived. `delivery_no` tells when each last changed."""
@@ -76,7 +79,7 @@ class SalesFact:
             touched = touched.unionByName(materialize(earlier.select(*touched.columns)))
 
         tables = self._invoices.write(base, new_invoices)
-        invoices = self._invoices.read(Version(tables=tables))
+        invoices = self._invoices.read(Version(tables=tables), self._invoices.near(touched))
         restated = join_lookup(
             touched,
             invoices,
@@ -89,11 +92,12 @@ class SalesFact:
         self._store.update(base, tables, deliveries_merged=delivery_no)
 
     def _stored_lines_of(self, invoices: DataFrame, base: Version) -> DataFrame:
+        nearby = self._lines.near(invoices)
         return join_lookup(
-            self._lines.read(base),
+            self._lines.read(base, nearby),
             invoices.select("facture_id"),
             "facture_id",
             "left_semi",
             spread_by="ligne_id",
-            keys_like=base.table("lines").read(self._store.spark),
+            keys_like=base.table("lines").read(self._store.spark, nearby),
         )

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal, localcontext
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,13 @@ from ledgerferry.marts.incremental import SalesFact
 from ledgerferry.marts.publishing import MARTS, attach_marts, publish_mart, publish_marts
 from ledgerferry.sources.erp import Erp
 from ledgerferry.sources.folder import tables_with_prefix
+from ledgerferry.sources.merged import KEYS_PER_RANGE
 from tests.helpers import assert_rows, frame, read_table, rows_of
 from tests.plain_rules import EXACT, lenient
 
+# An invoice id in another partition than the low ones.
+FAR = 3 * KEYS_PER_RANGE
+
 both_dialects = pytest.mark.parametrize("dialect", list(Dialect))
 
 
@@ -304,3 +309,30 @@ def test_deliveries_are_merged_into_the_stored_sales_fact(spark, target):
 
     merge(3, invoices={1: 101}, lines={11: (1, 8)})
     assert_rows(stored(), [(10, 101, 5, 3), (11, 101, 8, 3), (20, 200, 7, 2), (30, 300, 1, 1)])
+
+    merge(4, invoices={FAR: 400}, lines={11: (FAR, 9)})
+    merge(5, invoices={1: 102}, lines={})
+    assert_rows(stored(), [(10, 102, 5, 5), (11, 400, 9, 4), (20, 200, 7, 2), (30, 300, 1, 1)])
+
+
+def test_a_small_delivery_reads_only_the_partitions_that_it_touches(spark, target):
+    def merge(number: int, invoices: list[int], lines: dict[int, int]) -> None:
+        tables = {
+            "llx_facture": [{"rowid": n, "kind": "sale"} for n in invoices],
+            "llx_facturedet": [{"rowid": n, "fk_facture": invoice} for n, invoice in lines.items()],
+        }
+        delivery = Erp(spark, {name: frame(spark, name, rows) for name, rows in tables.items()})
+        SalesFact(spark, target).merge(number, delivery)
+
+    merge(1, invoices=[1, FAR], lines={10: 1, 11: FAR + 1})
+    merge(2, invoices=[2], lines={12: 2})
+    # Files of the other partition are deliberately corrupted, so that reading one would fail.
+    others = {file: file.read_bytes() for file in Path(target).rglob("partition_no=0/*.parquet")}
+    for file in others:
+        file.write_bytes(b"unreadable")
+    merge(3, invoices=[FAR + 1], lines={13: FAR})
+    for file, content in others.items():
+        file.write_bytes(content)
+    fact = SalesFact(spark, target).read().select("ligne_id", "delivery_no")
+    assert len(others) == 4
+    assert_rows(fact, [(10, 1), (11, 3), (12, 2), (13, 3)])
