@@ -14,7 +14,6 @@ from ledgerferry.operators.joins import join_lookup
 from ledgerferry.reports.booked import booked, revenue_and_margin
 from ledgerferry.sources.erp import KEY, Erp
 from ledgerferry.sources.merged import MergedTable
-from ledgerferry.sources.scratch import materialize
 from ledgerferry.sources.store import Store, StoredTable, Version
 from ledgerferry.streaming.sink import first_deliveries, stream_into
 
@@ -64,9 +63,8 @@ def daily_sales(lines: DataFrame, erp: Erp, store: Store, every: str | None = No
     days = MergedTable(store, "days", lambda totals: add_up(totals, "entity", "date_facture"), 1)
 
     def apply_batch(base: Version, batch: DataFrame) -> dict[str, StoredTable]:
-        # Reducing to invoices first keeps a huge invoice out of the join. Writing them down makes
-        # sure that the whole batch passes through the state, even if no invoice is booked.
-        per_invoice = materialize(add_up(batch, "fk_facture"))
+        # Reducing to invoices first keeps a huge invoice out of the join.
+        per_invoice = add_up(batch, "fk_facture")
         return days.write(base, per_invoice.join(invoices, "fk_facture").drop("fk_facture"))
 
     figures = lines.select(
@@ -76,5 +74,5 @@ def daily_sales(lines: DataFrame, erp: Erp, store: Store, every: str | None = No
         F.col("total_ht").alias("revenue"),
         money.gross_margin("total_ht", "buy_price_ht", "qty").alias("margin"),
     )
-    stream_into(first_deliveries(figures), store, apply_batch, every)
+    stream_into(figures, store, first_deliveries(store, [KEY], apply_batch), every)
     return days.read()

@@ -33,5 +33,6 @@ def error_windows(log: DataFrame, store: Store, every: str | None = None) -> Dat
         *[figure.alias(name) for name, figure in figures.items()],
     )
     windows = MergedTable(store, "windows", add_up)
-    stream_into(first_deliveries(lines).drop(*LINE), store, windows.write, every)
+    count_lines = first_deliveries(store, LINE, lambda base, new: windows.write(base, add_up(new)))
+    stream_into(lines, store, count_lines, every)
     return windows.read()

@@ -4,45 +4,34 @@ No stream here has a watermark, because rows can be weeks late and none may be d
 are not held in Spark's state: each batch is reduced and merged into stored tables.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgerferry.runtime import literal_frame
-from ledgerferry.sources.scratch import scratch_scope
+from ledgerferry.sources.merged import MergedTable
+from ledgerferry.sources.scratch import materialize, scratch_scope
 from ledgerferry.sources.store import Store, StoredTable, Version
 
-# Rows are remembered forever to recognize repeats, so state lives on disk and is saved in deltas.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 ApplyBatch = Callable[[Version, DataFrame], Mapping[str, StoredTable]]
 
-# Streams started side by side would otherwise take back each other's settings.
-_starting = Lock()
-
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first delivers it.
+def first_deliveries(store: Store, keys: Sequence[str], apply_batch: ApplyBatch) -> ApplyBatch:
+    """Let `apply_batch` see each key once, in the batch that first delivers it.
 
-    `dropDuplicates` would send all copies of a row to one task; an aggregate reduces them first.
-    In a stream, the current time is that of the batch, also when the batch is replayed.
+    Rows with equal keys must be copies. The keys seen are committed along with the results, in
+    ranges of the first one, an integer, so a batch is only compared with the ranges it touches.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .filter("_is_new")
-        .drop("_is_new")
-    )
+    seen = MergedTable(store, "seen_keys", lambda rows: rows, ranged_by=keys[0])
+
+    def apply_to_new_rows(base: Version, batch: DataFrame) -> dict[str, StoredTable]:
+        new = materialize(batch.dropDuplicates(list(keys)))
+        if seen.name in base.tables:
+            earlier = base.table(seen.name).read(batch.sparkSession, seen.near(new))
+            new = materialize(new.join(earlier, list(keys), "left_anti"))
+        return {**apply_batch(base, new), **seen.write(base, new.select(*keys))}
+
+    return apply_to_new_rows
 
 
 def stream_into(
@@ -51,7 +40,8 @@ def stream_into(
     """Feed the stream to `apply_batch`, and commit the tables it writes with the batch's number.
 
     The call returns when the files present are done. With `every`, such as `"1 minute"`, it
-    keeps looking for new ones until the query is stopped.
+    keeps looking for new ones until the query is stopped. Parts that the run wrote are removed
+    once none of the store's kept versions uses them.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -59,14 +49,11 @@ def stream_into(
         if batch_id > base.notes.get("batch_id", -1):
             with scratch_scope():
                 store.update(base, apply_batch(base, batch), batch_id=batch_id)
-        else:
-            # Already stored before a restart, but Spark must see the rows to rebuild its state.
-            batch.write.format("noop").mode("append").save()
+            store.remove_expired()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
-    with _starting, _state_settings(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{store.folder}/progress").start()
+    query = writer.option("checkpointLocation", f"{store.folder}/progress").start()
     try:
         query.awaitTermination()
     finally:
@@ -74,16 +61,3 @@ def stream_into(
     if not store.current().tables:
         no_rows = literal_frame(stream.sparkSession, [], stream.schema.toDDL())
         store.commit(apply_batch(Version(), no_rows))
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply what the session leaves unset, just long enough for a starting query to copy it."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
