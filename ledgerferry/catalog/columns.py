@@ -75,3 +75,9 @@ def in_column_order(value: Column) -> Column:
 def by_position(value: Column) -> Column:
     """Aggregate over columns of one table: a map from position to value."""
     return F.map_from_entries(F.collect_list(F.struct("ordinal_position", value)))
+
+
+def has_no_gaps(in_order: Column | str) -> Column:
+    """Whether structs from `in_column_order` have the `ordinal_position` 1, 2, 3 and so on."""
+    first, last = (F.element_at(in_order, end)["ordinal_position"] for end in (1, -1))
+    return (first == 1) & (last == F.size(in_order))

@@ -13,20 +13,19 @@ from ledgerferry.catalog.columns import TABLE
 from ledgerferry.dialects import Dialect
 from ledgerferry.functions.text import ascii_lower, quoted, quoted_name
 from ledgerferry.operators.frames import last_per_key
+from ledgerferry.operators.joins import join_lookup
+from ledgerferry.sources.scratch import materialize
 
 MYSQL_TABLE_OPTIONS = " ENGINE=InnoDB DEFAULT CHARSET=utf8mb4"
 # The referential actions of SQL. Any other text in the catalog is kept out of statements.
 REFERENTIAL_ACTIONS = ("CASCADE", "NO ACTION", "RESTRICT", "SET DEFAULT", "SET NULL")
+# MySQL types that take no plain default and cannot be part of a key.
+MYSQL_LARGE_TYPES = ("LONGBLOB", "LONGTEXT")
 
 
 def mysql_tables(catalog: DataFrame) -> DataFrame:
     """One CREATE TABLE for MySQL per PostgreSQL table."""
-    default = F.col("target_default")
-    # MySQL takes a default on its large types only in the form of an expression.
-    is_large = F.col("target_type").isin("LONGBLOB", "LONGTEXT") & ~default.rlike(r"^(NULL$|\()")
-    definitions = translation.to_mysql(catalog.filter(columns.is_user_table())).withColumn(
-        "target_default", F.when(is_large, F.format_string("(%s)", default)).otherwise(default)
-    )
+    definitions = translation.to_mysql(catalog.filter(columns.is_user_table()))
     # MySQL numbers only one column of a table, and that one must be a key.
     numbering = F.when(F.col("is_primary_key"), "AUTO_INCREMENT")
     return _create_tables(definitions, Dialect.MYSQL, numbering, MYSQL_TABLE_OPTIONS)
@@ -63,50 +62,126 @@ def key_resets(next_keys: DataFrame) -> DataFrame:
 def foreign_key_changes(catalog: DataFrame) -> DataFrame:
     """Statements that drop each foreign key before a load and add it again afterwards.
 
-    A key whose parent is not migrated, or lacks a column, has no `add_statement`.
+    A key needs the same types on both sides and unique parent columns, which the new tables may
+    lack. Its `prepare_statements` see to that, and can be run twice. A key that cannot be
+    restored has a `problem` instead of an `add_statement`.
     """
-    migrated = catalog.filter(columns.is_user_table())
-    engines = migrated.groupBy(*TABLE).agg(F.min("engine").alias("engine"))
     table, name = _target_name(F.col("table_name")), _target_name(F.col("constraint_name"))
+    parent, parent_columns = _target_name(F.col("parent_table")), _target_names("parent_columns")
     kind = F.when(_moves_to_mysql(), "FOREIGN KEY").otherwise("CONSTRAINT")
+    template = "ALTER TABLE %s ADD CONSTRAINT %s FOREIGN KEY (%s) REFERENCES %s (%s)"
     add = F.format_string(
-        "ALTER TABLE %s ADD CONSTRAINT %s FOREIGN KEY (%s) REFERENCES %s (%s)",
-        table,
-        name,
-        F.array_join(F.transform("child_columns", _target_name), ", "),
-        _target_name(F.col("parent_table")),
-        F.array_join(F.transform("parent_columns", _target_name), ", "),
+        template, table, name, _target_names("child_columns"), parent, parent_columns
     )
     actions = [
         F.when(F.col(rule).isin(*REFERENTIAL_ACTIONS), F.format_string(clause, rule))
         for rule, clause in (("update_rule", "ON UPDATE %s"), ("delete_rule", "ON DELETE %s"))
     ]
-    return (
-        foreign_keys.inventory(migrated)
-        .join(engines, TABLE)
-        .select(
-            *TABLE,
-            "constraint_name",
-            _target_engine(),
-            F.format_string("ALTER TABLE %s DROP %s %s", table, kind, name).alias("drop_statement"),
-            F.when(F.col("restorable"), F.concat_ws(" ", add, *actions)).alias("add_statement"),
+
+    is_primary_key = (F.size("pairs") == 1) & F.col("pairs")[0]["parent"]["is_primary_key"]
+    unique = F.when(~is_primary_key, _add_unique(parent, parent_columns))
+    retypes = F.transform(F.filter("pairs", _differs), lambda pair: _retype(table, pair))
+    preparations = F.array_compact(F.array_append(retypes, unique))
+    is_restored = F.col("problem").isNull()
+    return _checked_keys(catalog.filter(columns.is_user_table())).select(
+        *TABLE,
+        "constraint_name",
+        _target_engine(),
+        F.format_string("ALTER TABLE %s DROP %s %s", table, kind, name).alias("drop_statement"),
+        F.when(is_restored, preparations).alias("prepare_statements"),
+        F.when(is_restored, F.concat_ws(" ", add, *actions)).alias("add_statement"),
+        "problem",
+    )
+
+
+def written_default() -> Column:
+    """A translated default as a definition states it; null if the target would refuse it."""
+    default = F.col("target_default")
+    usable = F.col("default_problem").isNull() & (F.col("allows_null") | (default != "NULL"))
+    # MySQL takes a default on its large types only in the form of an expression.
+    is_large = F.col("target_type").isin(*MYSQL_LARGE_TYPES) & ~default.rlike(r"^(NULL$|\()")
+    return F.when(usable, F.when(is_large, F.format_string("(%s)", default)).otherwise(default))
+
+
+def _checked_keys(catalog: DataFrame) -> DataFrame:
+    """Each key with the `pairs` of target columns that it joins, and its `problem` if any."""
+    facts = "target_column", "target_type", "is_generated", "is_primary_key", _constraints()
+    tables = materialize(
+        translation.target_definitions(catalog)
+        .groupBy(*TABLE)
+        .agg(
+            F.min("engine").alias("engine"),
+            columns.in_column_order(F.struct("column_name", *facts)).alias("own"),
         )
     )
+    parents = tables.selectExpr("db_name", "table_name AS parent_table", "own AS theirs")
+    parent_table = ["db_name", "parent_table"]
+
+    def pair(child: Column, parent: Column) -> Column:
+        def named(side: str, name: Column) -> Column:
+            return F.get(F.filter(side, lambda column: column["column_name"] == name), 0)
+
+        return F.struct(named("own", child).alias("child"), named("theirs", parent).alias("parent"))
+
+    keys = materialize(foreign_keys.inventory(catalog).join(tables, TABLE))
+    paired = materialize(
+        join_lookup(keys, parents, parent_table, "left", spread_by="table_name")
+        .withColumn("pairs", F.zip_with("child_columns", "parent_columns", pair))
+        .drop("own", "theirs")
+    )
+    changed = F.flatten(F.collect_list(F.filter("pairs", _differs)["child"]["column_name"]))
+    retyped = paired.groupBy(*TABLE).agg(changed).toDF(*parent_table, "retyped_in_parent")
+    parent_types = F.col("pairs.parent.target_type")
+    problem = (
+        F.when(~F.col("restorable"), "missing_parent")
+        .when(F.arrays_overlap(parent_types, F.lit(list(MYSQL_LARGE_TYPES))), "type_too_large")
+        .when(F.exists("pairs", _is_incompatible), "incompatible_types")
+        .when(F.arrays_overlap("parent_columns", "retyped_in_parent"), "parent_changes_type")
+    )
+    checked = join_lookup(paired, retyped, parent_table, "left", spread_by="table_name")
+    return checked.withColumn("problem", problem)
+
+
+def _differs(pair: Column) -> Column:
+    return pair["child"]["target_type"] != pair["parent"]["target_type"]
+
+
+def _is_incompatible(pair: Column) -> Column:
+    """A column can take its parent's size of integer or text, unless it numbers itself."""
+    child, parent = (
+        F.regexp_replace(F.lower(pair[side]["target_type"]), r"^(big|small|var)|\(\d+\)$", "")
+        for side in ("child", "parent")
+    )
+    return _differs(pair) & ((child != parent) | pair["child"]["is_generated"])
+
+
+def _retype(table: Column, pair: Column) -> Column:
+    column, wanted = _target_name(pair["child"]["target_column"]), pair["parent"]["target_type"]
+    kept = pair["child"]["constraints"]
+    in_mysql = F.format_string("ALTER TABLE %s MODIFY %s %s %s", table, column, wanted, kept)
+    in_pgsql = F.format_string("ALTER TABLE %s ALTER COLUMN %s TYPE %s", table, column, wanted)
+    return F.when(_moves_to_mysql(), in_mysql).otherwise(in_pgsql)
+
+
+def _add_unique(table: Column, names: Column) -> Column:
+    in_mysql = F.format_string("ALTER TABLE %s ADD UNIQUE (%s)", table, names)
+    template = "CREATE UNIQUE INDEX IF NOT EXISTS unique_%s ON %s (%s)"
+    in_pgsql = F.format_string(template, F.md5(F.concat(table, names)), table, names)
+    return F.when(_moves_to_mysql(), in_mysql).otherwise(in_pgsql)
+
+
+def _constraints() -> Column:
+    """What follows a column's type in its definition."""
+    nullability = F.when(F.col("allows_null"), "NULL").otherwise("NOT NULL")
+    default = F.concat(F.lit("DEFAULT "), written_default())
+    return F.concat_ws(" ", nullability, default).alias("constraints")
 
 
 def _create_tables(
     definitions: DataFrame, dialect: Dialect, numbering: Column, options: str
 ) -> DataFrame:
-    name, default = quoted_name("target_column", dialect), F.col("target_default")
-    usable = F.col("default_problem").isNull() & (F.col("allows_null") | (default != "NULL"))
-    column = F.concat_ws(
-        " ",
-        name,
-        "target_type",
-        F.when(F.col("allows_null"), "NULL").otherwise("NOT NULL"),
-        F.when(usable, F.concat(F.lit("DEFAULT "), default)),
-        numbering,
-    )
+    name = quoted_name("target_column", dialect)
+    column = F.concat_ws(" ", name, "target_type", _constraints(), numbering)
     primary_key = F.when(F.col("is_primary_key"), F.format_string("PRIMARY KEY (%s)", name))
     statement = F.format_string(
         f"CREATE TABLE %s (%s){options}",
@@ -135,3 +210,7 @@ def _target_name(name: Column) -> Column:
     """A source name as the target spells it: PostgreSQL gets it in lower case."""
     in_pgsql = quoted_name(ascii_lower(name), Dialect.PGSQL)
     return F.when(_moves_to_mysql(), quoted_name(name, Dialect.MYSQL)).otherwise(in_pgsql)
+
+
+def _target_names(names: str) -> Column:
+    return F.array_join(F.transform(names, _target_name), ", ")

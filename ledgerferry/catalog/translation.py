@@ -13,6 +13,7 @@ DEFINITION = [
     *COLUMN,
     "column_name",
     "column_default",
+    "engine",
     "target_engine",
     "target_table",
     "target_column",
@@ -53,7 +54,7 @@ def to_mysql(catalog: DataFrame) -> DataFrame:
             }
         )
     )
-    return _with_constraints(translated, refused=F.lit(False))
+    return _with_constraints(translated, refused=F.lit(False), is_sequence=generated)
 
 
 def to_pgsql(catalog: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def to_pgsql(catalog: DataFrame) -> DataFrame:
             }
         )
     )
-    return _with_constraints(translated, refused=_pgsql_refuses_default(default, data_type))
+    refused = _pgsql_refuses_default(default, data_type)
+    is_sequence = ~generated & defaults.draws_from_sequence(default)
+    return _with_constraints(translated, refused, is_sequence)
 
 
 def default_outcomes(catalog: DataFrame) -> DataFrame:
@@ -110,20 +113,24 @@ def count_defaults(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _with_constraints(translated: DataFrame, refused: Column) -> DataFrame:
-    """A table's last generated column is its primary key, and no generated column takes null."""
+def _with_constraints(translated: DataFrame, refused: Column, is_sequence: Column) -> DataFrame:
+    """A table's last generated column is its primary key, and no generated column takes null.
+
+    Sequences do not move, so a default that draws from one is lost unless it is that key's.
+    """
     generated, position = F.col("is_generated"), F.col("ordinal_position")
     last_generated = F.max(F.when(generated, position)).over(Window.partitionBy(*TABLE))
+    loses_sequence = is_sequence & ~F.col("is_primary_key")
     problem = (
         F.when(~columns.is_base_table(), "not_a_base_table")
+        .when(loses_sequence, "sequence_dropped")
         .when(F.col("target_default").isNull(), "no_counterpart")
         .when(refused, "invalid_for_type")
     )
-    return translated.withColumns(
+    return translated.withColumn("is_primary_key", position.eqNullSafe(last_generated)).withColumns(
         {
             "allows_null": columns.declared_nullable() & ~generated,
-            "is_primary_key": position.eqNullSafe(last_generated),
-            "default_problem": F.when(F.col("has_default"), problem),
+            "default_problem": F.when(F.col("has_default") | loses_sequence, problem),
         }
     )
 

@@ -7,6 +7,7 @@ from ledgerferry.catalog import columns
 from ledgerferry.catalog.columns import COLUMN, TABLE
 from ledgerferry.dialects import DEFAULT_PREFIX, Dialect
 from ledgerferry.functions.cells import key_number
+from ledgerferry.operators.joins import join_lookup
 from ledgerferry.operators.ordered import with_running_sum
 from ledgerferry.records.layout import ROW, cells_of, id_if_keyless, with_row_key
 
@@ -27,6 +28,23 @@ def keep_first(keyed: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(keyed: DataFrame) -> DataFrame:
+    """Each `row_key` that several records share, with the `first_id` of them. Reads no cells."""
+    return (
+        keyed.filter("row_key IS NOT NULL")
+        .groupBy(*ROW)
+        .agg(F.min("record_id").alias("first_id"), F.count("*").alias("n_records"))
+        .filter("n_records > 1")
+        .drop("n_records")
+    )
+
+
+def without_repeats(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The records that no earlier one displaces, given their `repeated_keys`."""
+    marked = join_lookup(keyed, repeated, ROW, "left", spread_by="record_id")
+    return marked.filter("first_id IS NULL OR first_id = record_id").select(keyed.columns)
+
+
 def next_keys(records: DataFrame, catalog: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Where each counter must resume so that new rows do not collide with copied ones.
 
@@ -37,27 +55,17 @@ def next_keys(records: DataFrame, catalog: DataFrame, prefix: str = DEFAULT_PREF
     has_sequence = is_pgsql & F.col("column_default").startswith("nextval")
     has_counter = columns.is_engine(Dialect.MYSQL) & columns.is_auto_increment()
     generated = catalog.filter(columns.has_prefix(prefix) & (has_sequence | has_counter))
-    key = key_number(F.col("cell"))
-    found = (
-        cells_of(records, generated.select(COLUMN))
-        .groupBy(COLUMN)
-        .agg(F.max(key).alias("max_key"), F.count_if(key.isNull()).alias("unusable_cells"))
-    )
     first_of_engine = F.min(position).over(Window.partitionBy(*TABLE, "engine"))
-    return (
-        generated.withColumn("is_first", position == first_of_engine)
-        .filter(is_pgsql | F.col("is_first"))
-        .join(found, COLUMN, "left")
-        .fillna(0, ["max_key", "unusable_cells"])
-        .select(
-            *COLUMN,
-            "column_name",
-            "engine",
-            "max_key",
-            (F.greatest("max_key", F.when(is_pgsql, 0)) + 1).alias("next_key"),
-            "unusable_cells",
-        )
-    )
+    counted = _resume_points(records, generated).withColumn("is_first", position == first_of_engine)
+    return counted.filter(is_pgsql | F.col("is_first")).drop("is_first")
+
+
+def next_target_keys(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """As `next_keys`, for the columns that table definitions treat as generated, in all tables."""
+    is_pgsql = columns.is_engine(Dialect.PGSQL)
+    has_counter = columns.is_engine(Dialect.MYSQL) & columns.mentions_auto_increment()
+    is_generated = (is_pgsql & columns.has_sequence_default()) | has_counter
+    return _resume_points(records, catalog.filter(columns.is_user_table() & is_generated))
 
 
 def assign_keys(records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -76,3 +84,25 @@ def assign_keys(records: DataFrame, catalog: DataFrame) -> DataFrame:
         .filter(~is_opening)
         .select(F.col("keyless_id").alias("record_id"), *TABLE, "new_key")
     )
+
+
+def _resume_points(records: DataFrame, generated: DataFrame) -> DataFrame:
+    key = key_number(F.col("cell"))
+    found = (
+        cells_of(records, generated.select(COLUMN))
+        .groupBy(COLUMN)
+        .agg(F.max(key).alias("max_key"), F.count_if(key.isNull()).alias("unusable_cells"))
+    )
+    floor = F.when(columns.is_engine(Dialect.PGSQL), 0)
+    return (
+        generated.join(found, COLUMN, "left")
+        .fillna(0, ["max_key", "unusable_cells"])
+        .select(
+            *COLUMN,
+            "column_name",
+            "engine",
+            "max_key",
+            (F.greatest("max_key", floor) + 1).alias("next_key"),
+            "unusable_cells",
+        )
+    )

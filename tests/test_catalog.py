@@ -1,11 +1,13 @@
 """Default translation, load order and the statements for the target engines."""
 
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerferry.catalog import foreign_keys, jobs, statements, translation
-from ledgerferry.records.keys import next_keys
+from ledgerferry.records.keys import next_target_keys
 from ledgerferry.sources.store import load
 from tests import plain_rules
 from tests.helpers import assert_rows, column, frame, grouped, read_table, record, rows_of
@@ -55,7 +57,7 @@ def test_a_default_that_fails_is_reported_and_the_others_go_on(spark):
         ("tinyint", "b'1'", "'b''1'''", "invalid_for_type"),
         ("date", "curdate()", "'curdate()'", "invalid_for_type"),
         ("date", "2021-01-01", "'2021-01-01'", None),
-        ("int", "nextval(s)", None, None),
+        ("int", "nextval(s)", None, "sequence_dropped"),
     ]
     rows = [column("t", n, "c", case[0], column_default=case[1]) for n, case in enumerate(cases)]
     translated = translation.to_pgsql(frame(spark, "catalog_columns", rows))
@@ -70,7 +72,18 @@ def test_lost_defaults_include_every_default_without_a_mysql_clause(spark, data_
         for row, default in pgsql_defaults(data_dir)
         if (is_view := row["table_type"] == "VIEW") or not plain_rules.mysql_default_clause(default)
     ]
-    assert_rows(lost, expected)
+    assert_rows(lost.filter("NOT contains(column_default, 'nextval')"), expected)
+
+
+def test_lost_defaults_include_every_sequence_that_no_counter_replaces(spark, sample_dir):
+    drawing = (r for r in read_table(sample_dir, "catalog_columns") if "nextval" in str(r))
+    expected = []
+    for rows in grouped(drawing, "db_name", "table_name").values():
+        rows.sort(key=place)
+        expected += map(place, rows[:-1] if rows[0]["engine"] == "pgsql" else rows)
+    lost = jobs.lost_defaults(spark, sample_dir).filter("default_problem = 'sequence_dropped'")
+    assert expected
+    assert_rows(lost.select(lost.columns[:4]), expected)
 
 
 def test_load_order(spark, data_dir):
@@ -111,7 +124,7 @@ def test_mysql_table_definition(spark):
         " `price` DECIMAL(20,8) NOT NULL, PRIMARY KEY (`rowid`))"
         " ENGINE=InnoDB DEFAULT CHARSET=utf8mb4"
     )
-    assert_rows(statements.mysql_tables(catalog), [("shop", "a`b", 6, 1, False, statement)])
+    assert_rows(statements.mysql_tables(catalog), [("shop", "a`b", 6, 2, False, statement)])
 
 
 def test_pgsql_table_definitions_are_accepted_by_a_compatible_database(spark, sample_dir):
@@ -134,39 +147,77 @@ def test_pgsql_table_definitions_are_accepted_by_a_compatible_database(spark, sa
 
 def test_foreign_key_statements(spark):
     key = {"constraint_name": "Fk", "referenced_table_name": "P", "update_rule": "CASCADE"}
-    described = [
-        column("P", 1, "Id"),
+    from_mysql = [
+        column("P", 1, "Id", "bigint"),
         column("P", 2, "entity"),
         column("C", 2, "entity", referenced_column_name="entity", **key),
         column("C", 1, "fk", referenced_column_name="Id", delete_rule="; made up", **key),
-        column("D", 1, "fk", referenced_column_name="gone", engine="pgsql", **key),
     ]
-    add = (
+    from_pgsql = [
+        column("P", 1, "id", "integer", column_default=SEQUENCE),
+        column("P", 2, "note", "text"),
+        column("D", 1, "fk", "integer", referenced_column_name="id", column_default="0", **key),
+        column("E", 1, "fk", "integer", referenced_column_name="gone", **key),
+        column("F", 1, "fk", "date", referenced_column_name="id", **key),
+        column("G", 1, "fk", "text", referenced_column_name="note", **key),
+    ]
+    described = from_mysql + [row | {"engine": "pgsql", "db_name": "other"} for row in from_pgsql]
+    changes = statements.foreign_key_changes(frame(spark, "catalog_columns", described))
+    to_pgsql, to_mysql, *refused = changes.orderBy("table_name").collect()
+
+    retype, unique = to_pgsql.prepare_statements
+    assert to_pgsql.drop_statement == 'ALTER TABLE "c" DROP CONSTRAINT "fk"'
+    assert retype == 'ALTER TABLE "c" ALTER COLUMN "fk" TYPE bigint'
+    assert re.fullmatch(r'CREATE UNIQUE INDEX IF NOT EXISTS \w+ ON "p" \("id", "entity"\)', unique)
+    assert to_pgsql.add_statement == (
         'ALTER TABLE "c" ADD CONSTRAINT "fk" FOREIGN KEY ("fk", "entity")'
         ' REFERENCES "p" ("id", "entity") ON UPDATE CASCADE'
     )
-    assert_rows(
-        statements.foreign_key_changes(frame(spark, "catalog_columns", described)),
-        [
-            ("shop", "C", "Fk", "pgsql", 'ALTER TABLE "c" DROP CONSTRAINT "fk"', add),
-            ("shop", "D", "Fk", "mysql", "ALTER TABLE `D` DROP FOREIGN KEY `Fk`", None),
-        ],
-    )
+    assert to_mysql.drop_statement == "ALTER TABLE `D` DROP FOREIGN KEY `Fk`"
+    assert to_mysql.prepare_statements == ["ALTER TABLE `D` MODIFY `fk` BIGINT NULL DEFAULT 0"]
+    problems = ["missing_parent", "incompatible_types", "type_too_large"]
+    assert [(row.problem, row.add_statement) for row in refused] == [(p, None) for p in problems]
+
+
+def test_every_restored_key_fits_the_tables_as_defined_and_prepared(spark, sample_dir):
+    name, types, unique = r"[`\"][^`\"]+[`\"]", {}, set()
+    for define in (jobs.create_table_statements, jobs.create_table_statements_pgsql):
+        for row in define(spark, sample_dir).collect():
+            table = row.db_name, re.search(name, row.statement)[0]
+            types |= {(*table, c): t for c, t in re.findall(rf"({name}) (\w\S*)", row.statement)}
+            unique |= {(*table, key) for key in re.findall(rf"KEY \(({name})\)", row.statement)}
+
+    keys = jobs.foreign_key_statements(spark, sample_dir).dropna(subset="add_statement").collect()
+    for db_name, statement in ((key.db_name, s) for key in keys for s in key.prepare_statements):
+        table = db_name, re.search(name, statement)[0]
+        if "UNIQUE" in statement:
+            unique.add((*table, re.search(r"\((.*)\)", statement)[1]))
+        else:
+            change = re.search(rf"(?:MODIFY|COLUMN) ({name}) (?:TYPE )?(\S+)", statement)
+            types[*table, change[1]] = change[2]
+    assert {key.target_engine for key in keys} == {"mysql", "pgsql"}
+    for key in keys:
+        pattern = rf"TABLE ({name}) .* KEY \((.*?)\) REFERENCES ({name}) \((.*?)\)"
+        child, own, parent, theirs = re.search(pattern, key.add_statement).groups()
+        assert (key.db_name, parent, theirs) in unique
+        for one, other in zip(own.split(", "), theirs.split(", "), strict=True):
+            assert types[key.db_name, child, one] == types[key.db_name, parent, other]
 
 
 def test_key_reset_statements(spark):
     described = [
         column("llx_It's", 1, "Id", extra="auto_increment"),
-        column("llx_b", 1, "revision", engine="pgsql", column_default=SEQUENCE),
-        column("llx_b", 2, "rowid", engine="pgsql", column_default=SEQUENCE),
+        column("audit_log", 1, "revision", engine="pgsql", column_default=SEQUENCE),
+        column("audit_log", 2, "rowid", engine="pgsql", column_default=SEQUENCE),
     ]
-    rows = [record(1, "llx_It's", ["-7"]), record(2, "llx_b", ["3", "41"])]
+    rows = [record(1, "llx_It's", ["-7"]), record(2, "audit_log", ["3", "41"])]
     records = frame(spark, "dump_rows", rows)
-    resets = statements.key_resets(next_keys(records, frame(spark, "catalog_columns", described)))
+    catalog = frame(spark, "catalog_columns", described)
+    resets = statements.key_resets(next_target_keys(records, catalog))
     assert_rows(
         resets.select("statement"),
         [
             ("""SELECT setval(pg_get_serial_sequence('"llx_it''s"', 'id'), 1, false)""",),
-            ("ALTER TABLE `llx_b` AUTO_INCREMENT = 42",),
+            ("ALTER TABLE `audit_log` AUTO_INCREMENT = 42",),
         ],
     )
