@@ -37,13 +37,15 @@ def count_tables(records: DataFrame, listed_tables: DataFrame) -> DataFrame:
     )
 
 
-def decide(counts: DataFrame) -> DataFrame:
+def decide(counts: DataFrame, strict: bool = False) -> DataFrame:
     """One `verdict` per database in `count_tables`: `mismatch`, `empty` or `pass`.
 
     Tables are compared one by one, since totals can agree by accident. A staging copy with no
-    record at all never passes, even if it matches an empty source.
+    record at all never passes, even if it matches an empty source. With `strict`, a table that
+    only staging has records of counts as listed, and so as a mismatch.
     """
-    listed = F.col("is_listed")
+    is_stray = (F.col("source_rows") == 0) & (F.col("staging_rows") > 0)
+    listed = F.col("is_listed") | (F.lit(strict) & is_stray)
     mismatched = listed & ~F.col("counts_match")
     entry = F.format_string(
         "%s (source=%d staging=%d)", "table_name", "source_rows", "staging_rows"
@@ -75,9 +77,9 @@ def decide(counts: DataFrame) -> DataFrame:
 
 
 def write_verdicts(
-    store: Store, records: DataFrame, listed_tables: DataFrame
+    store: Store, records: DataFrame, listed_tables: DataFrame, strict: bool = False
 ) -> dict[str, StoredTable]:
     """Write `row_counts` and the `verdicts` that follow from them, ready to be committed."""
     row_counts = store.write("row_counts", count_tables(records, listed_tables))
-    verdicts = store.write("verdicts", decide(row_counts.read(store.spark)))
+    verdicts = store.write("verdicts", decide(row_counts.read(store.spark), strict))
     return {"row_counts": row_counts, "verdicts": verdicts}

@@ -31,16 +31,18 @@ def foreign_key_orphans(records: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     key_value = ["db_name", "referenced_table_name", "parent_columns", "key_cells"]
-    parent_keys = materialize(_parent_positions(keys, catalog))
-    existing = _with_key_cells(records, parent_keys).select(key_value)
-    wanted = (
-        _with_key_cells(records, keys)
+    # A parent's key has no constraint name, so one pass over the records serves both roles.
+    both_roles = materialize(union_all([keys, _parent_positions(keys, catalog)]))
+    values = materialize(
+        _with_key_cells(records, both_roles)
         .groupBy(*FOREIGN_KEY, "parent_columns", "key_cells")
         .agg(F.count("*").alias("n_rows"), F.min("record_id").alias("record_id"))
     )
+    wanted = values.filter("constraint_name IS NOT NULL")
+    existing = values.filter("constraint_name IS NULL").select(key_value)
     is_orphan = F.col("found").isNull()
     totals = (
-        wanted.join(existing.distinct().withColumn("found", F.lit(True)), key_value, "left")
+        wanted.join(existing.withColumn("found", F.lit(True)), key_value, "left")
         .groupBy(*FOREIGN_KEY)
         .agg(
             F.sum("n_rows").alias("checked_rows"),

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerferry.audit import collation, content, counts, integrity, profile, statistics
 from ledgerferry.dialects import DEFAULT_PREFIX
-from ledgerferry.records.layout import source_side, staging_side
+from ledgerferry.records.layout import side_by_side, source_side, staging_side
 from ledgerferry.sources.erp import Erp
-from ledgerferry.sources.folder import read_catalog, read_records, tables_with_prefix
+from ledgerferry.sources.folder import (
+    read_catalog,
+    read_converted,
+    read_records,
+    tables_with_prefix,
+)
 from ledgerferry.sources.store import open_store, save
 
 
@@ -20,12 +25,16 @@ def verify_row_counts(
 
 
 def verify_gate(
-    spark: SparkSession, data_dir: str, target: str | None = None, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    strict: bool = False,
 ) -> DataFrame:
     """Decide per database whether staging may go live, and store the verdicts for publishing."""
     listed = counts.verified_tables(read_catalog(spark, data_dir), prefix)
     gate = open_store(spark, target, counts.GATE)
-    gate.commit(counts.write_verdicts(gate, read_records(spark, data_dir), listed))
+    gate.commit(counts.write_verdicts(gate, read_records(spark, data_dir), listed, strict))
     return gate.read("verdicts").filter("n_tables > 0")
 
 
@@ -40,9 +49,9 @@ def verify_cell_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_converted_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check an export whose staging side is converted; only unintended differences come out."""
-    records, catalog = read_records(spark, data_dir), read_catalog(spark, data_dir)
-    return content.converted_differences(records, catalog)
+    """Check `converted_rows` against the source records; only unintended differences come out."""
+    source, copy = source_side(read_records(spark, data_dir)), read_converted(spark, data_dir)
+    return content.converted_differences(side_by_side(source, copy), read_catalog(spark, data_dir))
 
 
 def missing_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +98,7 @@ def refresh_table_statistics(
 ) -> DataFrame:
     """Store row, null and distinct-value statistics of every column, replacing earlier ones."""
     tables = tables_with_prefix(spark, data_dir, prefix)
-    return save(statistics.column_statistics(tables), target, "statistics")
+    return save(statistics.column_statistics(tables), target, "statistics").drop("max_key")
 
 
 def copy_slice_bounds(

@@ -10,6 +10,7 @@ from ledgerferry.dialects import DEFAULT_PREFIX, Dialect
 from ledgerferry.plans.production import Production
 from ledgerferry.plans.workflow import Migration, Written
 from ledgerferry.records import conversion, keys, layout
+from ledgerferry.sources.scratch import materialize
 from ledgerferry.sources.snapshots import SNAPSHOT, Snapshots
 from ledgerferry.sources.store import Version
 
@@ -39,7 +40,11 @@ class HostedMigration(Migration):
         return Snapshots(self.spark, self.target).create(self._source).tables
 
     def copy(self, staged: Version) -> Written:
-        """Stage the converted records. A table that moves to MySQL keeps one per generated key."""
+        """Stage the converted records. A table that moves to MySQL keeps one per generated key.
+
+        All records are written as they are converted. Repeats are then found from the stored keys,
+        and only if there are any are the keyed records written again.
+        """
         becomes_primary_key = columns.is_engine(Dialect.PGSQL) & columns.has_sequence_default()
         described = layout.with_table_facts(
             *self._snapshot(staged),
@@ -49,8 +54,14 @@ class HostedMigration(Migration):
             how="inner",
         ).filter("is_taken")
         keyed = described.select(*layout.RECORD, layout.key_cell(), "conversions")
-        copied = keys.keep_first(conversion.apply_conversions(keyed))
-        return {"records": self.staging.write("records", copied)}
+        kind = F.when(F.col("row_key").isNull(), "keyless").otherwise("keyed")
+        converted = conversion.apply_conversions(keyed)
+        parts = self.staging.write_split(converted, kind, ["keyed", "keyless"])
+        stored = parts["keyed"].read(self.spark)
+        repeated = materialize(keys.repeated_keys(stored))
+        if not repeated.isEmpty():
+            parts["keyed"] = self.staging.write("keyed", keys.without_repeats(stored, repeated))
+        return {"records": parts["keyed"].extended_by(parts["keyless"])}
 
     def describe(self, staged: Version) -> Written:
         """Store the target's types and defaults, the next keys and the rejected cells."""

@@ -11,7 +11,6 @@ from ledgerferry.operators.ordered import with_running_sum
 from ledgerferry.records.layout import (
     RECORD,
     ROW,
-    id_if_keyless,
     is_source,
     is_staging,
     side_by_side,
@@ -73,25 +72,34 @@ class StagingCopy:
 def missing_records(source: DataFrame, staged: DataFrame, catalog: DataFrame) -> DataFrame:
     """The first source record of each key that staging lacks, and the keyless rows it is short of.
 
-    Records without a key are matched by their whole content, copy for copy.
+    Records without a key are matched by their whole content, copy for copy. Both sides are
+    compared by keys and digests alone; cells are only fetched for the records to add.
     """
+    outlines = materialize(record_outlines(source, staged, catalog))
     has_key = F.col("row_key").isNotNull()
-    first = [F.min_by(name, "record_id").alias(name) for name in RECORD if name not in TABLE]
-    candidates = materialize(
-        with_row_key(side_by_side(source, staged), catalog)
-        .groupBy(*ROW, id_if_keyless())
-        .agg(F.bool_or(is_staging()).alias("is_staged"), *first)
-        .filter(~(has_key & F.col("is_staged")))
+    keyed = (
+        outlines.filter(has_key)
+        .groupBy(*ROW)
+        .agg(F.bool_or("is_staged").alias("is_staged"), F.min("record_id").alias("record_id"))
+        .filter("NOT is_staged")
     )
     # Staged copies come first and count down, so the balance is positive from the first source
-    # copy that staging cannot match. Sorting by a digest keeps long rows out of the sort keys.
+    # copy that staging cannot match.
     keyless = with_running_sum(
-        candidates.filter(~has_key).withColumn("digest", cells_digest("vals")),
+        outlines.filter(~has_key),
         group=["digest", *TABLE],
         order=[F.desc("is_staged"), "record_id"],
         balance=F.when(F.col("is_staged"), -1).otherwise(1),
     ).filter(F.col("balance") > 0)
-    return candidates.filter(has_key).select(RECORD).unionByName(keyless.select(RECORD))
+    wanted = materialize(keyed.select("record_id").union(keyless.select("record_id")))
+    return source.join(wanted, "record_id", "left_semi").select(RECORD)
+
+
+def record_outlines(source: DataFrame, staged: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The records of both sides without their cells: a `row_key`, or else a `digest`."""
+    digest = F.when(F.col("row_key").isNull(), cells_digest("vals")).alias("digest")
+    keyed = with_row_key(side_by_side(source, staged), catalog)
+    return keyed.select("record_id", *ROW, digest, is_staging().alias("is_staged"))
 
 
 def needed_changes(source: DataFrame, staged: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ def convert_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def conversions() -> Column:
-    """Aggregate over a table's catalog rows: how to convert the cell at each position."""
+    """Aggregate over a table's catalog rows: how to convert each column, in their order."""
     length = F.col("character_maximum_length")
     conversion = cells.conversion(F.col("engine"), columns.declared_type(), length)
     named = conversion.withField("column_name", F.col("column_name"))
-    return columns.by_position(named).alias("conversions")
+    placed = named.withField("ordinal_position", F.col("ordinal_position"))
+    return columns.in_column_order(placed).alias("conversions")
 
 
 def apply_conversions(records: DataFrame) -> DataFrame:
@@ -47,8 +48,12 @@ def apply_conversions(records: DataFrame) -> DataFrame:
 
 
 def aligned_conversions() -> Column:
-    """One conversion per cell of `vals`; null for a cell that has no column."""
-    return F.transform("vals", lambda _, index: F.try_element_at("conversions", index + 1))
+    """The conversions of the cells of `vals` in turn; null or absent for a cell without column."""
+    in_order = F.col("conversions")
+    by_position = F.map_from_arrays(in_order["ordinal_position"], in_order)
+    looked_up = F.transform("vals", lambda _, index: F.try_element_at(by_position, index + 1))
+    leading = F.slice(in_order, 1, F.size("vals"))
+    return F.when(~columns.has_no_gaps(in_order), looked_up).otherwise(leading)
 
 
 def rejected_cells(converted: DataFrame) -> DataFrame:

@@ -32,13 +32,17 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.01", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    for name, rows in awkward_tables().items():
+    tables = awkward_tables()
+    tables["converted_rows"] = [row for row in tables["dump_rows"] if row["side"] == "staging"]
+    for name, rows in tables.items():
         write_table(folder, name, rows[::2])
         write_table(folder, name, rows[1::2])
     return str(folder)

@@ -20,6 +20,7 @@ from ledgerferry.sources.store import Store
 MONEY, QUANTITY, RATE = "decimal(18,4)", "decimal(12,3)", "decimal(7,4)"
 SCHEMAS = {
     "catalog_columns": schemas.CATALOG_COLUMNS,
+    "converted_rows": "record_id bigint, db_name string, table_name string, vals array<string>",
     "dump_rows": schemas.DUMP_ROWS,
     "load_log": schemas.LOAD_LOG,
     "llx_facture": """rowid bigint, kind string, ref string, fk_soc bigint, datef timestamp_ntz,

@@ -1,12 +1,12 @@
 """Audits whose result SQL cannot state: digests, walks, collations and estimates."""
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import count
 
 import pytest
 
-from ledgerferry.audit import content, integrity, jobs
+from ledgerferry.audit import content, counts, integrity, jobs
 from ledgerferry.records import layout
 from ledgerferry.records.conversion import convert_records, rejected_cells
 from ledgerferry.sources.folder import read_catalog, read_records
@@ -21,7 +21,7 @@ from tests.helpers import (
     record,
     rows_of,
 )
-from tests.plain_rules import lenient
+from tests.plain_rules import converted, is_zero_date, lenient
 
 
 def test_digests_are_equal_exactly_for_identical_tables(spark, data_dir):
@@ -94,6 +94,32 @@ def test_a_faithful_converted_copy_differs_only_where_cells_were_rejected(spark,
     )
 
 
+def test_the_converted_copy_differs_in_exactly_the_damaged_tables(spark, data_dir):
+    def intended(cell: str | None, described: dict | None) -> str | None:
+        result = converted(cell, described)
+        return cell if result is None and not is_zero_date(cell, described) else result
+
+    source = Counter(
+        (row["db_name"], row["table_name"], *(intended(c, columns.get(n)) for n, c in cells))
+        for row, columns in described_records(data_dir, "source")
+        for cells in [enumerate(row["vals"], start=1)]
+    )
+    rows = read_table(data_dir, "converted_rows")
+    copy = Counter((row["db_name"], row["table_name"], *row["vals"]) for row in rows)
+    damaged = {row[:2] for row in (source - copy) + (copy - source)}
+    differences = jobs.verify_converted_content(spark, data_dir)
+    assert_rows(differences.select("db_name", "table_name").distinct(), damaged)
+
+
+def test_only_the_strict_gate_refuses_a_table_that_the_source_lacks(spark):
+    rows = [record(1, "t", []), record(2, "t", [], "staging"), record(3, "stray", [], "staging")]
+    catalog = frame(spark, "catalog_columns", [column("t", 1, "rowid")])
+    counted = counts.count_tables(frame(spark, "dump_rows", rows), catalog)
+    outcomes = {False: ("pass", ""), True: ("mismatch", "stray (source=0 staging=1)")}
+    for strict, outcome in outcomes.items():
+        assert_rows(counts.decide(counted, strict).select("verdict", "mismatch_list"), [outcome])
+
+
 def test_orphan_cascade(spark, data_dir):
     links, owners = defaultdict(list), defaultdict(set)
     for row, columns in described_records(data_dir, "source"):
