@@ -18,21 +18,18 @@ def row_counts(tables: Mapping[str, DataFrame], name: str = "n_rows") -> DataFra
     return per_table(tables, lambda rows: []).agg(F.count(IS_ROW).alias(name))
 
 
-def greatest_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's `max_key`: 0 if it is empty, and null if it has no generated key."""
-    keyed = [name for name, rows in tables.items() if KEY in rows.columns]
-    greatest = F.coalesce(F.max(KEY), F.when(F.col("table_name").isin(keyed), 0))
-    return per_table(tables, lambda rows: [key_or_null(rows)]).agg(greatest.alias("max_key"))
-
-
 def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: exact numbers of rows and nulls, and an estimate of the distinct values."""
+    """Per column: exact numbers of rows and nulls, and an estimate of the distinct values.
+
+    `max_key` is that of the column's table: 0 if it is empty, and null if it has no generated key.
+    """
     return union_all(_statistics_of(name, rows) for name, rows in tables.items()).select(
         "table_name",
         "column_name",
         "n_rows",
         (F.col("n_rows") - F.col("n_values")).alias("null_count"),
         F.least("distinct_estimate", "n_values").alias("distinct_estimate"),
+        "max_key",
     )
 
 
@@ -86,9 +83,11 @@ def _statistics_of(name: str, rows: DataFrame) -> DataFrame:
         counts.append(f"count({column})")
         estimates.append(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))")
     per_column = F.inline(F.arrays_zip("column_name", "n_values", "distinct_estimate"))
+    without_rows = 0 if KEY in rows.columns else None
     return rows.select(
         F.count("*").alias("n_rows"),
+        F.coalesce(F.max(key_or_null(rows)), F.lit(without_rows)).alias("max_key"),
         F.lit(rows.columns).alias("column_name"),
         F.expr(f"array({', '.join(counts)}) AS n_values"),
         F.expr(f"array({', '.join(estimates)}) AS distinct_estimate"),
-    ).select(F.lit(name).alias("table_name"), "n_rows", per_column)
+    ).select(F.lit(name).alias("table_name"), "n_rows", "max_key", per_column)

@@ -40,18 +40,23 @@ ARGUMENT_HELP = {
     "as_of": "the day from which the report looks back",
     "cutoff": "learn from before this day, predict from it on",
     "data_dir": "a folder with one <table>.parquet per table",
+    "db_name": "the name under which the database is exported",
     "delivery_no": "the number of this delivery, counted from 1",
     "dialect": "the engine whose semantics the marts follow",
     "direction": "the engine to leave and the one to move to",
+    "engine": "the engine whose type names and spelling of values the export has",
     "every": "keep running and look for new files this often, e.g. '1 minute'",
     "keep": "how many files to keep per folder and family",
+    "log_dir": "a folder with one <load_id>.log per load, and loads.jsonl",
     "n_products": "how many products to list per entity and year",
     "n_slices": "how many ranges to cut each table into",
     "namespace": "the catalog database that gets the views",
+    "new_dir": "the data folder to create",
     "number": "the snapshot's number",
     "prefix": "what the names of the ERP's tables start with",
     "resume": "continue after the last finished step instead of starting afresh",
     "source": "a data folder or a JDBC URL",
+    "strict": "also refuse a staging copy that has tables which the source lacks",
     "table": "the table to use",
     "target": "the folder that keeps stored results and progress between runs",
     "url": "a JDBC URL, without the login",

@@ -18,6 +18,10 @@ class Direction(StrEnum):
     MYSQL_TO_PGSQL = "mysql2pg"
     PGSQL_TO_MYSQL = "pg2mysql"
 
+    @property
+    def source(self) -> Dialect:
+        return Dialect.MYSQL if self is Direction.MYSQL_TO_PGSQL else Dialect.PGSQL
+
     @property
     def target(self) -> Dialect:
         return Dialect.PGSQL if self is Direction.MYSQL_TO_PGSQL else Dialect.MYSQL

@@ -9,18 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerferry.audit.statistics import row_counts
 from ledgerferry.dialects import Dialect
-from ledgerferry.errors import LedgerferryError
+from ledgerferry.errors import LedgerferryError, MigrationError, MissingTableError
 from ledgerferry.functions.text import PREVIEW_LENGTH
 from ledgerferry.marts import dimensions, facts
 from ledgerferry.runtime import literal_frame, run_concurrently
 from ledgerferry.sources.erp import Erp
 from ledgerferry.sources.scratch import target_or_fresh
-from ledgerferry.sources.store import StoredTable, open_store, save
+from ledgerferry.sources.store import Store, StoredTable, in_group, open_store, save
 
 log = logging.getLogger(__name__)
 
 VIEW_PREFIX = "v_bi_"
 SMOKE_READ = "users"
+# The store that a migration's readers use, and the group under which its versions file the marts.
+LIVE = "live"
+LIVE_MARTS = "marts"
+# Facts are stored in the order of this column, so a filter on a period skips most of each file.
+FACT_DAY = "date_facture"
 
 MARTS: dict[str, Callable[[Erp, Dialect], DataFrame]] = {
     "dim_client": dimensions.dim_client,
@@ -38,7 +43,7 @@ MARTS: dict[str, Callable[[Erp, Dialect], DataFrame]] = {
 def publish_mart(erp: Erp, mart: str, dialect: Dialect, target: str | None = None) -> DataFrame:
     """Replace the published mart, and read it back by its published name."""
     view = VIEW_PREFIX + mart
-    return _show_as_view(view, save(MARTS[mart](erp, Dialect(dialect)), target, view))
+    return _show_as_view(view, save(_laid_out(erp, mart, dialect), target, view))
 
 
 def publish_marts(erp: Erp, dialect: Dialect, target: str | None = None) -> DataFrame:
@@ -63,8 +68,29 @@ def publish_marts(erp: Erp, dialect: Dialect, target: str | None = None) -> Data
     return literal_frame(erp.spark, report, "mart string, ok boolean, error string, n_rows bigint")
 
 
+def write_marts(erp: Erp, dialect: Dialect, store: Store) -> dict[str, StoredTable]:
+    """Write the marts, ready to be committed with the tables they are built from.
+
+    A mart whose tables this ERP does not have is left out. Any other failure is raised.
+    """
+
+    def write(mart: str) -> StoredTable | None:
+        try:
+            return store.write(mart, _laid_out(erp, mart, dialect))
+        except MissingTableError as error:
+            log.warning("mart %s is left out: %s", mart, error)
+            return None
+        except (PySparkException, Py4JJavaError) as error:
+            raise MigrationError(f"mart {mart} failed: {str(error)[:PREVIEW_LENGTH]}") from error
+
+    written = run_concurrently(erp.spark, write, MARTS)
+    return in_group(LIVE_MARTS, {VIEW_PREFIX + mart: t for mart, t in written.items() if t})
+
+
 def stored_marts(spark: SparkSession, target: str) -> dict[str, StoredTable]:
-    """The marts that are published in `target`, by the name of their view."""
+    """The marts of `target` by view: those of its live version, or else those published alone."""
+    if (live := open_store(spark, target, LIVE).current()).tables:
+        return live.group(LIVE_MARTS)
     versions = (open_store(spark, target, VIEW_PREFIX + mart).current() for mart in MARTS)
     return {view: table for version in versions for view, table in version.tables.items()}
 
@@ -85,6 +111,11 @@ def view_columns(view: str) -> list[str]:
     return [f"* EXCEPT ({', '.join(dimensions.TODAY_FLAGS)})", *dimensions.today_flags()]
 
 
+def _laid_out(erp: Erp, mart: str, dialect: Dialect) -> DataFrame:
+    rows = MARTS[mart](erp, Dialect(dialect))
+    return rows.sortWithinPartitions(FACT_DAY) if FACT_DAY in rows.columns else rows
+
+
 def _show_as_view(view: str, stored: DataFrame) -> DataFrame:
     stored.selectExpr(*view_columns(view)).createOrReplaceTempView(view)
     return stored.sparkSession.table(view)

@@ -2,13 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerferry.audit.statistics import column_statistics, greatest_keys, row_counts
+from ledgerferry.audit.statistics import column_statistics, row_counts
+from ledgerferry.catalog import translation
+from ledgerferry.catalog.typed_tables import describe_tables
 from ledgerferry.dialects import DEFAULT_PREFIX, Dialect, Direction
 from ledgerferry.errors import MigrationError
-from ledgerferry.marts.publishing import publish_marts
+from ledgerferry.marts.publishing import LIVE, LIVE_MARTS, attach_marts, write_marts
 from ledgerferry.operators.frames import union_all
 from ledgerferry.plans import table_copy
 from ledgerferry.plans.workflow import Migration, Written
@@ -20,8 +22,7 @@ from ledgerferry.sources.store import StoredTable, Version, in_group, open_store
 
 log = logging.getLogger(__name__)
 
-# The store that readers use, and the group under which a version files the migrated tables.
-LIVE = "live"
+# The group under which a version files the migrated tables.
 TABLES = "tables"
 
 
@@ -31,9 +32,9 @@ def live_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 
 class DatabaseMigration(Migration):
-    """Back up, copy, measure, verify, publish and install the marts. The source is only read."""
+    """Back up, copy, describe, verify, build the marts and publish. The source is only read."""
 
-    STEPS = ("back_up", "copy", "measure", "verify", "publish", "install_marts")
+    STEPS = ("back_up", "copy", "describe", "verify", "build_marts", "publish")
 
     def __init__(
         self,
@@ -43,7 +44,8 @@ class DatabaseMigration(Migration):
         target: str | None = None,
         prefix: str = DEFAULT_PREFIX,
     ):
-        self.dialect = Direction(direction).target
+        self.direction = Direction(direction)
+        self.dialect = self.direction.target
         self.prefix = prefix
         self._source = source
         super().__init__(spark, target, direction=direction, prefix=prefix)
@@ -59,45 +61,51 @@ class DatabaseMigration(Migration):
         written = run_concurrently(self.spark, lambda name: copy_table(name, tables[name]), tables)
         return {name: table for outputs in written.values() for name, table in outputs.items()}
 
-    def measure(self, staged: Version) -> Written:
-        """Store the statistics of the copy, and where each table's key must resume."""
-        tables = staged.read_group(self.spark, TABLES)
+    def describe(self, staged: Version) -> Written:
+        """Store the copy's statistics, its translated definitions, and where its keys resume."""
+
+        def write(name: str) -> StoredTable:
+            if name == "columns":
+                return self.staging.write(name, self._definitions())
+            tables = staged.read_group(self.spark, TABLES)
+            return self.staging.write(name, column_statistics(tables))
+
+        written = run_concurrently(self.spark, write, ["statistics", "columns"])
         # A PostgreSQL sequence never starts below 1.
         is_too_low = (F.col("max_key") < 0) & F.lit(self.dialect is Dialect.PGSQL)
-        next_key = F.when(is_too_low, 1).otherwise(F.try_add("max_key", F.lit(1)))
-        next_keys = greatest_keys(tables).select("table_name", next_key.alias("next_key"))
-        return self.staging.write_all(
-            {"statistics": column_statistics(tables), "next_keys": next_keys}
-        )
+        next_key = F.when(is_too_low, 1).otherwise(F.try_add("max_key", F.lit(1))).alias("next_key")
+        next_keys = written["statistics"].read(self.spark).select("table_name", next_key)
+        return written | {"next_keys": self.staging.write("next_keys", next_keys.distinct())}
 
     def verify(self, staged: Version) -> Written:
         """Count the source itself, not its snapshot, against the files that were written."""
-        copied = row_counts(staged.read_group(self.spark, TABLES), "staged_rows")
+        statistics = staged.table("statistics").read(self.spark)
+        copied = statistics.groupBy("table_name").agg(F.max("n_rows").alias("staged_rows"))
         counts = row_counts(self._open_source(), "source_rows").join(copied, "table_name", "left")
         return {"row_counts": self.staging.write("row_counts", counts.fillna(0))}
 
+    def build_marts(self, staged: Version) -> Written:
+        """Build the marts from a verified copy. One that fails stops the migration."""
+        if self._mismatches(staged):
+            return {}
+        erp = Erp(self.spark, staged.read_group(self.spark, TABLES), self._target_prefix)
+        return write_marts(erp, self.dialect, self.staging)
+
     def publish(self, staged: Version) -> Written:
-        """Switch all tables over at once, unless any count differs."""
-        counts = staged.table("row_counts").read(self.spark)
-        if mismatched := counts.filter("source_rows != staged_rows").collect():
+        """Switch all tables and marts over in one commit, unless any count differs."""
+        if mismatched := self._mismatches(staged):
             log.warning("not published, row counts differ: %s", mismatched)
-        elif not self._is_live(staged):
-            measures = {name: staged.table(name) for name in ("statistics", "next_keys")}
+            return {}
+        if not self._is_live(staged):
+            release = {name: staged.table(name) for name in ("statistics", "columns", "next_keys")}
+            for group in (TABLES, LIVE_MARTS):
+                release |= in_group(group, staged.group(group))
             open_store(self.spark, self.target, LIVE).commit(
-                {**in_group(TABLES, staged.group(TABLES)), **measures},
-                name=staged.notes["name"],
-                dialect=self.dialect,
-                prefix=self._target_prefix,
+                release, name=staged.notes["name"], dialect=self.dialect, prefix=self._target_prefix
             )
+        attach_marts(self.spark, self.target)
         return {}
 
-    def install_marts(self, staged: Version) -> Written:
-        """Publish the marts over the tables that just went live, and store how that went."""
-        if not self._is_live(staged):
-            return {}
-        outcomes = install_live_marts(self.spark, self.target)
-        return {"marts": self.staging.write("marts", outcomes)}
-
     def report(self) -> DataFrame:
         """One row per table: its counts, its losses or nulls, its next key, and the outcome."""
         staged = self.staging.current()
@@ -123,6 +131,17 @@ class DatabaseMigration(Migration):
             return tables
         return dict(zip(table_copy.lower_cased(tables), tables.values(), strict=True))
 
+    def _definitions(self) -> DataFrame:
+        """The source's keys, required columns and defaults, in the target's terms."""
+        tables = tables_with_prefix(self.spark, self._source, self.prefix)
+        catalog = describe_tables(self.spark, self._source, tables, "erp", self.direction.source)
+        translate = translation.to_mysql if self.dialect is Dialect.MYSQL else translation.to_pgsql
+        return translate(catalog.coalesce(1)).select(translation.DEFINITION)
+
+    def _mismatches(self, staged: Version) -> list[Row]:
+        counts = staged.table("row_counts").read(self.spark)
+        return counts.filter("source_rows != staged_rows").collect()
+
     def _copy_to_pgsql(self, name: str, rows: DataFrame) -> dict[str, StoredTable]:
         return in_group(TABLES, {name: self.staging.write(name, table_copy.to_pgsql(rows))})
 
@@ -153,16 +172,3 @@ class DatabaseMigration(Migration):
     def _is_live(self, staged: Version) -> bool:
         live = open_store(self.spark, self.target, LIVE).current()
         return live.notes.get("name") == staged.notes["name"]
-
-
-def install_live_marts(spark: SparkSession, target: str) -> DataFrame:
-    """Publish the marts over the live tables, in the dialect of the engine they moved to."""
-    live = open_store(spark, target, LIVE).current()
-    erp = Erp(spark, live.read_group(spark, TABLES), live.notes["prefix"])
-    return publish_marts(erp, live.notes["dialect"], target)
-
-
-def roll_back(spark: SparkSession, target: str, version: int | None = None) -> DataFrame:
-    """Return readers to an earlier live version, and rebuild the marts to match it."""
-    open_store(spark, target, LIVE).rollback(version)
-    return install_live_marts(spark, target)

@@ -7,17 +7,20 @@ A `source` or `url` may be a JDBC URL. Its login comes from the session's settin
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerferry.audit.statistics import row_counts
+from ledgerferry.catalog.typed_tables import declarations_of
 from ledgerferry.dialects import DEFAULT_PREFIX, Direction
 from ledgerferry.errors import MigrationError
 from ledgerferry.functions.text import sql_name
-from ledgerferry.marts.publishing import stored_marts, view_columns
-from ledgerferry.plans import database_migration
-from ledgerferry.plans.database_migration import LIVE, TABLES, DatabaseMigration
+from ledgerferry.loadlog.files import read_log_files
+from ledgerferry.marts.publishing import LIVE, LIVE_MARTS, attach_marts, stored_marts, view_columns
+from ledgerferry.plans.database_migration import TABLES, DatabaseMigration
+from ledgerferry.plans.database_swap import swap_in
 from ledgerferry.runtime import literal_frame, run_concurrently
-from ledgerferry.sources.folder import SUFFIX
-from ledgerferry.sources.jdbc import Database
+from ledgerferry.sources.folder import SUFFIX, new_data_folder, read_load_log
+from ledgerferry.sources.jdbc import Database, open_source
+from ledgerferry.sources.scratch import target_or_fresh
 from ledgerferry.sources.snapshots import Snapshots
-from ledgerferry.sources.store import leftover_folders, open_store
+from ledgerferry.sources.store import COMPRESSION, leftover_folders, open_store
 
 
 def migrate(
@@ -29,8 +32,7 @@ def migrate(
     resume: bool = False,
 ) -> DataFrame:
     """Migrate one ERP database from a data folder or a JDBC URL; fail unless it goes live."""
-    tables = Database.from_settings(spark, source) if source.startswith("jdbc:") else source
-    migration = DatabaseMigration(spark, direction, tables, target, prefix)
+    migration = DatabaseMigration(spark, direction, open_source(spark, source), target, prefix)
     migration.run(resume)
     report = migration.report()
     if refused := report.filter("source_rows != staged_rows").collect():
@@ -40,8 +42,10 @@ def migrate(
 
 
 def roll_back(spark: SparkSession, target: str, version: int | None = None) -> DataFrame:
-    """Return readers to an earlier migrated version, by default the previous one."""
-    return database_migration.roll_back(spark, target, version)
+    """Return readers to the tables and marts of an earlier version, by default the previous one."""
+    live = open_store(spark, target, LIVE).rollback(version)
+    attach_marts(spark, target)
+    return row_counts(live.read_group(spark, TABLES) | live.read_group(spark, LIVE_MARTS))
 
 
 def restore_snapshot(
@@ -54,18 +58,25 @@ def restore_snapshot(
 
 
 def load_database(spark: SparkSession, target: str, url: str) -> DataFrame:
-    """Load the live version into a relational database, replacing tables of the same names."""
+    """Swap the live version, with its keys and defaults, into a relational database."""
     live = open_store(spark, target, LIVE).current()
-    next_keys = dict(live.table("next_keys").read(spark).collect())
-    database, tables = Database.from_settings(spark, url), live.read_group(spark, TABLES)
-    for name, rows in tables.items():
-        database.write(rows, name, next_keys[name])
-    return row_counts(tables)
+    declarations = declarations_of(live.table("columns").read(spark))
+    return swap_in(Database.from_settings(spark, url), live.read_group(spark, TABLES), declarations)
+
+
+def ingest_load_logs(spark: SparkSession, log_dir: str, new_dir: str | None = None) -> DataFrame:
+    """Read the bulk loader's text logs into the table `load_log` of a new data folder."""
+    new_dir = target_or_fresh(spark, new_dir)
+    with new_data_folder(spark, new_dir) as draft:
+        lines = read_log_files(spark, log_dir)
+        lines.write.parquet(f"{draft}/load_log{SUFFIX}", compression=COMPRESSION)
+    return read_load_log(spark, new_dir)
 
 
 def expose(spark: SparkSession, target: str, namespace: str) -> DataFrame:
     """Point catalog views at the live tables and marts, so SQL clients and BI tools find them."""
-    tables = open_store(spark, target, LIVE).current().group(TABLES) | stored_marts(spark, target)
+    live = open_store(spark, target, LIVE).current()
+    tables = live.group(TABLES) | live.group(LIVE_MARTS) or stored_marts(spark, target)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(namespace)}")
     for name, table in tables.items():
         [folder] = table.folders

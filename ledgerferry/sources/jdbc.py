@@ -2,18 +2,26 @@
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing
-from dataclasses import dataclass
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerferry.errors import MigrationError
+from ledgerferry.functions.text import sql_name
 from ledgerferry.operators.sketches import integer_quantiles
 from ledgerferry.runtime import is_local
+from ledgerferry.sources.declarations import Declaration, Declarations, declared_key
+from ledgerferry.sources.engines import ENGINES
 from ledgerferry.sources.erp import KEY
+from ledgerferry.sources.folder import Source
 
 log = logging.getLogger(__name__)
 
@@ -21,85 +29,15 @@ SETTINGS = "spark.ledgerferry.jdbc"
 DEFAULT_SLICES = 8
 BATCH_ROWS = 5_000
 WRITE_ATTEMPTS = 3
-
-# SQL types by Spark type, unless an engine says otherwise.
-STANDARD_TYPES = {
-    "bigint": "BIGINT",
-    "boolean": "BOOLEAN",
-    "date": "DATE",
-    "double": "DOUBLE PRECISION",
-    "float": "REAL",
-    "int": "INTEGER",
-    "smallint": "SMALLINT",
-    "timestamp": "TIMESTAMP",
-    "timestamp_ntz": "TIMESTAMP",
-    "tinyint": "SMALLINT",
-}
-
-
-@dataclass(frozen=True)
-class Engine:
-    """What differs between databases: quoting, types, listing tables, and generated keys."""
-
-    quote: str
-    types: Mapping[str, str]
-    tables_query: str
-    generated_key: str = "BIGINT GENERATED BY DEFAULT AS IDENTITY (START WITH {next_key:d})"
-
-    def name(self, identifier: str) -> str:
-        return self.quote + identifier.replace(self.quote, self.quote * 2) + self.quote
-
-    def create_table(self, table: str, schema: T.StructType, next_key: int | None = None) -> str:
-        types = {field.name: self._type(field.dataType) for field in schema}
-        if next_key is not None:
-            types[KEY] = self.generated_key.format(next_key=max(next_key, 1))
-        columns = ", ".join(f"{self.name(name)} {sql_type}" for name, sql_type in types.items())
-        return f"CREATE TABLE {self.name(table)} ({columns})"
-
-    def _type(self, data_type: T.DataType) -> str:
-        spark_type = data_type.simpleString()
-        if isinstance(data_type, T.DecimalType):
-            return spark_type.upper()
-        if sql_type := self.types.get(spark_type, STANDARD_TYPES.get(spark_type)):
-            return sql_type
-        raise MigrationError(f"a column of type {spark_type} has to be converted before loading")
-
-
-_BASE_TABLES = "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE'"
-_MYSQL = Engine(
-    "`",
-    {
-        "binary": "LONGBLOB",
-        "string": "LONGTEXT",
-        "timestamp": "DATETIME(6)",
-        "timestamp_ntz": "DATETIME(6)",
-    },
-    f"{_BASE_TABLES} AND table_schema = DATABASE()",
-    # The counter moves past the loaded keys by itself.
-    generated_key="BIGINT AUTO_INCREMENT PRIMARY KEY",
-)
-# Engines by the second part of their JDBC URL.
-ENGINES = {
-    "derby": Engine(
-        '"',
-        {"binary": "BLOB", "string": "CLOB"},
-        "SELECT tablename FROM sys.systables WHERE tabletype = 'T'",
-    ),
-    "mariadb": _MYSQL,
-    "mysql": _MYSQL,
-    "postgresql": Engine(
-        '"',
-        {"binary": "BYTEA", "string": "TEXT", "timestamp": "TIMESTAMPTZ"},
-        f"{_BASE_TABLES} AND table_schema = current_schema()",
-    ),
-}
+_COLUMN_FACTS = "TABLE_NAME", "COLUMN_NAME", "COLUMN_DEF", "IS_NULLABLE", "IS_AUTOINCREMENT"
 
 
 class Database(Mapping[str, DataFrame]):
     """The base tables of a database by name. It can stand wherever a data folder can.
 
-    `n_slices` bounds the connections that one table uses at a time. The password is kept out
-    of the URL, so it shows in no plan, log or error.
+    `n_slices` bounds the connections that one table uses at a time. Each slice is read in a
+    transaction of its own, so the database must be quiet while it is copied. The password is kept
+    out of the URL, so it shows in no plan, log or error.
     """
 
     def __init__(
@@ -113,11 +51,10 @@ class Database(Mapping[str, DataFrame]):
         scheme = url.removeprefix("jdbc:").partition(":")[0]
         if scheme not in ENGINES:
             raise ValueError(f"the URL must start with jdbc: and one of {', '.join(ENGINES)}")
-        self._spark, self._url, self._engine = spark, url, ENGINES[scheme]
+        self.spark, self._url, self._engine = spark, url, ENGINES[scheme]
         self._n_slices = n_slices
         login = {"user": user, "password": password}
         self._login = {name: value for name, value in login.items() if value is not None}
-        self._known_tables: list[str] | None = None
         if not spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset():
             log.warning("JDBC shifts times around clock changes; run with -Duser.timezone=UTC")
 
@@ -146,72 +83,152 @@ class Database(Mapping[str, DataFrame]):
     def read(self, table: str) -> DataFrame:
         """Scan a table in slices of nearly equal size that neither overlap nor leave gaps.
 
-        Slices are ranges of the generated key or, without one, of the first integer column.
+        Slices are ranges of the generated key, or else of the first integer column that has no
+        value too frequent for that. Failing both, rows are dealt by a hash, if the engine has one.
         """
         name = self._engine.name(table)
         whole = self._reader().jdbc(self._url, name)
-        key = _slicing_column(whole.schema)
-        cuts = self._cuts(name, self._engine.name(key)) if key else []
-        if not cuts:
-            return whole
-        predicates = slice_predicates(self._engine.name(key), cuts)
-        return self._reader().jdbc(self._url, name, predicates=predicates)
-
-    def write(self, rows: DataFrame, table: str, next_key: int | None = None) -> None:
-        """Drop and create the table, load it in batches, and index the column it is sliced by.
+        predicates = self._slices(name, whole.schema) if self._n_slices > 1 else []
+        return self._reader().jdbc(self._url, name, predicates=predicates) if predicates else whole
 
-        With `next_key`, the database goes on numbering new rows from there.
+    def write(self, rows: DataFrame, table: str, declarations: Declarations | None = None) -> int:
+        """Drop and create the table, load it in batches, and return its number of rows.
 
-        A task that is lost just after its commit is run again and doubles its rows. So the
-        loaded rows are counted, and the table is loaded afresh if the count is off.
+        A declared key counts on after the greatest one loaded. Without one, the column that the
+        table would be sliced by is indexed. A task that is lost just after its commit is run
+        again, which doubles rows or breaks the key. The table is then loaded afresh.
         """
-        name, expected = self._engine.name(table), rows.count()
-        options = {**self._login, "batchsize": BATCH_ROWS, "numPartitions": self._n_slices}
-        for _ in range(WRITE_ATTEMPTS):
-            if table in self:
-                self.execute(f"DROP TABLE {name}")
-            self.execute(self._engine.create_table(table, rows.schema, next_key))
-            rows.write.options(**options).jdbc(self._url, name, mode="append")
-            if self._query(f"SELECT COUNT(*) AS n FROM {name}").first()[0] == expected:
+        name, key = self._engine.name(table), declared_key(declarations or {}, rows.columns)
+        key_values = sql_name(key) if key else F.lit(0)
+        expected, greatest = rows.agg(F.count("*"), F.max(key_values)).first()
+        next_key = max(int(greatest or 0), 0) + 1
+        definition = self._engine.create_table(table, rows.schema, declarations, next_key)
+        for attempt in range(1, WRITE_ATTEMPTS + 1):
+            self.drop(table)
+            self.execute(definition)
+            try:
+                self._append(rows, table, expected)
                 break
-        else:
+            except MigrationError:
+                if attempt == WRITE_ATTEMPTS:
+                    raise
+        if not key and (integers := _integer_columns(rows.schema)):
+            index = f"by_key_{uuid.uuid4().hex}"
+            self.execute(f"CREATE INDEX {index} ON {name} ({self._engine.name(integers[0])})")
+        return expected
+
+    def drop(self, table: str) -> None:
+        if table in self:
+            self.execute(f"DROP TABLE {self._engine.name(table)}")
+
+    def rename(self, moves: list[tuple[str, str]]) -> None:
+        """Rename tables in turn. Readers see all of the moves or none, also if one fails."""
+        self.execute(*self._engine.renames(moves))
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def count(self, table: str) -> int:
+        return int(self._ask(f"SELECT COUNT(*) FROM {self._engine.name(table)}")[0][0])
+
+    def count_nulls(self, table: str) -> int:
+        """The null cells in all columns, counted by the database."""
+        counts = [
+            f"COUNT(CASE WHEN {self._engine.name(column)} IS NULL THEN 1 END)"
+            for column in self.declarations(table)
+        ]
+        [row] = self._ask(f"SELECT {', '.join(counts)} FROM {self._engine.name(table)}")
+        return sum(map(int, row))
+
+    def next_key(self, table: str, key: str) -> int:
+        return int(self._ask(self._engine.next_key(table, key))[0][0] or 1)
+
+    def declarations(self, table: str) -> dict[str, Declaration]:
+        """What the database's own catalog says about each column of a table, in their order."""
+        declared, primary = {}, set()
+        with closing(self._connect()) as connection:
+            place = connection.getCatalog(), connection.getSchema(), table
+            found = connection.getMetaData().getPrimaryKeys(*place)
+            while found.next():
+                primary.add(found.getString("COLUMN_NAME"))
+            # The name is taken as a pattern here, so look-alikes may come too.
+            found = connection.getMetaData().getColumns(*place, None)
+            while found.next():
+                owner, name, default, nullable, counted = map(found.getString, _COLUMN_FACTS)
+                if owner == table:
+                    is_key = counted == "YES" and name in primary
+                    default = None if counted == "YES" else default
+                    declared[name] = Declaration(nullable == "NO", default, is_key)
+        return declared
+
+    def _append(self, rows: DataFrame, table: str, expected: int) -> None:
+        options = {**self._login, "batchsize": BATCH_ROWS, "numPartitions": self._n_slices}
+        try:
+            rows.write.options(**options).jdbc(self._url, self._engine.name(table), mode="append")
+        except (PySparkException, Py4JJavaError) as error:
+            raise MigrationError(f"table {table} did not take its rows") from error
+        if self.count(table) != expected:
             raise MigrationError(f"table {table} does not hold the {expected} rows loaded into it")
-        if key := _slicing_column(rows.schema):
-            index = self._engine.name(f"by_key_{table}")
-            self.execute(f"CREATE INDEX {index} ON {name} ({self._engine.name(key)})")
-
-    def execute(self, statement: str) -> None:
-        """Run one statement that returns no rows."""
-        java = self._spark._jvm.java
-        login = java.util.Properties()
-        login.putAll(self._login)
-        with closing(java.sql.DriverManager.getConnection(self._url, login)) as connection:
-            connection.createStatement().executeUpdate(statement)
-        self._known_tables = None
 
     def _table_names(self) -> list[str]:
-        if self._known_tables is None:
-            listed = self._query(self._engine.tables_query).collect()
-            self._known_tables = sorted(row[0] for row in listed)
-        return self._known_tables
+        return sorted(name for (name,) in self._ask(self._engine.tables_query))
+
+    def _slices(self, table: str, schema: T.StructType) -> list[str]:
+        best = []
+        for column in map(self._engine.name, _integer_columns(schema)):
+            if cuts := self._cuts(table, column):
+                best = max(best, slice_predicates(column, cuts), key=len)
+            if len(best) == self._n_slices:
+                return best
+        if not self._engine.row_hash:
+            return best
+        columns = ", ".join(map(self._engine.name, schema.names))
+        hashed = self._engine.row_hash.format(columns=columns)
+        return [f"MOD({hashed}, {self._n_slices}) = {rest}" for rest in range(self._n_slices)]
 
     def _cuts(self, table: str, key: str) -> list[int]:
-        """Quantiles of the key, found from a scan of that column alone."""
-        low, high = self._query(f"SELECT MIN({key}) AS a, MAX({key}) AS z FROM {table}").first()
-        if low == high or self._n_slices == 1:
+        """Quantiles of the key below its greatest value, found from a scan of that column alone."""
+        [extremes] = self._ask(f"SELECT MIN({key}), MAX({key}) FROM {table}")
+        if len(set(extremes)) == 1:
             return []
+        low, high = map(int, extremes)
         shares = [n / self._n_slices for n in range(1, self._n_slices)]
         even = slice_predicates("k", sorted({low + int((high - low) * share) for share in shares}))
         only_keys = f"(SELECT {key} AS k FROM {table}) t"
         keys = self._reader().jdbc(self._url, only_keys, predicates=even)
-        return sorted(set(keys.select(integer_quantiles("k", shares)).first()[0]))
-
-    def _query(self, query: str) -> DataFrame:
-        return self._reader().jdbc(self._url, f"({query}) t")
+        return sorted(set(keys.select(integer_quantiles("k", shares)).first()[0]) - {high})
+
+    def _ask(self, query: str) -> list[tuple[str | None, ...]]:
+        """The few rows of a catalog or summary query, as text."""
+        with closing(self._connect()) as connection:
+            found, rows = connection.createStatement().executeQuery(query), []
+            places = range(1, found.getMetaData().getColumnCount() + 1)
+            while found.next():
+                rows.append(tuple(map(found.getString, places)))
+            return rows
+
+    def _connect(self) -> JavaObject:
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        login.putAll(self._login)
+        return java.sql.DriverManager.getConnection(self._url, login)
 
     def _reader(self) -> DataFrameReader:
         options = {**self._login, "fetchsize": BATCH_ROWS, "preferTimestampNTZ": True}
-        return self._spark.read.options(**options)
+        return self.spark.read.options(**options)
+
+
+def open_source(spark: SparkSession, source: str) -> Source:
+    """The database at a JDBC URL. Any other text is the path of a data folder."""
+    return Database.from_settings(spark, source) if source.startswith("jdbc:") else source
 
 
 def embedded_url(spark: SparkSession, name: str) -> str:
@@ -233,6 +250,7 @@ def slice_predicates(column: str, cuts: list[int]) -> list[str]:
     ]
 
 
-def _slicing_column(schema: T.StructType) -> str | None:
+def _integer_columns(schema: T.StructType) -> list[str]:
+    """The generated key first, then the others in their order."""
     integers = [field.name for field in schema if isinstance(field.dataType, T.IntegralType)]
-    return KEY if KEY in integers else next(iter(integers), None)
+    return sorted(integers, key=lambda name: name != KEY)

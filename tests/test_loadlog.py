@@ -3,9 +3,10 @@
 import re
 
 from ledgerferry.loadlog import jobs, messages
+from ledgerferry.plans.operations import ingest_load_logs
 from ledgerferry.sources.store import load
 from tests.awkward_data import random_texts
-from tests.helpers import assert_rows, frame, grouped, read_table
+from tests.helpers import assert_rows, frame, grouped, read_table, settings
 
 
 def figures(lines: list[dict], pattern: str) -> list[int]:
@@ -49,3 +50,28 @@ def test_raw_messages_are_repaired_as_unicode_prescribes(spark):
         for n, raw in enumerate(details)
     ]
     assert_rows(messages.readable_details(frame(spark, "load_log", log * 2)), expected)
+
+
+def test_raw_logs_are_numbered_across_splits_and_feed_the_reports(spark, tmp_path, target):
+    # The logs are made up, and the byte 0xFF in one of them is deliberately not UTF-8.
+    long_log = [f"line {n % 7}" for n in range(3_000)]
+    logs = {
+        "7.log": "\n".join(long_log).encode(),
+        "8.log": b"\xef\xbb\xbf first \r\n\nERROR \xff\n",
+        "9.log": b"",
+        "notes.txt": b"no load's log\n",
+        "loads.jsonl": b'{"load_id": 8, "db_name": "shop", "exit_code": 1}\n',
+    }
+    (folder := tmp_path / "2025").mkdir()
+    for name, content in logs.items():
+        (folder / name).write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = ingest_load_logs(spark, str(folder), target)
+
+    expected = [(7, n, None, line, None) for n, line in enumerate(long_log, start=1)]
+    expected += [(8, 1, "shop", "\ufeff first \r", None), (8, 2, "shop", "", None)]
+    expected += [(8, 3, "shop", "ERROR \ufffd", 1)]
+    assert_rows(lines.select("load_id", "line_no", "db_name", "line", "exit_code"), expected)
+    verdicts = jobs.load_verdict(spark, target).select("load_id", "verdict")
+    assert_rows(verdicts, [(7, "unfinished"), (8, "failed")])
+    assert_rows(jobs.load_error_lines(spark, target).select("load_id", "line_no"), [(8, 3)])

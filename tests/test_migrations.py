@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from ledgerferry.audit.jobs import verify_gate
 from ledgerferry.errors import MigrationError
-from ledgerferry.marts.publishing import attach_marts
+from ledgerferry.marts.publishing import attach_marts, stored_marts
 from ledgerferry.plans import jobs, operations
 from ledgerferry.plans.database_migration import DatabaseMigration, live_tables
 from ledgerferry.plans.hosted_migration import HostedMigration
 from ledgerferry.plans.production import Production
 from ledgerferry.records.layout import staging_side
-from ledgerferry.runtime import literal_frame
 from ledgerferry.sources.folder import read_records
 from ledgerferry.sources.jdbc import Database, embedded_url
-from ledgerferry.sources.store import leftover_folders, load, open_store
+from ledgerferry.sources.store import leftover_folders, open_store
 from tests import plain_rules
 from tests.helpers import (
     ERP_TABLES,
@@ -39,6 +38,10 @@ def products(spark, *keys: int) -> dict:
     return {"llx_product": frame(spark, "llx_product", rows), "other": spark.range(1)}
 
 
+def product_mart(spark, target):
+    return stored_marts(spark, target)["v_bi_dim_produit"].read(spark)
+
+
 def in_mysql(value):
     if isinstance(value, datetime):
         return value.replace(microsecond=0)
@@ -86,10 +89,20 @@ def test_a_refusal_leaves_the_live_version_and_its_marts_untouched(spark, target
         outcome = migration.report().select("table_name", "next_key", "published")
         assert_rows(outcome, [("llx_product", max(keys) + 1, published)])
         assert_rows(live_tables(spark, target)["llx_product"].select("rowid"), [(-5,), (-3,)])
-        mart = load(spark, target, "v_bi_dim_produit")
+        mart = product_mart(spark, target)
         assert_rows(mart.select("produit_id", F.year("date_creation")), [(-5, 1899), (-3, 1899)])
 
 
+def test_a_mart_that_fails_keeps_readers_on_the_whole_earlier_version(spark, target):
+    DatabaseMigration(spark, "pg2mysql", products(spark, 1), target).run()
+    broken = {"llx_product": products(spark, 2, 3)["llx_product"].drop("label")}
+    with pytest.raises(MigrationError, match="mart dim_produit failed"):
+        DatabaseMigration(spark, "pg2mysql", broken, target).run()
+    assert_rows(live_tables(spark, target)["llx_product"].select("rowid"), [(1,)])
+    for mart in (product_mart(spark, target), spark.table("v_bi_dim_produit")):
+        assert_rows(mart.select("produit_id"), [(1,)])
+
+
 def test_a_migration_survives_a_stop_at_every_step(spark, target, monkeypatch):
     def restarted() -> DatabaseMigration:
         return DatabaseMigration(spark, "mysql2pg", products(spark, -2, -2), target)
@@ -113,7 +126,7 @@ def test_a_migration_survives_a_stop_at_every_step(spark, target, monkeypatch):
 
 def test_copying_again_voids_the_verification(spark, target):
     migration = DatabaseMigration(spark, "mysql2pg", products(spark, 1), target)
-    for step in ("back_up", "copy", "measure", "verify", "copy"):
+    for step in ("back_up", "copy", "describe", "verify", "copy"):
         migration.run_step(step)
     with pytest.raises(MigrationError):
         migration.run_step("publish")
@@ -137,7 +150,7 @@ def test_rolling_back_restores_tables_and_marts(spark, target):
     operations.expose(spark, target, "erp")
     assert_rows(spark.newSession().sql("SELECT rowid FROM erp.llx_product"), [(1,)])
     assert_rows(live_tables(spark, target)["llx_product"].select("rowid"), [(1,)])
-    assert_rows(load(spark, target, "v_bi_dim_produit").select("produit_id"), [(1,)])
+    assert_rows(product_mart(spark, target).select("produit_id"), [(1,)])
 
 
 def test_unusable_requests_are_refused(spark, target):
@@ -152,15 +165,19 @@ def test_unusable_requests_are_refused(spark, target):
 
 def test_from_one_relational_database_to_another(spark, target):
     old, new = (embedded_url(spark, target + name) for name in ("old", "new"))
-    rows = [(1, True, Decimal("0.123456789")), (2, None, None)]
-    rates = literal_frame(spark, rows, "rowid int, active boolean, rate decimal(12,9)")
-    Database(spark, old).write(rates, "llx_rate")
+    Database(spark, old).execute(
+        """CREATE TABLE "llx_rate" ("rowid" INT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,
+        "active" BOOLEAN NOT NULL DEFAULT true, "rate" DECIMAL(12,9) DEFAULT 0.5)""",
+        'INSERT INTO "llx_rate" VALUES (1, true, 0.123456789), (2, false, NULL)',
+    )
     operations.migrate(spark, "pg2mysql", old, target)
-    operations.load_database(spark, target, new)
+    report = operations.load_database(spark, target, new)
+    declared = ["rowid"], ["rowid", "active"], ["active", "rate"]
+    assert_rows(report, [("llx_rate", 2, 2, 1, *declared, 3)])
     database = Database(spark, new)
-    database.execute('INSERT INTO "llx_rate" ("active") VALUES (0)')
-    loaded = [(1, 1, Decimal("0.12345679")), (2, None, None)]
-    assert_rows(database["llx_rate"], [*loaded, (3, 0, None)])
+    database.execute('INSERT INTO "llx_rate" VALUES (DEFAULT, DEFAULT, DEFAULT)')
+    loaded = [(1, 1, Decimal("0.12345679")), (2, 0, None)]
+    assert_rows(database["llx_rate"], [*loaded, (3, 1, Decimal("0.5"))])
 
 
 def test_hosted_databases_go_live_converted_and_whole(spark, data_dir, target):

@@ -13,8 +13,9 @@ from ledgerferry.functions import digests
 from ledgerferry.plans import jobs
 from ledgerferry.plans.publication import PublishedTable
 from ledgerferry.runtime import literal_frame
+from ledgerferry.sources.engines import ENGINES
 from ledgerferry.sources.folder import TableFolder
-from ledgerferry.sources.jdbc import ENGINES, Database, embedded_url
+from ledgerferry.sources.jdbc import Database, embedded_url
 from ledgerferry.sources.merged import MergedTable
 from ledgerferry.sources.scratch import materialize, scratch_folder, scratch_scope
 from ledgerferry.sources.snapshots import Snapshots
@@ -204,6 +205,13 @@ def test_a_load_doubled_by_a_repeated_task_is_done_afresh(spark, target, monkeyp
     assert_rows(database["t"], [(0,), (1,), (2,)])
 
 
+def test_a_column_with_few_values_is_passed_over_for_slicing(spark, target):
+    database = Database(spark, embedded_url(spark, target))
+    database.write(spark.range(800).selectExpr("id % 2 AS entity", "id AS fk_soc"), "links")
+    sizes = rows_of(database["links"].groupBy(F.spark_partition_id()).count())
+    assert [row["count"] for row in sizes] == [100] * 8
+
+
 def test_a_table_without_an_integer_column_is_read_whole(spark, target):
     database = Database(spark, embedded_url(spark, target))
     database.write(literal_frame(spark, [("a",), (None,)], "name string"), "names")
