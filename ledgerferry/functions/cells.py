@@ -18,8 +18,10 @@ FLAG_DIGITS = {"f": "0", "t": "1"}
 INTEGER_BITS = {"tinyint": 16, "smallint": 16, "int": 32, "bigint": 64}
 
 PLAIN_NUMBER = r"-?\d++(?:\.\d++)?"
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_DAY_AND_TIME = rf"{_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?"
+FLOATING_NUMBER = rf"{PLAIN_NUMBER}(?:[eE][+-]?\d++)?"
+DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_DAY_AND_TIME = rf"{DAY} {TIME}(?:\.\d++)?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3])(?::[0-5]\d){0,2}"
 
 
@@ -75,10 +77,10 @@ def convert_cell(cell: Column, conversion: Column) -> Column:
         Rule.INTEGER: F.when(matches(cell, r"-?\d++") & fits, cell),
         Rule.CUT_TEXT: F.left(cell, limit.cast("int")),
         Rule.FLAG: label_of(cell, FLAG_DIGITS),
-        Rule.NUMBER: F.when(matches(cell, rf"{PLAIN_NUMBER}(?:[eE][+-]?\d++)?"), cell),
+        Rule.NUMBER: F.when(matches(cell, FLOATING_NUMBER), cell),
         # Unlike a plain cast outside ANSI mode, try_cast never prints an exponent.
         Rule.FIXED_POINT: fixed_point(cell).try_cast("string"),
-        Rule.DAY: F.when(_is_real_day(cell, _DAY), cell),
+        Rule.DAY: F.when(_is_real_day(cell, DAY), cell),
         Rule.TIMESTAMP: F.when(_is_real_day(cell, _DAY_AND_TIME), cell),
         Rule.UTC_TIMESTAMP: _utc_timestamp(cell),
     }

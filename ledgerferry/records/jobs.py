@@ -1,14 +1,19 @@
-"""Jobs over the source side of `dump_rows`, described by `catalog_columns`, in a data folder."""
+"""Jobs that make, check, convert and load the text records of hosted databases."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerferry.catalog import statements
-from ledgerferry.catalog.columns import TABLE, is_user_table, of_engine
+from ledgerferry.catalog.columns import TABLE, of_engine
 from ledgerferry.dialects import DEFAULT_PREFIX, Dialect
 from ledgerferry.records import conversion, keys, validation
+from ledgerferry.records.export import export_database
 from ledgerferry.records.layout import source_side, with_row_key
-from ledgerferry.sources.folder import read_catalog, read_records
+from ledgerferry.records.load_script import LoadScripts
+from ledgerferry.records.typed_load import TypedTables
+from ledgerferry.sources.folder import read_catalog, read_converted, read_records
+from ledgerferry.sources.jdbc import open_source
+from ledgerferry.sources.scratch import target_or_fresh
 from ledgerferry.sources.store import open_store, save
 
 
@@ -66,12 +71,9 @@ def next_keys(
     return save(keys.next_keys(*_source_and_catalog(spark, data_dir), prefix), target, "next_keys")
 
 
-def key_reset_statements(
-    spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX
-) -> DataFrame:
+def key_reset_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement that makes each table's numbering resume in the target engine."""
-    source, catalog = _source_and_catalog(spark, data_dir)
-    return statements.key_resets(keys.next_keys(source, catalog.filter(is_user_table()), prefix))
+    return statements.key_resets(keys.next_target_keys(*_source_and_catalog(spark, data_dir)))
 
 
 def assign_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,36 @@ def assign_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.assign_keys(*_source_and_catalog(spark, data_dir))
 
 
+def export_database_records(
+    spark: SparkSession,
+    source: str,
+    new_dir: str | None = None,
+    db_name: str = "erp",
+    engine: Dialect = Dialect.PGSQL,
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """Export typed tables as the catalog and records of a hosted database, in a new data folder."""
+    new_dir = target_or_fresh(spark, new_dir)
+    export_database(spark, open_source(spark, str(source)), new_dir, db_name, engine, prefix)
+    return read_records(spark, new_dir).drop("read_at")
+
+
+def load_typed_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store `converted_rows` as typed tables, quarantine what does not fit, and profile them."""
+    tables = TypedTables(spark, target)
+    tables.load(read_converted(spark, data_dir), read_catalog(spark, data_dir))
+    return tables.report()
+
+
+def write_mysql_load_script(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store each PostgreSQL database as a MySQL load script, and list the insert statements."""
+    scripts = LoadScripts(spark, target)
+    scripts.write(*_source_and_catalog(spark, data_dir))
+    return scripts.inserts()
+
+
 def _source_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return source_side(read_records(spark, data_dir)), read_catalog(spark, data_dir)
 

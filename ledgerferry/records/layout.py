@@ -46,11 +46,15 @@ def cell_at(position: str = "ordinal_position") -> Column:
 
 
 def with_table_facts(
-    records: DataFrame, catalog: DataFrame, *facts: Column, how: str = "left"
+    records: DataFrame,
+    catalog: DataFrame,
+    *facts: Column,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each record some aggregates over the catalog rows of its table."""
     per_table = catalog.groupBy(*TABLE).agg(*facts)
-    return join_lookup(records, per_table, TABLE, how, spread_by="record_id")
+    return join_lookup(records, per_table, TABLE, how, spread_by="record_id", keys_like=keys_like)
 
 
 def with_row_key(records: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
