@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerferry.sources.scratch import target_or_fresh
 from ledgerferry.sources.store import open_store
 
 
 class PublishedTable:
-    """Every version stays stored and every switch is recorded, so going back copies nothing."""
+    """Every staged copy and every switch is recorded, so going back copies nothing."""
 
     def __init__(self, spark: SparkSession, name: str, target: str | None = None):
-        self.name = name
+        self.name, target = name, target_or_fresh(spark, target)
         self.store = open_store(spark, target, name)
+        self.copies = open_store(spark, target, f"{name}_copies", kept_versions=1)
+
+    def stage(self, rows: DataFrame) -> None:
+        """Store the rows as a copy that readers do not see."""
+        copy = self.copies.write(self.name, rows)
+        self.copies.commit({self.name: copy}, n_rows=copy.read(self.store.spark).count())
 
     def publish(self, rows: DataFrame) -> int:
-        """Store the rows as a new version, switch readers to it, and return its number."""
-        return self.store.commit({self.name: self.store.write(self.name, rows)}).number
+        """Stage the rows, switch readers to them, and return the new version's number."""
+        self.stage(rows)
+        return self.store.commit(self.copies.current().tables).number
 
     def roll_back(self, version: int | None = None) -> int:
         """Return readers to a recorded version; by default the one that the live one replaced."""
