@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, so over all words its nearest examples would merely share its
-topic. Vectors therefore span the terms that are significantly more common in toxic examples.
-Their inverse document frequencies are counted over the whole corpus.
+topic. Vectors therefore span the terms that are significantly more common in toxic examples, and
+one term that stands for any word, so that they also tell how dense the others are. Inverse
+document frequencies are counted over the whole corpus.
 """
 
 from collections.abc import Iterator
@@ -28,8 +29,10 @@ from ledgerferry.sources.scratch import materialize
 THRESHOLD = 0.3
 # The first letters of a word are a term too, which covers endings that no example has.
 STEM_LETTERS = 4
-# A G statistic that chance reaches for about one term in 20,000.
-MIN_SIGNIFICANCE = 15.0
+# The stem without letters, which every word has. It is term 0 of every model.
+ANY_WORD = "*"
+# A G statistic that chance reaches for about one term in 2,000.
+MIN_SIGNIFICANCE = 11.0
 MIN_ODDS_RATIO = 10.0
 # The weight of a neighbour that is always there and votes clean, so far examples decide little.
 ABSTENTION = 0.5
@@ -69,8 +72,7 @@ def fit_toxicity(
     """
     examples = materialize(_examples(docs, labels, max_examples))
     terms = _candidate_terms(examples, max_terms)
-    term_ids = text_udf(lambda texts: _term_ids(texts, terms), "array<int>")
-    idf = _inverse_document_frequencies(docs, term_ids(whole_text()), len(terms))
+    idf = _inverse_document_frequencies(docs, terms)
     doc_ids, toxic, counts = _collect_examples(examples, terms, max_examples)
 
     def idf_of_telling_terms(seen: np.ndarray) -> np.ndarray:
@@ -79,7 +81,7 @@ def fit_toxicity(
             for among in (seen & toxic, seen & ~toxic)
         ]
         significance = _significance(*hits, (seen & toxic).sum(), (seen & ~toxic).sum())
-        return idf * (significance >= MIN_SIGNIFICANCE)
+        return idf * np.append(True, significance[1:] >= MIN_SIGNIFICANCE)
 
     votes = np.zeros(len(toxic))
     for fold in range(N_FOLDS):
@@ -99,9 +101,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: `doc_id`, the probability `score` that it is toxic, and the `evidence` for it.
 
     The evidence lists the nearest examples, best first; their texts' hashes settle ties. Only
-    the whole text decides, so repeated rows score alike. A null or empty text, like any that
-    shares no term with an example, has no evidence and the share of toxic texts among such
-    examples as its score. Without any examples that is 0.018. An empty table gives no rows.
+    the whole text decides, so repeated rows score alike. A null or empty text, like any
+    without a telling term, has no evidence and about the share of toxic texts among such examples
+    as its score. Without any examples that is 0.018. An empty table gives no rows.
     """
     scored = docs.select("doc_id", _verdict(docs, model).alias("verdict"))
     return scored.select("doc_id", "verdict.*")
@@ -173,14 +175,14 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .select("term", significance("toxic", "clean").alias("significance"))
     )
-    best = rated.orderBy(F.desc("significance"), "term").take(max_terms)
-    return pa.array([term for term, value in best if value >= MIN_SIGNIFICANCE], pa.string())
+    best = rated.orderBy(F.desc("significance"), "term").take(max_terms - 1)
+    return pa.array([ANY_WORD, *(term for term, value in best if value >= MIN_SIGNIFICANCE)])
 
 
-def _inverse_document_frequencies(docs: DataFrame, term_ids: Column, n_terms: int) -> np.ndarray:
+def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     # Every document also gets the id after the last term's, whose count is the corpus size.
-    present = docs.select(F.explode(F.array_union(term_ids, F.lit([n_terms]))).alias("term"))
-    frequencies = np.zeros(n_terms + 1)
+    term_ids = F.array_append(_term_counts(terms)["term"], len(terms))
+    present, frequencies = docs.select(F.explode(term_ids).alias("term")), np.zeros(len(terms) + 1)
     for term, count in present.groupBy("term").count().collect():
         frequencies[term] = count
     return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
@@ -190,13 +192,7 @@ def _collect_examples(
     examples: DataFrame, terms: pa.Array, max_examples: int
 ) -> tuple[np.ndarray, np.ndarray, SparseRows]:
     """The ids, labels and term counts of the examples, in the order of their texts' hashes."""
-
-    def count_terms(texts: pa.Array) -> pa.ListArray:
-        counts = _count(_term_ids(texts, terms))
-        entries = pa.StructArray.from_arrays([counts.terms, counts.values], ["term", "n"])
-        return pa.ListArray.from_arrays(counts.rows.searchsorted(range(len(texts) + 1)), entries)
-
-    counted = text_udf(count_terms, "array<struct<term: int, n: int>>")("text").alias("counts")
+    counted = _term_counts(terms).alias("counts")
     vectors = examples.select(F.xxhash64("text").alias("hash"), "doc_id", "toxic", counted)
     table = vectors.orderBy("hash").limit(max_examples).toArrow()
     lists = table["counts"].combine_chunks()
@@ -205,14 +201,24 @@ def _collect_examples(
     return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), counts
 
 
+def _term_counts(terms: pa.Array) -> Column:
+    def count_terms(texts: pa.Array) -> pa.ListArray:
+        counts = _count(_term_ids(texts, terms))
+        entries = pa.StructArray.from_arrays([counts.terms, counts.values], ["term", "n"])
+        return pa.ListArray.from_arrays(counts.rows.searchsorted(range(len(texts) + 1)), entries)
+
+    return text_udf(count_terms, "array<struct<term: int, n: int>>")(whole_text())
+
+
 def _terms(texts: pa.Array) -> pa.ListArray:
-    """Each run of letters and digits in lower case, followed by its stem."""
+    """Three terms for each run of letters and digits: itself in lower case, its stem, any word."""
     split = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.string())), r"[^\pL\pM\pN]+")
     words = _filter_lists(split, split.values, pc.not_equal(split.values, ""))
     stems = pc.utf8_slice_codeunits(words.values, 0, STEM_LETTERS)
-    both = pa.concat_arrays([words.values, pc.binary_join_element_wise(stems, "*", "")])
-    in_turns = np.arange(len(both)).reshape(2, -1).T.ravel()
-    return pa.ListArray.from_arrays(2 * words.offsets.to_numpy(), both.take(in_turns))
+    marked_stems = pc.binary_join_element_wise(stems, ANY_WORD, "")
+    terms = pa.concat_arrays([words.values, marked_stems, pa.repeat(ANY_WORD, len(stems))])
+    in_turns = np.arange(len(terms)).reshape(3, -1).T.ravel()
+    return pa.ListArray.from_arrays(3 * words.offsets.to_numpy(), terms.take(in_turns))
 
 
 def _term_ids(texts: pa.Array, terms: pa.Array) -> pa.ListArray:
@@ -239,7 +245,9 @@ def _count(ids: pa.ListArray) -> SparseRows:
 
 
 def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    rows, terms, frequencies = counts.where(idf[counts.terms] > 0)
+    """A text without any telling term gets no vector."""
+    counts = counts.where(idf[counts.terms] > 0)
+    rows, terms, frequencies = counts.where(np.isin(counts.rows, counts.rows[counts.terms > 0]))
     weights = (1 + np.log(frequencies)) * idf[terms]
     return SparseRows(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 

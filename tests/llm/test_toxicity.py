@@ -80,8 +80,8 @@ def test_unlabelled_documents_are_told_apart(corpus, model):
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(corpus, model):
     def terms_of(text: str) -> Counter:
         words = re.findall(r"\w+", text.lower())
-        found = [*words, *(word[:4] + "*" for word in words)]
-        return Counter(term for term in found if term in vocabulary)
+        found = Counter(t for word in words for t in (word, word[:4] + "*") if t in vocabulary)
+        return found and found + Counter({"*": len(words)})
 
     def unit_vector(counts: Counter) -> dict:
         idf = {term: math.log((1 + N_DOCS) / (1 + frequencies[term])) + 1 for term in counts}
@@ -91,6 +91,7 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(corpus, model):
     vocabulary = set(model.terms.filter(model.idf > 0).to_pylist())
     counts = [terms_of(text_of(number)) for number in range(N_DOCS)]
     frequencies = Counter(term for found in counts for term in found)
+    frequencies["*"] = N_DOCS
     vectors = list(map(unit_vector, counts))
     assert vocabulary >= set(INSULTS)
     for number, row in by_id(score_toxicity(corpus, model)).items():
