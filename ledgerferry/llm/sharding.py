@@ -5,20 +5,23 @@ so it covers a small box, and a filter on any of the dimensions can skip most fi
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, product
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerferry.llm.batches import per_worker
 from ledgerferry.operators.ordered import with_running_sum
-from ledgerferry.runtime import literal_frame, run_concurrently
+from ledgerferry.runtime import run_concurrently
 from ledgerferry.sources.scratch import materialize
 
 CELL_BITS = 6
 MAX_DIMENSIONS = 5
-# `monotonically_increasing_id` counts a task's rows in this many low bits, below the task's number.
-ROW_BITS = 33
+KEY = ["curve_index", "tie_break"]
+# What a row weighs in a task besides its text.
+ROW_BYTES = 100
 
 
 def assign_shards(
@@ -36,21 +39,13 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     spark = docs.sparkSession
     cells = run_concurrently(spark, lambda name: _cell(docs, name, cell_bits), dimensions)
-    curve_index = hilbert_index(list(cells.values()), cell_bits).alias("curve_index")
-    order = "curve_index", "row.doc_id", F.xxhash64("row.text")
-    ranged = docs.select(F.struct("*").alias("row"), curve_index).repartitionByRange(*order)
-    numbered = ranged.sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
-    stored = materialize(numbered, "zstd").withColumn("range", F.shiftright("id", ROW_BITS))
-
-    # One row per shuffle partition is collected and broadcast.
-    sizes = dict(sorted(stored.groupBy("range").count().collect()))
-    *firsts, n_rows = accumulate(sizes.values(), initial=0)
-    ranges = literal_frame(spark, zip(sizes, firsts, strict=True), "range bigint, first bigint")
-    placed = (
-        stored.join(F.broadcast(ranges), "range")
-        .withColumn("position", F.col("first") + F.col("id") % 2**ROW_BITS)
-        .withColumn("shard", F.expr(f"position * {n_shards} div {max(n_rows, 1)}"))
+    keyed = docs.select(
+        F.struct("*").alias("row"),
+        hilbert_index(list(cells.values()), cell_bits).alias("curve_index"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("tie_break"),
     )
+    numbered, n_rows = _in_curve_order(keyed)
+    placed = numbered.withColumn("shard", F.expr(f"position * {n_shards} div {max(n_rows, 1)}"))
     shard_start = F.expr(f"(shard * {n_rows} + {n_shards - 1}) div {n_shards}")
     row = (
         F.col("row")
@@ -128,6 +123,40 @@ def hilbert_index(cells: Sequence[Column], cell_bits: int) -> Column:
     return F.aggregate(bits, start, descend)["index"]
 
 
+def _in_curve_order(keyed: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their `position` from 0, and their number. Texts are shuffled once.
+
+    Where length is a dimension, long texts lie side by side. So the keys alone are sorted first,
+    to cut them into ranges of equal bytes; one row per shuffle partition describes those.
+    """
+    spark = keyed.sparkSession
+    size = F.sum(F.coalesce(F.octet_length("row.text"), F.lit(0)) + ROW_BYTES).alias("size")
+    keys = materialize(keyed.groupBy(*KEY).agg(F.count("*").alias("n"), size))
+    n_rows, n_bytes = keys.agg(F.sum("n"), F.sum("size")).fillna(0).first()
+    range_bytes = 1 + n_bytes // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (
+        with_running_sum(keys, [], KEY, n_so_far=F.col("n"), size_so_far=F.col("size"))
+        .groupBy(F.expr(f"(size_so_far - size) div {range_bytes}"))
+        .agg(F.min(F.struct(*KEY, F.col("n_so_far") - F.col("n"))).alias("start"))
+    )
+    starts = np.array(sorted(row.start for row in ranges.collect()), np.int64).reshape(-1, 3)
+    lookup = per_worker(spark, lambda *c: (np.rec.fromarrays(c[:2]), c[2]), *starts.T)
+
+    @F.arrow_udf("range int, first bigint")
+    def locate(*key: pa.Array) -> pa.Array:
+        first_keys, first_positions = lookup()
+        found = first_keys.searchsorted(np.rec.fromarrays(key), side="right") - 1
+        return pa.StructArray.from_arrays([found, first_positions[found]], ["range", "first"])
+
+    within_range = Window.partitionBy("range").orderBy(*KEY, F.xxhash64("row.text"))
+    return (
+        keyed.withColumn("place", locate(*KEY))
+        .select("row", *KEY, "place.*")
+        .repartitionById(max(len(starts), 1), "range")
+        .withColumn("position", F.col("first") + F.row_number().over(within_range) - 1)
+    ), n_rows
+
+
 def _curve_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """By a cube's orientation and a corner: when the curve visits it, and its orientation there.
 
