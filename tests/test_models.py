@@ -174,7 +174,7 @@ def test_two_decided_quotes_are_enough_for_cautious_scores(spark, amounts):
     quotes, clients = frame(spark, "llx_propal", rows), frame(spark, "llx_societe", [])
     scored = quote_win.score(quote_win.fit(quotes, clients), quotes, clients)
     chances = scores(scored, "propal_id", "win_probability")
-    won, lost, half_gap = chances[2], chances[3], np.log(amounts[1] / amounts[0]) / 2
+    won, lost, half_gap = chances[2], chances[3], np.ptp(np.log1p(amounts)) / 2
     assert won + lost == pytest.approx(1)
     # At the fit, the pull of the two quotes balances that of the prior.
     pull_of_prior = quote_win.PRIOR_STRENGTH * won * np.log(won / lost)
