@@ -14,13 +14,14 @@ cells AS (
         len(vals) = width AND ordinal_position BETWEEN 1 AND width AND coalesce(CASE
             WHEN cell IS NULL THEN is_nullable <> 'NO'
             WHEN kind IS NULL THEN true
-            WHEN kind = 'integer' THEN cell ~ '-?[0-9]+' AND try_cast(cell AS BIGINT) IS NOT NULL
-            WHEN kind = 'decimal' THEN cell ~ '-?[0-9]{1,20}(\.[0-9]{1,18})?'
-            WHEN kind = 'double' THEN cell ~ '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'
+            WHEN kind = 'integer' THEN regexp_full_match(cell, '-?[0-9]+')
+                AND try_cast(cell AS BIGINT) IS NOT NULL
+            WHEN kind = 'decimal' THEN regexp_full_match(cell, '-?[0-9]{1,20}(\.[0-9]{1,18})?')
+            WHEN kind = 'double' THEN regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                 AND isfinite(try_cast(cell AS DOUBLE))
             WHEN cell[1:4] = '0000' OR try_cast(cell[1:10] AS DATE) IS NULL THEN false
-            WHEN kind = 'day' THEN cell ~ '\d{4}-\d\d-\d\d'
-            ELSE cell ~ '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+            WHEN kind = 'day' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d')
+            ELSE regexp_full_match(cell, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
         END, false) AS fits
     FROM described c JOIN converted_rows USING (db_name, table_name)
 ),
