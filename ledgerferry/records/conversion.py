@@ -53,7 +53,7 @@ def aligned_conversions() -> Column:
     by_position = F.map_from_arrays(in_order["ordinal_position"], in_order)
     looked_up = F.transform("vals", lambda _, index: F.try_element_at(by_position, index + 1))
     leading = F.slice(in_order, 1, F.size("vals"))
-    return F.when(~columns.has_no_gaps(in_order), looked_up).otherwise(leading)
+    return F.when(columns.has_no_gaps(in_order), leading).otherwise(looked_up)
 
 
 def rejected_cells(converted: DataFrame) -> DataFrame:
