@@ -39,8 +39,7 @@ def compare_tables(records: DataFrame) -> DataFrame:
 def cell_differences(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """For keys on both sides, each cell in which the sides' first records differ."""
     pairs = (
-        with_row_key(either_side(records), catalog, how="inner")
-        .filter(F.col("row_key").isNotNull())
+        layout.of_contested_keys(records, catalog)
         .groupBy(*ROW)
         .agg(
             F.min_by("vals", F.when(is_source(), F.col("record_id"))).alias("source_value"),
@@ -60,17 +59,20 @@ def converted_differences(records: DataFrame, catalog: DataFrame) -> DataFrame:
     cell by cell, as `lost_value` or `changed_value`. Any other unmatched row is reported whole,
     as `missing_row` or `extra_row`, with the number of copies and its cells as JSON.
     """
-    described = layout.with_table_facts(
-        either_side(records), catalog, conversion.conversions(), layout.key_position(is_generated())
-    )
-    intended = F.zip_with("vals", conversion.aligned_conversions(), _intended_cell)
-    surplus = F.col("surplus")
-    unmatched = materialize(
-        described.withColumn("vals", F.when(is_source(), intended).otherwise(F.col("vals")))
-        .groupBy(*TABLE, layout.key_cell(), "vals")
-        .agg(F.sum(F.when(is_source(), 1).otherwise(-1)).alias("surplus"))
+    surplus, witness = F.col("surplus"), ["side", "record_id"]
+    # Rows are matched by digest. Only one witness of each unmatched content is read again.
+    witnesses = materialize(
+        _as_intended(either_side(records), catalog)
+        .groupBy(*TABLE, cells_digest("vals").alias("digest"))
+        .agg(
+            F.sum(F.when(is_source(), 1).otherwise(-1)).alias("surplus"),
+            F.min(F.struct(*witness)).alias("witness"),
+        )
         .filter(surplus != 0)
+        .select("witness.*", "digest", "surplus")
     )
+    fetched = _as_intended(materialize(records.join(witnesses, witness)), catalog)
+    unmatched = materialize(fetched.filter(cells_digest("vals") == F.col("digest")))
     # Sums tell whether a key has just one such row per side, both of one length.
     is_pair = (F.sum(F.abs(surplus)) == 2) & (F.sum(surplus * F.size("vals")) == 0)
     pairs = materialize(
@@ -120,6 +122,17 @@ def missing_key_ranges(records: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _as_intended(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The records with their `row_key`, those of the source converted as a load should."""
+    facts = conversion.conversions(), layout.key_position(is_generated())
+    intended = F.zip_with("vals", conversion.aligned_conversions(), _intended_cell)
+    return (
+        layout.with_table_facts(records, catalog, *facts)
+        .withColumn("vals", F.when(is_source(), intended).otherwise(F.col("vals")))
+        .select(*records.columns, layout.key_cell())
+    )
+
+
 def _intended_cell(cell: Column, conversion: Column) -> Column:
     is_zero_date = holds(conversion["has_zero_dates"] & cells.is_zero_date(cell))
     return F.when(~is_zero_date, F.coalesce(cells.convert_cell(cell, conversion), cell))

@@ -13,6 +13,7 @@ from ledgerferry.records.layout import (
     ROW,
     is_source,
     is_staging,
+    of_contested_keys,
     side_by_side,
     with_row_key,
 )
@@ -112,8 +113,7 @@ def needed_changes(source: DataFrame, staged: DataFrame, catalog: DataFrame) ->
         .when((F.col("n_staged") > 1) | (F.col("staged_vals") != F.col("vals")), "update")
     )
     return (
-        with_row_key(side_by_side(source, staged), catalog, how="inner")
-        .filter(F.col("row_key").isNotNull())
+        of_contested_keys(side_by_side(source, staged), catalog)
         .groupBy(*ROW)
         .agg(
             *wanted,

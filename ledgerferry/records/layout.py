@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.catalog.columns import TABLE, is_generated
+from ledgerferry.functions.digests import cells_digest
 from ledgerferry.operators.joins import join_lookup
+from ledgerferry.sources.scratch import materialize
 
 SOURCE = "source"
 STAGING = "staging"
@@ -86,3 +88,23 @@ def cells_of(records: DataFrame, catalog_rows: DataFrame) -> DataFrame:
     """Each record once per given catalog row of its table, with that column's `cell`."""
     paired = join_lookup(records, catalog_rows, TABLE, spread_by="record_id")
     return paired.withColumn("cell", cell_at())
+
+
+def of_contested_keys(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The records, with their `row_key`, of the keys that are not plainly copied.
+
+    A key is plainly copied if it is staged once, is in the source, and has one content
+    throughout. Digests tell that, so the cells of a healthy copy need not be shuffled.
+    """
+    keyed = with_row_key(either_side(records), catalog, how="inner").filter("row_key IS NOT NULL")
+    contested = materialize(
+        keyed.withColumn("digest", cells_digest("vals"))
+        .groupBy(*ROW)
+        .agg(
+            ((F.count_if(is_staging()) == 1) & F.bool_or(is_source())).alias("is_paired"),
+            (F.min("digest") == F.max("digest")).alias("is_alike"),
+        )
+        .filter("NOT (is_paired AND is_alike)")
+        .select(ROW)
+    )
+    return join_lookup(keyed, contested, ROW, "left_semi", spread_by="record_id")
