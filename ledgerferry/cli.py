@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import ModuleType
 
@@ -67,13 +67,24 @@ ARGUMENT_HELP = {
 def folder_jobs() -> dict[str, Job]:
     """The jobs that need nothing but a session and a data folder, by name."""
     modules = plans, catalog, records, audit, loadlog, marts, reports, streaming, models
-    return {name: job for module in modules for name, job in _public_functions(module).items()}
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }
+
+
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One command per job; by default, per job of migrations and marts."""
     parser = argparse.ArgumentParser(prog="ledgerferry", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (_public_functions(operations) | folder_jobs()).items():
+    for name, job in (jobs or jobs_in(operations) | folder_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -84,8 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output = arguments.pop("job"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerferry").setLevel(logging.INFO)
@@ -105,15 +116,6 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(50, truncate=False)
 
 
-def _public_functions(module: ModuleType) -> dict[str, Job]:
-    return {
-        name: member
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__
-        if not name.startswith("_")
-    }
-
-
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     reading, meaning = ARGUMENT_TYPES.get(parameter.annotation, {}), ARGUMENT_HELP[parameter.name]
     if parameter.default is parameter.empty:
