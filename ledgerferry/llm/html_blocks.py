@@ -47,12 +47,15 @@ MARKS_BY_NAME = {
 # Classes that describe the page's state or topic rather than the element.
 QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Python refuses a reference of thousands of digits. Eight are beyond Unicode just the same.
+LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 def split_blocks(html: str) -> list[tuple]:
     """The page's non-empty blocks in order, as `BLOCKS` describes them."""
     page = _Page()
-    page.feed(html.removeprefix("﻿"))
+    page.feed(LONG_NUMBER.sub(r"&#\1", html.removeprefix(BYTE_ORDER_MARK)))
     page.close()
     page.end_block()
     _assign_zones(page.elements)
@@ -92,6 +95,8 @@ class _Page(HTMLParser):
             return
         _, element, is_shown = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
+        if tag == "a" and "href" not in attributes:
+            return
         is_wording = tag in INLINE_TAGS and (tag not in ("ins", "span") or self._n_open["pre"])
         mark = None if is_wording else _mark(tag, attributes)
         if mark or tag not in INLINE_TAGS:

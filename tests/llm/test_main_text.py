@@ -70,6 +70,8 @@ PAGES = {
         "</div></p><![odd[ x ]]><ARTICLE><P><b>one < two<p>three</i></b><p>four</article><a hre",
         "one < two three four",
     ),
+    "an anchor that is no link and never ends": (f"<a name=top><p>{FIRST}", FIRST),
+    "endless references": (f"\ufeff<main>&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
     "deep nesting": ("<div>" * 20_000 + FIRST, FIRST),
     "many blocks": ("<article>" + "<p>x" * 30_000, " ".join("x" * 30_000)),
     "plain text": (FIRST, FIRST),
