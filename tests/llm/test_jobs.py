@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerferry.cli import jobs_in, main
 from ledgerferry.llm import jobs
 from ledgerferry.llm.recipe import load_vocabulary
 from ledgerferry.llm.token_files import TokenFiles
@@ -129,6 +130,11 @@ def test_copies_share_their_fingerprint(spark, sample_dir, texts):
     assert len(pairs) == len(set(texts.values()))
 
 
+def test_jobs_run_from_the_command_line(spark, sample_dir, texts, target):
+    assert main(["encode_token_files", sample_dir, "--target", target], jobs_in(jobs)) == 0
+    assert TokenFiles(spark, target).checksums().count() == len(texts)
+
+
 def test_each_pipeline_stage_takes_effect(spark, sample_dir, texts, prints, overlaps, target):
     docs, outputs = TableFolder(spark, sample_dir)["documents"], []
     for _, stage in corpus_pipeline.STAGES[:-1]:
