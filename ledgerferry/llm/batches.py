@@ -1,12 +1,13 @@
 """What the operators share inside tasks: bounded slices of texts, words, and worker state."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise, repeat
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -15,6 +16,7 @@ from pyspark.sql.types import DataType
 T = TypeVar("T")
 
 SLICE_BYTES = 2**22
+HASH_SEED = 42
 
 
 def whole_text(text: str | Column = "text") -> Column:
@@ -62,6 +64,14 @@ def map_words(texts: pa.Array, expand: Callable[[pa.Array], pa.ListArray]) -> pa
     return concat_lists(words, expand(distinct.dictionary).take(distinct.indices))
 
 
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 of each run of words, with A-Z in lower case; of all words if they are fewer."""
+    words = text.lower().split()
+    columns = [islice(words, first, None) for first in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*columns, strict=False))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """Broadcast plain `arguments`; the result gives `build(*arguments)`, made once per worker."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

@@ -19,6 +19,7 @@ from ledgerferry.llm.batches import (
     concat_lists,
     map_words,
     per_worker,
+    shingle_hashes,
     text_slices,
     text_udf,
     whole_text,
@@ -37,6 +38,8 @@ MIN_ODDS_RATIO = 10.0
 # The weight of a neighbour that is always there and votes clean, so far examples decide little.
 ABSTENTION = 0.5
 N_FOLDS = 5
+# Examples are near copies if they agree in any of these bands of MinHashes over word shingles.
+SHINGLE_WORDS, N_BANDS, HASHES_PER_BAND = 5, 12, 3
 # Slope and intercept of the calibration curve when there is nothing to fit it on.
 PRIOR_CURVE = (8.0, -4.0)
 
@@ -66,14 +69,14 @@ def fit_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
     At most `max_examples` of them are used, picked by hash, over at most `max_terms` terms.
-    These two bound what is collected and broadcast. Labels with a null are ignored, copies of a
-    text are one example, and where labels disagree toxic wins. The calibration is cross-fitted:
-    each example is voted on by other folds, over the terms that those folds would have chosen.
+    These two bound what is collected and broadcast. Labels with a null are ignored. Copies of a
+    text are one example, toxic if any is, and so are near copies with one label. The calibration
+    is cross-fitted: each example is voted on by other folds, over the terms that they would choose.
     """
-    examples = materialize(_examples(docs, labels, max_examples))
+    examples = _without_near_copies(materialize(_examples(docs, labels, max_examples)))
     terms = _candidate_terms(examples, max_terms)
     idf = _inverse_document_frequencies(docs, terms)
-    doc_ids, toxic, counts = _collect_examples(examples, terms, max_examples)
+    doc_ids, toxic, counts = _collect_examples(examples, terms)
 
     def idf_of_telling_terms(seen: np.ndarray) -> np.ndarray:
         hits = [
@@ -146,11 +149,37 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    return texts.groupBy(whole_text().alias("text")).agg(
-        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")
+    return (
+        texts.groupBy(whole_text().alias("text"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .withColumn("hash", F.xxhash64("text"))
     )
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """A mass of near copies of one toxic text would make all its words look telling."""
+    factors = np.random.default_rng(0).integers(2**63, size=N_BANDS * HASHES_PER_BAND) | 1
+
+    def bands(text: bytes) -> np.ndarray:
+        hashes = shingle_hashes(text, SHINGLE_WORDS).view(np.int64)
+        least = [(hashes * factor).min(initial=2**63 - 1) for factor in factors]
+        return np.bitwise_xor.reduce(np.reshape(least, (N_BANDS, -1)), axis=1)
+
+    banded = text_udf(lambda texts: list(map(bands, texts.to_pylist())), "array<bigint>")
+    # Those that come first in all their bands stay: one row per picked id at most.
+    kept = (
+        examples.select("*", F.posexplode(banded(F.encode("text", "UTF-8"))).alias("band", "key"))
+        .groupBy("toxic", "band", "key")
+        .agg(F.min("hash").alias("hash"), F.min_by("doc_id", "hash").alias("doc_id"))
+        .groupBy("doc_id", "hash")
+        .count()
+        .filter(F.col("count") == N_BANDS)
+        .groupBy("doc_id")
+        .agg(F.min("hash").alias("hash"))
+    )
+    return examples.join(F.broadcast(materialize(kept)), "hash", "left_semi")
+
+
 def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that come close to telling, so that each fold can choose among them."""
     totals = dict(examples.groupBy("toxic").count().collect())
@@ -189,12 +218,11 @@ def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarra
 
 
 def _collect_examples(
-    examples: DataFrame, terms: pa.Array, max_examples: int
+    examples: DataFrame, terms: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, SparseRows]:
     """The ids, labels and term counts of the examples, in the order of their texts' hashes."""
     counted = _term_counts(terms).alias("counts")
-    vectors = examples.select(F.xxhash64("text").alias("hash"), "doc_id", "toxic", counted)
-    table = vectors.orderBy("hash").limit(max_examples).toArrow()
+    table = examples.select("hash", "doc_id", "toxic", counted).toArrow().sort_by("hash")
     lists = table["counts"].combine_chunks()
     entries = lists.value_parent_indices(), *lists.flatten().flatten()
     counts = SparseRows(*map(np.asarray, entries))

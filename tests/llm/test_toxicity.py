@@ -11,7 +11,7 @@ import pytest
 from ledgerferry.llm.block_max import BlockMaxIndex, SparseRows
 from ledgerferry.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from ledgerferry.runtime import literal_frame
-from tests.llm.corpora import by_id, numbered, odd_rows, plan_of, prose
+from tests.llm.corpora import by_id, documents, numbered, odd_rows, plan_of, prose
 
 # Made-up insults.
 INSULTS = ["quibbox", "wumphead", "fizzwit", "plonkus"]
@@ -118,6 +118,14 @@ def test_the_end_of_a_long_text_and_an_unseen_ending_count(spark, model):
     assert [scores[number].score > 0.5 for number in range(3)] == [True, True, False]
 
 
+def test_a_mass_of_toxic_near_copies_does_not_crowd_out_the_real_terms(spark, corpus, known):
+    rant = " ".join(f"rare{n}" for n in range(300)) + f" {INSULTS[0]}"
+    copies = [(N_DOCS + n, rant.replace(f"rare{n} ", "edited "), "web") for n in range(300)]
+    all_labels = known.union(labels(spark, [(doc_id, 1) for doc_id, _, _ in copies]))
+    fitted = fit_toxicity(corpus.union(documents(spark, copies)), all_labels, max_terms=100)
+    assert len(fitted.doc_ids) == N_LABELLED + 1 and set(fitted.terms.to_pylist()) > set(INSULTS)
+
+
 def test_the_number_of_examples_and_terms_is_bounded(corpus, known):
     bounded = fit_toxicity(corpus, known, max_examples=300, max_terms=3)
     assert (len(bounded.doc_ids), len(bounded.terms)) == (300, 3)
