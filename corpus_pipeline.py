@@ -4,11 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 which also holds the `labels` and the `benchmark`. All but the last return documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerferry.llm import decontamination, mixing, recipe, simhash, token_files, toxicity
+from ledgerferry.runtime import build_session
 from ledgerferry.sources.folder import TableFolder
-from ledgerferry.sources.scratch import materialize, target_or_fresh
+from ledgerferry.sources.scratch import scratch_folder, scratch_scope, target_or_fresh
 
 TOKEN_FOLDER_SETTING = "spark.ledgerferry.corpus.output"
 
@@ -55,6 +58,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each reading the Parquet that the one before wrote."""
     docs = TableFolder(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark")
+    parser.add_argument("token_dir", help="the folder to create for the token files")
+    folders = parser.parse_args()
+    session = build_session({TOKEN_FOLDER_SETTING: folders.token_dir})
+    run(session, folders.data_dir).selectExpr("count(*) documents", "sum(n_tokens) tokens").show()
