@@ -24,6 +24,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**16
+IDENTITY = "struct<lacks_id: boolean, doc_id: bigint, content: bigint>"
 
 SHARD_SIZE = 500_000
 # The sample only places the shards' boundaries. It has no say in which pairs are found.
@@ -77,15 +78,15 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group of `group_near_duplicates`: one with the least `doc_id`."""
-    identity = F.struct(
-        F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("content")
-    ).alias("identity")
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    identity = identity.cast(IDENTITY).alias("identity")
     prints = materialize(docs.select(identity, simhash("text", shingle_words).alias("node")))
     groups = materialize(_groups(prints, F.col("identity"), max_distance))
     grouped = join_lookup(prints, groups, "node", spread_by="identity")
-    dropped = grouped.filter("identity != first").select("identity").distinct()
+    dropped = grouped.filter("identity != first").select("identity", "first").distinct()
     rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(dropped, "identity", "left_anti").select("row.*")
+    # Spark would move an anti join ahead of the aggregate, and then shuffle the texts for both.
+    return rows.join(dropped, "identity", "left").filter("first IS NULL").select("row.*")
 
 
 def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
