@@ -185,4 +185,6 @@ def _identity(docs: DataFrame) -> Column:
     """What tells rows apart even when their ids are missing or repeated."""
     cells = [F.col(sql_name(name)) for name in docs.columns]
     content = F.xxhash64(*[part for cell in cells for part in (cell.isNull(), cell.cast("string"))])
-    return F.struct("doc_id", content.alias("content")).alias("identity")
+    # With the type that it has once stored, a join on it can reuse an aggregate's shuffle.
+    stored_type = "struct<doc_id: bigint, content: bigint>"
+    return F.struct("doc_id", content).cast(stored_type).alias("identity")
