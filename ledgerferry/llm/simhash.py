@@ -6,15 +6,13 @@ a tree of its own. Only fingerprints and ids are shuffled until documents are dr
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerferry.llm.batches import per_worker, text_udf
+from ledgerferry.llm.batches import per_worker, shingle_hashes, text_udf
 from ledgerferry.llm.components import MEMBERS, local_components, merge_components
 from ledgerferry.llm.vantage_trees import ShardTree, near_pairs
 from ledgerferry.operators.joins import join_lookup
@@ -22,13 +20,12 @@ from ledgerferry.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**16
 IDENTITY = "struct<lacks_id: boolean, doc_id: bigint, content: bigint>"
 
-SHARD_SIZE = 500_000
+SHARD_SIZE = 1_000_000
 # The sample only places the shards' boundaries. It has no say in which pairs are found.
-MAX_SAMPLE_SIZE = 500_000
+MAX_SAMPLE_SIZE = 100_000
 MAX_SAMPLE_SHARE = 0.1
 MIN_SAMPLE_PER_SHARD = 16
 
@@ -41,10 +38,7 @@ def simhash(text: str | Column = "text", shingle_words: int = SHINGLE_WORDS) ->
     """
 
     def fingerprint(text: bytes) -> int:
-        words = text.lower().split()
-        columns = [islice(words, first, None) for first in range(min(shingle_words, len(words)))]
-        shingles = map(b" ".join, zip(*columns, strict=False))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
+        hashes = shingle_hashes(text, shingle_words).astype(">u8")
         votes = np.zeros(64, np.int64)
         for first in range(0, len(hashes), SHINGLES_AT_ONCE):
             bits = np.unpackbits(hashes[first : first + SHINGLES_AT_ONCE].view(np.uint8))
