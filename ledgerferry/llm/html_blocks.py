@@ -19,6 +19,7 @@ UNSEEN_TAGS = set(
     """audio button canvas iframe noscript object script select style svg template textarea
     title video""".split()
 )
+SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 # Elements whose end tag may be left out before the next of their kind.
 SELF_ENDING_TAGS = {"a", "dd", "dt", "li", "td", "th", "tr"}
 
@@ -46,6 +47,11 @@ MARKS_BY_NAME = {
 }
 # Classes that describe the page's state or topic rather than the element.
 QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
+# Headings over reader comments, in English, German, French and Spanish.
+COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(reader )?(comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Python refuses a reference of thousands of digits. Eight are beyond Unicode just the same.
@@ -73,6 +79,7 @@ class _Element:
     n_blocks: int = 0
     n_plain_chars: float = 0
     has_headline: bool = False
+    has_comments: bool = False
     zone: str = UNMARKED
     container: int = 0
 
@@ -135,6 +142,8 @@ class _Page(HTMLParser):
             element.n_blocks += 1
             element.n_plain_chars += len(text) * (1 - link_density)
             element.has_headline |= element.tag == "h1"
+            if element.tag in SUBHEADINGS and COMMENTS_HEADING.fullmatch(text):
+                element.parent.has_comments = True
         self._pieces, self._n_link_chars = [], 0
 
 
@@ -149,7 +158,7 @@ def _mark(tag: str, attributes: dict[str, str]) -> str | None:
     if not attributes or tag in ("html", "body", "main", "h1"):
         return by_role
     # The id of a heading repeats its wording, so it says nothing about its purpose.
-    names = [attributes.get("class", ""), "" if re.fullmatch(r"h\d", tag) else attributes.get("id")]
+    names = [attributes.get("class"), None if tag in SUBHEADINGS else attributes.get("id")]
     parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", QUALIFIER.sub("", " ".join(filter(None, names))))
     words = {part.lower() for part in parts}
     by_name = next((mark for mark, known in MARKS_BY_NAME.items() if words & known), None)
@@ -157,45 +166,52 @@ def _mark(tag: str, attributes: dict[str, str]) -> str | None:
 
 
 def _assign_zones(elements: list[_Element]) -> None:
-    """Parents precede their children, so one pass sums upwards and one hands zones down."""
+    """Parents precede their children, so sums go up in reverse and zones come down in order."""
     root, *inner = elements
     for element in reversed(inner):
         element.parent.n_blocks += element.n_blocks
         element.parent.n_plain_chars += element.n_plain_chars
         element.parent.has_headline |= element.has_headline
-
     for number, element in enumerate(inner, start=1):
         element.container = number if element.n_blocks > 1 else element.parent.container
-        wraps_the_page = element.has_headline and 2 * element.n_plain_chars > root.n_plain_chars
-        if element.mark == "likely furniture":
-            element.mark = None if wraps_the_page else "furniture"
-        is_furniture = element.mark in ("furniture", "header")
-        element.zone = SURROUNDINGS if is_furniture else element.parent.zone
-
-    if article := _marked_article(root, inner):
-        root.zone = SURROUNDINGS
-        lacks_headline = not any(element.has_headline for element in article)
-        may_hold_headline = {root} if lacks_headline else set()
-        for element in inner:
-            parent, is_open = element.parent, element.zone == UNMARKED
-            is_own_header = element.mark == "header" and parent.zone == ARTICLE
-            if is_own_header or (parent in may_hold_headline and (is_open or not element.mark)):
-                may_hold_headline.add(element)
-            if element in article or (element.tag == "h1" and element in may_hold_headline):
-                element.zone = ARTICLE
-            elif is_open:
-                element.zone = parent.zone
-
-
-def _marked_article(root: _Element, inner: list[_Element]) -> set[_Element]:
-    """The elements with the most telling mark, if they hold the headline or much of the text."""
-    outermost_furniture = [e for e in inner if (e.parent.zone, e.zone) == (UNMARKED, SURROUNDINGS)]
-    n_open_chars = root.n_plain_chars - sum(e.n_plain_chars for e in outermost_furniture)
+        element.zone = SURROUNDINGS if _is_furniture(element, root) else element.parent.zone
+
+    furniture = [e for e in inner if (e.parent.zone, e.zone) == (UNMARKED, SURROUNDINGS)]
+    much_text = (root.n_plain_chars - sum(element.n_plain_chars for element in furniture)) / 3
+    candidates = [element for element in inner if element.zone == UNMARKED]
     for mark in ("article", "main", "likely article"):
-        marked = {e for e in inner if e.mark == mark and e.zone == UNMARKED}
-        if any(
-            (e.has_headline and e.n_blocks > 1) or 3 * e.n_plain_chars > n_open_chars
-            for e in marked
-        ):
-            return marked
-    return set()
+        marked = {element for element in candidates if element.mark == mark}
+        if any((e.has_headline and e.n_blocks > 1) or e.n_plain_chars > much_text for e in marked):
+            _narrow(elements, marked, ARTICLE)
+            return
+    # Without such marks, the rules only judge the innermost element with headline and much text.
+    headed = {e for e in candidates if e.has_headline and e.n_blocks > 1}
+    if with_body := {element for element in headed if element.n_plain_chars > much_text}:
+        _narrow(elements, with_body - {element.parent for element in with_body}, UNMARKED)
+
+
+def _is_furniture(element: _Element, root: _Element) -> bool:
+    """A mere likelihood does not count against what wraps the headline and most of the text."""
+    if element.mark == "likely furniture":
+        return not (element.has_headline and 2 * element.n_plain_chars > root.n_plain_chars)
+    is_comments = element.has_comments and root.has_headline and not element.has_headline
+    return element.mark in ("furniture", "header") or (is_comments and not element.mark)
+
+
+def _narrow(elements: list[_Element], chosen: set[_Element], zone: str) -> None:
+    """Give the chosen elements the zone, and make all others surroundings, except the headline.
+
+    That may lie in a header of the chosen elements, or outside them if they have none.
+    """
+    root, *inner = elements
+    root.zone = SURROUNDINGS
+    may_hold_headline = set() if any(element.has_headline for element in chosen) else {root}
+    for element in inner:
+        parent, is_open = element.parent, element.zone == UNMARKED
+        is_own_header = element.mark == "header" and parent.zone == zone
+        if is_own_header or (parent in may_hold_headline and (is_open or not element.mark)):
+            may_hold_headline.add(element)
+        if element in chosen or (element.tag == "h1" and element in may_hold_headline):
+            element.zone = zone
+        elif is_open:
+            element.zone = parent.zone

@@ -46,6 +46,14 @@ PAGES = {
         f"<div>{CHATTER}</div><h1>Flood</h1><main><p>{FIRST}<p>a | b | c</main><div>{CHATTER}",
         f"Flood {FIRST} a | b | c",
     ),
+    "unmarked prose beside the headline's container": (
+        f"<div><h1>Flood</h1><p>{FIRST}<p>{SECOND}</div><div><p>{CHATTER}</div>",
+        f"Flood {FIRST} {SECOND}",
+    ),
+    "comments that only their heading gives away": (
+        f"<main><h1>Flood</h1><p>{FIRST}<div><h3>3 Comments</h3><p>{CHATTER * 9}</div></main>",
+        f"Flood {FIRST}",
+    ),
     "wrappers that only sound like furniture": (
         f"""<body class=sidebar-left><form><div class="page sidebar-layout"><h1>Flood</h1>
         <p>{FIRST}<h2 id=comments-by-the-mayor>Mayor</h2><p>{SECOND}
