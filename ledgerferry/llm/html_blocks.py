@@ -62,7 +62,8 @@ def split_blocks(html: str) -> list[tuple]:
     """The page's non-empty blocks in order, as `BLOCKS` describes them."""
     page = _Page()
     page.feed(LONG_NUMBER.sub(r"&#\1", html.removeprefix(BYTE_ORDER_MARK)))
-    page.close()
+    # One more tag flushes the last text. `close` would take quadratic time over unended tags.
+    page.feed("<br>")
     page.end_block()
     _assign_zones(page.elements)
     return [

@@ -80,6 +80,8 @@ PAGES = {
     ),
     "an anchor that is no link and never ends": (f"<a name=top><p>{FIRST}", FIRST),
     "endless references": (f"\ufeff<main>&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
+    "tags that never end": ("<main>one &amp two" + " <a" * 50_000, "one & two"),
+    "a page that is cut off": ("<main>one <!-- <p>two", "one"),
     "deep nesting": ("<div>" * 20_000 + FIRST, FIRST),
     "many blocks": ("<article>" + "<p>x" * 30_000, " ".join("x" * 30_000)),
     "plain text": (FIRST, FIRST),
