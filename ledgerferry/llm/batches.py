@@ -1,4 +1,4 @@
-"""What the operators share inside tasks: bounded slices of texts, words, and worker state."""
+"""What the operators share: bounded slices of texts, words, hashes and worker state."""
 
 from collections.abc import Callable, Iterator
 from itertools import islice, pairwise, repeat
@@ -24,6 +24,11 @@ def whole_text(text: str | Column = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def hash_fraction(value: str | Column) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever a task is retried."""
+    return F.pmod(F.xxhash64(value), F.lit(2**52)) / 2**52
+
+
 def cut_by_size(sizes: pa.Array | np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to less than `limit` plus their last one."""
     sizes = np.asarray(sizes, np.int64)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerferry.llm.batches import per_worker, shingle_hashes, text_udf
+from ledgerferry.llm.batches import hash_fraction, per_worker, shingle_hashes, text_udf
 from ledgerferry.llm.components import MEMBERS, local_components, merge_components
 from ledgerferry.llm.vantage_trees import ShardTree, near_pairs
 from ledgerferry.operators.joins import join_lookup
@@ -120,7 +120,7 @@ def _shards(nodes: DataFrame, max_distance: int) -> GroupedData:
     spark, nodes = nodes.sparkSession, nodes.select("node")
     n_nodes = max(nodes.count(), 1)
     share = min(MAX_SAMPLE_SHARE, MAX_SAMPLE_SIZE / n_nodes)
-    sample = nodes.filter(F.pmod(F.xxhash64("node"), F.lit(2**40)) < share * 2**40).toArrow()
+    sample = nodes.filter(hash_fraction("node") < share).toArrow()
     shard_size = min(SHARD_SIZE, n_nodes / (2 * spark.sparkContext.defaultParallelism))
     leaf_size = max(share * shard_size, MIN_SAMPLE_PER_SHARD)
     fitted = ShardTree.fit(sample["node"].to_numpy(), leaf_size, max_distance)

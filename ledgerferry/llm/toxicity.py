@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerferry.llm.batches import (
     concat_lists,
+    hash_fraction,
     map_words,
     per_worker,
     shingle_hashes,
@@ -141,13 +142,11 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    picked = (
-        known.groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    merged = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    covered = materialize(merged.join(docs.select("doc_id").distinct(), "doc_id"))
+    # Thinned first, the last step of the limit sees about twice the limit, whatever the input.
+    draw, share = hash_fraction("doc_id"), 2 * max_examples / max(covered.count(), 1)
+    picked = covered.filter(draw < share).orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     return (
         texts.groupBy(whole_text().alias("text"))
