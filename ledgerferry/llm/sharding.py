@@ -30,8 +30,8 @@ def assign_shards(
     """The input's columns with `curve_index`, `shard` and `slot`, which replace any so called.
 
     Each dimension, of any ordered type, is cut into up to `2**cell_bits` cells of about equal row
-    counts; nulls go into the first. Rows are sorted by the cells' place on the curve, then by
-    `doc_id` and a hash of the text, and cut into runs whose counts differ by one at most. A full
+    counts; nulls go into the first. Rows are sorted by the cells' place on the curve, then by a
+    hash of `doc_id` and text, and cut into runs whose counts differ by one at most. A full
     cell may span shards. `slot` counts a shard's rows from 0. Every row gets a slot of its own,
     repeated or not and whatever its text. With fewer rows than shards, some shards stay empty.
     """
@@ -42,7 +42,7 @@ def assign_shards(
     keyed = docs.select(
         F.struct("*").alias("row"),
         hilbert_index(list(cells.values()), cell_bits).alias("curve_index"),
-        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("tie_break"),
+        F.xxhash64("doc_id", "text").alias("tie_break"),
     )
     numbered, n_rows = _in_curve_order(keyed)
     placed = numbered.withColumn("shard", F.expr(f"position * {n_shards} div {max(n_rows, 1)}"))
@@ -148,7 +148,7 @@ def _in_curve_order(keyed: DataFrame) -> tuple[DataFrame, int]:
         found = first_keys.searchsorted(np.rec.fromarrays(key), side="right") - 1
         return pa.StructArray.from_arrays([found, first_positions[found]], ["range", "first"])
 
-    within_range = Window.partitionBy("range").orderBy(*KEY, F.xxhash64("row.text"))
+    within_range = Window.partitionBy("range").orderBy(*KEY)
     return (
         keyed.withColumn("place", locate(*KEY))
         .select("row", *KEY, "place.*")
