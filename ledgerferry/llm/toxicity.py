@@ -11,38 +11,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerferry.llm.batches import (
-    concat_lists,
-    hash_fraction,
-    map_words,
-    per_worker,
-    shingle_hashes,
-    text_slices,
-    text_udf,
-    whole_text,
-)
+from ledgerferry.llm.batches import map_words, per_worker, text_slices, text_udf, whole_text
 from ledgerferry.llm.block_max import BlockMaxIndex, SparseRows
-from ledgerferry.sources.scratch import materialize
+from ledgerferry.llm.labelled_examples import pick_examples
+from ledgerferry.llm.term_vectors import (
+    ANY_WORD,
+    count_ids,
+    inverse_document_frequencies,
+    split_terms,
+    term_counts,
+    term_ids,
+    unit_vectors,
+    weighted_counts,
+)
 
 THRESHOLD = 0.3
-# The first letters of a word are a term too, which covers endings that no example has.
-STEM_LETTERS = 4
-# The stem without letters, which every word has. It is term 0 of every model.
-ANY_WORD = "*"
 # A G statistic that chance reaches for about one term in 2,000.
 MIN_SIGNIFICANCE = 11.0
 MIN_ODDS_RATIO = 10.0
 # The weight of a neighbour that is always there and votes clean, so far examples decide little.
 ABSTENTION = 0.5
 N_FOLDS = 5
-# Examples are near copies if they agree in any of these bands of MinHashes over word shingles.
-SHINGLE_WORDS, N_BANDS, HASHES_PER_BAND = 5, 12, 3
-# Slope and intercept of the calibration curve when there is nothing to fit it on.
-PRIOR_CURVE = (8.0, -4.0)
+# The calibration's weights for the parts of a `_ballot`, when there is nothing to fit them on.
+PRIOR_CURVE = (-4.0, 8.0, 0.0)
+EMPTY_BALLOT = (1.0, 0.0, 0.0)
+# About the share of telling terms in a toxic text. It only centres the calibration.
+USUAL_DENSITY = 0.02
+# Clean words beyond about this many dilute a toxic passage no further.
+PASSAGE_WORDS = 1_000
 
 VERDICT = "score double, evidence array<struct<doc_id: bigint, toxic: boolean, cosine: double>>"
 
@@ -74,9 +73,9 @@ def fit_toxicity(
     text are one example, toxic if any is, and so are near copies with one label. The calibration
     is cross-fitted: each example is voted on by other folds, over the terms that they would choose.
     """
-    examples = _without_near_copies(materialize(_examples(docs, labels, max_examples)))
+    examples = pick_examples(docs, labels, max_examples)
     terms = _candidate_terms(examples, max_terms)
-    idf = _inverse_document_frequencies(docs, terms)
+    idf = inverse_document_frequencies(docs, terms)
     doc_ids, toxic, counts = _collect_examples(examples, terms)
 
     def idf_of_telling_terms(seen: np.ndarray) -> np.ndarray:
@@ -87,17 +86,16 @@ def fit_toxicity(
         significance = _significance(*hits, (seen & toxic).sum(), (seen & ~toxic).sum())
         return idf * np.append(True, significance[1:] >= MIN_SIGNIFICANCE)
 
-    votes = np.zeros(len(toxic))
+    ballots = np.tile(EMPTY_BALLOT, (len(toxic), 1))
     for fold in range(N_FOLDS):
         seen = np.arange(len(toxic)) % N_FOLDS != fold
-        vectors = _unit_vectors(counts, idf_of_telling_terms(seen))
-        index = BlockMaxIndex(vectors.where(seen[vectors.rows]), len(terms))
-        for row, *vector in vectors.where(~seen[vectors.rows]).by_row():
-            nearest, cosines = index.nearest(*vector, n_neighbours)
-            votes[row] = _vote(toxic[nearest], cosines)
+        weights, voted_on = idf_of_telling_terms(seen), counts.where(~seen[counts.rows])
+        index = BlockMaxIndex(unit_vectors(counts.where(seen[counts.rows]), weights), len(terms))
+        for row, nearest, cosines, density in _search(index, voted_on, weights, n_neighbours):
+            ballots[row] = _ballot(toxic[nearest], cosines, density)
 
     weights = idf_of_telling_terms(np.ones(len(toxic), bool))
-    vectors, curve = _unit_vectors(counts, weights), _fit_curve(votes, toxic)
+    vectors, curve = unit_vectors(counts, weights), _fit_curve(ballots, toxic)
     return ToxicityModel(terms, weights, vectors, doc_ids, toxic, n_neighbours, curve)
 
 
@@ -130,64 +128,25 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
 
     def judge(texts: pa.Array) -> list[tuple]:
         index, doc_ids, toxic = indexed()
-        verdicts = [(_probability(curve, 0.0), [])] * len(texts)
-        for row, *vector in _unit_vectors(_count(_term_ids(texts, terms)), idf).by_row():
-            nearest, cosines = index.nearest(*vector, n_neighbours)
-            evidence = zip(doc_ids[nearest], toxic[nearest], cosines, strict=True)
-            verdicts[row] = _probability(curve, _vote(toxic[nearest], cosines)), list(evidence)
+        verdicts = [(_probability(curve, EMPTY_BALLOT), [])] * len(texts)
+        counts = count_ids(term_ids(texts, terms))
+        for row, nearest, cosines, density in _search(index, counts, idf, n_neighbours):
+            score = _probability(curve, _ballot(toxic[nearest], cosines, density))
+            verdicts[row] = score, list(zip(doc_ids[nearest], toxic[nearest], cosines, strict=True))
         return verdicts
 
     return text_udf(judge, VERDICT)(whole_text())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    merged = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    covered = materialize(merged.join(docs.select("doc_id").distinct(), "doc_id"))
-    # Thinned first, the last step of the limit sees about twice the limit, whatever the input.
-    draw, share = hash_fraction("doc_id"), 2 * max_examples / max(covered.count(), 1)
-    picked = covered.filter(draw < share).orderBy(draw, "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    return (
-        texts.groupBy(whole_text().alias("text"))
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .withColumn("hash", F.xxhash64("text"))
-    )
-
-
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """A mass of near copies of one toxic text would make all its words look telling."""
-    factors = np.random.default_rng(0).integers(2**63, size=N_BANDS * HASHES_PER_BAND) | 1
-
-    def bands(text: bytes) -> np.ndarray:
-        hashes = shingle_hashes(text, SHINGLE_WORDS).view(np.int64)
-        least = [(hashes * factor).min(initial=2**63 - 1) for factor in factors]
-        return np.bitwise_xor.reduce(np.reshape(least, (N_BANDS, -1)), axis=1)
-
-    banded = text_udf(lambda texts: list(map(bands, texts.to_pylist())), "array<bigint>")
-    # Those that come first in all their bands stay: one row per picked id at most.
-    kept = (
-        examples.select("*", F.posexplode(banded(F.encode("text", "UTF-8"))).alias("band", "key"))
-        .groupBy("toxic", "band", "key")
-        .agg(F.min("hash").alias("hash"), F.min_by("doc_id", "hash").alias("doc_id"))
-        .groupBy("doc_id", "hash")
-        .count()
-        .filter(F.col("count") == N_BANDS)
-        .groupBy("doc_id")
-        .agg(F.min("hash").alias("hash"))
-    )
-    return examples.join(F.broadcast(materialize(kept)), "hash", "left_semi")
-
-
 def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that come close to telling, so that each fold can choose among them."""
     totals = dict(examples.groupBy("toxic").count().collect())
 
     def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[run] for batch in batches for run in text_slices(batch["text"], 2**21)):
-            found = map_words(part["text"], _terms)
+            found = map_words(part["text"], split_terms)
             coded = found.values.dictionary_encode()
-            counts = _count(pa.ListArray.from_arrays(found.offsets, coded.indices))
+            counts = count_ids(pa.ListArray.from_arrays(found.offsets, coded.indices))
             toxic = np.asarray(part["toxic"])[counts.rows]
             hits = [np.bincount(counts.terms, side).astype(np.int64) for side in (toxic, ~toxic)]
             yield pa.record_batch([coded.dictionary, *hits], ["term", "toxic", "clean"])
@@ -207,20 +166,11 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     return pa.array([ANY_WORD, *(term for term, value in best if value >= MIN_SIGNIFICANCE)])
 
 
-def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    # Every document also gets the id after the last term's, whose count is the corpus size.
-    term_ids = F.array_append(_term_counts(terms)["term"], len(terms))
-    present, frequencies = docs.select(F.explode(term_ids).alias("term")), np.zeros(len(terms) + 1)
-    for term, count in present.groupBy("term").count().collect():
-        frequencies[term] = count
-    return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
-
-
 def _collect_examples(
     examples: DataFrame, terms: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, SparseRows]:
     """The ids, labels and term counts of the examples, in the order of their texts' hashes."""
-    counted = _term_counts(terms).alias("counts")
+    counted = term_counts(terms).alias("counts")
     table = examples.select("hash", "doc_id", "toxic", counted).toArrow().sort_by("hash")
     lists = table["counts"].combine_chunks()
     entries = lists.value_parent_indices(), *lists.flatten().flatten()
@@ -228,55 +178,11 @@ def _collect_examples(
     return table["doc_id"].to_numpy(), table["toxic"].to_numpy(), counts
 
 
-def _term_counts(terms: pa.Array) -> Column:
-    def count_terms(texts: pa.Array) -> pa.ListArray:
-        counts = _count(_term_ids(texts, terms))
-        entries = pa.StructArray.from_arrays([counts.terms, counts.values], ["term", "n"])
-        return pa.ListArray.from_arrays(counts.rows.searchsorted(range(len(texts) + 1)), entries)
-
-    return text_udf(count_terms, "array<struct<term: int, n: int>>")(whole_text())
-
-
-def _terms(texts: pa.Array) -> pa.ListArray:
-    """Three terms for each run of letters and digits: itself in lower case, its stem, any word."""
-    split = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.string())), r"[^\pL\pM\pN]+")
-    words = _filter_lists(split, split.values, pc.not_equal(split.values, ""))
-    stems = pc.utf8_slice_codeunits(words.values, 0, STEM_LETTERS)
-    marked_stems = pc.binary_join_element_wise(stems, ANY_WORD, "")
-    terms = pa.concat_arrays([words.values, marked_stems, pa.repeat(ANY_WORD, len(stems))])
-    in_turns = np.arange(len(terms)).reshape(3, -1).T.ravel()
-    return pa.ListArray.from_arrays(3 * words.offsets.to_numpy(), terms.take(in_turns))
-
-
-def _term_ids(texts: pa.Array, terms: pa.Array) -> pa.ListArray:
-    """Per text, the position in `terms` of each occurrence of one of them."""
-
-    def known(words: pa.Array) -> pa.ListArray:
-        found = _terms(words)
-        ids = pc.index_in(found.values, terms)
-        return _filter_lists(found, ids, ids.is_valid())
-
-    return map_words(texts, known)
-
-
-def _filter_lists(lists: pa.ListArray, values: pa.Array, kept: pa.BooleanArray) -> pa.ListArray:
-    """`values` in the shape of `lists`, without those that are not kept."""
-    offsets = np.append(0, np.cumsum(np.asarray(kept)))
-    return concat_lists(lists, pa.ListArray.from_arrays(offsets, values.filter(kept)))
-
-
-def _count(ids: pa.ListArray) -> SparseRows:
-    pairs = ids.value_parent_indices().to_numpy() << 32 | ids.values.to_numpy()
-    pairs, counts = np.unique(pairs, return_counts=True)
-    return SparseRows(*np.divmod(pairs, 1 << 32), counts)
-
-
-def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """A text without any telling term gets no vector."""
-    counts = counts.where(idf[counts.terms] > 0)
-    rows, terms, frequencies = counts.where(np.isin(counts.rows, counts.rows[counts.terms > 0]))
-    weights = (1 + np.log(frequencies)) * idf[terms]
-    return SparseRows(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+def _search(index: BlockMaxIndex, counts: SparseRows, idf: np.ndarray, k: int) -> Iterator[tuple]:
+    """Each row with a vector, its nearest examples, their cosines, and its terms' density."""
+    vectors, frequencies = unit_vectors(counts, idf).by_row(), weighted_counts(counts, idf).by_row()
+    for (row, terms, values), (_, _, (n_words, *hits)) in zip(vectors, frequencies, strict=True):
+        yield row, *index.nearest(terms, values, k), sum(hits) * (1 / n_words + 1 / PASSAGE_WORDS)
 
 
 def _significance(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
@@ -291,22 +197,24 @@ def _significance(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: i
     return 2 * (cells - x_log_x(hits, n - hits, n_toxic, n_clean)) * is_strong
 
 
-def _vote(toxic: np.ndarray, cosines: np.ndarray) -> float:
+def _ballot(toxic: np.ndarray, cosines: np.ndarray, density: float) -> tuple[float, float, float]:
+    """A constant, the weighted vote, and what lets a vote on a stray word or two count less."""
     weights = cosines**2
-    return weights[toxic].sum() / (weights.sum() + ABSTENTION)
+    vote = weights[toxic].sum() / (weights.sum() + ABSTENTION)
+    return 1.0, vote, vote * np.log(density / USUAL_DENSITY)
 
 
-def _probability(curve: np.ndarray, votes: np.ndarray | float) -> np.ndarray | float:
-    return 1 / (1 + np.exp(-(curve[0] * votes + curve[1])))
+def _probability(curve: np.ndarray, ballots: np.ndarray | tuple) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-np.dot(ballots, curve)))
 
 
-def _fit_curve(votes: np.ndarray, toxic: np.ndarray, pull_to_prior: float = 0.1) -> np.ndarray:
-    """Logistic regression of the label on the vote, by damped Newton steps."""
-    design, curve = np.column_stack([votes, np.ones(len(votes))]), np.array(PRIOR_CURVE)
+def _fit_curve(ballots: np.ndarray, toxic: np.ndarray, pull_to_prior: float = 0.1) -> np.ndarray:
+    """Logistic regression of the label on the ballot, by damped Newton steps."""
+    curve = np.array(PRIOR_CURVE)
     for _ in range(100):
-        fitted = _probability(curve, votes)
-        gradient = design.T @ (fitted - toxic) + pull_to_prior * (curve - PRIOR_CURVE)
-        curvature = (design.T * fitted * (1 - fitted)) @ design + pull_to_prior * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
+        fitted = _probability(curve, ballots)
+        gradient = ballots.T @ (fitted - toxic) + pull_to_prior * (curve - PRIOR_CURVE)
+        curvature = (ballots.T * fitted * (1 - fitted)) @ ballots
+        step = np.linalg.solve(curvature + pull_to_prior * np.eye(len(curve)), gradient)
         curve -= step / max(1.0, np.abs(step).max())
     return curve
