@@ -44,7 +44,7 @@ def remove_shared_lines(
 
     A null text stays null, and like an empty one has no lines. A text that loses all its lines
     becomes empty. Rows without a site count as one site together. No row is dropped or merged,
-    whatever its id, and an empty table stays empty.
+    whatever its id, and an empty table stays empty. Texts may have any number of lines.
     """
     occurrences = materialize(_occurrences(docs, site))
     shared = materialize(_shared(occurrences, min_sites, sketch_bits).select("line_hash"))

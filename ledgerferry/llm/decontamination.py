@@ -51,7 +51,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
 
     Null and empty texts have no words, on either side. An item without id marks words but is
     not listed, and rows with one id are one item. Repeated documents each get their row, and
-    with an empty benchmark all are clean.
+    with an empty benchmark all are clean. Long texts are scanned to their end, an empty table
+    gives no rows, and other columns are ignored whatever their names.
     """
     n_hit = F.aggregate(
         "found.passages", F.lit(0).cast("bigint"), lambda total, run: total + run["n_words"]

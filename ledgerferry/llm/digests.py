@@ -57,7 +57,11 @@ def fit_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def fingerprint_documents(docs: DataFrame, rarity: np.ndarray | None = None) -> DataFrame:
-    """Per row: `doc_id` and the `digest` of its text as `fingerprint`. No rows give no rows."""
+    """Per row: `doc_id` and the `digest` of its text as `fingerprint`.
+
+    Repeated rows and rows without id each get theirs, and a long text gets a long chain. An empty
+    table gives no rows, and other columns are ignored whatever their names.
+    """
     rarity = fit_rarity(docs) if rarity is None else rarity
     return docs.select("doc_id", digest("text", rarity).alias("fingerprint"))
 

@@ -45,7 +45,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     A source's `taken` tokens add up to its rounded target if the knapsack finds documents that
     do, and else to the nearest sum. A null source is a source of its own. Null and empty texts
     have size 0 and are only repeated with their whole source. Documents are never cut. Repeated
-    rows count separately and may differ by one copy. An empty table gives no rows.
+    rows count separately and may differ by one copy. Among equal sizes, a hash of seed and id
+    decides. An empty table gives no rows. Other columns only tell rows apart, whatever their names.
     """
     planned = _plan(docs, weights, **options)
     rows = planned.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))

@@ -33,7 +33,8 @@ def assign_shards(
     counts; nulls go into the first. Rows are sorted by the cells' place on the curve, then by a
     hash of `doc_id` and text, and cut into runs whose counts differ by one at most. A full
     cell may span shards. `slot` counts a shard's rows from 0. Every row gets a slot of its own,
-    repeated or not and whatever its text. With fewer rows than shards, some shards stay empty.
+    repeated or not and whatever its text. With fewer rows than shards, some shards stay empty, and
+    an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

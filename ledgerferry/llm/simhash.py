@@ -59,7 +59,8 @@ def group_near_duplicates(
     Fingerprints that differ in at most `max_distance` bits are linked, and links are followed
     any number of times. Null and empty texts have fingerprint 0 and are linked like any other.
     Only texts make links, so rows with the same id may be in different groups. A row without id
-    takes its group's id, which is null if no member has one. An empty table gives no rows.
+    takes its group's id, which is null if no member has one. Long texts are hashed whole, and a
+    tied bit is 0. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("node")))
     groups = materialize(_groups(prints, F.col("doc_id"), max_distance))

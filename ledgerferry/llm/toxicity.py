@@ -105,7 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The evidence lists the nearest examples, best first; their texts' hashes settle ties. Only
     the whole text decides, so repeated rows score alike. A null or empty text, like any
     without a telling term, has no evidence and about the share of toxic texts among such examples
-    as its score. Without any examples that is 0.018. An empty table gives no rows.
+    as its score. Without any examples that is 0.018. An empty table gives no rows, and other
+    columns are ignored whatever their names.
     """
     scored = docs.select("doc_id", _verdict(docs, model).alias("verdict"))
     return scored.select("doc_id", "verdict.*")
