@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
-which also holds the `labels` and the `benchmark`. All but the last return documents.
+which also holds the `labels` and the `benchmark`. All but the last return documents, with
+whatever further columns they came with. Texts are read whole, and an empty table stays empty.
 """
 
 import argparse
@@ -17,23 +18,32 @@ TOKEN_FOLDER_SETTING = "spark.ledgerferry.corpus.output"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples mark as toxic."""
+    """Drop the documents that their nearest labelled examples mark as toxic.
+
+    Only the text decides. A null or empty one scores like a text without any toxic term.
+    """
     model = toxicity.fit_toxicity(docs, recipe.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked."""
+    """Of each group whose SimHashes are linked, keep one row: that with the least id, null last.
+
+    Repeated rows are such a group, and so are all texts without words, null ones included.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of a benchmark item."""
+    """Drop every row that repeats a passage of a benchmark item. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, TableFolder(spark, sf_dir)["benchmark"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Repeats keep their id."""
+    """Repeat or leave out documents until each source has its share. Repeats keep their id.
+
+    A null source is a source too. A text without words comes as often as its whole source does.
+    """
     return mixing.mix_sources(docs, mixing.repeating_weights(docs, recipe.SOURCE_WEIGHTS))
 
 
