@@ -179,6 +179,7 @@ class TokenFiles:
 def _chunks(batch: pa.RecordBatch, encoder: TextEncoder, layout: PlaneLayout) -> Iterator[dict]:
     for texts in text_slices(batch["text"], ENCODED_SLICE_BYTES):
         doc_ids, id_lists = batch["doc_id"][texts], encoder.encode(batch["text"][texts])
+        pa.default_memory_pool().release_unused()
         lengths = id_lists.value_lengths()
         for run in cut_by_size(lengths, BLOCKS_PER_CHUNK * layout.block_ids):
             ids = id_lists[run].flatten().to_numpy()
