@@ -90,7 +90,8 @@ def write_token_files(
 
     A null or empty text is the end id alone, and a long one spans as many blocks as it needs.
     Every row is written: rows with the same id follow each other in an order that their texts
-    fix, and rows without an id come last. An empty table gives a folder without chunks.
+    fix, and rows without an id come last. An empty table gives a folder without chunks. Other
+    columns are ignored whatever their names.
     """
     spark = docs.sparkSession
     layout = PlaneLayout(vocabulary.id_bytes(), plane_bits, block_ids)
