@@ -9,28 +9,40 @@ from pyspark.sql import functions as F
 from ledgerferry.llm.batches import concat_lists, map_words, text_udf, whole_text
 from ledgerferry.llm.block_max import SparseRows
 
-# The first letters of a word are a term too, which covers endings that no example has.
-STEM_LETTERS = 4
+# A word's first letters are terms too. They pool its forms, and cover those that no example has.
+STEM_LETTERS = range(3, 9)
 # The stem without letters, which every word has. It is the first of every list of terms.
 ANY_WORD = "*"
 
 
-def split_terms(texts: pa.Array) -> pa.ListArray:
-    """Three terms for each run of letters and digits: itself in lower case, its stem, any word."""
+def split_terms(texts: pa.Array, beginnings: pa.Array | None = None) -> pa.ListArray:
+    """For each run of letters and digits: `ANY_WORD`, the run in lower case, and its stems.
+
+    Given `beginnings`, as long as the shortest stem, all other words give only `ANY_WORD`.
+    """
     split = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.string())), r"[^\pL\pM\pN]+")
     words = _filter_lists(split, split.values, pc.not_equal(split.values, ""))
-    stems = pc.utf8_slice_codeunits(words.values, 0, STEM_LETTERS)
-    marked_stems = pc.binary_join_element_wise(stems, ANY_WORD, "")
-    terms = pa.concat_arrays([words.values, marked_stems, pa.repeat(ANY_WORD, len(stems))])
-    in_turns = np.arange(len(terms)).reshape(3, -1).T.ravel()
-    return pa.ListArray.from_arrays(3 * words.offsets.to_numpy(), terms.take(in_turns))
+    owners, terms = [words.value_parent_indices()], [pa.repeat(ANY_WORD, len(words.values))]
+    if beginnings is not None:
+        words = _filter_lists(words, words.values, pc.is_in(_beginning(words.values), beginnings))
+    owners.append(words.value_parent_indices())
+    terms.append(words.values)
+    for n_letters in STEM_LETTERS:
+        is_long_enough = pc.greater_equal(pc.utf8_length(words.values), n_letters)
+        words = _filter_lists(words, words.values, is_long_enough)
+        owners.append(words.value_parent_indices())
+        terms.append(pc.binary_join_element_wise(_beginning(words.values, n_letters), ANY_WORD, ""))
+    owners = np.concatenate(owners)
+    by_text = np.argsort(owners, kind="stable")
+    offsets = owners[by_text].searchsorted(np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(terms).take(by_text))
 
 
 def term_ids(texts: pa.Array, terms: pa.Array) -> pa.ListArray:
     """Per text, the position in `terms` of each occurrence of one of them."""
 
     def known(words: pa.Array) -> pa.ListArray:
-        found = split_terms(words)
+        found = split_terms(words, _beginning(terms))
         ids = pc.index_in(found.values, terms)
         return _filter_lists(found, ids, ids.is_valid())
 
@@ -65,19 +77,24 @@ def inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray
     return np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
 
 
-def weighted_counts(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """The counts of terms with a weight, in the rows that have any besides `ANY_WORD`."""
-    counts = counts.where(idf[counts.terms] > 0)
-    return counts.where(np.isin(counts.rows, counts.rows[counts.terms > 0]))
+def over_terms(counts: SparseRows, kept: np.ndarray) -> SparseRows:
+    """The counts of the `kept` terms, numbered anew, in the rows with any besides `ANY_WORD`."""
+    counts = counts.where(np.isin(counts.terms, kept))
+    counts = counts.where(np.isin(counts.rows, counts.rows[counts.terms > 0]))
+    return counts._replace(terms=kept.searchsorted(counts.terms))
 
 
 def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Logarithmic term frequencies times `idf`, with each row scaled to length 1."""
-    rows, terms, frequencies = weighted_counts(counts, idf)
+    rows, terms, frequencies = counts
     weights = (1 + np.log(frequencies)) * idf[terms]
     return SparseRows(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
+def _beginning(words: pa.Array, n_letters: int = STEM_LETTERS[0]) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, n_letters)
+
+
 def _filter_lists(lists: pa.ListArray, values: pa.Array, kept: pa.BooleanArray) -> pa.ListArray:
     """`values` in the shape of `lists`, without those that are not kept."""
     offsets = np.append(0, np.cumsum(np.asarray(kept)))

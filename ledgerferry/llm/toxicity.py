@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, so over all words its nearest examples would merely share its
-topic. Vectors therefore span the terms that are significantly more common in toxic examples, and
-one term that stands for any word, so that they also tell how dense the others are. Inverse
-document frequencies are counted over the whole corpus.
+topic. Vectors therefore span the words and stems that are significantly more common in toxic
+examples, and one term that stands for any word, so that they also tell how dense the others are.
+Inverse document frequencies are counted over the whole corpus.
 """
 
 from collections.abc import Iterator
@@ -14,24 +14,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerferry.llm.batches import map_words, per_worker, text_slices, text_udf, whole_text
+from ledgerferry.llm.batches import per_worker, text_udf, whole_text
 from ledgerferry.llm.block_max import BlockMaxIndex, SparseRows
 from ledgerferry.llm.labelled_examples import pick_examples
+from ledgerferry.llm.telling_terms import candidate_terms, choose_terms
 from ledgerferry.llm.term_vectors import (
-    ANY_WORD,
     count_ids,
     inverse_document_frequencies,
-    split_terms,
+    over_terms,
     term_counts,
     term_ids,
     unit_vectors,
-    weighted_counts,
 )
 
 THRESHOLD = 0.3
-# A G statistic that chance reaches for about one term in 2,000.
-MIN_SIGNIFICANCE = 11.0
-MIN_ODDS_RATIO = 10.0
 # The weight of a neighbour that is always there and votes clean, so far examples decide little.
 ABSTENTION = 0.5
 N_FOLDS = 5
@@ -74,29 +70,24 @@ def fit_toxicity(
     is cross-fitted: each example is voted on by other folds, over the terms that they would choose.
     """
     examples = pick_examples(docs, labels, max_examples)
-    terms = _candidate_terms(examples, max_terms)
-    idf = inverse_document_frequencies(docs, terms)
-    doc_ids, toxic, counts = _collect_examples(examples, terms)
-
-    def idf_of_telling_terms(seen: np.ndarray) -> np.ndarray:
-        hits = [
-            np.bincount(counts.terms[among[counts.rows]], minlength=len(terms))
-            for among in (seen & toxic, seen & ~toxic)
-        ]
-        significance = _significance(*hits, (seen & toxic).sum(), (seen & ~toxic).sum())
-        return idf * np.append(True, significance[1:] >= MIN_SIGNIFICANCE)
+    candidates = candidate_terms(examples, max_terms, share_seen=1 - 1 / N_FOLDS)
+    idf = inverse_document_frequencies(docs, candidates)
+    doc_ids, toxic, counts = _collect_examples(examples, candidates)
 
     ballots = np.tile(EMPTY_BALLOT, (len(toxic), 1))
     for fold in range(N_FOLDS):
         seen = np.arange(len(toxic)) % N_FOLDS != fold
-        weights, voted_on = idf_of_telling_terms(seen), counts.where(~seen[counts.rows])
-        index = BlockMaxIndex(unit_vectors(counts.where(seen[counts.rows]), weights), len(terms))
-        for row, nearest, cosines, density in _search(index, voted_on, weights, n_neighbours):
+        chosen = choose_terms(candidates, counts, toxic, seen, max_terms)
+        known = over_terms(counts, chosen)
+        voters, voted_on = known.where(seen[known.rows]), known.where(~seen[known.rows])
+        index = BlockMaxIndex(unit_vectors(voters, idf[chosen]), len(chosen))
+        for row, nearest, cosines, density in _search(index, voted_on, idf[chosen], n_neighbours):
             ballots[row] = _ballot(toxic[nearest], cosines, density)
 
-    weights = idf_of_telling_terms(np.ones(len(toxic), bool))
-    vectors, curve = unit_vectors(counts, weights), _fit_curve(ballots, toxic)
-    return ToxicityModel(terms, weights, vectors, doc_ids, toxic, n_neighbours, curve)
+    chosen = choose_terms(candidates, counts, toxic, np.ones(len(toxic), bool), max_terms)
+    terms, curve = candidates.take(chosen), _fit_curve(ballots, toxic)
+    vectors = unit_vectors(over_terms(counts, chosen), idf[chosen])
+    return ToxicityModel(terms, idf[chosen], vectors, doc_ids, toxic, n_neighbours, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,7 +121,7 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     def judge(texts: pa.Array) -> list[tuple]:
         index, doc_ids, toxic = indexed()
         verdicts = [(_probability(curve, EMPTY_BALLOT), [])] * len(texts)
-        counts = count_ids(term_ids(texts, terms))
+        counts = over_terms(count_ids(term_ids(texts, terms)), np.arange(len(terms)))
         for row, nearest, cosines, density in _search(index, counts, idf, n_neighbours):
             score = _probability(curve, _ballot(toxic[nearest], cosines, density))
             verdicts[row] = score, list(zip(doc_ids[nearest], toxic[nearest], cosines, strict=True))
@@ -139,34 +130,6 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_udf(judge, VERDICT)(whole_text())
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that come close to telling, so that each fold can choose among them."""
-    totals = dict(examples.groupBy("toxic").count().collect())
-
-    def count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[run] for batch in batches for run in text_slices(batch["text"], 2**21)):
-            found = map_words(part["text"], split_terms)
-            coded = found.values.dictionary_encode()
-            counts = count_ids(pa.ListArray.from_arrays(found.offsets, coded.indices))
-            toxic = np.asarray(part["toxic"])[counts.rows]
-            hits = [np.bincount(counts.terms, side).astype(np.int64) for side in (toxic, ~toxic)]
-            yield pa.record_batch([coded.dictionary, *hits], ["term", "toxic", "clean"])
-
-    @F.arrow_udf("double")
-    def significance(toxic: pa.Array, clean: pa.Array) -> pa.Array:
-        hits = toxic.to_numpy(), clean.to_numpy() * (N_FOLDS - 1) // N_FOLDS
-        return pa.array(_significance(*hits, totals.get(True, 0), totals.get(False, 0)))
-
-    rated = (
-        examples.mapInArrow(count_examples, "term string, toxic bigint, clean bigint")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .select("term", significance("toxic", "clean").alias("significance"))
-    )
-    best = rated.orderBy(F.desc("significance"), "term").take(max_terms - 1)
-    return pa.array([ANY_WORD, *(term for term, value in best if value >= MIN_SIGNIFICANCE)])
-
-
 def _collect_examples(
     examples: DataFrame, terms: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, SparseRows]:
@@ -181,23 +144,11 @@ def _collect_examples(
 
 def _search(index: BlockMaxIndex, counts: SparseRows, idf: np.ndarray, k: int) -> Iterator[tuple]:
     """Each row with a vector, its nearest examples, their cosines, and its terms' density."""
-    vectors, frequencies = unit_vectors(counts, idf).by_row(), weighted_counts(counts, idf).by_row()
+    vectors, frequencies = unit_vectors(counts, idf).by_row(), counts.by_row()
     for (row, terms, values), (_, _, (n_words, *hits)) in zip(vectors, frequencies, strict=True):
         yield row, *index.nearest(terms, values, k), sum(hits) * (1 / n_words + 1 / PASSAGE_WORDS)
 
 
-def _significance(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """The G statistic of terms with these hits per class; 0 where they raise the odds little."""
-
-    def x_log_x(*counts) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1)) for count in counts)
-
-    hits, n = toxic + clean, n_toxic + n_clean
-    cells = x_log_x(toxic, clean, n_toxic - toxic, n_clean - clean, n)
-    is_strong = toxic * (n_clean - clean) > MIN_ODDS_RATIO * clean * (n_toxic - toxic)
-    return 2 * (cells - x_log_x(hits, n - hits, n_toxic, n_clean)) * is_strong
-
-
 def _ballot(toxic: np.ndarray, cosines: np.ndarray, density: float) -> tuple[float, float, float]:
     """A constant, the weighted vote, and what lets a vote on a stray word or two count less."""
     weights = cosines**2

@@ -47,6 +47,11 @@ def model(corpus, known):
     return fit_toxicity(corpus, known)
 
 
+def terms_for(word: str, model) -> set[str]:
+    stems = {word[:n_letters] + "*" for n_letters in range(3, 9)}
+    return {word, *stems} & set(model.terms.to_pylist())
+
+
 def sparse(matrix: np.ndarray) -> SparseRows:
     return SparseRows(*np.nonzero(matrix), matrix[matrix > 0])
 
@@ -80,7 +85,7 @@ def test_unlabelled_documents_are_told_apart(corpus, model):
 def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(corpus, model):
     def terms_of(text: str) -> Counter:
         words = re.findall(r"\w+", text.lower())
-        found = Counter(t for word in words for t in (word, word[:4] + "*") if t in vocabulary)
+        found = Counter(term for word in words for term in terms_for(word, model))
         return found and found + Counter({"*": len(words)})
 
     def unit_vector(counts: Counter) -> dict:
@@ -88,12 +93,11 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(corpus, model):
         weights = {term: (1 + math.log(n)) * idf[term] for term, n in counts.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    vocabulary = set(model.terms.filter(model.idf > 0).to_pylist())
     counts = [terms_of(text_of(number)) for number in range(N_DOCS)]
     frequencies = Counter(term for found in counts for term in found)
     frequencies["*"] = N_DOCS
     vectors = list(map(unit_vector, counts))
-    assert vocabulary >= set(INSULTS)
+    assert all(len(terms_for(insult, model)) == 1 for insult in INSULTS)
     for number, row in by_id(score_toxicity(corpus, model)).items():
         cosines = [
             sum(weight * example.get(term, 0) for term, weight in vectors[number].items())
@@ -123,7 +127,19 @@ def test_a_mass_of_toxic_near_copies_does_not_crowd_out_the_real_terms(spark, co
     copies = [(N_DOCS + n, rant.replace(f"rare{n} ", "edited "), "web") for n in range(300)]
     all_labels = known.union(labels(spark, [(doc_id, 1) for doc_id, _, _ in copies]))
     fitted = fit_toxicity(corpus.union(documents(spark, copies)), all_labels, max_terms=100)
-    assert len(fitted.doc_ids) == N_LABELLED + 1 and set(fitted.terms.to_pylist()) > set(INSULTS)
+    assert len(fitted.doc_ids) == N_LABELLED + 1
+    assert all(terms_for(insult, fitted) for insult in INSULTS)
+
+
+def test_an_insult_with_ever_new_endings_is_learned_by_its_stem(spark, known):
+    def text(number: int) -> str:
+        stem = "grumbol" if is_toxic(number) else "grumbe"
+        return f"{prose(number)} {stem}{number}a {stem}{number}b"
+
+    docs = numbered(spark, map(text, range(N_DOCS)))
+    fitted = fit_toxicity(docs, known)
+    assert fitted.terms.to_pylist() == ["*", "grumbol*"]
+    assert set(by_id(drop_toxic(docs, fitted))) == {n for n in range(N_DOCS) if not is_toxic(n)}
 
 
 def test_the_number_of_examples_and_terms_is_bounded(corpus, known):
