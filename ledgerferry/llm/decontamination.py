@@ -1,28 +1,27 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
 Texts are compared as words: runs of ASCII letters, digits and non-ASCII characters, with A-Z in
-lower case. The automaton holds every window of consecutive words of every question and answer,
+lower case. The automaton finds every window of consecutive words of every question and answer,
 and reads each document once. Its matches are mapped back to offsets in the original text.
 """
 
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerferry.llm.batches import per_worker, text_udf, whole_text
+from ledgerferry.llm.window_automaton import Window, WindowAutomaton
 from ledgerferry.operators.frames import union_all
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-# An automaton takes about 400 bytes of each worker's memory per byte of benchmark text.
-MAX_BENCHMARK_BYTES = 1_000_000
+# An automaton takes under 10 bytes of each worker's memory per byte of benchmark text.
+MAX_BENCHMARK_BYTES = 32_000_000
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 SEPARATORS = bytes(code for code in range(128) if not WORD.match(chr(code)))
@@ -114,49 +113,35 @@ def _portions(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> It
 
 
 def _scan(spark: SparkSession, items: Items, window_words: int, earlier_hits: Column) -> Column:
-    automaton = per_worker(spark, _build_automaton, items, window_words)
+    benchmark = per_worker(spark, _index_items, items, window_words)
 
     def scan(texts: pa.Array, earlier: pa.Array) -> list[tuple]:
         pairs = zip(texts.to_pylist(), earlier.to_pylist(), strict=True)
-        return [_scan_text(automaton(), text, hits) for text, hits in pairs]
+        return [_scan_text(*benchmark(), text, hits) for text, hits in pairs]
 
     scanner = text_udf(scan, f"struct<n_words: bigint, {HITS}>")
     return scanner(whole_text("row.text").cast("binary"), earlier_hits)
 
 
-def _build_automaton(items: Items, window_words: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item_id, text in items:
-        if words := text.translate(NORMAL_BYTES).split():
-            for first in range(max(len(words) - window_words, 0) + 1):
-                owners[_spaced(words[first : first + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+def _index_items(items: Items, window_words: int) -> tuple[WindowAutomaton, Items]:
+    return WindowAutomaton((_words(text) for _, text in items), window_words), items
 
 
-def _spaced(words: list[bytes]) -> str:
-    """One character per byte, and a space on both sides of each word, so only whole ones match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(NORMAL_BYTES).split()
 
 
-def _scan_text(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> tuple:
-    words = text.translate(NORMAL_BYTES).split()
-    normal, windows, owners = _spaced(words), [], set()
-    position = n_before = 0
-    for end, (n_words, item_ids) in automaton.iter(normal) if len(automaton) else ():
-        position, n_before = end, n_before + normal.count(" ", position, end)
-        windows.append((n_before - n_words, n_words))
-        owners.add(item_ids)
-    if earlier:
-        windows += [(run["first_word"], run["n_words"]) for run in earlier["passages"]]
-        owners.add(frozenset(earlier["item_ids"]))
-    return len(words), sorted(set().union(*owners)), _passages(text, windows) if windows else []
+def _scan_text(automaton: WindowAutomaton, items: Items, text: bytes, hits: dict | None) -> tuple:
+    words = _words(text)
+    windows, owners = automaton.find(words)
+    item_ids = {items[owner][0] for owner in owners} - {None}
+    if hits:
+        windows += [(run["first_word"], run["n_words"]) for run in hits["passages"]]
+        item_ids.update(hits["item_ids"])
+    return len(words), sorted(item_ids), _passages(text, windows) if windows else []
 
 
-def _passages(text: bytes, windows: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+def _passages(text: bytes, windows: list[Window]) -> list[tuple[int, int, int, int]]:
     """Merge windows that overlap or touch, and look up where they lie in the original text."""
     runs = []
     for first, n_words in sorted(windows):

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from ledgerferry.llm.decontamination import drop_contaminated, find_contamination
+from ledgerferry.llm.window_automaton import WindowAutomaton
 from ledgerferry.runtime import literal_frame
 from tests.llm.corpora import by_id, numbered, odd_rows, plan_of, prose
 
@@ -57,6 +58,24 @@ def test_hits_equal_those_of_comparing_every_window(spark, max_bytes):
     assert {result[2] for result in expected.values()} == {True, False}
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 7, 10, 13])
+def test_every_window_is_found_on_its_own_and_not_with_a_word_changed(width):
+    texts = [[b"%d.%d" % (size, at) for at in range(size)] for size in range(3 * width + 2)]
+    automaton = WindowAutomaton(texts, width)
+    for number, words in enumerate(texts[1:], 1):
+        size = min(width, len(words))
+        for first in range(len(words) - size + 1):
+            window = words[first : first + size]
+            assert automaton.find(window) == ([(0, size)], {number})
+            assert automaton.find([b"x", *window, b"y"]) == ([(1, size)], {number})
+            assert automaton.find([*window[:-1], b"x"]) == ([], set())
+
+
+def test_words_that_share_a_symbol_are_told_apart():
+    words = [b"%d" % number for number in range(1_000)]
+    assert WindowAutomaton([[b"500"]], window_words=10).find(words) == ([(500, 1)], {0})
+
+
 def test_passages_point_into_the_original_text(spark):
     schema = "item_id string, question string, answer string"
     quiz = literal_frame(spark, [("q1", "Où est la gare?", "à gauche")], schema)
