@@ -2,11 +2,12 @@
 
 A value is replaced only if it is valid: its checksum, ranges or calendar day must be right. It is
 then permuted, under a secret key, among the valid values of the same shape. So a text keeps its
-length, equal values stay linked across documents and notations, different values stay
-different, and the key's holder can restore the originals.
+length, but for the names of months, equal values stay linked across documents and notations,
+different values stay different, and the key's holder can restore the originals.
 """
 
 import hashlib
+import ipaddress
 import re
 import string
 from collections.abc import Iterable, Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerferry.llm.batches import text_udf, whole_text
+from ledgerferry.llm.date_notations import ANY_DATE, date_shape, rewrite_date
 from ledgerferry.llm.feistel import Feistel
 
 # The notations that are looked for, in order of precedence.
@@ -26,7 +28,8 @@ NOTATIONS = {
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "date": r"\d{4}[-/]\d\d[-/]\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}",
+    "ipv6": r"(?i:[23][\da-f]{3}(?:::?[\da-f]{1,4}){2,7}(?:::)?)",
+    "date": ANY_DATE,
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:[ .-]?\d){7,14}(?![/:]\d)",
 }
@@ -39,6 +42,7 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # Area, group and serial of a US social security number.
 SSN_PARTS = [n for n in range(1, 900) if n != 666], range(1, 100), range(1, 10_000)
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+HEXTETS_BY_WIDTH = [range(1), *(range(16**width, 16 ** (width + 1)) for width in range(4))]
 # A character of a mailbox name is exchanged within its own alphabet.
 ALPHABETS = string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïñòóôõöøùúûüý"
 
@@ -46,18 +50,22 @@ REWRITTEN = "text string, findings array<struct<kind: string, start: int, end: i
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace card, bank, social security and phone numbers, IPv4 addresses, dates and mailboxes.
+    """Replace card, bank, social security and phone numbers, IP addresses, dates and mailboxes.
 
     Returns the input's columns with `text` rewritten, and `findings`: the `kind`, `start` and
-    `end` of each replacement, in code points from 0. A column of that name is replaced. Null and
-    empty texts stay as they are, without findings. Rows are independent and texts are read whole,
-    so repeated rows come out alike and an empty table stays empty.
+    `end` of each replacement, in code points of the new text, from 0. A column of that name is
+    replaced. Null and empty texts stay as they are, without findings. Of values that overlap, the
+    first valid one counts. Rows are independent and texts are read whole, so repeated rows come
+    out alike and an empty table stays empty.
     """
     return _rewrite(docs, _Permutation(key, direction=1))
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymize` with the same key. The result has the same shape."""
+    """Undo `pseudonymize` with the same key. The result has the same shape.
+
+    A pseudonym is misread if, by chance, its start forms a valid value with the number before it.
+    """
     return _rewrite(docs, _Permutation(key, direction=-1))
 
 
@@ -90,18 +98,21 @@ class _Permutation:
 
     def rewrite(self, text: str) -> tuple[str | None, list[tuple[str, int, int]]]:
         """The new text, or None if nothing changed, and the findings."""
-        findings = []
-
-        def replace(match: re.Match) -> str:
+        pieces, findings = [], []
+        searched = copied = growth = 0
+        while match := CANDIDATE.search(text, searched):
             try:
                 counterpart = getattr(self, match.lastgroup)(match[0])
             except ValueError:
-                return match[0]
-            findings.append((match.lastgroup, *match.span()))
-            return counterpart
-
-        rewritten = CANDIDATE.sub(replace, text)
-        return rewritten if findings else None, findings
+                # A real value may start inside a look-alike, as a card number does after a year.
+                searched = match.start() + 1
+                continue
+            start = match.start() + growth
+            findings.append((match.lastgroup, start, start + len(counterpart)))
+            pieces += [text[copied : match.start()], counterpart]
+            searched = copied = match.end()
+            growth += len(counterpart) - len(match[0])
+        return "".join([*pieces, text[copied:]]) if findings else None, findings
 
     def card(self, value: str) -> str:
         """The first digit, which names the network, stays. The check digit is made anew."""
@@ -128,6 +139,14 @@ class _Permutation:
         choices = [OCTETS_BY_WIDTH[len(octet)] for octet in octets]
         return ".".join(map(str, self._permute("ipv4", map(int, octets), choices)))
 
+    def ipv6(self, value: str) -> str:
+        """The first group, which names the registry, stays. So do zeros that may be left out."""
+        groups = ipaddress.IPv6Address(value).exploded.split(":")[1:]
+        choices = [HEXTETS_BY_WIDTH[len(group.lstrip("0"))] for group in groups]
+        moved = filter(None, self._permute("ipv6", (int(group, 16) for group in groups), choices))
+        rest = re.sub("[^0:][^:]*", lambda _: f"{next(moved):x}", value[4:])
+        return value[:4] + (rest.upper() if value.isupper() else rest)
+
     def phone(self, value: str) -> str:
         """Numbers outside North America keep their first two digits, which tell the region."""
         digits = _digits(value)
@@ -145,20 +164,15 @@ class _Permutation:
         return _with_digits(value, f"{digits[:-10]}{number:010}")
 
     def date(self, value: str) -> str:
-        """Slashes mean month first unless that is impossible; dots mean day first."""
-        separator, fields = re.search(r"\D", value)[0], re.split(r"\D", value)
-        if len(fields[0]) == 4:
-            names = "year", "month", "day"
-        elif separator == "/" and int(fields[0]) <= 12:
-            names = "month", "day", "year"
-        else:
-            names = "day", "month", "year"
-        day = original = date(**dict(zip(names, map(int, fields), strict=True)))
         calendar = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
-        while day is original or _date_shape(day) != _date_shape(original):
-            day = date.fromordinal(*self._permute("date", [day.toordinal()], [calendar]))
-        parts = (f"{getattr(day, n):0{len(old)}}" for n, old in zip(names, fields, strict=True))
-        return _with_digits(value, "".join(parts))
+
+        def move(original: date) -> date:
+            day = original
+            while day is original or date_shape(day) != date_shape(original):
+                day = date.fromordinal(*self._permute("date", [day.toordinal()], [calendar]))
+            return day
+
+        return rewrite_date(value, move)
 
     def email(self, value: str) -> str:
         """The domain, punctuation, case and characters outside `ALPHABETS` stay."""
@@ -211,8 +225,3 @@ def _luhn_digit(body: str) -> str:
 def _iban_digits(country: str, account: str) -> str:
     number = "".join(str(int(character, 36)) for character in account.replace(" ", "") + country)
     return f"{98 - int(number) * 100 % 97:02}"
-
-
-def _date_shape(day: date) -> tuple[bool, bool, bool]:
-    """What must stay for every notation to keep its width and be read in the same order."""
-    return day.month < 10, day.day < 10, day.day <= 12

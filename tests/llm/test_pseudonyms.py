@@ -32,7 +32,8 @@ VALUES = {
 }
 LOOK_ALIKES = """4111111111111112, DE88 3704 0044 0532 0130 00, 666-05-1120, 078-00-1120,
     192.0.2.256, 1.2.3.4.5, 192.0.02.1, 1983-02-29, 1850-01-01, 102-555-0143, x4111111111111111,
-    CC BY 4.0, 12 @ 3.50, @someone, 3.14159265358979"""
+    CC BY 4.0, 12 @ 3.50, @someone, 3.14159265358979, 30 February 1984, May 2020, 2020:12:30:45,
+    rows[2000::2], 3 Marchers 1984"""
 
 
 def pseudonyms_of(spark, values, key: bytes = KEY) -> dict[str, str]:
@@ -107,6 +108,42 @@ def test_values_side_by_side_are_each_replaced(spark, replaced):
     assert found == {f"{one} {other}": f"{replaced[one]} {replaced[other]}" for one, other in pairs}
 
 
+def test_dates_in_words_move_to_the_same_day_as_in_digits(spark):
+    notations = ["%Y-%m-%d", "%d %B %Y", "%B %d, %Y"]
+    days = [date(1984, 1, 1) + timedelta(n) for n in range(366)]
+    moved = pseudonyms_of(spark, [day.strftime(form) for day in days for form in notations])
+    for day in days:
+        [new] = {datetime.strptime(moved[day.strftime(form)], form).date() for form in notations}
+        assert new != day
+
+
+def test_dates_in_words_keep_their_language_and_case_and_are_restored(spark):
+    days = ["3. März 1984", "3 mars 1984", "3 de marzo de 1984", "MARCH 3RD, 1984", "9 AOÛT 2001"]
+    days += ["21st May 1999", "May 12th 1999", "22nd April 1950", "01. April 1950"]
+    text = "Born " + " or ".join(days) + ", at 192.0.2.17."
+    hidden = pseudonymize(numbered(spark, [text]), KEY)
+    [row] = hidden.collect()
+    *moved, address = [row.text[found.start : found.end] for found in row.findings]
+    assert row.text == f"Born {' or '.join(moved)}, at {address}."
+    assert not set(days) & set(moved) and len({digits(day) for day in moved[:4]}) == 1
+    assert [day.isupper() for day in moved] == [day.isupper() for day in days]
+    assert restore(hidden, KEY).first().text == text
+
+
+def test_ipv6_addresses_stay_valid_and_linked_however_they_are_shortened(spark):
+    forms = ["2001:db8::8a2e:70:7", "2001:0DB8:0000:0000:0000:8A2E:0070:0007", "2001:db8:5::"]
+    moved = pseudonyms_of(spark, forms)
+    short, full, _ = (ipaddress.IPv6Address(moved[form]) for form in forms)
+    assert short == full and all(len(new) == len(old) and new != old for old, new in moved.items())
+    assert restore(numbered(spark, [" ".join(moved.values())]), KEY).first().text.split() == forms
+
+
+def test_a_card_number_after_another_number_is_found(spark, replaced):
+    card = "4111 1111 1111 1111"
+    [text] = pseudonyms_of(spark, [f"since 1999 {card}"]).values()
+    assert text == f"since 1999 {replaced[card]}"
+
+
 def test_invalid_look_alikes_are_left_alone(spark):
     [row] = pseudonymize(numbered(spark, [LOOK_ALIKES]), KEY).collect()
     assert (row.text, row.findings) == (LOOK_ALIKES, [])
