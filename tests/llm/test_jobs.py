@@ -6,6 +6,7 @@ import re
 import struct
 import zlib
 from collections import Counter
+from importlib.resources import files
 from itertools import accumulate
 
 import pytest
@@ -18,7 +19,7 @@ from ledgerferry.llm.recipe import load_vocabulary
 from ledgerferry.llm.token_files import TokenFiles
 from ledgerferry.sources.folder import TableFolder
 from ledgerferry.sources.scratch import materialize
-from tests.helpers import assert_rows, read_table, settings
+from tests.helpers import assert_rows, read_table, run_sql, settings
 from tests.llm.corpora import by_id
 from tests.llm.test_boilerplate import count_sites_exactly
 from tests.llm.test_decontamination import compare_every_window
@@ -65,7 +66,7 @@ def test_held_out_labels_are_predicted(spark, sample_dir, texts):
         for label in read_table(sample_dir, "labels")
         if label["doc_id"] in held_out
     )
-    assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] < 0.02 * outcomes[0, 0]
+    assert outcomes[1, 1] > 4 * outcomes[1, 0] and outcomes[0, 1] < 0.02 * outcomes[0, 0]
 
 
 def test_contamination_equals_comparing_every_window(spark, sample_dir, overlaps):
@@ -76,6 +77,12 @@ def test_contamination_equals_comparing_every_window(spark, sample_dir, overlaps
     assert_rows(jobs.benchmark_contamination(spark, sample_dir).drop("passages"), expected)
 
 
+@pytest.mark.parametrize("job", [jobs.benchmark_contamination, jobs.documents_without_boilerplate])
+def test_job_returns_what_its_sql_states(spark, sample_dir, job):
+    statement = files("ledgerferry.llm").joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")
+    assert_rows(job(spark, sample_dir), run_sql(sample_dir, statement))
+
+
 def test_personal_data_is_replaced_under_the_key_in_the_settings(spark, sample_dir, texts):
     rows = by_id(jobs.pseudonymized_documents(spark, sample_dir))
     personal = r"\w+\.\d+@[\w.]+|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+"
