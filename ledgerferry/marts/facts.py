@@ -11,6 +11,9 @@ from ledgerferry.marts import labels
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.erp import Erp
 
+# A line takes about 1 kB in the task that joins it to its invoice, drops its copies and sorts it.
+LINES_PER_TASK = 250_000
+
 
 def fact_ventes(erp: Erp, dialect: Dialect = Dialect.PGSQL) -> DataFrame:
     """One row per line of a sales invoice, with its gross margin and salesperson."""
@@ -44,6 +47,7 @@ def fact_ventes(erp: Erp, dialect: Dialect = Dialect.PGSQL) -> DataFrame:
         "facture_id",
         spread_by="ligne_id",
         drop_copies=lambda rows: rows.distinct(),
+        rows_per_task=LINES_PER_TASK,
     )
     authors = user_names(erp, "fk_user_author", "nom_commercial")
     margin = money.gross_margin("montant_ht", "prix_achat_ht", "quantite")
@@ -89,7 +93,9 @@ def fact_achats(erp: Erp, dialect: Dialect = Dialect.PGSQL) -> DataFrame:
         "rowid AS facture_id", "ref", "fk_soc", "datef", "fk_statut", "paye", "entity"
     )
     status = label_of(F.col("fk_statut"), labels.PURCHASE_STATUSES, labels.OTHER)
-    return join_lookup(lines, invoices, "facture_id", spread_by="ligne_id").select(
+    return join_lookup(
+        lines, invoices, "facture_id", spread_by="ligne_id", rows_per_task=LINES_PER_TASK
+    ).select(
         "ligne_id",
         "facture_id",
         F.col("ref").alias("ref_facture"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerferry.errors import VersionError
 from ledgerferry.functions import money
 from ledgerferry.functions.dates import reported_day
+from ledgerferry.marts.facts import LINES_PER_TASK
 from ledgerferry.operators.frames import last_per_key
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.erp import Erp
@@ -87,6 +88,7 @@ class SalesFact:
             "left",
             spread_by="ligne_id",
             drop_copies=lambda rows: rows.distinct(),
+            rows_per_task=LINES_PER_TASK,
         )
         tables |= self._lines.write(base, restated.withColumn("delivery_no", F.lit(delivery_no)))
         self._store.update(base, tables, deliveries_merged=delivery_no)

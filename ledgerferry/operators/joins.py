@@ -1,5 +1,6 @@
 """Joins that do not send all rows of a hot key to one task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ def join_lookup(
     spread_by: str | Column,
     keys_like: DataFrame | None = None,
     drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may be very frequent, to `lookup`, where no key is.
 
@@ -37,6 +39,10 @@ def join_lookup(
 
     `drop_copies` runs before the join, on the narrower rows, unless a plain shuffle for the join
     brings copies together anyway. Salting could not spread identical rows.
+
+    Spark sizes a shuffle's tasks by compressed bytes, and narrow rows take many times that once
+    they are sorted and grouped. With `rows_per_task`, a join that shuffles gets enough tasks to
+    stay near that many rows in each, and at least the session's number of shuffle partitions.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
@@ -47,15 +53,24 @@ def join_lookup(
     # Equal values hash alike only if they have the same type on both sides.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
-    splits = _hot_slot_splits(rows if keys_like is None else keys_like, slot)
+    fullest, n_rows = _fullest_slots(rows if keys_like is None else keys_like, slot)
+    n_needed = math.ceil(n_rows / rows_per_task) if rows_per_task else 1
+    n_tasks = max(n_needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        if n_needed > 1:
+            left, right = left.repartition(n_tasks, *by), right.repartition(n_tasks, *by)
+        return left.join(right, by, how)
+
+    splits = _hot_slot_splits(fullest, n_rows, n_tasks)
     if not splits:
-        return drop_copies(rows.join(lookup, keys, how))
+        return drop_copies(join(rows, lookup, keys))
 
     splits_by_slot = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
     n_splits = F.coalesce(F.try_element_at(splits_by_slot, slot), F.lit(1))
     salted = drop_copies(rows).withColumn("_salt", F.pmod(F.hash(spread_by), n_splits))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -69,13 +84,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_slot_splits(rows: DataFrame, slot: Column) -> dict[int, int]:
-    """For slots that alone would fill half a shuffle partition: the pieces to cut them into."""
+def _fullest_slots(rows: DataFrame, slot: Column) -> tuple[dict[int, int], int]:
+    """The number of rows in each of the fullest slots, and in all slots together."""
     counts = rows.groupBy(slot.alias("slot")).count()
     with_total = counts.rollup("slot").agg(F.sum("count").alias("count"))
     fullest = dict(with_total.orderBy(F.desc("count")).take(MAX_SALTED_SLOTS + 1))
     total = fullest.pop(None, 0)
-    n_pieces = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), KEY_SLOTS)
+    return fullest, total
+
+
+def _hot_slot_splits(fullest: dict[int, int], total: int, n_tasks: int) -> dict[int, int]:
+    """For slots that alone would fill half a shuffle partition: the pieces to cut them into."""
+    n_pieces = min(4 * n_tasks, KEY_SLOTS)
     splits = {number: n_pieces * count // total for number, count in fullest.items()}
     return {number: n for number, n in splits.items() if n > 1}
 

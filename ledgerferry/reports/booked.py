@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerferry.functions import money
 from ledgerferry.functions.dates import FIRST_DAY, LAST_DAY, on_days
+from ledgerferry.marts.facts import LINES_PER_TASK
 from ledgerferry.marts.labels import INVOICE_BOOKED
 from ledgerferry.operators.joins import join_lookup
 from ledgerferry.sources.erp import Erp
@@ -39,7 +40,9 @@ def booked_purchases(erp: Erp) -> DataFrame:
         "total_ttc",
     )
     invoices = _headers(booked(erp.purchase_invoices))
-    return join_lookup(lines, invoices, "invoice_id", spread_by="line_id")
+    return join_lookup(
+        lines, invoices, "invoice_id", spread_by="line_id", rows_per_task=LINES_PER_TASK
+    )
 
 
 def sales_lines_of(erp: Erp, invoices: DataFrame) -> DataFrame:
@@ -62,6 +65,7 @@ def sales_lines_of(erp: Erp, invoices: DataFrame) -> DataFrame:
         "invoice_id",
         spread_by="line_id",
         drop_copies=lambda rows: rows.dropDuplicates(["invoice_id", "line_id"]),
+        rows_per_task=LINES_PER_TASK,
     )
 
 

@@ -56,6 +56,15 @@ def test_copies_of_one_row_are_reduced_before_a_salted_join(spark, skewed):
     assert_rows(joined, rows_of(copies.join(lookup, "key").distinct()))
 
 
+@pytest.mark.parametrize("key", ["key", "id % 5000"])
+def test_a_join_takes_more_tasks_instead_of_more_rows_in_each(spark, skewed, key):
+    rows, lookup = skewed.withColumn("key", F.expr(key)), spark.range(5000).toDF("key")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        joined = join_lookup(rows, lookup, "key", "left", spread_by="id", rows_per_task=1_000)
+        assert largest_share(joined) * N_ROWS < 3_000
+        assert_rows(joined, rows_of(rows.join(lookup, "key", "left")))
+
+
 def test_a_small_lookup_is_broadcast_without_a_shuffle(spark, skewed, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
         join_lookup(skewed, spark.range(10).toDF("key"), "key", spread_by="id").explain()
