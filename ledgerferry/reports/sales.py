@@ -7,6 +7,7 @@ from ledgerferry.dialects import Dialect
 from ledgerferry.functions import money
 from ledgerferry.functions.dates import calendar_months, year_month, year_of_week
 from ledgerferry.marts import dimensions, labels
+from ledgerferry.marts.facts import LINES_PER_TASK
 from ledgerferry.operators import sketches
 from ledgerferry.operators.frames import fill_periods, union_all
 from ledgerferry.operators.joins import join_as_of, join_lookup
@@ -68,8 +69,15 @@ def rollup(erp: Erp) -> DataFrame:
     """Sales by year, client country and product type; `level` 1 to 3 are the subtotals."""
     countries = dimensions.dim_client(erp).selectExpr("client_id AS fk_soc", "code_pays")
     types = dimensions.dim_produit(erp).selectExpr("produit_id AS fk_product", "type_produit")
-    sales, lines = booked_sales(erp), erp.sales_lines
-    typed = join_lookup(sales, types, "fk_product", "left", spread_by="line_id", keys_like=lines)
+    typed = join_lookup(
+        booked_sales(erp),
+        types,
+        "fk_product",
+        "left",
+        spread_by="line_id",
+        keys_like=erp.sales_lines,
+        rows_per_task=LINES_PER_TASK,
+    )
     # A client is down to one row per year and type before it meets its country.
     per_client = typed.groupBy(F.year("datef").alias("annee"), "fk_soc", "type_produit").agg(
         F.count("*").alias("n_lines"), *revenue_and_margin()
