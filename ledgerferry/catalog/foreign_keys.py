@@ -32,7 +32,13 @@ def inventory(catalog: DataFrame) -> DataFrame:
     )
     lacking = F.array_size(F.array_except("parent_columns", "existing"))
     return join_lookup(
-        keys, parents, ["db_name", "parent_table"], "left", spread_by="table_name"
+        keys,
+        parents,
+        ["db_name", "parent_table"],
+        "left",
+        spread_by="table_name",
+        keys_like=key_columns(catalog).withColumnRenamed("referenced_table_name", "parent_table"),
+        may_broadcast=False,
     ).select(*keys.columns, holds(lacking == 0).alias("restorable"))
 
 

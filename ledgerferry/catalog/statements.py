@@ -123,9 +123,15 @@ def _checked_keys(catalog: DataFrame) -> DataFrame:
 
         return F.struct(named("own", child).alias("child"), named("theirs", parent).alias("parent"))
 
-    keys = materialize(foreign_keys.inventory(catalog).join(tables, TABLE))
+    def with_parent(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return join_lookup(
+            rows, lookup, parent_table, "left", spread_by="table_name", may_broadcast=False
+        )
+
+    # Lists of columns compress so well that a large catalog's would pass for a small broadcast.
+    keys = materialize(foreign_keys.inventory(catalog).join(tables.hint("merge"), TABLE))
     paired = materialize(
-        join_lookup(keys, parents, parent_table, "left", spread_by="table_name")
+        with_parent(keys, parents)
         .withColumn("pairs", F.zip_with("child_columns", "parent_columns", pair))
         .drop("own", "theirs")
     )
@@ -138,8 +144,7 @@ def _checked_keys(catalog: DataFrame) -> DataFrame:
         .when(F.exists("pairs", _is_incompatible), "incompatible_types")
         .when(F.arrays_overlap("parent_columns", "retyped_in_parent"), "parent_changes_type")
     )
-    checked = join_lookup(paired, retyped, parent_table, "left", spread_by="table_name")
-    return checked.withColumn("problem", problem)
+    return with_parent(paired, retyped).withColumn("problem", problem)
 
 
 def _differs(pair: Column) -> Column:

@@ -26,6 +26,7 @@ def join_lookup(
     keys_like: DataFrame | None = None,
     drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     rows_per_task: int | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows`, where a key may be very frequent, to `lookup`, where no key is.
 
@@ -43,11 +44,14 @@ def join_lookup(
     Spark sizes a shuffle's tasks by compressed bytes, and narrow rows take many times that once
     they are sorted and grouped. With `rows_per_task`, a join that shuffles gets enough tasks to
     stay near that many rows in each, and at least the session's number of shuffle partitions.
+
+    Size estimates come from compressed files and take every array for one element. Where that is
+    far too low, `may_broadcast=False` keeps both sides away from the driver.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup) or fits_broadcast(rows):
+    if may_broadcast and (fits_broadcast(lookup) or fits_broadcast(rows)):
         return drop_copies(rows).join(lookup, keys, how)
 
     # Equal values hash alike only if they have the same type on both sides.
@@ -60,7 +64,7 @@ def join_lookup(
     def join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
         if n_needed > 1:
             left, right = left.repartition(n_tasks, *by), right.repartition(n_tasks, *by)
-        return left.join(right, by, how)
+        return left.join(right if may_broadcast else right.hint("merge"), by, how)
 
     splits = _hot_slot_splits(fullest, n_rows, n_tasks)
     if not splits:
