@@ -17,6 +17,8 @@ LOG_FILES = "*.{log,txt}"
 # A load's log is `<load_id>.log`, or the files of a folder `load_id=<load_id>` in name order.
 LOAD_ID_IN_PATH = r"((?<=/load_id=)-?\d+(?=/[^/]+$)|(?<=/)-?\d+(?=\.\w+$))"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Left alone, Spark starts a task and writes a file for every 32 logs, however short they are.
+BYTES_PER_TASK = 32 * 2**20
 
 
 def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -26,6 +28,7 @@ def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
     the file was last written. Spark reads a large file in several splits: lines are counted
     within each, and only the splits' totals are brought together.
     """
+    n_tasks = SharedPath(spark, log_dir).size_bytes() // BYTES_PER_TASK
     lines = materialize(
         spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=LOG_FILES)
         .text(log_dir)
@@ -36,6 +39,7 @@ def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
             F.monotonically_increasing_id().alias("place"),
             F.col("value").cast("binary"),
         )
+        .coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
     )
     splits = materialize(_splits(lines).join(_load_facts(spark, log_dir), "load_id", "left"))
     index = F.col("place") - F.col("first_place")

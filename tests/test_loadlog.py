@@ -3,6 +3,7 @@
 import re
 
 from ledgerferry.loadlog import jobs, messages
+from ledgerferry.loadlog.files import read_log_files
 from ledgerferry.plans.operations import ingest_load_logs
 from ledgerferry.sources.store import load
 from tests.awkward_data import random_texts
@@ -75,3 +76,15 @@ def test_raw_logs_are_numbered_across_splits_and_feed_the_reports(spark, tmp_pat
     verdicts = jobs.load_verdict(spark, target).select("load_id", "verdict")
     assert_rows(verdicts, [(7, "unfinished"), (8, "failed")])
     assert_rows(jobs.load_error_lines(spark, target).select("load_id", "line_no"), [(8, 3)])
+
+
+def test_many_short_logs_share_their_tasks_and_working_files(spark, tmp_path):
+    # The logs are made up for this test.
+    n_cores = spark.sparkContext.defaultParallelism
+    loads = range(160 * n_cores)
+    for load_id in loads:
+        (tmp_path / f"{load_id}.log").write_text(f"{load_id}.1\n{load_id}.2\n")
+    lines = read_log_files(spark, str(tmp_path))
+    assert len(lines.inputFiles()) <= 2 * n_cores
+    expected = [(load_id, n, f"{load_id}.{n}") for load_id in loads for n in (1, 2)]
+    assert_rows(lines.select("load_id", "line_no", "line"), expected)
