@@ -24,7 +24,7 @@ def join_lookup(
     *,
     spread_by: str | Column,
     keys_like: DataFrame | None = None,
-    drop_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    drop_copies: Callable[[DataFrame], DataFrame] | None = None,
     rows_per_task: int | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
@@ -44,6 +44,8 @@ def join_lookup(
     Spark sizes a shuffle's tasks by compressed bytes, and narrow rows take many times that once
     they are sorted and grouped. With `rows_per_task`, a join that shuffles gets enough tasks to
     stay near that many rows in each, and at least the session's number of shuffle partitions.
+    Dropping copies shuffles the rows even if the lookup is broadcast, so its tasks are then held
+    near that many rows too.
 
     Size estimates come from compressed files and take every array for one element. Where that is
     far too low, `may_broadcast=False` keeps both sides away from the driver.
@@ -51,7 +53,10 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if may_broadcast and (fits_broadcast(lookup) or fits_broadcast(rows)):
+    sizes_copies = drop_copies is not None and rows_per_task is not None
+    drop_copies = drop_copies or (lambda rows: rows)
+    small_lookup = may_broadcast and fits_broadcast(lookup)
+    if (small_lookup and not sizes_copies) or (may_broadcast and fits_broadcast(rows)):
         return drop_copies(rows).join(lookup, keys, how)
 
     # Equal values hash alike only if they have the same type on both sides.
@@ -59,6 +64,16 @@ def join_lookup(
     slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
     fullest, n_rows = _fullest_slots(rows if keys_like is None else keys_like, slot)
     n_needed = math.ceil(n_rows / rows_per_task) if rows_per_task else 1
+    if small_lookup:
+        if n_needed <= 1:
+            unique = drop_copies(rows)
+        elif _hot_slot_splits(fullest, n_rows, n_needed):
+            # A hot key may be copies of one row, which only an aggregate reduces before a shuffle.
+            unique = drop_copies(rows).repartition(n_needed, *keys, spread_by)
+        else:
+            unique = drop_copies(rows.repartition(n_needed, *keys))
+        return unique.join(lookup, keys, how)
+
     n_tasks = max(n_needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:

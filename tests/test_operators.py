@@ -65,6 +65,21 @@ def test_a_join_takes_more_tasks_instead_of_more_rows_in_each(spark, skewed, key
         assert_rows(joined, rows_of(rows.join(lookup, "key", "left")))
 
 
+@pytest.mark.parametrize("key", ["key", "id % 5000"])
+def test_copies_are_dropped_in_more_tasks_before_a_broadcast_too(spark, skewed, key):
+    rows = skewed.union(skewed).withColumn("key", F.expr(key))
+    lookup = spark.range(200).selectExpr("id % 100 AS key")
+    merging = {
+        "spark.sql.autoBroadcastJoinThreshold": "10000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    sizing = {"drop_copies": lambda rows: rows.distinct(), "rows_per_task": 2_000}
+    with settings(spark, merging):
+        joined = join_lookup(rows, lookup, "key", "left", spread_by="id", **sizing)
+        assert largest_share(joined) * N_ROWS < 2_000
+        assert_rows(joined, rows_of(rows.distinct().join(lookup, "key", "left")))
+
+
 def test_a_small_lookup_is_broadcast_without_a_shuffle(spark, skewed, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
         join_lookup(skewed, spark.range(10).toDF("key"), "key", spread_by="id").explain()
