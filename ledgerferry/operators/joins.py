@@ -120,12 +120,18 @@ def _hot_slot_splits(fullest: dict[int, int], total: int, n_tasks: int) -> dict[
 
 
 def join_as_of(
-    rows: DataFrame, history: DataFrame, on: str, time: str, tie_break: str
+    rows: DataFrame,
+    history: DataFrame,
+    on: str,
+    time: str,
+    tie_break: str,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the latest `history` row of its key at or before its time.
 
     Equal times go to the greater `tie_break`; without a match the added columns are null. Both
     sides are laid on one timeline and history is carried forward, so no pairs are ever formed.
+    The timeline is cut into `n_ranges` tasks, or else as Spark sees fit by its compressed bytes.
     """
     added = [name for name in history.columns if name not in (on, time)]
     ranked = [time, tie_break, *[name for name in added if name != tie_break]]
@@ -134,7 +140,7 @@ def join_as_of(
     # none, which puts it before the rows of the same moment.
     timeline = union_all([rows.withColumn("_spread", F.hash(*rows.columns)), events])
     order = [time, F.asc_nulls_first("_spread")]
-    carried = with_running_max(timeline, [on], order, _latest=F.col("_event"))
+    carried = with_running_max(timeline, [on], order, n_ranges, _latest=F.col("_event"))
     return carried.filter(F.col("_event").isNull()).select(
         *rows.columns, *[F.col("_latest")[name].alias(name) for name in added]
     )

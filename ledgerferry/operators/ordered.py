@@ -28,10 +28,17 @@ def with_running_sum(
 
 
 def with_running_max(
-    rows: DataFrame, group: Sequence[str], order: Order, **values: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    n_ranges: int | None = None,
+    **values: Column,
 ) -> DataFrame:
-    """Add the greatest of each value over the group's rows up to and including this one."""
-    return _accumulate(rows, group, order, values, F.max, F.greatest)
+    """Add the greatest of each value over the group's rows up to and including this one.
+
+    Without `n_ranges`, Spark chooses the number of ranges by the compressed size of the rows.
+    """
+    return _accumulate(rows, group, order, values, F.max, F.greatest, n_ranges)
 
 
 def _accumulate(
@@ -41,15 +48,17 @@ def _accumulate(
     values: Mapping[str, Column],
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
+    n_ranges: int | None = None,
 ) -> DataFrame:
     if not group:
         whole = rows.withColumn("_whole", F.lit(True))
-        return _accumulate(whole, ["_whole"], order, values, aggregate, combine).drop("_whole")
+        totalled = _accumulate(whole, ["_whole"], order, values, aggregate, combine, n_ranges)
+        return totalled.drop("_whole")
 
+    by = [*group, *order]
+    cut = rows.repartitionByRange(n_ranges, *by) if n_ranges else rows.repartitionByRange(*by)
     # Spark may cut the ranges differently each time; writing them down makes both readers agree.
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     piece = F.struct("_range", *group)
 
     by_range = Window.partitionBy(*group).orderBy("_range")
@@ -76,9 +85,9 @@ def _accumulate(
         for name, value in values.items()
     ]
     # One task per range; hashing would put several ranges into some tasks and none into others.
-    n_ranges = max(len(ranged.inputFiles()), 1)
+    n_written = max(len(ranged.inputFiles()), 1)
     return (
-        ranged.repartitionById(n_ranges, "_range")
+        ranged.repartitionById(n_written, "_range")
         .join(F.broadcast(carried), piece == F.col("_piece"), "left")
         .select(*rows.columns, *totals)
     )

@@ -1,5 +1,7 @@
 """Revenue and margin over time, across the star, and per product."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,7 +135,9 @@ def margin_at_purchase_cost(erp: Erp) -> DataFrame:
     unit_cost = money.or_zero(F.coalesce("pu_ht", "buy_price_ht"))
     booked_margin = money.gross_margin("total_ht", "buy_price_ht", "qty")
     recosted_margin = money.gross_margin("total_ht", unit_cost, "qty")
-    return join_as_of(sales, prices, "fk_product", "datef", "purchase_line_id").select(
+    n_lines = erp.sales_lines.count() + erp.purchase_lines.count()
+    n_ranges = math.ceil(n_lines / LINES_PER_TASK) if n_lines > LINES_PER_TASK else None
+    return join_as_of(sales, prices, "fk_product", "datef", "purchase_line_id", n_ranges).select(
         F.col("line_id").alias("ligne_id"),
         F.col("fk_product").alias("produit_id"),
         "purchase_line_id",

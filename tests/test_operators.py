@@ -118,3 +118,12 @@ def test_as_of_join_takes_the_latest_earlier_row(spark):
         earlier = [past for past in history if key and past[0] == key and past[1] <= time]
         expected.append((number, key, time, *max(earlier, default=[None] * 4)[2:]))
     assert_rows(joined, expected)
+
+
+def test_an_as_of_join_keeps_its_rows_in_the_ranges_it_is_given(spark, skewed):
+    rows = skewed.withColumn("time", F.col("id") % 1000)
+    history = rows.filter("id % 50 = 0").selectExpr("key", "time", "id AS event")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        joined = join_as_of(rows, history, "key", "time", "event", n_ranges=40)
+        assert largest_share(joined) * N_ROWS < 3_000
+        assert_rows(joined, rows_of(join_as_of(rows, history, "key", "time", "event")))
