@@ -44,8 +44,8 @@ def join_lookup(
     Spark sizes a shuffle's tasks by compressed bytes, and narrow rows take many times that once
     they are sorted and grouped. With `rows_per_task`, a join that shuffles gets enough tasks to
     stay near that many rows in each, and at least the session's number of shuffle partitions.
-    Dropping copies shuffles the rows even if the lookup is broadcast, so its tasks are then held
-    near that many rows too.
+    Dropping copies takes a shuffle of its own if the lookup is broadcast or a key is hot, and its
+    tasks are held near that many rows too. Copies must then agree in the keys and `spread_by`.
 
     Size estimates come from compressed files and take every array for one element. Where that is
     far too low, `may_broadcast=False` keeps both sides away from the driver.
@@ -68,8 +68,7 @@ def join_lookup(
         if n_needed <= 1:
             unique = drop_copies(rows)
         elif _hot_slot_splits(fullest, n_rows, n_needed):
-            # A hot key may be copies of one row, which only an aggregate reduces before a shuffle.
-            unique = drop_copies(rows).repartition(n_needed, *keys, spread_by)
+            unique = _drop_copies_evenly(rows, drop_copies, [*keys, spread_by], n_needed)
         else:
             unique = drop_copies(rows.repartition(n_needed, *keys))
         return unique.join(lookup, keys, how)
@@ -85,9 +84,13 @@ def join_lookup(
     if not splits:
         return drop_copies(join(rows, lookup, keys))
 
+    if sizes_copies and n_needed > 1:
+        unique = _drop_copies_evenly(rows, drop_copies, [*keys, spread_by], n_needed)
+    else:
+        unique = drop_copies(rows)
     splits_by_slot = F.map_from_arrays(F.lit(list(splits)), F.lit(list(splits.values())))
     n_splits = F.coalesce(F.try_element_at(splits_by_slot, slot), F.lit(1))
-    salted = drop_copies(rows).withColumn("_salt", F.pmod(F.hash(spread_by), n_splits))
+    salted = unique.withColumn("_salt", F.pmod(F.hash(spread_by), n_splits))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
     return join(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
@@ -103,6 +106,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _drop_copies_evenly(
+    rows: DataFrame,
+    drop_copies: Callable[[DataFrame], DataFrame],
+    identity: Sequence[str | Column],
+    n_tasks: int,
+) -> DataFrame:
+    """Drop copies, which agree in `identity`, in `n_tasks` tasks of about the same size."""
+    slot = F.pmod(F.xxhash64(*identity), F.lit(KEY_SLOTS)).cast("int")
+    crowded = list(_hot_slot_splits(*_fullest_slots(rows, slot), n_tasks))
+    if not crowded:
+        return drop_copies(rows.repartition(n_tasks, *identity))
+    # No hash spreads the many copies of one row, so an aggregate reduces them before a shuffle.
+    is_crowded = slot.isin(crowded)
+    spread = rows.filter(~is_crowded).repartition(n_tasks, *identity)
+    return union_all([drop_copies(spread), drop_copies(rows.filter(is_crowded))])
+
+
 def _fullest_slots(rows: DataFrame, slot: Column) -> tuple[dict[int, int], int]:
     """The number of rows in each of the fullest slots, and in all slots together."""
     counts = rows.groupBy(slot.alias("slot")).count()

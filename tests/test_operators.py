@@ -80,6 +80,28 @@ def test_copies_are_dropped_in_more_tasks_before_a_broadcast_too(spark, skewed,
         assert_rows(joined, rows_of(rows.distinct().join(lookup, "key", "left")))
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10000"])
+@pytest.mark.parametrize("row_id", ["id", "IF(key = 7, NULL, id)"])
+def test_a_hot_key_keeps_the_tasks_that_drop_copies_small(spark, skewed, row_id, threshold):
+    reduced = []
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        reduced.append(rows.distinct())
+        return reduced[-1]
+
+    rows = skewed.union(skewed).withColumn("id", F.expr(row_id))
+    lookup = spark.range(200).selectExpr("id % 100 AS key")
+    merging = {
+        "spark.sql.autoBroadcastJoinThreshold": threshold,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    sizing = {"drop_copies": distinct, "rows_per_task": 5_000}
+    with settings(spark, merging):
+        joined = join_lookup(rows, lookup, "key", "left", spread_by="id", **sizing)
+        assert max(largest_share(part) * part.count() for part in reduced) < 5_000
+        assert_rows(joined, rows_of(rows.distinct().join(lookup, "key", "left")))
+
+
 def test_a_small_lookup_is_broadcast_without_a_shuffle(spark, skewed, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
         join_lookup(skewed, spark.range(10).toDF("key"), "key", spread_by="id").explain()
