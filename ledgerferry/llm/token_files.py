@@ -110,7 +110,7 @@ def write_token_files(
     segments = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     chunks = segments.mapInArrow(pack_segment, CHUNKS)
     chunks.write.options(**CHUNK_FILE_OPTIONS).parquet(f"{folder}/chunks")
-    _chunk_index(_read_chunks(spark, folder)).write.parquet(f"{folder}/index")
+    _compact(_chunk_index(_read_chunks(spark, folder))).write.parquet(f"{folder}/index")
     SharedPath(spark, f"{folder}/layout.json").create_text(json.dumps(asdict(layout)))
     return TokenFiles(spark, folder)
 
@@ -136,7 +136,7 @@ class TokenFiles:
 
     def checksums(self) -> DataFrame:
         """As `documents`, with `ids_crc32` of the ids as little-endian 32-bit integers."""
-        return self._per_document("ids_crc32", "bigint", zlib.crc32)
+        return _compact(self._per_document("ids_crc32", "bigint", zlib.crc32))
 
     def id_range(self, start: int, stop: int) -> DataFrame:
         """The ids from `start` up to `stop`, as rows of `start` and `ids`, one per chunk.
@@ -211,6 +211,11 @@ def _chunk_index(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _compact(summaries: DataFrame) -> DataFrame:
+    """Summaries are tiny beside their chunks: partition them by their own size, not per file."""
+    return summaries.hint("rebalance", "start")
+
+
 def _read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CHUNKS).parquet(f"{folder}/chunks")
 

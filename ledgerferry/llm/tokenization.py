@@ -81,7 +81,7 @@ class TextEncoder:
     def _cached(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > MAX_CACHE_BYTES:
             self._clear_cache()
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        places = self._places(words)
         unseen = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         encoded = [self._encode_words(unseen[run]) for run in text_slices(unseen, WORD_RUN_BYTES)]
@@ -89,6 +89,14 @@ class TextEncoder:
         self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
         return self._word_ids.take(places)
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is in the cache, or -1."""
+        # A hash table takes several times the bytes of its words, so none is built of the cache.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        return places
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Many words in one call, told apart by a separator unless a word has its id too."""
         ids = self._ids("".join(f"{word} {WORD_SEPARATOR} " for word in words.to_pylist()))

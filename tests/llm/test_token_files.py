@@ -4,9 +4,11 @@ import struct
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -18,6 +20,7 @@ from ledgerferry.llm import tokenization
 from ledgerferry.llm.recipe import load_vocabulary
 from ledgerferry.llm.token_files import PlaneLayout, TokenFiles, write_token_files
 from ledgerferry.llm.tokenization import TextEncoder, Vocabulary
+from tests import helpers
 from tests.llm.corpora import numbered, odd_rows, prose
 
 
@@ -70,6 +73,20 @@ def test_a_full_word_cache_changes_no_id(encoder, monkeypatch):
     assert encoded == plain_ids(load_vocabulary(), texts)
 
 
+def test_looking_up_words_builds_no_table_of_the_whole_cache(encoder, monkeypatch):
+    table_sizes, index_in = [], pc.index_in
+
+    def recording(values: pa.Array, value_set: pa.Array) -> pa.Array:
+        table_sizes.append(len(value_set))
+        return index_in(values, value_set)
+
+    encoder.encode(pa.array([" ".join(f"word{n}" for n in range(1_000))]))
+    monkeypatch.setattr(pc, "index_in", recording)
+    texts = ["word999 word1000 word3 word999"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == plain_ids(load_vocabulary(), texts)
+    assert table_sizes == [3]
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_encode_by_word():
     with pytest.raises(ValueError, match="white space"):
         Vocabulary.load("byte_bpe_50k.json", end_id=50256, by_word=True).id_bytes()
@@ -108,6 +125,19 @@ def test_the_index_finds_any_range_of_ids(spark, target):
         assert [number for piece in pieces for number in piece.ids] == stream[start:stop]
 
 
+def test_a_small_index_and_few_checksums_make_one_file_each(spark, target):
+    docs = numbered(spark, [" ".join(map(prose, range(n, 1_500, 30))) for n in range(30)])
+    merging = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    with helpers.settings(spark, merging):
+        files = write_token_files(docs, target, load_vocabulary())
+        files.checksums().write.parquet(f"{target}/checksums")
+    n_files = Counter(file.parent.name for file in Path(target).glob("*/*.parquet"))
+    assert n_files == {"chunks": 3, "index": 1, "checksums": 1}
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_never_overwritten(no_docs, target):
     assert write_token_files(no_docs, target, load_vocabulary()).checksums().isEmpty()
     with pytest.raises(AnalysisException):
