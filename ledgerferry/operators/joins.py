@@ -73,7 +73,7 @@ def join_lookup(
             unique = drop_copies(rows.repartition(n_needed, *keys))
         return unique.join(lookup, keys, how)
 
-    n_tasks = max(n_needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = _shuffle_tasks(rows, n_needed)
 
     def join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
         if n_needed > 1:
@@ -95,6 +95,23 @@ def join_lookup(
     return join(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
+def join_in_pieces(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, rows_per_task: int
+) -> DataFrame:
+    """Join `rows` to `lookup` without sorting either. No key may be very frequent in them.
+
+    Each task hashes a piece of the lookup, of about `rows_per_task` rows at most, and streams
+    `rows` past it. The lookup is counted for this; if it is one piece, Spark plans the join.
+    """
+    n_needed = math.ceil(lookup.count() / rows_per_task)
+    if n_needed <= 1:
+        return rows.join(lookup, on, how)
+    # Both sides are cut, or Spark would keep the fewer partitions that `rows` may have already.
+    n_tasks = _shuffle_tasks(rows, n_needed)
+    pieces = lookup.repartition(n_tasks, on).hint("shuffle_hash")
+    return rows.repartition(n_tasks, on).join(pieces, on, how)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -106,6 +123,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _shuffle_tasks(rows: DataFrame, n_needed: int) -> int:
+    return max(n_needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _drop_copies_evenly(
     rows: DataFrame,
     drop_copies: Callable[[DataFrame], DataFrame],

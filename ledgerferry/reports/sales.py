@@ -12,7 +12,7 @@ from ledgerferry.marts import dimensions, labels
 from ledgerferry.marts.facts import LINES_PER_TASK
 from ledgerferry.operators import sketches
 from ledgerferry.operators.frames import fill_periods, union_all
-from ledgerferry.operators.joins import join_as_of, join_lookup
+from ledgerferry.operators.joins import join_as_of, join_in_pieces, join_lookup
 from ledgerferry.reports.booked import booked_purchases, booked_sales, revenue_and_margin
 from ledgerferry.sources.erp import Erp
 
@@ -101,12 +101,13 @@ def rollup(erp: Erp) -> DataFrame:
 
 def top_products(erp: Erp, n_products: int = 10) -> DataFrame:
     """The products with the greatest gross margin per entity and year."""
-    per_product = (
+    totals = (
         booked_sales(erp)
         .groupBy("entity", F.year("datef").alias("annee"), F.col("fk_product").alias("produit_id"))
         .agg(money.total("qty", money.QUANTITY).alias("quantity"), *revenue_and_margin())
-        .join(erp.products.selectExpr("rowid AS produit_id", "ref AS reference"), "produit_id")
     )
+    products = erp.products.selectExpr("rowid AS produit_id", "ref AS reference")
+    per_product = join_in_pieces(totals, products, "produit_id", rows_per_task=LINES_PER_TASK)
     # Spark applies the rank filter within each task first, so only candidates are shuffled.
     best_first = Window.partitionBy("entity", "annee").orderBy(F.desc("margin"), "produit_id")
     return per_product.select(
