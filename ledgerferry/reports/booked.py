@@ -5,7 +5,7 @@ Every frame here offers all columns that a report may want; Spark prunes those i
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerferry.functions import money
@@ -64,7 +64,7 @@ def sales_lines_of(erp: Erp, invoices: DataFrame) -> DataFrame:
         _headers(invoices),
         "invoice_id",
         spread_by="line_id",
-        drop_copies=lambda rows: rows.dropDuplicates(["invoice_id", "line_id"]),
+        drop_copies=_without_copies,
         rows_per_task=LINES_PER_TASK,
     )
 
@@ -77,6 +77,14 @@ def revenue_and_margin(revenue: str = "total_ht") -> list[Column]:
     ]
 
 
+def _without_copies(lines: DataFrame) -> DataFrame:
+    # A sort holds a task's lines once, where `dropDuplicates` holds them in two hash tables. Spark
+    # applies the rank filter before any shuffle too, so many copies of one line swamp no task.
+    copies = Window.partitionBy("invoice_id", "line_id").orderBy("line_id")
+    numbered = lines.withColumn("_copy", F.row_number().over(copies))
+    return numbered.filter(F.col("_copy") == 1).drop("_copy")
+
+
 def _headers(invoices: DataFrame) -> DataFrame:
     carried = ["fk_soc", "datef", "date_lim_reglement", "paye", "entity"]
     return invoices.select(
