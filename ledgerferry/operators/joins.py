@@ -43,7 +43,8 @@ def join_lookup(
 
     Spark sizes a shuffle's tasks by compressed bytes, and narrow rows take many times that once
     they are sorted and grouped. With `rows_per_task`, a join that shuffles gets enough tasks to
-    stay near that many rows in each, and at least the session's number of shuffle partitions.
+    stay near that many rows of either side in each, and at least the session's number of shuffle
+    partitions. Each then hashes its piece of the lookup, so that neither side is sorted.
     Dropping copies takes a shuffle of its own if the lookup is broadcast or a key is hot, and its
     tasks are held near that many rows too. Copies must then agree in the keys and `spread_by`.
 
@@ -63,7 +64,8 @@ def join_lookup(
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     slot = F.pmod(key_hash, F.lit(KEY_SLOTS)).cast("int")
     fullest, n_rows = _fullest_slots(rows if keys_like is None else keys_like, slot)
-    n_needed = math.ceil(n_rows / rows_per_task) if rows_per_task else 1
+    n_lookup = lookup.count() if rows_per_task else 0
+    n_needed = math.ceil(max(n_rows, n_lookup) / rows_per_task) if rows_per_task else 1
     if small_lookup:
         if n_needed <= 1:
             unique = drop_copies(rows)
@@ -78,6 +80,8 @@ def join_lookup(
     def join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
         if n_needed > 1:
             left, right = left.repartition(n_tasks, *by), right.repartition(n_tasks, *by)
+            if may_broadcast:
+                right = right.hint("shuffle_hash")
         return left.join(right if may_broadcast else right.hint("merge"), by, how)
 
     splits = _hot_slot_splits(fullest, n_rows, n_tasks)
