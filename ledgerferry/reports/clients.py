@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ledgerferry.functions import money
 from ledgerferry.functions.dates import on_days, reported_day
 from ledgerferry.marts import labels
-from ledgerferry.marts.facts import user_names
+from ledgerferry.marts.facts import LINES_PER_TASK, user_names
 from ledgerferry.operators.frames import union_all
+from ledgerferry.operators.joins import join_in_pieces
 from ledgerferry.operators.ordered import with_running_sum
 from ledgerferry.reports.booked import booked_sales, revenue_and_margin, sales_lines_of
 from ledgerferry.sources.erp import Erp
@@ -78,9 +79,10 @@ def overview(erp: Erp) -> DataFrame:
         )
     )
     figures = [name for name in totals.columns if name not in ("client_id", "last_invoice_date")]
+    names = erp.clients.selectExpr("rowid AS client_id", "nom AS nom_client")
     return (
-        erp.clients.selectExpr("rowid AS client_id", "nom AS nom_client")
-        .join(totals, "client_id", "left")
+        join_in_pieces(totals, names, "client_id", "right", rows_per_task=LINES_PER_TASK)
+        .select(*names.columns, *totals.drop("client_id").columns)
         .withColumns({name: money.or_zero(name) for name in figures})
     )
 
