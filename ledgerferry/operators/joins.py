@@ -47,6 +47,8 @@ def join_lookup(
     partitions. Each then hashes its piece of the lookup, so that neither side is sorted.
     Dropping copies takes a shuffle of its own if the lookup is broadcast or a key is hot, and its
     tasks are held near that many rows too. Copies must then agree in the keys and `spread_by`.
+    As rows with copies are shuffled anyway, a lookup of more rows than that is not broadcast to
+    them, however small its files are.
 
     Size estimates come from compressed files and take every array for one element. Where that is
     far too low, `may_broadcast=False` keeps both sides away from the driver.
@@ -66,7 +68,7 @@ def join_lookup(
     fullest, n_rows = _fullest_slots(rows if keys_like is None else keys_like, slot)
     n_lookup = lookup.count() if rows_per_task else 0
     n_needed = math.ceil(max(n_rows, n_lookup) / rows_per_task) if rows_per_task else 1
-    if small_lookup:
+    if small_lookup and n_lookup <= rows_per_task:
         if n_needed <= 1:
             unique = drop_copies(rows)
         elif _hot_slot_splits(fullest, n_rows, n_needed):
